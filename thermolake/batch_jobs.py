@@ -9,8 +9,9 @@ from thermolake.folders import Folder, materialize
 from thermolake.functions.times import window_start
 from thermolake.operators.aggregates import EXTREMES, as_extremes
 from thermolake.operators.alerts import all_alerts
+from thermolake.operators.grouping import fold, greatest_rows
 from thermolake.operators.reports import daily_report
-from thermolake.operators.timeline import EVENT_ORDER, fold, greatest_rows, in_event_order
+from thermolake.operators.timeline import EVENT_ORDER, in_event_order
 from thermolake.operators.watermarks import LATE_DROPPED, LatenessPolicy, classify_lateness
 from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.keyed import KeyedTable

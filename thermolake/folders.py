@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from thermolake.settings import SHARED_FOLDER
 
 
 class Folder:
@@ -95,10 +95,10 @@ class Published:
 
 def scratch(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused location in the folder that the cluster shares between its machines."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="thermolake-"))
         shared = spark.sparkContext.getCheckpointDir()
     return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.operators.timeline import CONTEXT, SLICE, Timeline, own_rows, window_spec
+from thermolake.operators.grouping import window_spec
+from thermolake.operators.timeline import CONTEXT, SLICE, Slices, Timeline, own_rows
 
 JUMP_DEGREES = 10.0
 RISE_S = 10
@@ -24,8 +25,9 @@ def jumps(
     A sensor's first reading is compared with ``initial``; without one it never alerts.
     """
     start = "NULL" if initial is None else f"{initial}D"
-    compared = timeline.with_predecessors(1).selectExpr(
-        "*", f"lag(temperature, 1, {start}) OVER ({timeline.window}) AS last_temperature"
+    slices = timeline.cut(lookback=1)
+    compared = slices.rows.selectExpr(
+        "*", f"lag(temperature, 1, {start}) OVER ({slices.window}) AS last_temperature"
     )
     return (
         own_rows(compared)
@@ -41,8 +43,8 @@ def rising_runs(timeline: Timeline, clock: str = "epoch_s", duration: int = RISE
     ``ended``, the clock of the reading that ended the run, null while it goes on. A row with a
     true ``in_run`` column, if there is one, is taken as a rise whatever came before it.
     """
-    turns = _events(_with_trend(timeline), _TURNS, clock)
-    runs = _settle_rises(turns, timeline, clock, duration)
+    slices = timeline.cut(lookback=2)
+    runs = _settle_rises(_events(_with_trend(slices), _TURNS, clock), slices, clock, duration)
     return runs.selectExpr("seq", "id", f"{clock} + {duration} AS due", "ended")
 
 
@@ -53,22 +55,23 @@ def all_alerts(
     silence_s: int = SILENCE_S,
 ) -> DataFrame:
     """Jump, rise and silence alerts from one pass over an event-ordered ``timeline``."""
-    compared = _with_trend(timeline).withColumn("next_s", timeline.successor("epoch_s"))
+    slices = timeline.cut(lookback=2)
+    compared = _with_trend(slices).withColumn("next_s", slices.successor("epoch_s"))
     kinds = {
         **_TURNS,
         "jump": f"abs(temperature - last_temperature) > {threshold}D",
         "silence": f"next_s IS NULL OR next_s - epoch_s > {silence_s}",
     }
-    alerts = _settle_rises(_events(compared, kinds, "epoch_s"), timeline, "epoch_s", rise_s)
+    alerts = _settle_rises(_events(compared, kinds, "epoch_s"), slices, "epoch_s", rise_s)
     wait_s = f"CASE kind WHEN 'rise' THEN {rise_s} WHEN 'silence' THEN {silence_s} ELSE 0 END"
     return alerts.selectExpr("kind", "seq", "id", f"epoch_s + {wait_s} AS alert_epoch_s")
 
 
-def _with_trend(timeline: Timeline) -> DataFrame:
+def _with_trend(slices: Slices) -> DataFrame:
     """Tell each reading whether it is a rise, and whether the one before it was."""
-    in_run = "in_run" if "in_run" in timeline.rows.columns else "false"
-    window = timeline.window
-    compared = timeline.with_predecessors(2).selectExpr(
+    in_run = "in_run" if "in_run" in slices.rows.columns else "false"
+    window = slices.window
+    compared = slices.rows.selectExpr(
         "*",
         f"lag(temperature) OVER ({window}) AS last_temperature",
         f"lag(temperature, 2) OVER ({window}) AS older_temperature",
@@ -91,7 +94,7 @@ def _events(compared: DataFrame, kinds: Mapping[str, str], clock: str) -> DataFr
     )
 
 
-def _settle_rises(events: DataFrame, timeline: Timeline, clock: str, duration: int) -> DataFrame:
+def _settle_rises(events: DataFrame, slices: Slices, clock: str, duration: int) -> DataFrame:
     """Drop the falls, and the rises that a fall follows within ``duration``; keep other kinds.
 
     Rises and falls alternate, so most rises are settled by the next turn in their slice. That
@@ -99,12 +102,12 @@ def _settle_rises(events: DataFrame, timeline: Timeline, clock: str, duration: i
     """
     is_turn = "kind IN ('rise', 'fall')"
     stands = f"kind <> 'fall' AND (kind <> 'rise' OR ended IS NULL OR ended >= {clock} + {duration})"
-    turns = window_spec((*timeline.group, is_turn), timeline.order)
+    turns = window_spec((*slices.group, is_turn), slices.order)
     local = events.selectExpr(
         "*",
         f"lead({clock}) OVER ({turns}) AS ended",
         f"lag(seq) OVER ({turns}) IS NULL AS is_first",
     ).selectExpr("*", "kind = 'rise' AND ended IS NULL OR kind = 'fall' AND is_first AS unmatched")
-    seam = window_spec(("id", f"if(unmatched, NULL, {SLICE})"), timeline.order)
+    seam = window_spec(("id", f"if(unmatched, NULL, {SLICE})"), slices.order)
     ended = F.expr(f"if(unmatched, lead({clock}) OVER ({seam}), ended)")
     return local.where(f"unmatched OR ({stands})").withColumn("ended", ended).where(stands)

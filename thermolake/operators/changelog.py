@@ -9,16 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.operators.grouping import BEFORE, greatest_rows, window_spec
 from thermolake.operators.ranking import FILLER
-from thermolake.operators.timeline import (
-    BEFORE,
-    SLICE,
-    Timeline,
-    greatest_rows,
-    in_arrival_order,
-    own_rows,
-    window_spec,
-)
+from thermolake.operators.timeline import SLICE, Slices, in_arrival_order, own_rows
 
 _BOTH_DIRECTIONS = "explode(array(false, true)) AS is_add"
 
@@ -38,8 +31,9 @@ def average_changes(readings: DataFrame) -> DataFrame:
     A mean is computed once, and both added at its reading and retracted at the next one. A
     retraction therefore repeats the added value to the last bit.
     """
-    timeline = in_arrival_order(readings.selectExpr("seq", "id", "temperature AS total", "1L AS n"))
-    sums = timeline.running({"total": "sum", "n": "sum"}, next_seq=timeline.successor("seq"))
+    terms = readings.selectExpr("seq", "id", "temperature AS total", "1L AS n")
+    slices = in_arrival_order(terms).cut()
+    sums = slices.running({"total": "sum", "n": "sum"}, next_seq=slices.successor("seq"))
     return (
         sums.selectExpr("seq", "next_seq", _BOTH_DIRECTIONS, "id", "total / n AS temp_avg")
         .selectExpr("if(is_add, seq, next_seq) AS seq", "is_add", "id", "temp_avg")
@@ -49,9 +43,9 @@ def average_changes(readings: DataFrame) -> DataFrame:
 
 def top_two_changes(readings: DataFrame) -> DataFrame:
     """The log of each sensor's two highest temperatures; ranks that keep their value are silent."""
-    timeline = in_arrival_order(readings.select("seq", "id", "temperature"))
-    rows = timeline.with_context(_leaders_before_each_slice(timeline))
-    ranks = own_rows(_with_leaders(rows, timeline.window)).selectExpr(
+    slices = in_arrival_order(readings.select("seq", "id", "temperature")).cut()
+    rows = slices.with_context(_leaders_before_each_slice(slices))
+    ranks = own_rows(_with_leaders(rows, slices.window)).selectExpr(
         "seq",
         "id",
         f"""stack(2,
@@ -90,12 +84,12 @@ def _with_leaders(rows: DataFrame, window: str) -> DataFrame:
     )
 
 
-def _leaders_before_each_slice(timeline: Timeline) -> DataFrame:
+def _leaders_before_each_slice(slices: Slices) -> DataFrame:
     """Context rows: the two highest temperatures in all earlier slices of a sensor."""
-    contenders = greatest_rows(timeline.split_rows, timeline.group, ["temperature"], 2)
+    contenders = greatest_rows(slices.split_rows, slices.group, ["temperature"], 2)
     return (
-        _with_leaders(contenders, window_spec(timeline.keys, timeline.order))
-        .groupBy(*timeline.group)
+        _with_leaders(contenders, window_spec(slices.keys, slices.order))
+        .groupBy(*slices.group)
         .agg(F.expr("array(max(highest), max(second)) AS leaders"))
         .selectExpr("id", f"{SLICE} + 1 AS {SLICE}", "explode(leaders) AS temperature")
         .where("temperature IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.times import DAY_S, MICROS
-from thermolake.operators.timeline import EVENT_ORDER, Timeline, own_rows
+from thermolake.operators.timeline import Timeline, in_event_order, own_rows
 
 # A feature whose variance is this small beside the squared temperatures, or that the other one
 # explains up to this share, differs from it by floating-point error only.
@@ -32,11 +32,10 @@ def next_temperature_model(readings: DataFrame, test_period_s: int = DAY_S) -> D
     row; the coefficients are null where the examples do not determine them.
     """
     row_count, last_arrival = readings.selectExpr("count(*)", "unix_micros(max(arrived_at))").first()
-    timeline = Timeline.of(readings, ["id"], EVENT_ORDER, row_count=row_count)
     test_from = (last_arrival or 0) - test_period_s * MICROS
     moments = ", ".join(f"'{name}', {aggregate}" for name, aggregate in _MOMENTS.items())
     sets = (
-        _examples(timeline)
+        _examples(in_event_order(readings, row_count))
         .groupBy(F.expr(f"unix_micros(arrived_at) > {test_from} AS held_out"))
         .agg(F.expr(f"named_struct({moments}) AS moments"))
         .selectExpr(
@@ -47,9 +46,10 @@ def next_temperature_model(readings: DataFrame, test_period_s: int = DAY_S) -> D
 
 
 def _examples(timeline: Timeline) -> DataFrame:
-    lags = (f"lag(temperature, {back}) OVER ({timeline.window}) AS back{back}" for back in (1, 2, 3))
+    slices = timeline.cut(lookback=3)
+    lags = (f"lag(temperature, {back}) OVER ({slices.window}) AS back{back}" for back in (1, 2, 3))
     return (
-        own_rows(timeline.with_predecessors(3).selectExpr("*", *lags))
+        own_rows(slices.rows.selectExpr("*", *lags))
         .where("back3 IS NOT NULL")
         .selectExpr(
             "arrived_at",

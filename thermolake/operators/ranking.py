@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.times import window_start
-from thermolake.operators.timeline import greatest_rows
+from thermolake.operators.grouping import greatest_rows
 
 # Shown in second place while a sensor has a single reading. It never competes with real values.
 FILLER = 0.0

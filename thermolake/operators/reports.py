@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.times import LOCAL_OFFSET_S, local_day
 from thermolake.operators.alerts import JUMP_DEGREES
+from thermolake.operators.grouping import window_spec
 from thermolake.operators.ranking import FILLER
 from thermolake.operators.routing import HIGH_DEGREES
-from thermolake.operators.timeline import CONTEXT, Timeline, window_spec
+from thermolake.operators.timeline import CONTEXT, Timeline
 
 
 def daily_report(
@@ -24,10 +25,10 @@ def daily_report(
     Each slice of the event-ordered ``timeline`` is summarised where it lies, keeping its two
     highest temperatures; only these summaries are shuffled again.
     """
-    window = timeline.window
+    slices = timeline.cut(lookback=1)
+    window = slices.window
     compared = (
-        timeline.with_predecessors(1)
-        .selectExpr(
+        slices.rows.selectExpr(
             "*",
             f"abs(temperature - lag(temperature) OVER ({window})) > {jump_degrees}D AS is_jump",
             f"epoch_s - lag(epoch_s) OVER ({window}) <= {session_gap_s} AS in_session",
@@ -35,7 +36,7 @@ def daily_report(
         .where(f"NOT {CONTEXT}")
         .withColumn("local_day", local_day("epoch_s", utc_offset_s))
     )
-    part = (*timeline.group, "local_day")
+    part = (*slices.group, "local_day")
     warmest_first = window_spec(part, ["temperature DESC"])
     parts = (
         compared.selectExpr("*", f"row_number() OVER ({warmest_first}) AS place")

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.operators.timeline import CONTEXT, SLICE, Timeline, in_arrival_order, window_spec
+from thermolake.operators.grouping import window_spec
+from thermolake.operators.timeline import CONTEXT, SLICE, Slices, Timeline, in_arrival_order
 
 
 def field_minimum(readings: DataFrame) -> DataFrame:
@@ -32,10 +33,11 @@ def smoothed(timeline: Timeline, weight: float = 0.2) -> DataFrame:
     """
     if not 0 < weight <= 1:
         raise ValueError("the weight must be above 0 and at most 1")
+    slices = timeline.cut()
     ordered = (
-        timeline.with_context(_opening_levels(timeline, weight))
-        .repartition(*timeline.group)
-        .sortWithinPartitions(*timeline.group, *timeline.order)
+        slices.with_context(_opening_levels(slices, weight))
+        .repartition(*slices.group)
+        .sortWithinPartitions(*slices.group, *slices.order)
         .selectExpr("seq", "id", "temperature", CONTEXT)
     )
     return ordered.mapInArrow(
@@ -43,12 +45,12 @@ def smoothed(timeline: Timeline, weight: float = 0.2) -> DataFrame:
     )
 
 
-def _opening_levels(timeline: Timeline, weight: float) -> DataFrame:
+def _opening_levels(slices: Slices, weight: float) -> DataFrame:
     """The level before each slice. A slice turns a level into ``kept * level + added``."""
-    backwards = window_spec(timeline.group, [f"{column} DESC" for column in timeline.order])
+    backwards = window_spec(slices.group, slices.order, descending=True)
     effects = (
-        timeline.split_rows.selectExpr("*", f"row_number() OVER ({backwards}) - 1 AS age")
-        .groupBy(*timeline.group)
+        slices.split_rows.selectExpr("*", f"row_number() OVER ({backwards}) - 1 AS age")
+        .groupBy(*slices.group)
         .agg(
             F.expr(f"pow({1 - weight}D, count(*)) AS kept"),
             F.expr(f"sum({weight}D * pow({1 - weight}D, age) * temperature) AS added"),
@@ -56,12 +58,12 @@ def _opening_levels(timeline: Timeline, weight: float) -> DataFrame:
         )
     )
 
-    def chain(slices: pa.Table) -> pa.Table:
-        slices = slices.sort_by(SLICE)
+    def chain(of_sensor: pa.Table) -> pa.Table:
+        steps = of_sensor.sort_by(SLICE)
         levels = _recurrence(
-            slices["kept"].to_numpy(), slices["added"].to_numpy(), slices["opening"][0].as_py()
+            steps["kept"].to_numpy(), steps["added"].to_numpy(), steps["opening"][0].as_py()
         )
-        return slices.select(["id", SLICE])[1:].append_column("temperature", pa.array(levels[:-1]))
+        return steps.select(["id", SLICE])[1:].append_column("temperature", pa.array(levels[:-1]))
 
     return effects.groupBy("id").applyInArrow(chain, f"id STRING, {SLICE} INT, temperature DOUBLE")
 

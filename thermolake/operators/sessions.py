@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.times import window_start
-from thermolake.operators.timeline import SLICE, SO_FAR, Timeline, fold, window_spec
+from thermolake.operators.grouping import SO_FAR, fold, window_spec
+from thermolake.operators.timeline import SLICE, Timeline
 
 SPAN_SCHEMA = (
     "id STRING, first_s BIGINT, last_s BIGINT, reading_count BIGINT, min_temperature DOUBLE"
@@ -90,8 +91,9 @@ def high_episodes(timeline: Timeline, threshold: float = 30.0, gap_s: int = 30)
     Episodes are first found within each slice of the event-ordered ``timeline``. Those that touch
     the edge of their slice are then joined with their continuation in the next one.
     """
-    window = timeline.window
-    hot = timeline.rows.selectExpr(
+    slices = timeline.cut()
+    window = slices.window
+    hot = slices.rows.selectExpr(
         "*",
         f"lag(seq) OVER ({window}) IS NULL AS opens_slice",
         f"lead(seq) OVER ({window}) IS NULL AS closes_slice",

@@ -1,10 +1,10 @@
 """Ordered work per key that stays parallel when one key holds much of the data.
 
 ``Window.partitionBy("id")`` hands all rows of a sensor to one task. A :class:`Timeline` instead
-cuts the rows of each busy key into consecutive *slices* of about equal size, and runs window
-functions per key and slice. What a slice must know about earlier ones reaches it as a few extra
-*context rows*: copies of the rows just before it, or one row that sums up all that came before.
-Context rows take part in the window and are dropped afterwards.
+cuts the rows of each busy key into consecutive *slices* of about equal size, and window functions
+run per key and slice. What a slice must know about earlier ones reaches it as a few extra *context
+rows*: copies of the rows just before it, or one row that sums up all that came before. Context
+rows take part in the window and are dropped afterwards.
 
 The data is shuffled once. A sample chooses the cuts, so they adapt to any skew, even to a sensor
 whose clock is stuck; results never depend on where the cuts fall.
@@ -19,7 +19,10 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
+
+from thermolake import settings
+from thermolake.operators.grouping import BEFORE, SO_FAR, fold, window_spec
 
 SLICE = "_slice"
 CONTEXT = "_context"
@@ -27,62 +30,96 @@ CONTEXT = "_context"
 ARRIVAL_ORDER = ("seq",)
 EVENT_ORDER = ("epoch_s", "seq")
 
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# Many slices per shuffle partition let hashing even out the load.
+SLICES_PER_PARTITION = 16
+SAMPLES_PER_SLICE = 16
 
-# Several slices per shuffle partition let hashing even out the load. The sample holds about
-# SAMPLES_PER_SLICE * MAX_SLICES positions at most, whatever the size of the data.
-SLICES_PER_PARTITION = 8
-SAMPLES_PER_SLICE = 10
-MAX_SLICES = 2**15
+# The sample holds about this many positions at most, whatever the size of the data.
+MAX_SAMPLES = 2**19
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that are ordered within each key, with the number of their slice in ``SLICE``.
+    """Rows that are ordered within each key; key and order columns are non-null text or integers.
 
-    Every cut is the position of a real row, which opens the next slice. A key's slices
-    therefore have consecutive numbers and none of them is empty.
+    Cutting reads ``rows`` more than once, so they should be a table scan or be persisted. A
+    ``row_count``, even a rough one, saves counting them.
     """
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    cuts: Column
-    is_split: Column
+    keys: Sequence[str]
+    order: Sequence[str]
+    row_count: int | None = None
 
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        *,
-        slices: int | None = None,
-        row_count: int | None = None,
-    ) -> Timeline:
-        """Slice ``rows``, whose key and order columns are non-null strings or integers.
-
-        ``rows`` is read more than once, so it should be a table scan or be persisted.
-        ``row_count`` saves counting it where the caller knows the number, even roughly.
+    def cut(self, lookback: int = 0, slices: int | None = None) -> Slices:
+        """Cut into about ``slices`` parts, with context for a window to look ``lookback`` rows back.
+
+        Sampled positions are real rows, so starting a slice's context ``lookback`` samples before
+        its cut gives it at least that many rows, without another pass over the data.
         """
-        positions = rows.selectExpr(*keys, *order)
+        cuts = self._choose_cuts(lookback, slices)
+        starts = self._literal([start for _, start in cuts])
+        is_split = F.lit(bool(cuts))
+        if self.keys and cuts:
+            is_split = F.col(self.keys[0]).isin(sorted({start[0] for _, start in cuts}))
+
+        position = F.struct(*self.keys, *self.order)
+        helpers = {"_starts": starts, "_split": is_split, "_position": position}
+        rows = _with_slice_number(self.rows.withColumns(helpers), len(cuts))
+        if lookback:
+            rows = _with_overlap(rows, self._literal([context for context, _ in cuts]))
+        return Slices(rows.drop(*helpers), self.keys, self.order, starts, is_split)
+
+    def running(self, folds: Mapping[str, str]) -> DataFrame:
+        """Replace each column of ``folds`` by its ``sum``, ``min`` or ``max`` so far."""
+        return self.cut().running(folds)
+
+    def _choose_cuts(self, lookback: int, slices: int | None) -> list[tuple[tuple, tuple]]:
+        """For each cut, in order, the positions at which its context and its slice begin."""
+        spark = self.rows.sparkSession
+        positions = self.rows.selectExpr(*self.keys, *self.order)
+        row_count = positions.count() if self.row_count is None else self.row_count
+        samples_per_slice = SAMPLES_PER_SLICE * max(lookback, 1)
         if slices is None:
-            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-        if row_count is None:
-            row_count = positions.count()
-        points = _cut_points(positions, len(keys), slices, row_count)
-
-        names = (*keys, *order)
-        cuts_json = json.dumps([dict(zip(names, point)) for point in points])
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema))
-        if keys and points:
-            is_split = F.col(keys[0]).isin(sorted({point[0] for point in points}))
-        else:
-            is_split = F.lit(bool(points))
-        sliced = _with_slice_number(rows, names, cuts, len(points), is_split)
-        return cls(sliced, tuple(keys), tuple(order), cuts, is_split)
+            slices = min(
+                settings.shuffle_partitions(spark) * SLICES_PER_PARTITION,
+                row_count // settings.min_rows_per_slice(spark),
+            )
+        slices = min(slices, row_count, MAX_SAMPLES // samples_per_slice)
+        if slices < 2:
+            return []
+
+        fraction = min(1.0, slices * samples_per_slice / row_count)
+        sample = sorted({tuple(row) for row in positions.sample(fraction, seed=0).collect()})
+        slice_size = max(len(sample) // slices, lookback, 1)
+        cuts = []
+        for _, members in groupby(sample, key=lambda position: position[: len(self.keys)]):
+            of_key = list(members)
+            parts = min(len(of_key) // slice_size, slices)
+            starts = (len(of_key) * part // parts for part in range(1, parts))
+            cuts += [(of_key[start - lookback], of_key[start]) for start in starts]
+        return cuts
+
+    def _literal(self, positions: list[tuple]) -> Column:
+        """An array of positions, passed as one JSON text that Catalyst folds into a constant."""
+        names = (*self.keys, *self.order)
+        text = json.dumps([dict(zip(names, position)) for position in positions])
+        return F.from_json(F.lit(text), ArrayType(StructType([self.rows.schema[n] for n in names])))
+
+
+@dataclass(frozen=True)
+class Slices:
+    """The rows of a timeline with the number of their slice in ``SLICE``.
+
+    Each of ``starts`` is the position of the row that opens a slice. A key's slices therefore have
+    consecutive numbers, and none of them is empty.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    starts: Column
+    is_split: Column
 
     @property
     def group(self) -> tuple[str, ...]:
@@ -100,118 +137,71 @@ class Timeline:
         return self.rows.where(self.is_split)
 
     def with_context(self, context: DataFrame) -> DataFrame:
-        """The rows plus ``context``, flagged in ``CONTEXT``.
-
-        Context rows without order columns sort first in their slice.
-        """
+        """The rows plus ``context``, whose rows sort first in their slice if they have no order."""
         own = self.rows.selectExpr("*", f"false AS {CONTEXT}")
         extra = context.selectExpr("*", f"true AS {CONTEXT}")
         return own.unionByName(extra, allowMissingColumns=True)
 
-    def with_predecessors(self, depth: int) -> DataFrame:
-        """The rows plus enough context for :attr:`window` to look ``depth`` rows back.
-
-        A slice may hold a single row, so its last rows go to the next ``depth`` slices.
-        """
-        tails = greatest_rows(self.split_rows, self.group, self.order, depth)
-        later_slices = F.expr(f"explode(sequence({SLICE} + 1, {SLICE} + {depth}))")
-        return self.with_context(tails.withColumn(SLICE, later_slices))
-
-    def with_totals(self, folds: Mapping[str, str]) -> DataFrame:
-        """The rows plus one context row per slice that folds all earlier slices of its key."""
-        totals = fold(self.split_rows, self.group, folds)
-        earlier = f"{window_spec(self.keys, [SLICE])} {BEFORE}"
-        carried = (f"{how}({name}) OVER ({earlier}) AS {name}" for name, how in folds.items())
-        return self.with_context(totals.selectExpr(*self.group, *carried))
-
     def running(self, folds: Mapping[str, str], **extra: Column) -> DataFrame:
-        """Replace each column of ``folds`` by its ``sum``, ``min`` or ``max`` so far.
+        """Fold columns up to each row; ``extra`` adds other window columns in the same pass.
 
-        ``extra`` adds further columns in the same pass, such as a :meth:`successor`.
+        The totals of the slices are folded first, to open each slice with all that precedes it.
         """
+        earlier = f"{window_spec(self.keys, [SLICE])} {BEFORE}"
+        openings = fold(self.split_rows, self.group, folds).selectExpr(
+            *self.group, *(f"{how}({name}) OVER ({earlier}) AS {name}" for name, how in folds.items())
+        )
         so_far = {
             name: F.expr(f"{how}({name}) OVER ({self.window} {SO_FAR})")
             for name, how in folds.items()
         }
-        return own_rows(self.with_totals(folds).withColumns({**so_far, **extra}))
+        return own_rows(self.with_context(openings).withColumns({**so_far, **extra}))
 
     def successor(self, column: str) -> Column:
         """The value of the order column ``column`` in the key's next row, if there is one."""
-        next_cut = F.get(self.cuts, SLICE)
+        next_start = F.get(self.starts, SLICE)
         same_key = F.lit(True)
         for key in self.keys:
-            same_key &= next_cut[key] == F.col(key)
+            same_key &= next_start[key] == F.col(key)
         in_slice = F.expr(f"lead({column}) OVER ({self.window})")
-        return F.coalesce(in_slice, F.when(same_key, next_cut[column]))
+        return F.coalesce(in_slice, F.when(same_key, next_start[column]))
 
 
-def in_event_order(readings: DataFrame) -> Timeline:
+def in_event_order(readings: DataFrame, row_count: int | None = None) -> Timeline:
     """Each sensor's readings in the order in which they were measured."""
-    return Timeline.of(readings, ["id"], EVENT_ORDER)
+    return Timeline(readings, ["id"], EVENT_ORDER, row_count)
 
 
-def in_arrival_order(readings: DataFrame) -> Timeline:
+def in_arrival_order(readings: DataFrame, row_count: int | None = None) -> Timeline:
     """Each sensor's readings in the order in which they were received."""
-    return Timeline.of(readings, ["id"], ARRIVAL_ORDER)
-
-
-def own_rows(rows: DataFrame) -> DataFrame:
-    """Drop the context rows and the bookkeeping columns of a timeline."""
-    return rows.where(f"NOT {CONTEXT}").drop(CONTEXT, SLICE)
-
+    return Timeline(readings, ["id"], ARRIVAL_ORDER, row_count)
 
-def window_spec(group: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
 
+def whole_feed(rows: DataFrame, row_count: int | None = None) -> Timeline:
+    """All rows, whatever their sensor, in the order in which they were received."""
+    return Timeline(rows, [], ARRIVAL_ORDER, row_count)
 
-def fold(rows: DataFrame, group: Sequence[str], folds: Mapping[str, str]) -> DataFrame:
-    """One row per group, each column of ``folds`` reduced by the aggregate named for it."""
-    return rows.groupBy(*group).agg(
-        *(F.expr(f"{how}({name}) AS {name}") for name, how in folds.items())
-    )
 
+def own_rows(rows: DataFrame) -> DataFrame:
+    """Drop the context rows and the bookkeeping columns of slices."""
+    return rows.where(f"NOT {CONTEXT}").drop(CONTEXT, SLICE)
 
-def greatest_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    count: int,
-    rank: str | None = None,
-) -> DataFrame:
-    """The ``count`` rows of each group that come last in ``order``, numbered in ``rank``.
 
-    Spark applies the limit before the shuffle too, so a large group sends only ``count`` rows
-    from each input partition.
-    """
-    name = rank or "_rank"
-    downwards = window_spec(group, [f"{column} DESC" for column in order])
-    ranked = rows.selectExpr("*", f"row_number() OVER ({downwards}) AS {name}")
-    kept = ranked.where(f"{name} <= {count}")
-    return kept if rank else kept.drop(name)
-
-
-def _cut_points(positions: DataFrame, key_width: int, slices: int, row_count: int) -> list[tuple]:
-    """Sorted positions that cut every key with at least two slices' worth of rows."""
-    if row_count == 0:
-        return []
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / row_count)
-    sample = sorted({tuple(row) for row in positions.sample(fraction, seed=0).collect()})
-    per_slice = max(1, len(sample) // slices)
-    points = []
-    for _, members in groupby(sample, key=lambda position: position[:key_width]):
-        of_key = list(members)
-        parts = min(len(of_key) // per_slice, slices)
-        points += [of_key[len(of_key) * part // parts] for part in range(1, parts)]
-    return points
-
-
-def _with_slice_number(
-    rows: DataFrame, position: Sequence[str], cuts: Column, cut_count: int, is_split: Column
-) -> DataFrame:
+def _with_slice_number(rows: DataFrame, cut_count: int) -> DataFrame:
     """Count the cuts at or before each row by a binary search, unrolled so that it compiles."""
-    helpers = {"_cuts": cuts, "_split": is_split, "_position": F.struct(*position)}
-    searched = rows.withColumns({**helpers, SLICE: F.lit(0)})
+    steps, passed = [], "0"
     for bit in reversed(range(cut_count.bit_length())):
-        passed = f"_split AND get(_cuts, {SLICE} + {2**bit - 1}) <= _position"
-        searched = searched.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {2**bit}, 0)"))
-    return searched.drop(*helpers)
+        is_beyond = f"_split AND get(_starts, {passed} + {2**bit - 1}) <= _position"
+        steps.append(f"{passed} + if({is_beyond}, {2**bit}, 0) AS _passed_{bit}")
+        passed = f"_passed_{bit}"
+    return rows.selectExpr("*", *steps).select(*rows.columns, F.expr(f"{passed} AS {SLICE}"))
+
+
+def _with_overlap(rows: DataFrame, context_starts: Column) -> DataFrame:
+    """Repeat the last rows of each slice as context rows of the next."""
+    is_repeated = "_split AND _position >= _context_start"
+    return (
+        rows.withColumn("_context_start", F.get(context_starts, SLICE))
+        .selectExpr("*", f"explode(if({is_repeated}, array(false, true), array(false))) AS {CONTEXT}")
+        .selectExpr(f"* EXCEPT (_context_start, {SLICE})", f"{SLICE} + int({CONTEXT}) AS {SLICE}")
+    )

@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake import settings
 from thermolake.functions.text import characters, words
-from thermolake.operators.timeline import ARRIVAL_ORDER, SLICE, Timeline
+from thermolake.operators.timeline import SLICE, whole_feed
 
 
 def character_counts(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -29,16 +30,13 @@ def running_character_counts(lines: DataFrame) -> DataFrame:
     Whole lines are shuffled into slices of the feed and taken apart afterwards, which moves a
     small fraction of the bytes that a row per character would.
     """
-    feed = Timeline.of(lines.where("line <> ''"), [], ARRIVAL_ORDER)
+    feed = whole_feed(lines.where("line <> ''")).cut()
+    # An explicit number keeps Spark from merging partitions that are about to grow.
+    partitions = settings.shuffle_partitions(lines.sparkSession)
     occurrences = (
-        feed.rows.repartition(_shuffle_partitions(lines), SLICE)
+        feed.rows.repartition(partitions, SLICE)
         .select("seq", SLICE, F.posexplode(characters("line")).alias("index", "token"))
         .selectExpr("seq", "index + 1 AS char_no", "token", "1L AS cnt", SLICE)
     )
     by_token = replace(feed, rows=occurrences, keys=("token",), order=("seq", "char_no"))
     return by_token.running({"cnt": "sum"})
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Named explicitly so that Spark does not merge partitions that are about to grow."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,15 +7,15 @@ here gives the same answer however a feed is cut into batches, and keeps late ro
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.folders import materialize
 from thermolake.functions.times import hour_start, window_end, window_start
-from thermolake.operators.timeline import ARRIVAL_ORDER, BEFORE, SLICE, SO_FAR, Timeline
+from thermolake.operators.event_time import with_newest_earlier
 
 ON_TIME = "on_time"
 LATE_ACCEPTED = "late_accepted"
@@ -34,6 +34,14 @@ class LatenessPolicy:
     delay_s: int = 3
     allowed_lateness_s: int = 60
 
+    def is_closed(self, watermark_s: int | str) -> str:
+        """The SQL condition under which a watermark has closed the window at ``window_start``."""
+        return f"window_start + {self.window_s} <= {watermark_s}"
+
+    def is_expired(self, watermark_s: int | str) -> str:
+        """The SQL condition under which that window takes no more readings."""
+        return f"window_start + {self.window_s + self.allowed_lateness_s} <= {watermark_s}"
+
     def classify(self, readings: DataFrame) -> DataFrame:
         """Add the window, watermark and ``lateness`` of readings that have ``newest_s``."""
         timed = readings.withColumns(
@@ -45,25 +53,12 @@ class LatenessPolicy:
         )
         return timed.selectExpr(
             "*",
-            f"""CASE WHEN window_end + {self.allowed_lateness_s} <= watermark_s
-                     THEN '{LATE_DROPPED}'
-                     WHEN window_end <= watermark_s THEN '{LATE_ACCEPTED}'
+            f"""CASE WHEN {self.is_expired("watermark_s")} THEN '{LATE_DROPPED}'
+                     WHEN {self.is_closed("watermark_s")} THEN '{LATE_ACCEPTED}'
                      ELSE '{ON_TIME}' END AS lateness""",
         )
 
 
-def with_newest_earlier(
-    readings: DataFrame, start_s: int | None = None, row_count: int | None = None
-) -> DataFrame:
-    """Add ``newest_s``: the greatest ``epoch_s`` of any earlier arrival, null for the first.
-
-    ``start_s`` is the greatest ``epoch_s`` seen before all of ``readings``.
-    """
-    feed = Timeline.of(readings, [], ARRIVAL_ORDER, row_count=row_count)
-    newest = _running_maximum(feed, "epoch_s", BEFORE, start_s)
-    return feed.rows.withColumn("newest_s", newest).drop(SLICE)
-
-
 def classify_lateness(readings: DataFrame, policy: LatenessPolicy = LatenessPolicy()) -> DataFrame:
     """Class each stored reading as on time, late but accepted, or dropped."""
     return policy.classify(with_newest_earlier(readings))
@@ -83,15 +78,14 @@ def ascending_violations(readings: DataFrame) -> DataFrame:
 
 def periodic_watermarks(readings: DataFrame, period_ms: int = 500, delay_s: int = 60) -> DataFrame:
     """The watermark emitted at the end of each period of ``arrived_at`` that held a reading."""
-    period_end = window_end("unix_micros(arrived_at)", period_ms * 1000).alias("period_end")
-    feed = Timeline.of(readings.select(period_end, "epoch_s"), [], ["period_end"])
-    periods = feed.rows.groupBy(SLICE, "period_end").agg(
+    period_end = window_end("unix_micros(arrived_at)", period_ms * 1000)
+    periods = readings.groupBy(period_end.alias("seq")).agg(
         F.expr("count(*) AS reading_count"), F.expr("max(epoch_s) AS epoch_s")
     )
-    return periods.select(
-        F.expr("timestamp_micros(period_end) AS emitted_at"),
+    return with_newest_earlier(materialize(periods, "periods")).selectExpr(
+        "timestamp_micros(seq) AS emitted_at",
         "reading_count",
-        (_running_maximum(feed, "epoch_s", SO_FAR) - delay_s).alias("watermark_s"),
+        f"greatest(newest_s, epoch_s) - {delay_s} AS watermark_s",
     )
 
 
@@ -99,13 +93,14 @@ def punctuated_watermarks(
     readings: DataFrame, marker_id: str = "sensor_1", delay_s: int = 60
 ) -> DataFrame:
     """Add a ``watermark_s`` that only the marker sensor advances, and ``is_late``."""
-    marked = readings.withColumn("marker_s", F.when(F.col("id") == marker_id, F.col("epoch_s")))
-    feed = Timeline.of(marked, [], ARRIVAL_ORDER)
-    watermark = _running_maximum(feed, "marker_s", SO_FAR) - delay_s
+    marker_time = F.when(F.col("id") == marker_id, F.col("epoch_s"))
+    marked = readings.withColumns({"measured_s": F.col("epoch_s"), "epoch_s": marker_time})
     return (
-        feed.rows.withColumn("watermark_s", watermark)
-        .selectExpr("*", "coalesce(epoch_s <= watermark_s, false) AS is_late")
-        .drop(SLICE, "marker_s")
+        with_newest_earlier(marked)
+        .selectExpr("*", f"greatest(newest_s, epoch_s) - {delay_s} AS watermark_s")
+        .selectExpr("*", "coalesce(measured_s <= watermark_s, false) AS is_late")
+        .withColumn("epoch_s", F.col("measured_s"))
+        .drop("measured_s", "newest_s")
     )
 
 
@@ -145,13 +140,9 @@ def feed_health(messages: DataFrame, policy: LatenessPolicy = LatenessPolicy())
 
     ``messages`` has one row per delivery; ``epoch_s`` is null where the payload is malformed.
     """
-    feed = Timeline.of(messages, [], ARRIVAL_ORDER)
-    distinct = feed.rows.groupBy(SLICE, "seq", "arrived_at", "epoch_s").agg(
-        F.expr("count(*) AS deliveries")
-    )
-    timed = distinct.withColumn("newest_s", _running_maximum(feed, "epoch_s", BEFORE))
+    distinct = messages.groupBy("seq", "arrived_at", "epoch_s").agg(F.expr("count(*) AS deliveries"))
     return (
-        policy.classify(timed)
+        classify_lateness(materialize(distinct, "messages"), policy)
         .groupBy(hour_start("arrived_at").alias("hour_start"))
         .agg(
             F.expr("count(*) AS message_count"),
@@ -161,17 +152,3 @@ def feed_health(messages: DataFrame, policy: LatenessPolicy = LatenessPolicy())
             F.expr(f"count_if(lateness = '{LATE_DROPPED}') AS dropped_count"),
         )
     )
-
-
-def _running_maximum(feed: Timeline, column: str, frame: str, start: int | None = None) -> Column:
-    """The maximum of an integer column over ``frame`` in a timeline without keys.
-
-    One number per slice is collected, to tell each slice the maximum of those before it.
-    """
-    peaks = dict(feed.rows.groupBy(SLICE).agg(F.max(column)).collect())
-    carried = [start]
-    for number in range(max(peaks, default=0)):
-        known = [value for value in (carried[-1], peaks.get(number)) if value is not None]
-        carried.append(max(known, default=None))
-    earlier_slices = f"get(from_json('{json.dumps(carried)}', 'ARRAY<BIGINT>'), {SLICE})"
-    return F.expr(f"greatest(max({column}) OVER ({feed.window} {frame}), {earlier_slices})")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.times import LOCAL_OFFSET_S, local_day, window_start
 from thermolake.operators.aggregates import EXTREMES, as_extremes, coldest
-from thermolake.operators.timeline import CONTEXT, Timeline, fold, in_event_order, own_rows
+from thermolake.operators.grouping import fold
+from thermolake.operators.timeline import CONTEXT, Timeline, in_event_order, own_rows
 
 WINDOW_KEY = ("id", "window_start")
 
@@ -89,9 +90,10 @@ def daily_extremes(readings: DataFrame, utc_offset_s: int = LOCAL_OFFSET_S) -> D
 
 def moving_average(timeline: Timeline, preceding: int = 2) -> DataFrame:
     """Add ``ts``, and the size and mean of the frame of each reading and those just before it."""
-    frame = f"{timeline.window} ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW"
+    slices = timeline.cut(lookback=preceding)
+    frame = f"{slices.window} ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW"
     return own_rows(
-        timeline.with_predecessors(preceding).selectExpr(
+        slices.rows.selectExpr(
             "*",
             "timestamp_seconds(epoch_s) AS ts",
             f"count(*) OVER ({frame}) AS id_cnt",
@@ -105,15 +107,15 @@ def moving_average_sql(spark: SparkSession, view: str, preceding: int = 2) -> Da
 
     The view is sliced first, so the SQL window does not send a busy sensor to one task either.
     """
-    timeline = in_event_order(spark.table(view))
+    slices = in_event_order(spark.table(view)).cut(lookback=preceding)
     query = f"""
         SELECT seq, id, ts, id_cnt, temp_avg
         FROM (
             SELECT seq, id, timestamp_seconds(epoch_s) AS ts, {CONTEXT},
                    count(*) OVER frame AS id_cnt, avg(temperature) OVER frame AS temp_avg
             FROM {{sliced_view}}
-            WINDOW frame AS ({timeline.window} ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW)
+            WINDOW frame AS ({slices.window} ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW)
         )
         WHERE NOT {CONTEXT}
     """
-    return spark.sql(query, sliced_view=timeline.with_predecessors(preceding))
+    return spark.sql(query, sliced_view=slices.rows)

@@ -25,7 +25,7 @@ def char_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def char_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of a character at each of its occurrences."""
-    return tokens.running_character_counts(TEXT_LINES.read_spread(spark, data_dir))
+    return tokens.running_character_counts(TEXT_LINES.read(spark, data_dir))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

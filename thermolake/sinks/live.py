@@ -1,7 +1,7 @@
 """Outputs to live systems. Any of them can take the place of a job's folder output.
 
 Addresses and credentials are arguments. Executors write their own partitions, with one
-connection per partition and many rows per request. Keyed writes can be repeated without harm;
+connection per partition and many rows per call. Keyed writes can be repeated without harm;
 appends to a topic or an index are delivered at least once.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import urllib.request
+from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -18,9 +19,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from thermolake.folders import Folder
 from thermolake.sinks.base import Sink
+from thermolake.sinks.logs import AppendLog
 
-ROWS_PER_REQUEST = 1000
+ROWS_PER_CALL = 1000
 
 
 @dataclass
@@ -41,8 +44,38 @@ class Console(Sink):
             rows.unpersist()
 
 
+class LiveSink(Sink):
+    """A sink that first shapes rows for another system and then sends them."""
+
+    @abstractmethod
+    def requests(self, rows: DataFrame) -> DataFrame:
+        """The rows in the form in which the other system takes them."""
+
+    @abstractmethod
+    def send(self, requests: DataFrame) -> None:
+        """Deliver the result of :meth:`requests`."""
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        self.send(self.requests(rows))
+
+
+class DryRun(Sink):
+    """Logs each ``request`` of a live sink as JSON instead of sending it."""
+
+    def __init__(self, sink: LiveSink, folder: Folder) -> None:
+        self.sink = sink
+        self.accepts_updates = sink.accepts_updates
+        self.log = AppendLog(folder, "request STRING")
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        self.log.write(self.sink.requests(rows).selectExpr("to_json(struct(*)) AS request"), batch)
+
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+
 @dataclass
-class KafkaTopic(Sink):
+class KafkaTopic(LiveSink):
     """Publishes each row's ``payload``; needs the ``spark-sql-kafka`` package.
 
     The row's ``seq`` travels in a header, so that consumers can recognise a repeated message.
@@ -56,14 +89,14 @@ class KafkaTopic(Sink):
         settings = {"bootstrap.servers": self.servers, **self.client}
         return {"topic": self.topic, **{f"kafka.{name}": value for name, value in settings.items()}}
 
-    def records(self, rows: DataFrame) -> DataFrame:
+    def requests(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             "payload AS value",
             "array(named_struct('key', 'seq', 'value', binary(string(seq)))) AS headers",
         )
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        self.records(rows).write.format("kafka").options(**self.options()).save()
+    def send(self, requests: DataFrame) -> None:
+        requests.write.format("kafka").options(**self.options()).save()
 
 
 @dataclass(frozen=True)
@@ -82,11 +115,12 @@ SQLITE = Dialect('"', "?", "ON CONFLICT ({key}) DO UPDATE SET", "excluded.{colum
 
 
 @dataclass
-class DatabaseTable(Sink):
+class DatabaseTable(LiveSink):
     """Upserts rows into a relational table that has a unique index on ``key``.
 
     ``connect`` opens a DB-API connection, for example ``partial(pymysql.connect, host=...)``.
-    ``rename`` maps the job's column names to the table's where they differ.
+    ``rename`` maps the job's column names to the table's where they differ. Ids are compared
+    exactly, so the key column needs a binary collation.
     """
 
     connect: Callable[[], Any] = field(repr=False)
@@ -116,8 +150,11 @@ class DatabaseTable(Sink):
             f"{dialect.on_conflict.format(key=self._names(self.key))} {updates}"
         )
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        connect, statement = self.connect, self.statement(rows.columns)
+    def requests(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.max_connections, *self.key)
+
+    def send(self, requests: DataFrame) -> None:
+        connect, statement = self.connect, self.statement(requests.columns)
 
         def upsert(partition: Iterator[Row]) -> None:
             with closing(connect()) as connection:
@@ -125,7 +162,7 @@ class DatabaseTable(Sink):
                     connection.cursor().executemany(statement, [tuple(row) for row in chunk])
                     connection.commit()
 
-        rows.repartition(self.max_connections, *self.key).foreachPartition(upsert)
+        requests.foreachPartition(upsert)
 
     def _table_name(self) -> str:
         return ".".join(self._quoted(part) for part in self.table.split("."))
@@ -145,7 +182,7 @@ def post_json(url: str, body: bytes, headers: Mapping[str, str]) -> dict:
 
 
 @dataclass
-class DocumentIndex(Sink):
+class DocumentIndex(LiveSink):
     """Sends rows as JSON documents to the bulk endpoint of Elasticsearch or OpenSearch.
 
     With a ``key`` column a newer document replaces the older one; without, every row is added.
@@ -162,31 +199,31 @@ class DocumentIndex(Sink):
     def accepts_updates(self) -> bool:
         return self.key is not None
 
-    def actions(self, rows: DataFrame) -> DataFrame:
-        """Each row as the two lines that index it."""
+    def requests(self, rows: DataFrame) -> DataFrame:
         target = [F.lit(self.index).alias("_index")]
         if self.key is not None:
             target.append(F.sha2(self.key, 256).alias("_id"))
         action = F.to_json(F.struct(F.struct(*target).alias("index")))
-        return rows.select(F.concat_ws("\n", action, F.to_json(F.struct("*")), F.lit("")))
+        return rows.select(action.alias("action"), F.to_json(F.struct("*")).alias("document"))
 
-    def write(self, rows: DataFrame, batch: int) -> None:
+    def send(self, requests: DataFrame) -> None:
         post, url = self.post, f"{self.url.rstrip('/')}/_bulk"
         headers = {"Content-Type": "application/x-ndjson", **self.headers}
 
-        def send(partition: Iterator[Row]) -> None:
+        def index(partition: Iterator[Row]) -> None:
             for chunk in _chunks(partition):
-                answer = post(url, "".join(row[0] for row in chunk).encode(), headers)
+                body = "".join(f"{action}\n{document}\n" for action, document in chunk)
+                answer = post(url, body.encode(), headers)
                 if answer["errors"]:
                     results = (item["index"] for item in answer["items"])
                     reason = next(result["error"] for result in results if "error" in result)
                     raise RuntimeError(f"the index refused a document: {reason}")
 
-        self.actions(rows).foreachPartition(send)
+        requests.foreachPartition(index)
 
 
 @dataclass
-class KeyValueHash(Sink):
+class KeyValueHash(LiveSink):
     """Sets one field of a Redis hash per row.
 
     ``connect`` opens a client with ``hset`` and ``close``, for example
@@ -199,7 +236,10 @@ class KeyValueHash(Sink):
     value_column: str = "temperature_text"
     accepts_updates = True
 
-    def write(self, rows: DataFrame, batch: int) -> None:
+    def requests(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.hash_column, self.field_column, self.value_column)
+
+    def send(self, requests: DataFrame) -> None:
         connect = self.connect
 
         def store(partition: Iterator[Row]) -> None:
@@ -211,10 +251,10 @@ class KeyValueHash(Sink):
                     for name, entries in hashes.items():
                         client.hset(name, mapping=entries)
 
-        rows.select(self.hash_column, self.field_column, self.value_column).foreachPartition(store)
+        requests.foreachPartition(store)
 
 
 def _chunks(rows: Iterable[Row]) -> Iterator[list[Row]]:
     remaining = iter(rows)
-    while chunk := list(islice(remaining, ROWS_PER_REQUEST)):
+    while chunk := list(islice(remaining, ROWS_PER_CALL)):
         yield chunk

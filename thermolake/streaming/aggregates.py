@@ -11,8 +11,9 @@ from thermolake.folders import Folder
 from thermolake.functions.text import decimal_text
 from thermolake.operators.aggregates import last_temperatures, reading_counts
 from thermolake.operators.changelog import net_changes
+from thermolake.operators.grouping import fold, greatest_rows
 from thermolake.operators.ranking import as_ranked_rows, top_two
-from thermolake.operators.timeline import ARRIVAL_ORDER, fold, greatest_rows
+from thermolake.operators.timeline import ARRIVAL_ORDER
 from thermolake.operators.tokens import character_counts
 from thermolake.sinks.base import Sink, fits_columns
 from thermolake.sinks.keyed import DocumentTable, KeyedTable

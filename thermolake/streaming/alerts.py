@@ -16,8 +16,15 @@ from thermolake.sinks.base import Sink
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.tables import READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob
-from thermolake.streaming.state import MicroBatch, StateTable
-from thermolake.streaming.steps import LONG_AGO, after_recent, newest_s, not_behind
+from thermolake.streaming.state import MicroBatch
+from thermolake.streaming.steps import (
+    END_OF_TIME,
+    LONG_AGO,
+    after_recent,
+    newest_s,
+    not_behind,
+    state_of_sensors,
+)
 from thermolake.streaming.topics import TopicJob
 
 # The wording of a rise alert; it takes the sensor's id and the seconds of rising.
@@ -63,16 +70,18 @@ class RiseAlerts(TopicJob):
 
     def alert(self, readings: DataFrame, batch: MicroBatch, now_us: int | None) -> None:
         """Follow the runs through held ``readings`` and raise the alerts due at ``now_us``."""
-        batch.advance("clock_us", now_us)
-        runs = self._follow_runs(readings, batch)
+        batch.advance("clock_us", END_OF_TIME if batch.is_last else now_us)
+        timers = batch.state("timers", "id STRING, seq BIGINT, due BIGINT")
+        runs = self._follow_runs(readings, timers.read(), batch)
         is_due = f"(ended IS NOT NULL OR due <= {batch.marks.get('clock_us', LONG_AGO)})"
-        self._emit(runs.where(is_due), batch)
-        self._timers(batch).replace(runs.where(f"NOT {is_due}"))
-
-    def flush(self, batch: MicroBatch) -> None:
-        self._emit(self._timers(batch).read(), batch)
+        alert = {
+            "alert_at": F.timestamp_micros("due"),
+            "message": F.format_string(RISE_MESSAGE, "id", F.lit(self.duration_s)),
+        }
+        batch.write("alerts", runs.where(is_due).withColumns(alert))
+        timers.replace(runs.where(f"NOT {is_due}"))
 
-    def _follow_runs(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
+    def _follow_runs(self, readings: DataFrame, timers: DataFrame, batch: MicroBatch) -> DataFrame:
         """The runs that have neither alerted nor been cancelled.
 
         A sensor's state is its last temperature and whether that was a rise. It enters the batch
@@ -81,10 +90,9 @@ class RiseAlerts(TopicJob):
         """
         duration_us = self.duration_s * MICROS
         state = batch.state("sensors", "id STRING, seq BIGINT, temperature DOUBLE, in_run BOOLEAN")
-        timers = self._timers(batch).read().toDF("id", "run_seq", "due")
         earlier = (
-            state.read(matching=readings.select("id").union(timers.select("id")))
-            .join(timers, "id", "left")
+            state_of_sensors(state, readings.select("id").union(timers.select("id")), batch)
+            .join(timers.withColumnRenamed("seq", "run_seq"), "id", "left")
             .selectExpr(
                 "id",
                 "coalesce(run_seq, seq) AS seq",
@@ -96,21 +104,12 @@ class RiseAlerts(TopicJob):
         both = readings.selectExpr(
             "id", "seq", "temperature", "unix_micros(arrived_at) AS clock_us", "false AS in_run"
         ).unionByName(earlier)
-        runs = batch.hold(alerts.rising_runs(in_arrival_order(both), "clock_us", duration_us))
+        timeline = in_arrival_order(both, batch.row_count)
+        runs = batch.hold_for_state(alerts.rising_runs(timeline, "clock_us", duration_us))
         going_on = runs.where("ended IS NULL").selectExpr("id", "true AS in_run")
         state.upsert(last_temperatures(both).join(going_on, "id", "left").fillna(False))
         return runs.where("due IS NOT NULL")
 
-    def _emit(self, runs: DataFrame, batch: MicroBatch) -> None:
-        alert = {
-            "alert_at": F.timestamp_micros("due"),
-            "message": F.format_string(RISE_MESSAGE, "id", F.lit(self.duration_s)),
-        }
-        batch.write("alerts", runs.withColumns(alert))
-
-    def _timers(self, batch: MicroBatch) -> StateTable:
-        return batch.state("timers", "id STRING, seq BIGINT, due BIGINT")
-
 
 @dataclass(kw_only=True)
 class SilenceAlerts(MicroBatchJob):
@@ -134,7 +133,7 @@ class SilenceAlerts(MicroBatchJob):
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
         state = batch.state("running_timeouts", sessions.SPAN_SCHEMA, ["id", "last_s"])
         kept = not_behind(batch.hold(readings), batch, self.delay_s)
-        spans = batch.hold(sessions.as_spans(kept).unionByName(state.read()))
+        spans = batch.hold_for_state(sessions.as_spans(kept).unionByName(state.read()))
         watermark_s = newest_s(batch) - self.delay_s
         silences = sessions.silences(spans, self.timeout_s)
         batch.write("alerts", silences.where(f"alert_epoch_s < {watermark_s}"))

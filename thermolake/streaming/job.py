@@ -22,23 +22,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from thermolake import settings
 from thermolake.folders import Folder
 from thermolake.sinks.base import Sink
 from thermolake.sources.tables import Table
 from thermolake.streaming.state import JobState, MicroBatch
 
-BYTES_PER_BATCH_SETTING = "spark.thermolake.bytesPerBatch"
-DEFAULT_BATCH_BYTES_PER_CORE = 256 * 2**20
-
 log = logging.getLogger(__name__)
 
 
-def bytes_per_batch(spark: SparkSession) -> int:
-    """How much stored input one micro-batch should take when there is a backlog."""
-    default = spark.sparkContext.defaultParallelism * DEFAULT_BATCH_BYTES_PER_CORE
-    return int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(default)))
-
-
 @dataclass
 class StreamJob(ABC):
     """A streaming job that can be stopped at any moment and resumed from ``progress``.
@@ -90,21 +82,20 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.progress}/stream")
         return self._connect(writer.trigger(**trigger) if trigger else writer).start()
 
-    def run(self, restarts: int = 0, pause_s: float = 5.0) -> None:
-        """Work off what has arrived and stop; after a failure resume, up to ``restarts`` times."""
+    def run(self, final: bool = False, restarts: int = 0, pause_s: float = 5.0) -> None:
+        """Work off what has arrived and stop; after a failure resume, up to ``restarts`` times.
+
+        ``final`` declares that no input will ever follow, which releases results that still wait.
+        """
         for restarts_left in range(restarts, -1, -1):
             try:
-                self._drain()
-                return
+                return self._drain(final)
             except StreamingQueryException:
                 if not restarts_left:
                     raise
                 log.warning("%s failed and resumes in %s s", type(self).__name__, pause_s)
                 time.sleep(pause_s)
 
-    def finish(self) -> None:
-        """Declare that the input has ended for good, which releases results that still wait."""
-
     def read(self, name: str) -> DataFrame:
         """What a folder output holds now."""
         return self.sinks[name].read()
@@ -112,10 +103,10 @@ class StreamJob(ABC):
     def open(self, source: str | DataFrame, feed: Table) -> DataFrame:
         if isinstance(source, DataFrame):
             return source
-        limit = None if self.needs_order else bytes_per_batch(self.spark)
+        limit = None if self.needs_order else settings.bytes_per_batch(self.spark)
         return feed.stream(self.spark, source, limit)
 
-    def _drain(self) -> None:
+    def _drain(self, final: bool) -> None:
         self.start(availableNow=True).awaitTermination()
 
 
@@ -140,19 +131,27 @@ class MicroBatchJob(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Write the outputs and the state that follow from one micro-batch."""
 
-    def flush(self, batch: MicroBatch) -> None:
-        """Write what was waiting for more input."""
-
-    def finish(self) -> None:
-        if not self._state.is_finished():
-            with self._state.closing_batch() as batch:
-                self.flush(batch)
+    def start(self, **trigger: Any) -> StreamingQuery:
+        if self._state.last_batch() is not None:
+            raise RuntimeError(f"the input of the job at {self.progress} has been declared ended")
+        return super().start(**trigger)
 
     def _connect(self, writer: DataStreamWriter) -> DataStreamWriter:
-        if self._state.is_finished():
-            raise RuntimeError(f"the input of the job at {self.progress} has been declared ended")
         return writer.foreachBatch(self._process_numbered)
 
+    def _drain(self, final: bool) -> None:
+        # A job that needs no order holds nothing back, so the end of its input changes nothing.
+        if not (final and self.needs_order):
+            return super()._drain(final)
+        last = self._state.declare_last_batch()
+        while self._state.completed_batch() < last:
+            # All remaining input becomes one batch, after any batch that must be repeated first.
+            query = super().start(once=True)
+            query.awaitTermination()
+            if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+                schema = self.transform(self.open(self.source, self.feed)).schema
+                self._process_numbered(self.spark.createDataFrame([], schema).limit(0), last)
+
     def _process_numbered(self, rows: DataFrame, number: int) -> None:
         with self._state.batch(number) as batch:
             self.process(rows, batch)

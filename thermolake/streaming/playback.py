@@ -36,7 +36,7 @@ class PlayBackTicks(MicroBatchJob):
     def play_one_batch(self) -> None:
         self.start(once=True).awaitTermination()
 
-    def _drain(self) -> None:
+    def _drain(self, final: bool) -> None:
         # With a Python source the available-now trigger would stop after a single batch.
         query = self.start()
         try:

@@ -7,11 +7,10 @@ from typing import Any, Generic, TypeVar
 
 from pyspark.sql import SparkSession
 
+from thermolake import settings
 from thermolake.folders import scratch
-from thermolake.operators.timeline import ARRIVAL_ORDER, SLICE, Timeline
-from thermolake.streaming.job import StreamJob, bytes_per_batch
-
-MIN_DELIVERIES_SETTING = "spark.thermolake.replay.minDeliveries"
+from thermolake.operators.timeline import SLICE, whole_feed
+from thermolake.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -34,16 +33,15 @@ class Replay(Generic[Job]):
         **options: Any,
     ) -> None:
         table = job_class.feed.location(spark, data_dir)
-        deliveries = max(deliveries, int(spark.conf.get(MIN_DELIVERIES_SETTING, "1")))
+        deliveries = max(deliveries, settings.min_deliveries(spark))
         if job_class.needs_order:
-            deliveries = max(deliveries, math.ceil(table.size() / bytes_per_batch(spark)))
+            deliveries = max(deliveries, math.ceil(table.size() / settings.bytes_per_batch(spark)))
 
         work = scratch(spark, job_class.__name__)
         self._staged, self._inbox = work / "staged", work / "inbox"
         source = table.path
         if deliveries > 1:
-            rows = job_class.feed.read(spark, data_dir)
-            feed = Timeline.of(rows, [], ARRIVAL_ORDER, slices=deliveries)
+            feed = whole_feed(job_class.feed.read(spark, data_dir)).cut(slices=deliveries)
             feed.rows.withColumnRenamed(SLICE, "delivery").write.parquet(
                 self._staged.path, partitionBy="delivery"
             )
@@ -55,10 +53,9 @@ class Replay(Generic[Job]):
         deliveries = sorted(self._staged.names(), key=lambda name: (len(name), name))
         for name in deliveries:
             (self._staged / name).move_to(self._inbox / name)
-            self.job.run(restarts, pause_s=0)
-        if not deliveries:
-            self.job.run(restarts, pause_s=0)
-        self.job.finish()
+            if name != deliveries[-1]:
+                self.job.run(restarts=restarts, pause_s=0)
+        self.job.run(final=True, restarts=restarts, pause_s=0)
         return self.job
 
 

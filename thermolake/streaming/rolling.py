@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from thermolake.folders import Folder
 from thermolake.operators.aggregates import COLD_RECORD
 from thermolake.operators.changelog import count_changes
+from thermolake.operators.grouping import fold, greatest_rows
 from thermolake.operators.routing import HIGH_DEGREES, status_feed, with_id_prefix
-from thermolake.operators.timeline import fold, greatest_rows, in_arrival_order
+from thermolake.operators.timeline import in_arrival_order
 from thermolake.sinks.base import Sink
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.records import line_readings
 from thermolake.sources.tables import LINES, READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob, QueryJob
 from thermolake.streaming.state import MicroBatch
-from thermolake.streaming.steps import continue_running
+from thermolake.streaming.steps import continue_running, state_of_sensors
 
 
 @dataclass(kw_only=True)
@@ -110,11 +111,11 @@ class CountWindows(MicroBatchJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         readings = batch.hold(rows)
         state = batch.state("latest_windows", readings.schema.simpleString())
-        earlier = state.read(matching=readings.select("id")).selectExpr("*", "false AS is_new")
+        earlier = state_of_sensors(state, readings, batch).selectExpr("*", "false AS is_new")
         both = readings.selectExpr("*", "true AS is_new").unionByName(earlier)
         numbered = in_arrival_order(both).running({"place": "sum"})
         summary = {name: "max" for name in ("seq", "place", "is_new", "max_epoch_s")}
-        windows = batch.hold(
+        windows = batch.hold_for_state(
             fold(
                 numbered.selectExpr("*", f"(place - 1) div {self.size} + 1 AS window_no"),
                 ["id", "window_no"],

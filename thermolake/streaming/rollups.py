@@ -15,8 +15,8 @@ from thermolake.folders import Folder
 from thermolake.functions.times import HOUR_S, window_start
 from thermolake.operators import windows
 from thermolake.operators.aggregates import EXTREMES
+from thermolake.operators.grouping import fold
 from thermolake.operators.sketches import active_sensors
-from thermolake.operators.timeline import fold
 from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.base import Sink
 from thermolake.sinks.keyed import KeyedTable

@@ -20,15 +20,14 @@ from thermolake.folders import Folder, Published
 from thermolake.sinks.base import Sink
 from thermolake.sinks.keyed import KeyedTable
 
-_FINISHED = "finished"
-
 
 @dataclass(frozen=True)
 class StateTable:
-    """A keyed table as one batch sees it: read as it was before, written once."""
+    """A keyed table as one batch sees it: read as it was before, and written once if ``needed``."""
 
     table: KeyedTable
     version: int
+    needed: bool = True
 
     def is_new(self) -> bool:
         return self.table.is_new(before=self.version)
@@ -37,21 +36,27 @@ class StateTable:
         return self.table.read(before=self.version, matching=matching)
 
     def upsert(self, rows: DataFrame, delete: str = "false") -> None:
-        self.table.upsert(rows, self.version, delete)
+        if self.needed:
+            self.table.upsert(rows, self.version, delete)
 
     def replace(self, rows: DataFrame) -> None:
-        self.table.replace(rows, self.version)
+        if self.needed:
+            self.table.replace(rows, self.version)
 
 
 class MicroBatch:
     """One batch's access to the job's outputs and state.
 
     ``marks`` are a few named integers, such as the newest timestamp, that are saved with the batch.
+    ``is_last`` tells that the input ends with this batch. ``row_count`` is noted by the steps that
+    count the batch anyway, so that others need not.
     """
 
     def __init__(self, number: int, marks: dict[str, int], state: JobState, cleanup: ExitStack):
         self.number = number
         self.marks = marks
+        self.is_last = number == state.last_batch()
+        self.row_count: int | None = None
         self._state = state
         self._cleanup = cleanup
 
@@ -65,9 +70,13 @@ class MicroBatch:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def hold_for_state(self, rows: DataFrame) -> DataFrame:
+        """Persist ``rows`` that feed an output and the state, unless no batch follows."""
+        return rows if self.is_last else self.hold(rows)
+
     def state(self, name: str, schema: str, key: Sequence[str] = ("id",)) -> StateTable:
-        """A table that is private to the job."""
-        return StateTable(self._state.table(name, schema, key), self.number)
+        """A table that only later batches read."""
+        return StateTable(self._state.table(name, schema, key), self.number, not self.is_last)
 
     def published(self, output: str) -> StateTable:
         """A keyed output that the job also builds on."""
@@ -90,14 +99,14 @@ class JobState:
     ) -> None:
         self.sinks = sinks
         self.columns_of = columns_of
+        self._progress = progress
         self._marks = progress / "marks"
-        self._tables_folder = progress / "state"
         self._tables: dict[str, KeyedTable] = {}
         self._saved: deque[Published] = deque()
 
     def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         if name not in self._tables:
-            self._tables[name] = KeyedTable(self._tables_folder / name, schema, key)
+            self._tables[name] = KeyedTable(self._progress / "state" / name, schema, key)
         return self._tables[name]
 
     @contextmanager
@@ -107,18 +116,20 @@ class JobState:
             yield batch
             self._save_marks(number, batch.marks)
 
-    @contextmanager
-    def closing_batch(self) -> Iterator[MicroBatch]:
-        """A last batch without input, after which the job cannot be resumed."""
-        with self.batch(self._last_batch() + 1) as batch:
-            yield batch
-            batch.marks[_FINISHED] = 1
+    def completed_batch(self) -> int:
+        return _greatest_number(self._marks)
 
-    def is_finished(self) -> bool:
-        return _FINISHED in self._load_marks(self._last_batch())
+    def last_batch(self) -> int | None:
+        """The number of the batch with which the input ends, once that has been declared."""
+        note = self._progress / "last-batch"
+        return int(note.read_text()) if note.exists() else None
 
-    def _last_batch(self) -> int:
-        return max(map(int, self._marks.names()), default=-1)
+    def declare_last_batch(self) -> int:
+        """End the input with the first batch that Spark has not planned yet."""
+        if self.last_batch() is None:
+            number = _greatest_number(self._progress / "stream" / "offsets") + 1
+            self._progress.publish("last-batch", lambda draft: draft.write_text(str(number)))
+        return self.last_batch()
 
     def _load_marks(self, number: int) -> dict[str, int]:
         return json.loads((self._marks / str(number)).read_text()) if number >= 0 else {}
@@ -130,3 +141,7 @@ class JobState:
         self._saved.append(self._marks.publish(str(number), lambda draft: draft.write_text(text)))
         if len(self._saved) > 2:
             self._saved.popleft().remove()
+
+
+def _greatest_number(folder: Folder) -> int:
+    return max((int(name) for name in folder.names() if name.isdigit()), default=-1)

@@ -7,20 +7,21 @@ what it would give on the whole feed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.times import HOUR_S, window_start
-from thermolake.operators.timeline import ARRIVAL_ORDER, Timeline, fold, greatest_rows
-from thermolake.operators.watermarks import with_newest_earlier
+from thermolake.operators.event_time import measure, with_newest_earlier
+from thermolake.operators.grouping import fold, greatest_rows
+from thermolake.operators.timeline import Timeline, in_arrival_order
 from thermolake.streaming.state import MicroBatch, StateTable
 
 CARRIED = "_carried"
 
-# Stands for a clock that has not started; far from overflowing, and before any real time.
+# Where clocks stand before the input starts and after it has ended; both are far from overflowing.
 LONG_AGO = -(2**62)
+END_OF_TIME = 2**62
 
 MAX_PRUNED_HOURS = 100
 
@@ -36,16 +37,18 @@ def first_deliveries(messages: DataFrame, batch: MicroBatch) -> DataFrame:
     """
     if _DELIVERED in batch.marks:
         messages = messages.where(f"seq > {batch.marks[_DELIVERED]}")
-    fresh = batch.hold(greatest_rows(messages, ["seq"], ["seq"], 1))
-    batch.advance(_DELIVERED, fresh.selectExpr("max(seq)").first()[0])
+    fresh = batch.hold(messages.dropDuplicates(["seq"]))
+    batch.row_count, last_seq = fresh.selectExpr("count(*)", "max(seq)").first()
+    batch.advance(_DELIVERED, last_seq)
     return fresh
 
 
 def track_event_time(readings: DataFrame, batch: MicroBatch) -> DataFrame:
     """Add ``newest_s`` to held readings, and move :func:`newest_s` to the end of the batch."""
-    row_count, newest = readings.selectExpr("count(*)", "max(epoch_s)").first()
-    timed = with_newest_earlier(readings, batch.marks.get(_NEWEST), row_count)
-    batch.advance(_NEWEST, newest)
+    extent = measure(readings)
+    timed = with_newest_earlier(readings, batch.marks.get(_NEWEST), extent)
+    batch.row_count = extent.row_count
+    batch.advance(_NEWEST, extent.newest_s)
     return timed
 
 
@@ -54,22 +57,31 @@ def newest_s(batch: MicroBatch) -> int:
     return batch.marks.get(_NEWEST, LONG_AGO)
 
 
+def closing_watermark(batch: MicroBatch, delay_s: int) -> int:
+    """The watermark after a tracked batch. The end of the input takes it past every window."""
+    return END_OF_TIME if batch.is_last else newest_s(batch) - delay_s
+
+
 def not_behind(readings: DataFrame, batch: MicroBatch, limit_s: int) -> DataFrame:
     """The held readings that are at most ``limit_s`` behind every earlier arrival."""
     timed = track_event_time(readings, batch)
     return timed.where(f"newest_s IS NULL OR newest_s - epoch_s <= {limit_s}").drop("newest_s")
 
 
+def state_of_sensors(state: StateTable, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+    """What is remembered about the sensors that occur in ``rows``, held for the batch."""
+    return state.read() if state.is_new() else batch.hold(state.read(matching=rows.select("id")))
+
+
 def after_recent(
     readings: DataFrame, batch: MicroBatch, order: Sequence[str], depth: int
 ) -> Timeline:
     """The held readings behind the last ``depth`` earlier ones of their sensors."""
     state = batch.state("recent", f"id STRING, recent ARRAY<{readings.schema.simpleString()}>")
-    earlier = state.read(matching=readings.select("id")).selectExpr("inline(recent)")
-    rows = _behind(earlier, readings)
+    rows = _behind(state_of_sensors(state, readings, batch).selectExpr("inline(recent)"), readings)
     recent = greatest_rows(rows.drop(CARRIED), ["id"], order, depth)
     state.upsert(recent.groupBy("id").agg(F.expr("collect_list(struct(*)) AS recent")))
-    return Timeline.of(rows, ["id"], order)
+    return Timeline(rows, ["id"], order, batch.row_count)
 
 
 def new_rows(rows: DataFrame) -> DataFrame:
@@ -81,9 +93,9 @@ def continue_running(rows: DataFrame, batch: MicroBatch, folds: Mapping[str, str
     """``Timeline.running`` per sensor in arrival order, over the whole feed so far."""
     totals = {"seq": "max", **folds}
     state = batch.state("totals", fold(rows, ["id"], totals).schema.toDDL())
-    both = _behind(state.read(matching=rows.select("id")), rows)
+    both = _behind(state_of_sensors(state, rows, batch), rows)
     state.upsert(fold(both, ["id"], totals))
-    return new_rows(Timeline.of(both, ["id"], ARRIVAL_ORDER).running(folds))
+    return new_rows(in_arrival_order(both, batch.row_count).running(folds))
 
 
 def stored_windows(state: StateTable, keys: DataFrame, start: str) -> DataFrame:

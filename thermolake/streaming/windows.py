@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from thermolake.folders import Folder
 from thermolake.operators import sessions, windows
-from thermolake.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline, fold
+from thermolake.operators.grouping import fold
+from thermolake.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline
 from thermolake.operators.watermarks import LATE_ACCEPTED, LATE_DROPPED, ON_TIME, LatenessPolicy
 from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.base import Sink
@@ -21,9 +22,10 @@ from thermolake.sinks.logs import AppendLog
 from thermolake.sources.records import line_readings
 from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob
-from thermolake.streaming.state import MicroBatch, StateTable
+from thermolake.streaming.state import MicroBatch
 from thermolake.streaming.steps import (
     after_recent,
+    closing_watermark,
     new_rows,
     newest_s,
     not_behind,
@@ -55,22 +57,14 @@ class TumblingStats(MicroBatchJob):
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
         policy = LatenessPolicy(self.window_s, self.delay_s, allowed_lateness_s=0)
         classified = policy.classify(track_event_time(batch.hold(readings), batch))
-        arrived = windows.as_window_totals(classified.where(f"lateness = '{ON_TIME}'"), self.window_s)
-        state = self._open_windows(batch)
-        totals = batch.hold(fold(arrived.unionByName(state.read()), WINDOW_KEY, windows.TOTALS))
-        is_closed = f"window_start + {self.window_s} <= {newest_s(batch) - self.delay_s}"
-        self._emit(totals.where(is_closed), batch)
+        kept = classified.where(f"lateness = '{ON_TIME}'")
+        state = batch.state("open_windows", windows.TOTALS_SCHEMA, WINDOW_KEY)
+        both = windows.as_window_totals(kept, self.window_s).unionByName(state.read())
+        totals = batch.hold_for_state(fold(both, WINDOW_KEY, windows.TOTALS))
+        is_closed = policy.is_closed(closing_watermark(batch, self.delay_s))
+        batch.write("windows", windows.stats_from_totals(totals.where(is_closed), self.window_s))
         state.replace(totals.where(f"NOT {is_closed}"))
 
-    def flush(self, batch: MicroBatch) -> None:
-        self._emit(self._open_windows(batch).read(), batch)
-
-    def _emit(self, totals: DataFrame, batch: MicroBatch) -> None:
-        batch.write("windows", windows.stats_from_totals(totals, self.window_s))
-
-    def _open_windows(self, batch: MicroBatch) -> StateTable:
-        return batch.state("open_windows", windows.TOTALS_SCHEMA, WINDOW_KEY)
-
 
 @dataclass(kw_only=True)
 class MovingAverage(MicroBatchJob):
@@ -92,22 +86,13 @@ class MovingAverage(MicroBatchJob):
         return line_readings(lines)
 
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
-        waiting = self._waiting(batch)
+        waiting = batch.state("waiting", READING_SCHEMA, ["seq"])
         kept = not_behind(batch.hold(readings), batch, self.delay_s)
         candidates = batch.hold(kept.unionByName(waiting.read()))
-        is_final = f"epoch_s <= {newest_s(batch) - self.delay_s}"
-        self._emit(candidates.where(is_final), batch)
-        waiting.replace(candidates.where(f"NOT {is_final}"))
-
-    def flush(self, batch: MicroBatch) -> None:
-        self._emit(self._waiting(batch).read(), batch)
-
-    def _emit(self, readings: DataFrame, batch: MicroBatch) -> None:
-        timeline = after_recent(readings, batch, EVENT_ORDER, self.preceding)
+        is_final = f"epoch_s <= {closing_watermark(batch, self.delay_s)}"
+        timeline = after_recent(candidates.where(is_final), batch, EVENT_ORDER, self.preceding)
         batch.write("averages", new_rows(windows.moving_average(timeline, self.preceding)))
-
-    def _waiting(self, batch: MicroBatch) -> StateTable:
-        return batch.state("waiting", READING_SCHEMA, ["seq"])
+        waiting.replace(candidates.where(f"NOT {is_final}"))
 
 
 @dataclass(kw_only=True)
@@ -130,26 +115,18 @@ class SessionWindows(MicroBatchJob):
 
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
         limit_s = self.delay_s + self.allowed_lateness_s
-        state = self._open_spans(batch)
+        state = batch.state("open_spans", sessions.SPAN_SCHEMA, ["id", "last_s"])
         kept = not_behind(batch.hold(readings), batch, limit_s)
-        spans = batch.hold(sessions.as_spans(kept).unionByName(state.read()))
+        spans = batch.hold_for_state(sessions.as_spans(kept).unionByName(state.read()))
 
         # Readings can still arrive from the horizon on, so only what lies before it is merged.
-        horizon_s = newest_s(batch) - limit_s
-        merged = batch.hold(sessions.merge_spans(spans.where(f"last_s < {horizon_s}"), self.gap_s))
+        horizon_s = closing_watermark(batch, limit_s)
+        settled = spans.where(f"last_s < {horizon_s}")
         recent = sessions.per_second(spans.where(f"last_s >= {horizon_s}"))
+        merged = batch.hold_for_state(sessions.merge_spans(settled, self.gap_s).drop("next_s"))
         is_closed = f"last_s + {self.gap_s} < {horizon_s}"
-        self._emit(merged.where(is_closed), batch)
-        state.replace(recent.unionByName(merged.where(f"NOT {is_closed}").drop("next_s")))
-
-    def flush(self, batch: MicroBatch) -> None:
-        self._emit(sessions.merge_spans(self._open_spans(batch).read(), self.gap_s), batch)
-
-    def _emit(self, spans: DataFrame, batch: MicroBatch) -> None:
-        batch.write("sessions", sessions.sessions_from_spans(spans, self.gap_s))
-
-    def _open_spans(self, batch: MicroBatch) -> StateTable:
-        return batch.state("open_spans", sessions.SPAN_SCHEMA, ["id", "last_s"])
+        batch.write("sessions", sessions.sessions_from_spans(merged.where(is_closed), self.gap_s))
+        state.replace(recent.unionByName(merged.where(f"NOT {is_closed}")))
 
 
 @dataclass(kw_only=True)
@@ -160,21 +137,15 @@ class LateWindowJob(MicroBatchJob):
     delay_s: int = 3
     allowed_lateness_s: int = 60
 
+    @property
+    def policy(self) -> LatenessPolicy:
+        return LatenessPolicy(self.window_s, self.delay_s, self.allowed_lateness_s)
+
     def classify(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
         """Held readings with their window and lateness; moves the watermark past the batch."""
-        policy = LatenessPolicy(self.window_s, self.delay_s, self.allowed_lateness_s)
-        classified = policy.classify(track_event_time(readings.drop("arrived_at"), batch))
+        classified = self.policy.classify(track_event_time(readings.drop("arrived_at"), batch))
         return batch.hold(classified.drop("newest_s", "watermark_s", "window_end"))
 
-    def is_closed(self, batch: MicroBatch) -> str:
-        """The condition for a window that the watermark has reached by now."""
-        return f"window_start + {self.window_s} <= {newest_s(batch) - self.delay_s}"
-
-    def is_live(self, batch: MicroBatch) -> str:
-        """The condition for a window that still takes readings."""
-        lifetime_s = self.window_s + self.allowed_lateness_s
-        return f"window_start + {lifetime_s} > {newest_s(batch) - self.delay_s}"
-
 
 @dataclass(kw_only=True)
 class SeparateLateReadings(LateWindowJob, TopicJob):
@@ -203,22 +174,18 @@ class WindowMinimum(LateWindowJob, TopicJob):
         }
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        state = self._live_windows(batch)
-        earlier = state.read().selectExpr("*", f"NOT {self.is_closed(batch)} AS unpublished")
+        was_closed = self.policy.is_closed(newest_s(batch) - self.delay_s)
         readings = self.classify(self.once(rows, batch), batch)
+        watermark_s = closing_watermark(batch, self.delay_s)
         batch.write("late", readings.where(f"lateness = '{LATE_DROPPED}'"))
 
+        state = batch.state("live_windows", MINIMUM_SCHEMA, WINDOW_KEY)
+        earlier = state.read().selectExpr("*", f"NOT {was_closed} AS unpublished")
         kept = readings.where(f"lateness <> '{LATE_DROPPED}'")
         both = kept.selectExpr(*_AS_MINIMUM, "true AS unpublished").unionByName(earlier)
-        results = batch.hold(fold(both, WINDOW_KEY, {**_MINIMUM, "unpublished": "max"}))
-        batch.write("windows", results.where(f"unpublished AND {self.is_closed(batch)}"))
-        state.replace(results.where(self.is_live(batch)))
-
-    def flush(self, batch: MicroBatch) -> None:
-        batch.write("windows", self._live_windows(batch).read().where(f"NOT {self.is_closed(batch)}"))
-
-    def _live_windows(self, batch: MicroBatch) -> StateTable:
-        return batch.state("live_windows", MINIMUM_SCHEMA, WINDOW_KEY)
+        results = batch.hold_for_state(fold(both, WINDOW_KEY, {**_MINIMUM, "unpublished": "max"}))
+        batch.write("windows", results.where(f"unpublished AND {self.policy.is_closed(watermark_s)}"))
+        state.replace(results.where(f"NOT {self.policy.is_expired(watermark_s)}"))
 
 
 class WindowFirings(LateWindowJob):
@@ -235,32 +202,23 @@ class WindowFirings(LateWindowJob):
         return valid_readings(rows).drop("arrived_at")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        state, was_closed = self._live_windows(batch), self.is_closed(batch)
+        was_closed = self.policy.is_closed(newest_s(batch) - self.delay_s)
         readings = self.classify(batch.hold(rows), batch)
+        watermark_s = closing_watermark(batch, self.delay_s)
         on_time, late = (
             readings.where(f"lateness = '{lateness}'").selectExpr(*_AS_MINIMUM, "seq")
             for lateness in (ON_TIME, LATE_ACCEPTED)
         )
 
         # The watermark never falls, so a window's late readings come after all its others.
+        state = batch.state("live_windows", f"{MINIMUM_SCHEMA}, seq BIGINT", WINDOW_KEY)
         summary = {**_MINIMUM, "seq": "max"}
         before_late = batch.hold(fold(on_time.unionByName(state.read()), WINDOW_KEY, summary))
-        both = _of_kind(before_late, "on_time").unionByName(_of_kind(late, "late"))
-        closings = before_late.where(f"NOT {was_closed} AND {self.is_closed(batch)}")
-        updates = Timeline.of(both, WINDOW_KEY, ARRIVAL_ORDER).running(_MINIMUM)
-        self._emit(_of_kind(closings, "on_time").unionByName(updates.where("kind = 'late'")), batch)
-        state.replace(fold(both.where(self.is_live(batch)), WINDOW_KEY, summary))
-
-    def flush(self, batch: MicroBatch) -> None:
-        still_open = self._live_windows(batch).read().where(f"NOT {self.is_closed(batch)}")
-        self._emit(_of_kind(still_open, "on_time"), batch)
-
-    def _emit(self, firings: DataFrame, batch: MicroBatch) -> None:
-        batch.write("firings", firings.withColumnRenamed("seq", "last_seq"))
-
-    def _live_windows(self, batch: MicroBatch) -> StateTable:
-        return batch.state("live_windows", f"{MINIMUM_SCHEMA}, seq BIGINT", WINDOW_KEY)
-
-
-def _of_kind(results: DataFrame, kind: str) -> DataFrame:
-    return results.selectExpr("*", f"'{kind}' AS kind")
+        results = before_late.selectExpr("*", "'on_time' AS kind")
+        both = results.unionByName(late.selectExpr("*", "'late' AS kind"))
+
+        closings = results.where(f"NOT {was_closed} AND {self.policy.is_closed(watermark_s)}")
+        updates = Timeline(both, WINDOW_KEY, ARRIVAL_ORDER).running(_MINIMUM).where("kind = 'late'")
+        batch.write("firings", closings.unionByName(updates).withColumnRenamed("seq", "last_seq"))
+        live = both.where(f"NOT {self.policy.is_expired(watermark_s)}")
+        state.replace(fold(live, WINDOW_KEY, summary))
