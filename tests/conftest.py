@@ -9,24 +9,19 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from thermolake import settings
+from thermolake.session import session_builder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone that is off by a fraction of an hour shows any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        # The tables are tiny, so the time goes into planning, which these settings shorten.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

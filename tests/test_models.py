@@ -10,7 +10,8 @@ import pytest
 
 from tests.building import frame, tuples
 from thermolake import settings
-from thermolake.operators import baselines, clusters, forecast, rolling, sketches
+from thermolake.operators import baselines, clusters, forecast, sketches
+from thermolake.operators.smoothing import smoothed
 from thermolake.operators.timeline import in_event_order
 from thermolake.plans import backfills, fleet, lateness, typed_feeds
 from thermolake.sources.tables import READINGS, stored_readings
@@ -61,7 +62,7 @@ def test_smoothing_continues_across_slices_and_arrow_batches(spark, data_dir, ti
 
 def test_smoothing_remembers_a_huge_spike_for_hundreds_of_readings(spark, tiny_slices):
     readings = readings_of(spark, {"a": [1.0, 1e200] + [1.0] * 900, "b": [3.0]})
-    assert_smoothed(rolling.smoothed(in_event_order(readings), 0.5), readings, 0.5)
+    assert_smoothed(smoothed(in_event_order(readings), 0.5), readings, 0.5)
 
 
 def assert_clipped(result, readings):

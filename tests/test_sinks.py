@@ -2,6 +2,7 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.building import frame, tuples
 from thermolake import settings
@@ -31,7 +32,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, folder, mon
     for version in range(13):
         earlier = sorted(model.items())
         changes = [(key, version, chance.random() < 0.3) for key in chance.sample("abcdef", 3)]
-        table.upsert(frame(spark, f"{PAIRS}, gone BOOLEAN", changes), delete="gone")
+        table.upsert(frame(spark, f"{PAIRS}, gone BOOLEAN", changes), delete=F.col("gone"))
         for key, value, gone in changes:
             model[key] = value
             if gone:
@@ -57,7 +58,7 @@ def test_a_named_version_is_written_once_and_nulls_overwrite(spark, folder):
     table.initialize(frame(spark, PAIRS, [("c", 1)]))
 
     assert tuples(table.read()) == [("a", None), ("b", 1)]
-    assert tuples(table.read(matching=frame(spark, "id STRING", [("b",), ("b",)]))) == [("b", 1)]
+    assert tuples(table.look_up(frame(spark, "id STRING", [("b",), ("b",)]))) == [("b", 1)]
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, folder, breaking_rows):

@@ -154,7 +154,7 @@ def test_the_monitor_survives_a_failure_after_each_of_its_writes(deploy, crash_a
     job = deploy(monitoring.Monitor)
     job.run(messages(1, ("a", 0, 1), ("b", 0, 1)))
     job.deliver(messages(3, ("a", 0, 20), ("a", 0, 40)))
-    crash_after_publishing.update({"archive", "temperatures", "recent", "alerts", "marks"})
+    crash_after_publishing.update({"archive", "temperatures", "last_readings", "alerts", "marks"})
     job.job().run(restarts=5, pause_s=0)
     job.run(messages(5, ("a", 0, 41), ("b", 0, 12)))
 

@@ -38,7 +38,7 @@ def test_a_busy_sensor_with_a_stuck_clock_is_cut_into_small_slices(spark):
 def test_looking_back_across_cuts_equals_one_window_per_sensor(spark, tiny_slices, size, lookback):
     readings = skewed_readings(spark, size)
     slices = in_event_order(readings).cut(lookback)
-    sliced = slices.rows.selectExpr("*", f"lag(value, {lookback}) OVER ({slices.window}) AS back")
+    sliced = slices.rows.withColumn("back", F.lag("value", lookback).over(slices.window))
     assert_same_rows(
         own_rows(sliced.withColumn("next_seq", slices.successor("seq"))),
         readings.selectExpr(
@@ -55,7 +55,7 @@ def test_running_folds_are_right_with_thousands_of_cuts(spark):
 
     assert slices.rows.select(SLICE).distinct().count() > 5000
     assert_same_rows(
-        slices.running({"value": "sum"}),
+        slices.running({"value": F.sum}),
         readings.withColumn("value", F.expr(f"sum(value) OVER ({WHOLE_SENSOR})")),
     )
 
@@ -63,7 +63,7 @@ def test_running_folds_are_right_with_thousands_of_cuts(spark):
 @pytest.mark.parametrize("start_s", [None, -3])
 @pytest.mark.parametrize(
     ("seconds", "max_steps", "operator"),
-    [(20, 100, "ArrowEvalPython"), (20, 10, "Window"), (5000, 10_000, "Window")],
+    [(20, 100, "BroadcastHashJoin"), (20, 10, "Window"), (5000, 10_000, "Window")],
 )
 def test_newest_earlier_timestamp_by_lookup_and_by_slices(
     spark, configure, monkeypatch, capsys, start_s, seconds, max_steps, operator

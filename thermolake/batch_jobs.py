@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.folders import Folder, materialize
+from thermolake.folders import Folder
 from thermolake.functions.times import window_start
-from thermolake.operators.aggregates import EXTREMES, as_extremes
+from thermolake.operators.aggregates import COUNTED_EXTREMES, as_extremes
 from thermolake.operators.alerts import all_alerts
 from thermolake.operators.grouping import fold, greatest_rows
 from thermolake.operators.reports import daily_report
 from thermolake.operators.timeline import EVENT_ORDER, in_event_order
-from thermolake.operators.watermarks import LATE_DROPPED, LatenessPolicy, classify_lateness
+from thermolake.operators.watermarks import (
+    LATE_DROPPED,
+    LatenessPolicy,
+    classify_lateness,
+    has_lateness,
+)
 from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.keyed import KeyedTable
 from thermolake.sinks.logs import AppendLog, PartitionedTable
-from thermolake.sources.records import OK, TAB, check_records, parse_readings
+from thermolake.sources.records import TAB, check_records, is_ok, parse_readings
 from thermolake.sources.tables import READING_SCHEMA
 
 
@@ -36,25 +41,25 @@ class StrictLoader:
             check_records(lines, "line", TAB)
             .groupBy("file_name")
             .agg(
-                F.expr("count(*) AS line_count"),
-                F.expr(f"count_if(status <> '{OK}') AS bad_count"),
-                F.expr(f"min(if(status <> '{OK}', line_no, NULL)) AS first_bad_line"),
+                F.count("*").alias("line_count"),
+                F.count_if(~is_ok()).alias("bad_count"),
+                F.min(F.when(~is_ok(), F.col("line_no"))).alias("first_bad_line"),
             )
         )
         self.verdicts.write(verdicts, load_no)
-        clean_files = self.verdicts.read_batch(load_no).where("bad_count = 0")
+        clean_files = self.verdicts.read_batch(load_no).where(F.col("bad_count") == 0)
         clean_lines = lines.join(clean_files, "file_name", "left_semi")
         self.readings.write(parse_readings(clean_lines, "line", TAB), load_no)
 
     def report(self) -> DataFrame:
         """Each file's verdict, with the number of its readings that the table really holds."""
-        stored = self.readings.read().groupBy("file_name").agg(F.expr("count(*) AS stored"))
-        return (
-            self.verdicts.read()
-            .join(stored, "file_name", "left")
-            .selectExpr("*", "bad_count = 0 AS loaded", "coalesce(stored, 0) AS stored_count")
-            .drop("stored")
-        )
+        stored = self.readings.read().groupBy("file_name").count()
+        outcome = {
+            "loaded": F.col("bad_count") == 0,
+            "stored_count": F.coalesce("count", F.lit(0)),
+        }
+        verdicts = self.verdicts.read().join(stored, "file_name", "left")
+        return verdicts.withColumns(outcome).drop("count")
 
 
 class WindowArchive:
@@ -72,16 +77,18 @@ class WindowArchive:
 
     def store_live_results(self, readings: DataFrame) -> None:
         """Replay ``readings`` in arrival order into a new archive."""
-        classified = classify_lateness(readings.drop("arrived_at"), self.policy).selectExpr(
-            "seq", "id", "epoch_s", "temperature", f"lateness = '{LATE_DROPPED}' AS is_dropped"
+        classified = classify_lateness(readings, self.policy).select(
+            *self.dropped.schema.names, has_lateness(LATE_DROPPED).alias("is_dropped")
         )
+        unrepaired = {
+            "dropped_count": F.lit(0).cast("bigint"),
+            "live_min_temperature": F.col("min_temperature"),
+        }
         classified.persist()
         try:
             self.dropped.write(classified.where("is_dropped"), batch=0)
-            live = self._summarise(classified.where("NOT is_dropped"))
-            self.windows.initialize(
-                live.selectExpr("*", "0L AS dropped_count", "min_temperature AS live_min_temperature")
-            )
+            live = self._summarise(classified.where(~F.col("is_dropped")))
+            self.windows.initialize(live.withColumns(unrepaired))
         finally:
             classified.unpersist()
 
@@ -92,36 +99,37 @@ class WindowArchive:
         the table when it is repaired twice.
         """
         late = self._summarise(self.dropped.read()).alias("late")
-        repaired = late.join(self.windows.read().alias("stored"), list(WINDOW_KEY), "left").selectExpr(
+        repaired = late.join(self.windows.read().alias("stored"), list(WINDOW_KEY), "left").select(
             *WINDOW_KEY,
-            "late.reading_count AS dropped_count",
+            F.col("late.reading_count").alias("dropped_count"),
             "stored.live_min_temperature",
-            "least(late.min_temperature, stored.min_temperature) AS min_temperature",
-            "greatest(late.max_epoch_s, stored.max_epoch_s) AS max_epoch_s",
+            F.least("late.min_temperature", "stored.min_temperature").alias("min_temperature"),
+            F.greatest("late.max_epoch_s", "stored.max_epoch_s").alias("max_epoch_s"),
         )
-        repaired = materialize(repaired, "repaired-windows")
         self.windows.upsert(repaired)
-        return repaired
+        return self.windows.read().where(F.col("dropped_count") > 0)
 
     def _summarise(self, readings: DataFrame) -> DataFrame:
-        windowed = readings.withColumn("window_start", window_start("epoch_s", self.policy.window_s))
-        return fold(as_extremes(windowed, WINDOW_KEY), WINDOW_KEY, EXTREMES)
+        start = window_start("epoch_s", self.policy.window_s).alias("window_start")
+        return fold(as_extremes(readings, "id", start), WINDOW_KEY, COUNTED_EXTREMES)
 
 
 class LatestReadings:
     """Each sensor's newest measurement. Loads may come in any order, and more than once."""
 
     def __init__(self, output: Folder) -> None:
-        self.table = KeyedTable(output, READING_SCHEMA)
+        self.table = KeyedTable(output, "id STRING, seq BIGINT, epoch_s BIGINT, temperature DOUBLE")
 
     def merge(self, load: DataFrame) -> None:
         """Insert new sensors, and update known ones only from a reading that is newer."""
+
+        def measured(side: str) -> Column:
+            return F.struct(*(f"{side}.{column}" for column in EVENT_ORDER))
+
         offered = greatest_rows(load, ["id"], EVENT_ORDER, 1).alias("offered")
-        outdated = F.expr(
-            """offered.id = stored.id
-               AND (offered.epoch_s, offered.seq) <= (stored.epoch_s, stored.seq)"""
-        )
-        self.table.upsert(offered.join(self.table.read().alias("stored"), outdated, "left_anti"))
+        is_same_sensor = F.col("offered.id") == F.col("stored.id")
+        is_outdated = is_same_sensor & (measured("offered") <= measured("stored"))
+        self.table.upsert(offered.join(self.table.read().alias("stored"), is_outdated, "left_anti"))
 
 
 def write_alert_feed(readings: DataFrame, output: Folder) -> KeyedTable:

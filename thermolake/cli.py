@@ -21,6 +21,7 @@ from thermolake.plans import (
     topic_feed,
     typed_feeds,
 )
+from thermolake.session import session_builder
 from thermolake.streaming import (
     aggregates,
     alerts,
@@ -60,9 +61,8 @@ def all_jobs() -> dict[str, type[StreamJob]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     request = _parser().parse_args(arguments)
-    builder = SparkSession.builder.appName(f"thermolake {request.name}")
-    spark = SparkSession.getActiveSession() or builder.config("spark.ui.enabled", False).getOrCreate()
-    request.command(spark, request)
+    builder = session_builder(f"thermolake {request.name}")
+    request.command(SparkSession.getActiveSession() or builder.getOrCreate(), request)
 
 
 def _run_plan(spark: SparkSession, request: argparse.Namespace) -> None:

@@ -5,11 +5,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from thermolake.functions.columns import ColumnOrName
+
 # The name that a record string opens with, as in SensorReading(s1,1741572007,21.5).
 RECORD_NAME = "SensorReading"
 
 
-def decimal_text(number: Column | str) -> Column:
+def decimal_text(number: ColumnOrName) -> Column:
     """The shortest decimal that reads back as the same double: 21.0, 4.0E-4, 1.25E7.
 
     A cast to string gives surplus digits for some values before Java 19 (2e23 comes out as
@@ -22,7 +24,8 @@ def decimal_text(number: Column | str) -> Column:
 
 def reading_line(delimiter: str) -> Column:
     """A reading's id, epoch seconds and temperature joined by ``delimiter``, without quoting."""
-    return F.concat_ws(delimiter, "id", F.expr("string(epoch_s)"), decimal_text("temperature"))
+    seconds = F.col("epoch_s").cast("string")
+    return F.concat_ws(delimiter, "id", seconds, decimal_text("temperature"))
 
 
 def record_string() -> Column:
@@ -35,11 +38,11 @@ def sql_string(text: str) -> str:
     return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
 
 
-def characters(text: Column | str) -> Column:
+def characters(text: ColumnOrName) -> Column:
     """The Unicode code points of ``text``. The empty text gives one empty token."""
     return F.split(text, "")
 
 
-def words(text: Column | str) -> Column:
+def words(text: ColumnOrName) -> Column:
     """The maximal runs of characters in ``text`` other than ASCII white space."""
     return F.array_remove(F.split(text, r"\s+"), "")

@@ -1,11 +1,10 @@
-"""Time buckets. They are plain arithmetic since 1970 UTC, so no session time zone affects them.
-
-Each function takes a column name or SQL expression.
-"""
+"""Time buckets. They are plain arithmetic since 1970 UTC, so no session time zone affects them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from thermolake.functions.columns import ColumnOrName, as_column
+
 HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 MICROS = 1_000_000
@@ -14,21 +13,30 @@ MICROS = 1_000_000
 LOCAL_OFFSET_S = 8 * HOUR_S
 
 
-def window_start(time: str, size: int) -> Column:
+def window_start(time: ColumnOrName, size: int) -> Column:
     """The greatest multiple of ``size`` that is at most the integer ``time``."""
-    return F.expr(f"({time}) - pmod({time}, {size})")
+    if size < 1:
+        raise ValueError(f"a window needs a positive size, not {size}")
+    time = as_column(time)
+    return time - F.pmod(time, size)
 
 
-def window_end(time: str, size: int) -> Column:
+def window_end(time: ColumnOrName, size: int) -> Column:
     """The smallest multiple of ``size`` that is above the integer ``time``."""
-    return F.expr(f"({time}) - pmod({time}, {size}) + {size}")
+    return window_start(time, size) + size
 
 
-def hour_start(instant: str) -> Column:
+def hour_start(instant: ColumnOrName) -> Column:
     """The instant at which the UTC hour of ``instant`` begins."""
-    return F.timestamp_seconds(window_start(f"unix_seconds({instant})", HOUR_S))
+    return F.timestamp_seconds(window_start(F.unix_seconds(instant), HOUR_S))
 
 
-def local_day(epoch_s: str, utc_offset_s: int = LOCAL_OFFSET_S) -> Column:
+def local_day(epoch_s: ColumnOrName, utc_offset_s: int = LOCAL_OFFSET_S) -> Column:
     """The calendar date of ``epoch_s`` at a fixed offset from UTC."""
-    return F.expr(f"date_from_unix_date(int(floor(({epoch_s} + {utc_offset_s}) / {DAY_S})))")
+    days = F.floor((as_column(epoch_s) + utc_offset_s) / DAY_S)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def interval(seconds: int) -> str:
+    """A duration in the form that Spark's windows and watermarks take."""
+    return f"{seconds} seconds"

@@ -4,69 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.ids import split_words
 
-# How the columns of two partial results of ``as_extremes`` combine.
-EXTREMES = {"reading_count": "sum", "max_epoch_s": "max", "min_temperature": "min"}
+# How the columns of two partial results of ``as_extremes`` combine, without and with the count.
+EXTREMES = {"max_epoch_s": F.max, "min_temperature": F.min}
+COUNTED_EXTREMES = {"reading_count": F.sum, **EXTREMES}
 
-# Structs compare field by field, so the least of these is the coldest record, earliest first.
-COLD_RECORD = "struct(temperature, seq, epoch_s)"
 
-
-def as_extremes(readings: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each reading as a partial result for its group, to be folded by ``EXTREMES``."""
-    return readings.selectExpr(
-        *group, "1L AS reading_count", "epoch_s AS max_epoch_s", "temperature AS min_temperature"
+def as_extremes(readings: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each reading as a summary of itself: a count, a newest timestamp, a lowest temperature."""
+    return readings.select(
+        *kept,
+        F.lit(1).cast("bigint").alias("reading_count"),
+        F.col("epoch_s").alias("max_epoch_s"),
+        F.col("temperature").alias("min_temperature"),
     )
 
 
+def cold_record() -> Column:
+    """A reading as a struct whose minimum is the coldest record, the earliest arrival on ties."""
+    return F.struct("temperature", "seq", "epoch_s")
+
+
 def coldest(readings: DataFrame, group: Sequence[str] = ("id",)) -> DataFrame:
     """Each group's coldest record, with the group's newest timestamp and size."""
-    groups = readings.groupBy(*group).agg(
-        F.expr(f"min({COLD_RECORD}) AS coldest"),
-        F.expr("max(epoch_s) AS max_epoch_s"),
-        F.expr("count(*) AS reading_count"),
-    )
-    return groups.selectExpr(
-        *group,
-        "coldest.temperature AS min_temperature",
-        "coldest.seq AS coldest_seq",
-        "coldest.epoch_s AS coldest_epoch_s",
-        "max_epoch_s",
-        "reading_count",
+    record = F.min(cold_record())
+    return readings.groupBy(*group).agg(
+        record["temperature"].alias("min_temperature"),
+        record["seq"].alias("coldest_seq"),
+        record["epoch_s"].alias("coldest_epoch_s"),
+        F.max("epoch_s").alias("max_epoch_s"),
+        F.count("*").alias("reading_count"),
     )
 
 
 def reading_counts(readings: DataFrame) -> DataFrame:
     """The number of readings of each sensor, on a table or a stream."""
-    return readings.groupBy("id").agg(F.expr("count(*) AS cnt"))
+    return readings.groupBy("id").agg(F.count("*").alias("cnt"))
 
 
 def last_temperatures(readings: DataFrame) -> DataFrame:
     """The ``seq`` and temperature that each sensor sent last, on a table or a stream."""
     return readings.groupBy("id").agg(
-        F.expr("max(seq) AS seq"), F.expr("max_by(temperature, seq) AS temperature")
+        F.max("seq").alias("seq"), F.max_by("temperature", "seq").alias("temperature")
+    )
+
+
+def sensor_summaries(readings: DataFrame) -> DataFrame:
+    """Each sensor's count, mean temperature and last temperature, on a table or a stream."""
+    return readings.groupBy("id").agg(
+        F.count("*").alias("cnt"),
+        F.avg("temperature").alias("temp_avg"),
+        F.max_by("temperature", "seq").alias("last_temperature"),
     )
 
 
 def id_word_stats(readings: DataFrame, separator: str = "_") -> DataFrame:
     """Temperatures by the distinct words in sensor ids. Each id is split once, not per reading."""
     sensors = readings.groupBy("id").agg(
-        F.expr("count(*) AS readings"),
-        F.expr("sum(temperature) AS temp_sum"),
-        F.expr("max(temperature) AS highest"),
+        F.count("*").alias("readings"),
+        F.sum("temperature").alias("temp_sum"),
+        F.max("temperature").alias("highest"),
     )
     distinct_words = F.array_remove(F.array_distinct(split_words("id", separator)), "")
     return (
         sensors.withColumn("word", F.explode(distinct_words))
         .groupBy("word")
         .agg(
-            F.expr("count(*) AS sensor_count"),
-            F.expr("sum(readings) AS reading_count"),
-            F.expr("sum(temp_sum) / sum(readings) AS temp_avg"),
-            F.expr("max(highest) AS max_temperature"),
+            F.count("*").alias("sensor_count"),
+            F.sum("readings").alias("reading_count"),
+            (F.sum("temp_sum") / F.sum("readings")).alias("temp_avg"),
+            F.max("highest").alias("max_temperature"),
         )
     )

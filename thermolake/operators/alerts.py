@@ -1,20 +1,26 @@
-"""Alerts that compare a reading with its sensor's neighbouring readings."""
+"""Alerts that compare a reading with its sensor's neighbouring readings.
 
-from __future__ import annotations
+A *rise* is a reading that is warmer than the one before it, and a *run* is an unbroken series of
+rises. A *turn* is the first rise of a run, or the reading that ends a run.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermolake.operators.grouping import window_spec
+from thermolake.functions.columns import is_true
+from thermolake.operators.grouping import so_far
 from thermolake.operators.timeline import CONTEXT, SLICE, Slices, Timeline, own_rows
 
 JUMP_DEGREES = 10.0
 RISE_S = 10
 SILENCE_S = 60
 
-_TURNS = {"rise": "rising AND NOT was_rising", "fall": "was_rising AND NOT rising"}
+
+def is_jump(threshold: float) -> Column:
+    """Whether ``temperature`` differs from ``last_temperature`` by more than ``threshold``."""
+    return F.abs(F.col("temperature") - F.col("last_temperature")) > threshold
 
 
 def jumps(
@@ -24,28 +30,31 @@ def jumps(
 
     A sensor's first reading is compared with ``initial``; without one it never alerts.
     """
-    start = "NULL" if initial is None else f"{initial}D"
     slices = timeline.cut(lookback=1)
-    compared = slices.rows.selectExpr(
-        "*", f"lag(temperature, 1, {start}) OVER ({slices.window}) AS last_temperature"
-    )
+    previous = F.lag("temperature", default=initial).over(slices.window)
     return (
-        own_rows(compared)
-        .where(f"abs(temperature - last_temperature) > {threshold}D")
+        own_rows(slices.rows.withColumn("last_temperature", previous))
+        .where(is_jump(threshold))
         .withColumnRenamed("temperature", "new_temperature")
     )
 
 
-def rising_runs(timeline: Timeline, clock: str = "epoch_s", duration: int = RISE_S) -> DataFrame:
-    """The first reading of each run of rises that did not end within ``duration``.
+def rising_runs(
+    timeline: Timeline,
+    clock: str = "epoch_s",
+    duration: int = RISE_S,
+    known_rise: Column | None = None,
+) -> DataFrame:
+    """The first reading of each run that did not end within ``duration``.
 
     Adds ``due``, which is ``duration`` after that reading on the integer column ``clock``, and
-    ``ended``, the clock of the reading that ended the run, null while it goes on. A row with a
-    true ``in_run`` column, if there is one, is taken as a rise whatever came before it.
+    ``ended``, the clock of the reading that ended the run, null while it goes on. Rows that meet
+    ``known_rise`` are taken as rises, although the reading before them is not in the timeline.
     """
     slices = timeline.cut(lookback=2)
-    runs = _settle_rises(_events(_with_trend(slices), _TURNS, clock), slices, clock, duration)
-    return runs.selectExpr("seq", "id", f"{clock} + {duration} AS due", "ended")
+    turns = _with_turns(slices, known_rise).where(~F.col(CONTEXT) & F.col("is_turn"))
+    runs = _with_run_ends(turns, slices, clock, duration, also_keep=F.lit(False))
+    return runs.where(_opens_lasting_run()).select("seq", "id", "due", "ended")
 
 
 def all_alerts(
@@ -56,58 +65,71 @@ def all_alerts(
 ) -> DataFrame:
     """Jump, rise and silence alerts from one pass over an event-ordered ``timeline``."""
     slices = timeline.cut(lookback=2)
-    compared = _with_trend(slices).withColumn("next_s", slices.successor("epoch_s"))
-    kinds = {
-        **_TURNS,
-        "jump": f"abs(temperature - last_temperature) > {threshold}D",
-        "silence": f"next_s IS NULL OR next_s - epoch_s > {silence_s}",
-    }
-    alerts = _settle_rises(_events(compared, kinds, "epoch_s"), slices, "epoch_s", rise_s)
-    wait_s = f"CASE kind WHEN 'rise' THEN {rise_s} WHEN 'silence' THEN {silence_s} ELSE 0 END"
-    return alerts.selectExpr("kind", "seq", "id", f"epoch_s + {wait_s} AS alert_epoch_s")
-
-
-def _with_trend(slices: Slices) -> DataFrame:
-    """Tell each reading whether it is a rise, and whether the one before it was."""
-    in_run = "in_run" if "in_run" in slices.rows.columns else "false"
-    window = slices.window
-    compared = slices.rows.selectExpr(
-        "*",
-        f"lag(temperature) OVER ({window}) AS last_temperature",
-        f"lag(temperature, 2) OVER ({window}) AS older_temperature",
-        f"lag({in_run}) OVER ({window}) AS was_in_run",
+    epoch_s = F.col("epoch_s")
+    falls_silent = ~is_true(F.col("next_s") - epoch_s <= silence_s)
+    readings = _with_turns(slices).withColumn("next_s", slices.successor("epoch_s"))
+    candidates = _with_run_ends(
+        readings.where(~F.col(CONTEXT)),
+        slices,
+        "epoch_s",
+        rise_s,
+        also_keep=is_jump(threshold) | falls_silent,
     )
-    return compared.selectExpr(
-        "*",
-        f"({in_run} OR temperature > last_temperature) IS TRUE AS rising",
-        "(was_in_run OR last_temperature > older_temperature) IS TRUE AS was_rising",
+    alert_times = {
+        "jump": F.when(is_jump(threshold), epoch_s),
+        "rise": F.when(_opens_lasting_run(), F.col("due")),
+        "silence": F.when(falls_silent, epoch_s + silence_s),
+    }
+    return (
+        candidates.withColumns(alert_times)
+        .unpivot(["seq", "id"], list(alert_times), "kind", "alert_epoch_s")
+        .where(F.isnotnull("alert_epoch_s"))
+        .select("kind", "seq", "id", "alert_epoch_s")
     )
 
 
-def _events(compared: DataFrame, kinds: Mapping[str, str], clock: str) -> DataFrame:
-    """One row per reading and ``kind`` whose condition it meets."""
-    candidates = ", ".join(f"if({condition}, '{kind}', NULL)" for kind, condition in kinds.items())
-    return (
-        compared.where(f"NOT {CONTEXT}")
-        .selectExpr("id", SLICE, "seq", clock, f"explode(array({candidates})) AS kind")
-        .where("kind IS NOT NULL")
+def _with_turns(slices: Slices, known_rise: Column | None = None) -> DataFrame:
+    """Add ``last_temperature``, ``is_rise`` and ``is_turn``."""
+    last, older = (F.lag("temperature", back).over(slices.window) for back in (1, 2))
+    is_rise, was_rise = F.col("temperature") > last, last > older
+    if known_rise is not None:
+        is_rise |= known_rise
+        was_rise |= F.lag(known_rise).over(slices.window)
+    return slices.rows.withColumns(
+        {
+            "last_temperature": last,
+            "is_rise": is_true(is_rise),
+            "is_turn": is_true(is_rise) != is_true(was_rise),
+        }
     )
 
 
-def _settle_rises(events: DataFrame, slices: Slices, clock: str, duration: int) -> DataFrame:
-    """Drop the falls, and the rises that a fall follows within ``duration``; keep other kinds.
+def _with_run_ends(
+    readings: DataFrame, slices: Slices, clock: str, duration: int, also_keep: Column
+) -> DataFrame:
+    """Add ``due`` and ``ended`` to the readings that may open a lasting run, or meet ``also_keep``.
 
-    Rises and falls alternate, so most rises are settled by the next turn in their slice. That
-    leaves at most one rise and one fall per slice, which find each other in a second step.
+    Most runs end at the next turn in their own slice. That leaves at most two turns per slice
+    without a partner, which find each other in a second window. All other rows stay with their
+    slice in that window, so it does not gather a busy sensor either.
     """
-    is_turn = "kind IN ('rise', 'fall')"
-    stands = f"kind <> 'fall' AND (kind <> 'rise' OR ended IS NULL OR ended >= {clock} + {duration})"
-    turns = window_spec((*slices.group, is_turn), slices.order)
-    local = events.selectExpr(
-        "*",
-        f"lead({clock}) OVER ({turns}) AS ended",
-        f"lag(seq) OVER ({turns}) IS NULL AS is_first",
-    ).selectExpr("*", "kind = 'rise' AND ended IS NULL OR kind = 'fall' AND is_first AS unmatched")
-    seam = window_spec(("id", f"if(unmatched, NULL, {SLICE})"), slices.order)
-    ended = F.expr(f"if(unmatched, lead({clock}) OVER ({seam}), ended)")
-    return local.where(f"unmatched OR ({stands})").withColumn("ended", ended).where(stands)
+    is_turn, is_rise, unmatched = F.col("is_turn"), F.col("is_rise"), F.col("unmatched")
+    in_slice = readings.withColumn("turned", F.when(is_turn, F.col(clock))).withColumns(
+        {
+            "due": F.col(clock) + duration,
+            "ended": F.expr("lead(turned) IGNORE NULLS").over(slices.window),
+            "turn_no": F.count_if(is_turn).over(so_far(slices.window)),
+        }
+    )
+    lacks_partner = F.when(is_rise, F.isnull("ended")).otherwise(F.col("turn_no") == 1)
+    across_slices = Window.partitionBy("id", F.when(~unmatched, F.col(SLICE)))
+    next_unmatched = F.lead(clock).over(across_slices.orderBy(*slices.order))
+    return (
+        in_slice.withColumn("unmatched", is_turn & lacks_partner)
+        .where(unmatched | _opens_lasting_run() | also_keep)
+        .withColumn("ended", F.when(unmatched, next_unmatched).otherwise(F.col("ended")))
+    )
+
+
+def _opens_lasting_run() -> Column:
+    return F.col("is_turn") & F.col("is_rise") & ~is_true(F.col("ended") < F.col("due"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import materialize
@@ -31,12 +32,16 @@ def clipped_baselines(
     stay spread over the cluster and take one aggregation per pass. Both ways are exact.
     """
     histogram = materialize(
-        readings.groupBy("id", "temperature").agg(F.expr("count(*) AS weight")), "histogram"
+        readings.groupBy("id", "temperature").agg(F.count("*").alias("weight")), "histogram"
     )
     wide = (
         histogram.groupBy("id")
-        .agg(F.expr("count(*) AS width"), F.expr("sum(weight) AS total"))
-        .where(f"width > {max_values_in_task}")
+        .agg(
+            F.count("*").alias("width"),
+            F.sum("weight").alias("total"),
+            _weighted_mean(F.col("temperature")).alias("baseline"),
+        )
+        .where(F.col("width") > max_values_in_task)
     )
     if wide.isEmpty():
         return _clip_in_tasks(histogram, sigmas)
@@ -51,7 +56,7 @@ def _clip_in_tasks(histogram: DataFrame, sigmas: float) -> DataFrame:
             yield _clip_batch(batch, sigmas)
 
     sensors = histogram.repartition("id").groupBy("id")
-    bins = sensors.agg(F.expr("collect_list(struct(temperature, weight)) AS bins"))
+    bins = sensors.agg(F.collect_list(F.struct("temperature", "weight")).alias("bins"))
     return bins.mapInArrow(clip_partition, BASELINE_SCHEMA)
 
 
@@ -87,29 +92,24 @@ def _clip_batch(sensors: pa.RecordBatch, sigmas: float) -> pa.RecordBatch:
 def _clip_in_passes(histogram: DataFrame, sensors: DataFrame, sigmas: float) -> DataFrame:
     """What is kept of a sensor is always an interval, so a pass only updates one row per sensor."""
     bins = materialize(histogram.join(sensors, "id", "left_semi"), "wide-histograms")
-    active = sensors.selectExpr(
-        "id",
-        "total",
-        "-1L AS kept_count",
-        "0D AS baseline",
-        "double('inf') AS deviation",
-        "double('-inf') AS low_temperature",
-        "double('inf') AS high_temperature",
-    )
-    # The opening pass finds the means, which later passes measure from to keep their precision.
-    active = _clip_once(bins, active, sigmas).withColumns(
-        {"kept_count": F.expr("-1L"), "deviation": F.expr("double('inf')")}
+    # Nothing lies outside these limits, so the first pass only measures the deviation.
+    active = sensors.withColumns(
+        {
+            "kept_count": F.lit(-1),
+            "deviation": F.lit(math.inf),
+            "low_temperature": F.lit(-math.inf),
+            "high_temperature": F.lit(math.inf),
+        }
     )
-    active = materialize(active, "clipping-pass")
     finished = []
     while not active.isEmpty():
         clipped = materialize(_clip_once(bins, active, sigmas), "clipping-pass")
         finished.append(clipped.where("settled"))
-        active = clipped.where("NOT settled")
-    return reduce(DataFrame.unionByName, finished).selectExpr(
+        active = clipped.where(~F.col("settled"))
+    return reduce(DataFrame.unionByName, finished).select(
         "id",
         "kept_count",
-        "total - kept_count AS removed_count",
+        (F.col("total") - F.col("kept_count")).alias("removed_count"),
         "baseline",
         "low_temperature",
         "high_temperature",
@@ -117,21 +117,26 @@ def _clip_in_passes(histogram: DataFrame, sensors: DataFrame, sigmas: float) ->
 
 
 def _clip_once(bins: DataFrame, sensors: DataFrame, sigmas: float) -> DataFrame:
-    kept = (
+    """Moments are taken around the previous mean, which keeps them precise."""
+    distance = F.col("temperature") - F.col("baseline")
+    was_kept = F.col("temperature").between(F.col("low_temperature"), F.col("high_temperature"))
+    is_near = F.abs(distance) <= sigmas * F.col("deviation") + TOLERANCE
+    shift = _weighted_mean(distance)
+    variance = _weighted_mean(distance * distance) - shift * shift
+    return (
         bins.join(sensors, "id")
-        .selectExpr("*", "temperature - baseline AS distance")
-        .where(
-            f"""temperature BETWEEN low_temperature AND high_temperature
-                AND abs(distance) <= {sigmas}D * deviation + {TOLERANCE}D"""
+        .where(was_kept & is_near)
+        .groupBy("id", "total")
+        .agg(
+            (F.sum("weight") == F.max("kept_count")).alias("settled"),
+            F.sum("weight").alias("kept_count"),
+            (F.max("baseline") + shift).alias("baseline"),
+            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+            F.min("temperature").alias("low_temperature"),
+            F.max("temperature").alias("high_temperature"),
         )
     )
-    shift = "sum(weight * distance) / sum(weight)"
-    variance = f"sum(weight * distance * distance) / sum(weight) - pow({shift}, 2)"
-    return kept.groupBy("id", "total").agg(
-        F.expr("sum(weight) = max(kept_count) AS settled"),
-        F.expr("sum(weight) AS kept_count"),
-        F.expr(f"max(baseline) + {shift} AS baseline"),
-        F.expr(f"sqrt(greatest({variance}, 0)) AS deviation"),
-        F.expr("min(temperature) AS low_temperature"),
-        F.expr("max(temperature) AS high_temperature"),
-    )
+
+
+def _weighted_mean(value: Column) -> Column:
+    return F.sum(F.col("weight") * value) / F.sum("weight")

@@ -6,81 +6,99 @@ Every row carries the ``seq`` of the reading that caused it. A consumer that app
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thermolake.operators.grouping import BEFORE, greatest_rows, window_spec
-from thermolake.operators.ranking import FILLER
-from thermolake.operators.timeline import SLICE, Slices, in_arrival_order, own_rows
+from thermolake.operators.grouping import before, greatest_rows
+from thermolake.operators.ranking import or_filler
+from thermolake.operators.rolling import Running
+from thermolake.operators.timeline import (
+    SLICE,
+    Slices,
+    in_arrival_order,
+    own_rows,
+    running_per_sensor,
+)
 
-_BOTH_DIRECTIONS = "explode(array(false, true)) AS is_add"
 
+def replacements(rows: DataFrame, name: str, old: Column, new: Column) -> DataFrame:
+    """Each row as a retraction with ``old`` and an addition with ``new`` in the column ``name``.
 
-def count_changes(counted: DataFrame) -> DataFrame:
-    """The log of a count, from rows that hold their sensor's running count in ``cnt``."""
+    There is no retraction where ``old`` is null, and no addition where ``new`` is.
+    """
     return (
-        counted.selectExpr("seq", _BOTH_DIRECTIONS, "id", "cnt")
-        .selectExpr("seq", "is_add", "id", "if(is_add, cnt, cnt - 1) AS cnt")
-        .where("cnt > 0")
+        rows.withColumn("is_add", F.explode(F.lit([False, True])))
+        .withColumn(name, F.when(F.col("is_add"), new).otherwise(old))
+        .where(F.isnotnull(name))
     )
 
 
+def count_changes(readings: DataFrame, running: Running = running_per_sensor) -> DataFrame:
+    """The log of each sensor's number of readings."""
+    ones = readings.select("seq", "id", F.lit(1).cast("bigint").alias("cnt"))
+    count = F.col("cnt")
+    log = replacements(running(ones, {"cnt": F.sum}), "cnt", F.when(count > 1, count - 1), count)
+    return log.select("seq", "is_add", "id", "cnt")
+
+
 def average_changes(readings: DataFrame) -> DataFrame:
     """The log of each sensor's running mean temperature.
 
     A mean is computed once, and both added at its reading and retracted at the next one. A
     retraction therefore repeats the added value to the last bit.
     """
-    terms = readings.selectExpr("seq", "id", "temperature AS total", "1L AS n")
+    terms = readings.select("seq", "id", F.col("temperature").alias("total"), F.lit(1).alias("n"))
     slices = in_arrival_order(terms).cut()
-    sums = slices.running({"total": "sum", "n": "sum"}, next_seq=slices.successor("seq"))
-    return (
-        sums.selectExpr("seq", "next_seq", _BOTH_DIRECTIONS, "id", "total / n AS temp_avg")
-        .selectExpr("if(is_add, seq, next_seq) AS seq", "is_add", "id", "temp_avg")
-        .where("seq IS NOT NULL")
-    )
+    sums = slices.running({"total": F.sum, "n": F.sum}, next_seq=slices.successor("seq"))
+    log = replacements(sums, "seq", old=F.col("next_seq"), new=F.col("seq"))
+    return log.select("seq", "is_add", "id", (F.col("total") / F.col("n")).alias("temp_avg"))
 
 
 def top_two_changes(readings: DataFrame) -> DataFrame:
     """The log of each sensor's two highest temperatures; ranks that keep their value are silent."""
     slices = in_arrival_order(readings.select("seq", "id", "temperature")).cut()
     rows = slices.with_context(_leaders_before_each_slice(slices))
-    ranks = own_rows(_with_leaders(rows, slices.window)).selectExpr(
-        "seq",
-        "id",
-        f"""stack(2,
-            1, old_highest, highest,
-            2, nvl2(old_highest, coalesce(old_second, {FILLER}D), NULL), coalesce(second, {FILLER}D)
-        ) AS (temp_rank, old, new)""",
+
+    def rank(number: int, old: Column, new: Column) -> Column:
+        return F.struct(F.lit(number).alias("temp_rank"), old.alias("old"), new.alias("new"))
+
+    shown_second = F.when(F.isnotnull("old_highest"), or_filler("old_second"))
+    ranks = F.array(
+        rank(1, F.col("old_highest"), F.col("highest")), rank(2, shown_second, or_filler("second"))
     )
-    return (
-        ranks.where("old IS DISTINCT FROM new")
-        .selectExpr("*", _BOTH_DIRECTIONS)
-        .selectExpr("seq", "temp_rank", "is_add", "id", "if(is_add, new, old) AS temperature")
-        .where("temperature IS NOT NULL")
+    changed = (
+        own_rows(_with_leaders(rows, slices.window))
+        .select("seq", "id", F.inline(ranks))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
     )
+    log = replacements(changed, "temperature", F.col("old"), F.col("new"))
+    return log.select("seq", "temp_rank", "is_add", "id", "temperature")
 
 
 def net_changes(log: DataFrame, *columns: str) -> DataFrame:
-    """For each value of ``columns``, how many more times the log adds than retracts it."""
-    return log.groupBy(*columns).agg(F.expr("sum(if(is_add, 1, -1)) AS net")).where("net <> 0")
+    """For each value of ``columns``, how many more times the log adds than retracts it.
+
+    Over a whole log and all its value columns, these are the rows of the current result.
+    """
+    net = F.sum(F.when(F.col("is_add"), 1).otherwise(-1))
+    return log.groupBy(*columns).agg(net.alias("net")).where(F.col("net") != 0)
 
 
-def _with_leaders(rows: DataFrame, window: str) -> DataFrame:
+def _with_leaders(rows: DataFrame, window: WindowSpec) -> DataFrame:
     """Add the two highest temperatures before and after each row.
 
     When a temperature meets the highest one so far, the lower of the two is the loser. The second
     highest temperature is the best loser.
     """
+    loser = F.when(F.isnotnull("old_highest"), F.least("old_highest", "temperature"))
+    leaders = {
+        "highest": F.greatest("old_highest", "temperature"),
+        "second": F.greatest("old_second", loser),
+    }
     return (
-        rows.selectExpr("*", f"max(temperature) OVER ({window} {BEFORE}) AS old_highest")
-        .selectExpr("*", "nvl2(old_highest, least(old_highest, temperature), NULL) AS loser")
-        .selectExpr("*", f"max(loser) OVER ({window} {BEFORE}) AS old_second")
-        .selectExpr(
-            "*",
-            "greatest(old_highest, temperature) AS highest",
-            "greatest(old_second, loser) AS second",
-        )
+        rows.withColumn("old_highest", F.max("temperature").over(before(window)))
+        .withColumn("old_second", F.max(loser).over(before(window)))
+        .withColumns(leaders)
     )
 
 
@@ -88,9 +106,9 @@ def _leaders_before_each_slice(slices: Slices) -> DataFrame:
     """Context rows: the two highest temperatures in all earlier slices of a sensor."""
     contenders = greatest_rows(slices.split_rows, slices.group, ["temperature"], 2)
     return (
-        _with_leaders(contenders, window_spec(slices.keys, slices.order))
+        _with_leaders(contenders, Window.partitionBy(*slices.keys).orderBy(*slices.order))
         .groupBy(*slices.group)
-        .agg(F.expr("array(max(highest), max(second)) AS leaders"))
-        .selectExpr("id", f"{SLICE} + 1 AS {SLICE}", "explode(leaders) AS temperature")
-        .where("temperature IS NOT NULL")
+        .agg(F.array(F.max("highest"), F.max("second")).alias("leaders"))
+        .select("id", (F.col(SLICE) + 1).alias(SLICE), F.explode("leaders").alias("temperature"))
+        .where(F.isnotnull("temperature"))
     )

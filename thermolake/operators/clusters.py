@@ -23,7 +23,7 @@ def sensor_clusters(readings: DataFrame, count: int = 4, tolerance: float = 0.02
     """
     points = materialize(
         readings.groupBy("id").agg(
-            F.expr("avg(temperature) AS temp_avg"), F.expr("stddev_pop(temperature) AS temp_sd")
+            F.avg("temperature").alias("temp_avg"), F.stddev_pop("temperature").alias("temp_sd")
         ),
         "sensor-points",
     )
@@ -46,7 +46,7 @@ def _settle(points: DataFrame, centres: list[Centre], count: int, tolerance: flo
         assigned = _assign(points, centres)
         clusters = (
             assigned.groupBy("centre_avg", "centre_sd")
-            .agg(F.avg("temp_avg"), F.avg("temp_sd"), F.expr("max(distance) AS radius"))
+            .agg(F.avg("temp_avg"), F.avg("temp_sd"), F.max("distance").alias("radius"))
             .collect()
         )
         used = [tuple(cluster[:2]) for cluster in clusters]
@@ -61,13 +61,15 @@ def _settle(points: DataFrame, centres: list[Centre], count: int, tolerance: flo
 
 
 def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add each point's nearest centre, the number of its cluster and the distance to it."""
     options = (
-        f"""named_struct(
-            'distance', hypot(temp_avg - double('{level}'), temp_sd - double('{spread}')),
-            'cluster_no', {number},
-            'centre_avg', double('{level}'),
-            'centre_sd', double('{spread}'))"""
+        F.struct(
+            F.hypot(F.col("temp_avg") - level, F.col("temp_sd") - spread).alias("distance"),
+            F.lit(number).alias("cluster_no"),
+            F.lit(level).alias("centre_avg"),
+            F.lit(spread).alias("centre_sd"),
+        )
         for number, (level, spread) in enumerate(sorted(centres), start=1)
     )
-    nearest = points.selectExpr("*", f"array_min(array({', '.join(options)})) AS nearest")
-    return nearest.selectExpr("id", "temp_avg", "temp_sd", "nearest.*")
+    nearest = F.array_min(F.array(*options))
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")

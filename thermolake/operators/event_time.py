@@ -1,27 +1,33 @@
 """How far event time had come when each reading arrived.
 
 That is a running maximum over the whole feed, for which a window function would need a single
-task. A dense feed has far fewer distinct seconds than readings, so the maximum is a short step
-function that every task can look up, and the readings are not shuffled at all. Any other feed is
-cut into slices.
+task. There are two ways around that, with the same result:
+
+* A dense feed has far fewer distinct seconds than readings, so the maximum is a short step
+  function. It is broadcast, and the readings are not shuffled at all.
+* Any other feed is cut into slices, each of which starts from the maximum of those before it.
 """
 
 from __future__ import annotations
 
-import json
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from thermolake.operators.grouping import BEFORE
-from thermolake.operators.timeline import SLICE, whole_feed
+from thermolake.functions.columns import constant_array
+from thermolake.operators.grouping import before
+from thermolake.operators.search import with_boundaries_passed
+from thermolake.operators.timeline import SLICE, own_rows, whole_feed
 
-# A step takes 16 bytes, so at most 32 MiB are broadcast; that covers 24 days of seconds.
+# A step takes 16 bytes, so about 32 MiB are broadcast at most; that covers 24 days of seconds.
 MAX_STEPS = 2**21
 MIN_READINGS_PER_STEP = 5
+STEPS_PER_RANGE = 32
 
 
 class Extent(NamedTuple):
@@ -33,52 +39,79 @@ class Extent(NamedTuple):
 
 
 def measure(readings: DataFrame) -> Extent:
-    figures = readings.selectExpr("count(*)", "approx_count_distinct(epoch_s, 0.1)", "max(epoch_s)")
+    figures = readings.agg(F.count("*"), F.approx_count_distinct("epoch_s", 0.2), F.max("epoch_s"))
     return Extent(*figures.first())
 
 
 def with_newest_earlier(
     readings: DataFrame, start_s: int | None = None, extent: Extent | None = None
 ) -> DataFrame:
-    """Add ``newest_s``: the greatest ``epoch_s`` of any row with a smaller ``seq``, if there is one.
+    """Add ``newest_s``: the greatest ``epoch_s`` among the rows with a smaller ``seq``, if any.
 
     ``start_s`` is the greatest ``epoch_s`` seen before all of ``readings``. Rows with a null
     ``epoch_s`` get a value but do not affect others. ``readings`` is read more than once.
     """
     extent = extent or measure(readings)
-    if extent.seconds <= min(MAX_STEPS, extent.row_count // MIN_READINGS_PER_STEP):
-        seconds = readings.where("epoch_s IS NOT NULL").groupBy("epoch_s")
-        first_arrivals = seconds.agg(F.expr("min(seq) AS seq")).limit(MAX_STEPS + 1).toArrow()
-        if first_arrivals.num_rows <= MAX_STEPS:
-            return _look_up_steps(readings, first_arrivals.sort_by("seq"), start_s)
-    return _scan_slices(readings, extent.row_count, start_s)
-
-
-def _look_up_steps(readings: DataFrame, first_arrivals: pa.Table, start_s: int | None) -> DataFrame:
-    unknown = np.iinfo(np.int64).min
-    levels = np.append(unknown if start_s is None else start_s, first_arrivals["epoch_s"].to_numpy())
-    steps = readings.sparkSession.sparkContext.broadcast(
-        (first_arrivals["seq"].to_numpy(), np.maximum.accumulate(levels))
+    first_arrivals = _first_arrivals_if_few(readings, extent)
+    if first_arrivals is None:
+        timed = _scan_slices(readings, extent.row_count)
+    else:
+        timed = _look_up_steps(readings, first_arrivals)
+    return timed.withColumn("newest_s", F.greatest("newest_s", F.lit(start_s)))
+
+
+def _first_arrivals_if_few(readings: DataFrame, extent: Extent) -> pa.Table | None:
+    """The ``seq`` with which each second first arrived, unless that is too much to broadcast."""
+    if not 0 < extent.seconds <= min(MAX_STEPS, extent.row_count // MIN_READINGS_PER_STEP):
+        return None
+    seconds = readings.where(F.isnotnull("epoch_s")).groupBy("epoch_s")
+    first_arrivals = seconds.agg(F.min("seq").alias("seq")).limit(MAX_STEPS + 1).toArrow()
+    return first_arrivals.sort_by("seq") if first_arrivals.num_rows <= MAX_STEPS else None
+
+
+def _look_up_steps(readings: DataFrame, first_arrivals: pa.Table) -> DataFrame:
+    """Join each reading to the steps in its range of ``seq``, and take the last one before it."""
+    arrivals = first_arrivals["seq"].to_numpy()
+    levels = np.maximum.accumulate(first_arrivals["epoch_s"].to_numpy())
+    mean_gap = (int(arrivals[-1]) - int(arrivals[0])) // len(arrivals) + 1
+    range_bits = min((mean_gap * STEPS_PER_RANGE).bit_length(), 63)
+    range_of_step = arrivals >> range_bits
+    ranges = np.arange(range_of_step[0], range_of_step[-1] + 1)
+    first_steps = np.searchsorted(range_of_step, ranges)
+    offsets = np.append(first_steps, len(arrivals))
+    steps = pa.table(
+        {
+            "_range": ranges,
+            "_opening": pa.array(levels[first_steps - 1], mask=first_steps == 0),
+            "_arrivals": pa.ListArray.from_arrays(offsets, arrivals),
+            "_levels": pa.ListArray.from_arrays(offsets, levels),
+        }
     )
 
-    @F.arrow_udf("BIGINT")
-    def newest_before(seq: pa.Array) -> pa.Array:
-        arrivals, newest = steps.value
-        found = newest[np.searchsorted(arrivals, seq.to_numpy())]
-        return pa.array(found, mask=found == unknown)
-
-    # Otherwise Catalyst would repeat the lookup in every filter that uses its result.
-    return readings.withColumn("newest_s", newest_before.asNondeterministic()("seq"))
+    range_of_reading = F.least(F.shiftright("seq", range_bits), F.lit(int(ranges[-1])))
+    joined = readings.withColumn("_range", range_of_reading).join(
+        F.broadcast(readings.sparkSession.createDataFrame(steps)), "_range", "left"
+    )
+    placed = with_boundaries_passed(
+        joined,
+        "_passed",
+        boundaries="_arrivals",
+        max_size=int(np.diff(offsets).max()),
+        has_passed=lambda arrival: arrival < F.col("seq"),
+    )
+    newest = F.coalesce(F.get("_levels", F.col("_passed") - 1), "_opening")
+    return placed.select(*readings.columns, newest.alias("newest_s"))
 
 
-def _scan_slices(readings: DataFrame, row_count: int, start_s: int | None) -> DataFrame:
+def _scan_slices(readings: DataFrame, row_count: int) -> DataFrame:
     """One number per slice is collected, to tell each slice the maximum of those before it."""
     feed = whole_feed(readings, row_count).cut()
-    peaks = dict(feed.split_rows.groupBy(SLICE).agg(F.expr("max(epoch_s)")).collect())
-    openings = [start_s]
-    for number in range(max(peaks, default=0)):
-        known = [value for value in (openings[-1], peaks[number]) if value is not None]
-        openings.append(max(known, default=None))
-    opening = f"get(from_json('{json.dumps(openings)}', 'ARRAY<BIGINT>'), {SLICE})"
-    newest = f"greatest({opening}, max(epoch_s) OVER ({feed.window} {BEFORE}))"
-    return feed.rows.selectExpr(f"* EXCEPT ({SLICE})", f"{newest} AS newest_s")
+    peaks = sorted(feed.split_rows.groupBy(SLICE).agg(F.max("epoch_s")).collect())
+    openings = list(accumulate([None, *(peak for _, peak in peaks)], _later))
+    opening = F.get(constant_array(openings, LongType()), SLICE)
+    newest = F.greatest(opening, F.max("epoch_s").over(before(feed.window)))
+    return own_rows(feed.rows.withColumn("newest_s", newest))
+
+
+def _later(*seconds: int | None) -> int | None:
+    return max((second for second in seconds if second is not None), default=None)

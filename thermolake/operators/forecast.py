@@ -1,8 +1,13 @@
-"""A linear model of a sensor's next temperature."""
+"""A linear model of a sensor's next temperature.
+
+The model is fitted on the previous temperature (``x``), the distance of the three-reading mean
+from it (``z``) and the step to the next temperature (``y``). These are far less alike than the
+temperatures themselves, which keeps the equations well conditioned.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.times import DAY_S, MICROS
@@ -13,15 +18,6 @@ from thermolake.operators.timeline import Timeline, in_event_order, own_rows
 NOISE_VARIANCE = 1e-26
 NOISE_SHARE = 1e-10
 
-# The model is fitted on the previous temperature (x), the distance of the three-reading mean from
-# it (z) and the step to the next temperature (y). These are far less alike than the temperatures
-# themselves, which keeps the equations well conditioned.
-_MOMENTS = {
-    "n": "count(*)",
-    **{name: f"avg({name})" for name in "xzy"},
-    **{a + b: f"covar_pop({a}, {b})" for a, b in ("xx", "zz", "yy", "xz", "xy", "zy")},
-}
-
 
 def next_temperature_model(readings: DataFrame, test_period_s: int = DAY_S) -> DataFrame:
     """Fit ``next = intercept + weight_last * last + weight_avg * mean of the last three``.
@@ -31,15 +27,16 @@ def next_temperature_model(readings: DataFrame, test_period_s: int = DAY_S) -> D
     means and covariances, so the examples are aggregated once and never stored. The result is one
     row; the coefficients are null where the examples do not determine them.
     """
-    row_count, last_arrival = readings.selectExpr("count(*)", "unix_micros(max(arrived_at))").first()
-    test_from = (last_arrival or 0) - test_period_s * MICROS
-    moments = ", ".join(f"'{name}', {aggregate}" for name, aggregate in _MOMENTS.items())
+    arrived_us = F.unix_micros("arrived_at")
+    row_count, last_arrival_us = readings.agg(F.count("*"), F.max(arrived_us)).first()
+    is_held_out = arrived_us > (last_arrival_us or 0) - test_period_s * MICROS
     sets = (
         _examples(in_event_order(readings, row_count))
-        .groupBy(F.expr(f"unix_micros(arrived_at) > {test_from} AS held_out"))
-        .agg(F.expr(f"named_struct({moments}) AS moments"))
-        .selectExpr(
-            "max(if(held_out, NULL, moments)) AS train", "max(if(held_out, moments, NULL)) AS test"
+        .groupBy(is_held_out.alias("held_out"))
+        .agg(_moments().alias("moments"))
+        .agg(
+            F.max(F.when(~F.col("held_out"), F.col("moments"))).alias("train"),
+            F.max(F.when(F.col("held_out"), F.col("moments"))).alias("test"),
         )
     )
     return _evaluate(_solve(sets))
@@ -47,47 +44,48 @@ def next_temperature_model(readings: DataFrame, test_period_s: int = DAY_S) -> D
 
 def _examples(timeline: Timeline) -> DataFrame:
     slices = timeline.cut(lookback=3)
-    lags = (f"lag(temperature, {back}) OVER ({slices.window}) AS back{back}" for back in (1, 2, 3))
-    return (
-        own_rows(slices.rows.selectExpr("*", *lags))
-        .where("back3 IS NOT NULL")
-        .selectExpr(
-            "arrived_at",
-            "back1 AS x",
-            "((back2 - back1) + (back3 - back1)) / 3 AS z",
-            "temperature - back1 AS y",
-        )
-    )
+    last, second, third = (F.lag("temperature", back).over(slices.window) for back in (1, 2, 3))
+    features = {
+        "x": last,
+        "z": ((second - last) + (third - last)) / 3,
+        "y": F.col("temperature") - last,
+    }
+    return own_rows(slices.rows.withColumns(features)).where(F.isnotnull("z"))
+
+
+def _moments() -> Column:
+    """The number of examples, the mean of each variable and the covariance of each pair."""
+    means = (F.avg(name).alias(name) for name in "xzy")
+    covariances = (F.covar_pop(*pair).alias(pair) for pair in ("xx", "zz", "yy", "xz", "xy", "zy"))
+    return F.struct(F.count("*").alias("n"), *means, *covariances)
 
 
 def _solve(sets: DataFrame) -> DataFrame:
     """Add the least-squares fit ``y = intercept + a * x + b * z`` of the training moments."""
-    determinant = "train.xx * train.zz - train.xz * train.xz"
-    is_unique = f"""
-        least(train.xx, train.zz) > {NOISE_VARIANCE}D * (train.x * train.x + train.xx)
-        AND {determinant} > {NOISE_SHARE}D * train.xx * train.zz"""
-    return (
-        sets.selectExpr("*", f"if({is_unique}, {determinant}, NULL) AS determinant")
-        .selectExpr(
-            "*",
-            "(train.xy * train.zz - train.zy * train.xz) / determinant AS a",
-            "(train.zy * train.xx - train.xy * train.xz) / determinant AS b",
-        )
-        .selectExpr("*", "train.y - a * train.x - b * train.z AS intercept")
-    )
+    train = F.col("train")
+    determinant = train.xx * train.zz - train.xz**2
+    both_vary = F.least(train.xx, train.zz) > NOISE_VARIANCE * (train.x**2 + train.xx)
+    is_unique = both_vary & (determinant > NOISE_SHARE * train.xx * train.zz)
+    slopes = {
+        "a": F.when(is_unique, (train.xy * train.zz - train.zy * train.xz) / determinant),
+        "b": F.when(is_unique, (train.zy * train.xx - train.xy * train.xz) / determinant),
+    }
+    intercept = train.y - F.col("a") * train.x - F.col("b") * train.z
+    return sets.withColumns(slopes).withColumn("intercept", intercept)
 
 
 def _evaluate(fit: DataFrame) -> DataFrame:
     """A mean squared error is the variance of the errors plus the square of their mean."""
-    mean_error = "test.y - intercept - a * test.x - b * test.z"
-    error_variance = """test.yy + a * a * test.xx + b * b * test.zz
-                        - 2 * (a * test.xy + b * test.zy - a * b * test.xz)"""
-    return fit.selectExpr(
-        "coalesce(train.n, 0) AS train_count",
-        "coalesce(test.n, 0) AS test_count",
+    test, a, b = F.col("test"), F.col("a"), F.col("b")
+    mean_error = test.y - F.col("intercept") - a * test.x - b * test.z
+    fitted_variance = a**2 * test.xx + b**2 * test.zz + 2 * a * b * test.xz
+    error_variance = test.yy + fitted_variance - 2 * (a * test.xy + b * test.zy)
+    return fit.select(
+        F.coalesce("train.n", F.lit(0)).alias("train_count"),
+        F.coalesce("test.n", F.lit(0)).alias("test_count"),
         "intercept",
-        "1 + a - b AS weight_last",
-        "b AS weight_avg",
-        f"sqrt(abs({error_variance}) + pow({mean_error}, 2)) AS test_rmse",
-        "sqrt(test.yy + test.y * test.y) AS naive_rmse",
+        (1 + a - b).alias("weight_last"),
+        b.alias("weight_avg"),
+        F.sqrt(F.abs(error_variance) + mean_error**2).alias("test_rmse"),
+        F.sqrt(test.yy + test.y**2).alias("naive_rmse"),
     )

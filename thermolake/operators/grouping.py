@@ -1,36 +1,30 @@
-"""Reductions per group that shrink the data before it is shuffled, and window clauses."""
+"""Reductions per group that shrink the data before it is shuffled, and common window frames."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from thermolake.functions.columns import ColumnOrName, is_true
 
+# Column names, each with the aggregate that combines its partial results: F.sum, F.min or F.max.
+Folds = Mapping[str, Callable[[str], Column]]
 
-def window_spec(group: Sequence[str], order: Sequence[str], descending: bool = False) -> str:
-    """The SQL specification of a window over ``group``."""
-    ordering = (f"{column} DESC" if descending else column for column in order)
-    return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(ordering)}"
 
-
-def fold(rows: DataFrame, group: Sequence[str], folds: Mapping[str, str]) -> DataFrame:
-    """One row per group, each column of ``folds`` reduced by the aggregate named for it.
+def fold(rows: DataFrame, group: Sequence[ColumnOrName], folds: Folds) -> DataFrame:
+    """One row per group, each column of ``folds`` reduced by its aggregate.
 
     The result has the shape of the input, so it can be folded again with more rows.
     """
-    return rows.groupBy(*group).agg(
-        *(F.expr(f"{how}({name}) AS {name}") for name, how in folds.items())
-    )
+    return rows.groupBy(*group).agg(*(how(name).alias(name) for name, how in folds.items()))
 
 
 def greatest_rows(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[ColumnOrName],
     count: int,
     rank: str | None = None,
 ) -> DataFrame:
@@ -40,7 +34,21 @@ def greatest_rows(
     from each input partition.
     """
     name = rank or "_rank"
-    downwards = window_spec(group, order, descending=True)
-    ranked = rows.selectExpr("*", f"row_number() OVER ({downwards}) AS {name}")
-    kept = ranked.where(f"{name} <= {count}")
+    downwards = Window.partitionBy(*group).orderBy(*map(F.desc, order))
+    kept = rows.withColumn(name, F.row_number().over(downwards)).where(F.col(name) <= count)
     return kept if rank else kept.drop(name)
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of a row and all rows before it."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before a row."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def series_number(continues: str, window: WindowSpec) -> Column:
+    """Number the series of rows from 1. A new one begins wherever ``continues`` is not true."""
+    return F.count_if(~is_true(F.col(continues))).over(so_far(window))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.folders import materialize
+from thermolake.functions.columns import ColumnOrName
 from thermolake.functions.times import window_start
 from thermolake.operators.grouping import greatest_rows
 
 # Shown in second place while a sensor has a single reading. It never competes with real values.
 FILLER = 0.0
 
-# Warmer is greater; among equal temperatures the earlier arrival is.
-_BY_WARMTH = ("temperature", "~seq")
+
+def or_filler(second: ColumnOrName) -> Column:
+    return F.coalesce(second, F.lit(FILLER))
 
 
 def top_two(readings: DataFrame) -> DataFrame:
@@ -21,22 +26,45 @@ def top_two(readings: DataFrame) -> DataFrame:
         greatest_rows(readings.select("id", "temperature"), ["id"], ["temperature"], 2)
         .groupBy("id")
         .agg(
-            F.expr("max(temperature) AS highest"),
-            F.expr("if(count(*) > 1, min(temperature), NULL) AS second"),
+            F.max("temperature").alias("highest"),
+            F.when(F.count("*") > 1, F.min("temperature")).alias("second"),
         )
     )
 
 
 def as_ranked_rows(leaders: DataFrame) -> DataFrame:
     """Present the result of :func:`top_two` as two rows per sensor."""
-    return leaders.selectExpr(
-        "id", f"stack(2, 1, highest, 2, coalesce(second, {FILLER}D)) AS (temp_rank, temperature)"
+    places = F.posexplode(F.array("highest", or_filler("second")))
+    return leaders.select("id", places.alias("index", "temperature")).select(
+        "id", (F.col("index") + 1).alias("temp_rank"), "temperature"
     )
 
 
 def hottest_sensors(readings: DataFrame, size_s: int = 10, count: int = 2) -> DataFrame:
-    """The ``count`` sensors with the highest peak in each tumbling window."""
+    """The ``count`` sensors with the highest peak in each tumbling window.
+
+    Among equal temperatures the earlier arrival wins.
+    """
     windowed = readings.withColumn("window_start", window_start("epoch_s", size_s))
-    peaks = greatest_rows(windowed, ["window_start", "id"], _BY_WARMTH, 1)
-    ranked = greatest_rows(peaks, ["window_start"], _BY_WARMTH, count, rank="temp_rank")
-    return ranked.selectExpr("window_start", "temp_rank", "id", "temperature AS peak_temperature")
+    by_warmth = ("temperature", F.bitwise_not("seq"))
+    peaks = greatest_rows(_contenders(windowed, count), ["window_start", "id"], by_warmth, 1)
+    return greatest_rows(peaks, ["window_start"], by_warmth, count, rank="temp_rank").select(
+        "window_start", "temp_rank", "id", F.col("temperature").alias("peak_temperature")
+    )
+
+
+def _contenders(windowed: DataFrame, count: int) -> DataFrame:
+    """The few readings that are warm enough to rank, so that the others need not be sorted.
+
+    The sensors are dealt into ``count`` teams. The teams' peaks in a window come from different
+    sensors, so no reading below the lowest of them can rank. There is one such bar per window,
+    however large the fleet is; Spark broadcasts the bars if their stored size allows it.
+    """
+    team = F.pmod(F.hash("id"), count)
+    team_peaks = (
+        F.max(F.when(team == number, F.col("temperature")).otherwise(-math.inf))
+        for number in range(count)
+    )
+    bars = windowed.groupBy("window_start").agg(F.array_min(F.array(*team_peaks)).alias("bar"))
+    compared = windowed.join(materialize(bars, "window-bars"), "window_start")
+    return compared.where(F.col("temperature") >= F.col("bar"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.functions.columns import is_true
 from thermolake.functions.times import LOCAL_OFFSET_S, local_day
-from thermolake.operators.alerts import JUMP_DEGREES
-from thermolake.operators.grouping import window_spec
-from thermolake.operators.ranking import FILLER
+from thermolake.operators.alerts import JUMP_DEGREES, is_jump
+from thermolake.operators.grouping import before
+from thermolake.operators.ranking import or_filler
 from thermolake.operators.routing import HIGH_DEGREES
-from thermolake.operators.timeline import CONTEXT, Timeline
+from thermolake.operators.sessions import SESSION_GAP_S
+from thermolake.operators.timeline import CONTEXT, Slices, Timeline
 
 
 def daily_report(
@@ -18,47 +20,58 @@ def daily_report(
     utc_offset_s: int = LOCAL_OFFSET_S,
     high_degrees: float = HIGH_DEGREES,
     jump_degrees: float = JUMP_DEGREES,
-    session_gap_s: int = 30,
+    session_gap_s: int = SESSION_GAP_S,
 ) -> DataFrame:
     """Count, mean, extremes, high readings, jumps and session starts per sensor and local day.
 
-    Each slice of the event-ordered ``timeline`` is summarised where it lies, keeping its two
-    highest temperatures; only these summaries are shuffled again.
+    Each slice of the event-ordered ``timeline`` is sorted once and summarised where it lies,
+    keeping its two highest temperatures; only these summaries are shuffled again.
     """
     slices = timeline.cut(lookback=1)
-    window = slices.window
-    compared = (
-        slices.rows.selectExpr(
-            "*",
-            f"abs(temperature - lag(temperature) OVER ({window})) > {jump_degrees}D AS is_jump",
-            f"epoch_s - lag(epoch_s) OVER ({window}) <= {session_gap_s} AS in_session",
-        )
-        .where(f"NOT {CONTEXT}")
-        .withColumn("local_day", local_day("epoch_s", utc_offset_s))
-    )
-    part = (*slices.group, "local_day")
-    warmest_first = window_spec(part, ["temperature DESC"])
     parts = (
-        compared.selectExpr("*", f"row_number() OVER ({warmest_first}) AS place")
-        .groupBy(*part)
+        _compared(slices, utc_offset_s)
+        .groupBy(*slices.group, "local_day")
         .agg(
-            F.expr("count(*) AS readings"),
-            F.expr("sum(temperature) AS temp_sum"),
-            F.expr("min(temperature) AS lowest"),
-            F.expr("array(max(temperature), max(if(place = 2, temperature, NULL))) AS leaders"),
-            F.expr(f"count_if(temperature > {high_degrees}D) AS highs"),
-            F.expr("count_if(is_jump) AS jumps"),
-            F.expr("count_if(in_session IS NOT TRUE) AS sessions"),
+            F.count("*").alias("readings"),
+            F.sum("temperature").alias("temp_sum"),
+            F.min("temperature").alias("lowest"),
+            F.array(F.max("temperature"), F.max("loser")).alias("leaders"),
+            F.count_if(F.col("temperature") > high_degrees).alias("highs"),
+            F.count_if(is_jump(jump_degrees)).alias("jumps"),
+            F.count_if(~is_true(F.col("gap_s") <= session_gap_s)).alias("sessions"),
         )
     )
-    second = "get(sort_array(flatten(collect_list(leaders)), false), 1)"
+    leaders = F.sort_array(F.flatten(F.collect_list("leaders")), asc=False)
     return parts.groupBy("id", "local_day").agg(
-        F.expr("sum(readings) AS reading_count"),
-        F.expr("sum(temp_sum) / sum(readings) AS temp_avg"),
-        F.expr("min(lowest) AS min_temperature"),
-        F.expr("max(leaders[0]) AS max_temperature"),
-        F.expr(f"coalesce({second}, {FILLER}D) AS second_temperature"),
-        F.expr("sum(highs) AS high_count"),
-        F.expr("sum(jumps) AS jump_count"),
-        F.expr("sum(sessions) AS session_count"),
+        F.sum("readings").alias("reading_count"),
+        (F.sum("temp_sum") / F.sum("readings")).alias("temp_avg"),
+        F.min("lowest").alias("min_temperature"),
+        leaders[0].alias("max_temperature"),
+        or_filler(leaders[1]).alias("second_temperature"),
+        F.sum("highs").alias("high_count"),
+        F.sum("jumps").alias("jump_count"),
+        F.sum("sessions").alias("session_count"),
+    )
+
+
+def _compared(slices: Slices, utc_offset_s: int) -> DataFrame:
+    """Each reading with its day, what came just before it, and a ``loser``.
+
+    When a temperature meets its day's highest one so far, the lower of the two is the loser; the
+    best loser is the second highest. Days only move forward, so the greatest (day, temperature)
+    before a reading is the record of the latest day.
+    """
+    is_own = ~F.col(CONTEXT)
+    record = F.max(F.when(is_own, F.struct("local_day", "temperature"))).over(before(slices.window))
+    neighbours = {
+        "last_temperature": F.lag("temperature").over(slices.window),
+        "gap_s": F.col("epoch_s") - F.lag("epoch_s").over(slices.window),
+        "record": record,
+    }
+    is_same_day = F.col("record.local_day") == F.col("local_day")
+    return (
+        slices.rows.withColumn("local_day", local_day("epoch_s", utc_offset_s))
+        .withColumns(neighbours)
+        .where(is_own)
+        .withColumn("loser", F.when(is_same_day, F.least("record.temperature", "temperature")))
     )

@@ -1,94 +1,65 @@
-"""Results that are emitted after every reading and describe its sensor's history so far."""
+"""Results that are emitted after every reading, or every few, and describe its sensor so far."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.operators.grouping import window_spec
-from thermolake.operators.timeline import CONTEXT, SLICE, Slices, Timeline, in_arrival_order
+from thermolake.operators.aggregates import EXTREMES, as_extremes, cold_record
+from thermolake.operators.grouping import Folds, fold
+from thermolake.operators.timeline import in_arrival_order, running_per_sensor
 
+# Folds columns per sensor in order of arrival. A streaming job passes one that also takes the
+# earlier batches into account, and so shares an operator with the backfill of the same result.
+Running = Callable[[DataFrame, Folds], DataFrame]
 
-def field_minimum(readings: DataFrame) -> DataFrame:
-    """After each arrival, the sensor's first record with the lowest temperature so far."""
-    fields = readings.selectExpr(
-        "seq", "id", "struct(seq, epoch_s) AS first_record", "temperature AS min_temperature"
+
+def coldest_so_far(readings: DataFrame, running: Running = running_per_sensor) -> DataFrame:
+    """After each arrival, the sensor's coldest record and its newest timestamp."""
+    fields = readings.select(
+        "seq", "id", cold_record().alias("coldest"), F.col("epoch_s").alias("max_epoch_s")
+    )
+    return running(fields, {"coldest": F.min, "max_epoch_s": F.max}).select(
+        "seq",
+        "id",
+        F.col("coldest.temperature").alias("min_temperature"),
+        F.col("coldest.epoch_s").alias("coldest_epoch_s"),
+        "max_epoch_s",
     )
-    so_far = in_arrival_order(fields).running({"first_record": "min", "min_temperature": "min"})
-    return so_far.selectExpr(
-        "seq", "id", "first_record.epoch_s AS first_epoch_s", "min_temperature"
+
+
+def field_minimum(readings: DataFrame, running: Running = running_per_sensor) -> DataFrame:
+    """After each arrival, the sensor's first record with the lowest temperature so far."""
+    fields = readings.select("seq", "id", F.struct("seq", "epoch_s").alias("first"), "temperature")
+    return running(fields, {"first": F.min, "temperature": F.min}).select(
+        "seq",
+        "id",
+        F.col("first.epoch_s").alias("first_epoch_s"),
+        F.col("temperature").alias("min_temperature"),
     )
 
 
-def smoothed(timeline: Timeline, weight: float = 0.2) -> DataFrame:
-    """Exponential smoothing: each reading moves its sensor's level by ``weight`` towards itself.
+def count_windows(readings: DataFrame, size: int = 3) -> DataFrame:
+    """The extremes of every ``size`` consecutive arrivals of a sensor; left-overs give no row."""
+    windows = fill_count_windows(as_extremes(readings, "id", "seq"), size)
+    return complete_count_windows(windows, size)
 
-    The level starts at the first temperature. Each later slice of a busy sensor starts from a
-    context row that holds the level reached before it, so slices are smoothed side by side.
+
+def fill_count_windows(summaries: DataFrame, size: int, row_count: int | None = None) -> DataFrame:
+    """Put summaries of readings into numbered windows, including each sensor's incomplete one.
+
+    A window has the ``seq`` of its last reading, and a ``reading_count`` of all of its sensor's
+    readings up to that one. It can therefore stand in for all of them in a later call.
     """
-    if not 0 < weight <= 1:
-        raise ValueError("the weight must be above 0 and at most 1")
-    slices = timeline.cut()
-    ordered = (
-        slices.with_context(_opening_levels(slices, weight))
-        .repartition(*slices.group)
-        .sortWithinPartitions(*slices.group, *slices.order)
-        .selectExpr("seq", "id", "temperature", CONTEXT)
-    )
-    return ordered.mapInArrow(
-        lambda batches: _smooth_partition(batches, weight), "seq BIGINT, id STRING, smoothed DOUBLE"
-    )
+    counted = in_arrival_order(summaries, row_count).running({"reading_count": F.sum})
+    window_no = F.ceil(F.col("reading_count") / size).alias("window_no")
+    return fold(counted, ["id", window_no], {"seq": F.max, "reading_count": F.max, **EXTREMES})
 
 
-def _opening_levels(slices: Slices, weight: float) -> DataFrame:
-    """The level before each slice. A slice turns a level into ``kept * level + added``."""
-    backwards = window_spec(slices.group, slices.order, descending=True)
-    effects = (
-        slices.split_rows.selectExpr("*", f"row_number() OVER ({backwards}) - 1 AS age")
-        .groupBy(*slices.group)
-        .agg(
-            F.expr(f"pow({1 - weight}D, count(*)) AS kept"),
-            F.expr(f"sum({weight}D * pow({1 - weight}D, age) * temperature) AS added"),
-            F.expr("max_by(temperature, age) AS opening"),
-        )
+def complete_count_windows(windows: DataFrame, size: int) -> DataFrame:
+    """Present those results of :func:`fill_count_windows` that are full."""
+    return windows.where(F.col("reading_count") % size == 0).select(
+        "id", "window_no", F.col("seq").alias("last_seq"), *EXTREMES
     )
-
-    def chain(of_sensor: pa.Table) -> pa.Table:
-        steps = of_sensor.sort_by(SLICE)
-        levels = _recurrence(
-            steps["kept"].to_numpy(), steps["added"].to_numpy(), steps["opening"][0].as_py()
-        )
-        return steps.select(["id", SLICE])[1:].append_column("temperature", pa.array(levels[:-1]))
-
-    return effects.groupBy("id").applyInArrow(chain, f"id STRING, {SLICE} INT, temperature DOUBLE")
-
-
-def _smooth_partition(batches: Iterator[pa.RecordBatch], weight: float) -> Iterator[pa.RecordBatch]:
-    """Smooth sorted rows one Arrow batch at a time, starting anew at each sensor and slice."""
-    last_id, level = None, 0.0
-    for batch in batches:
-        ids, is_context = batch["id"], batch[CONTEXT]
-        previous_ids = pa.concat_arrays([pa.array([last_id], ids.type), ids[:-1]])
-        new_sensor = pc.not_equal(ids, previous_ids).fill_null(True)
-        restarts = pc.or_(new_sensor, is_context).to_numpy(zero_copy_only=False)
-        weights = np.where(restarts, 1.0, weight)
-        levels = _recurrence(1 - weights, weights * batch["temperature"].to_numpy(), level)
-        last_id, level = ids[-1].as_py(), levels[-1]
-        result = pa.record_batch({"seq": batch["seq"], "id": ids, "smoothed": levels})
-        yield result.filter(pc.invert(is_context))
-
-
-def _recurrence(kept: np.ndarray, added: np.ndarray, start: float) -> np.ndarray:
-    """Solve ``level[i] = kept[i] * level[i - 1] + added[i]`` by repeated doubling."""
-    kept, added = kept.copy(), added.copy()
-    reach = 1
-    while reach < len(added):
-        added[reach:] += kept[reach:] * added[:-reach]
-        kept[reach:] = kept[reach:] * kept[:-reach]
-        reach *= 2
-    return kept * start + added

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,8 +31,8 @@ def with_id_prefix(readings: DataFrame, prefix: str) -> DataFrame:
 
 def tag_by_temperature(rows: DataFrame, threshold: float = HIGH_DEGREES) -> DataFrame:
     """Add a ``tag``: high for a number above ``threshold``, low for the rest, null and NaN too."""
-    is_high = f"temperature > {threshold}D AND NOT isnan(temperature)"
-    return rows.selectExpr("*", f"if({is_high}, '{HIGH}', '{LOW}') AS tag")
+    is_high = (F.col("temperature") > threshold) & ~F.isnan("temperature")
+    return rows.withColumn("tag", F.when(is_high, HIGH).otherwise(LOW))
 
 
 def select_tags(tagged: DataFrame, *tags: str) -> DataFrame:
@@ -39,13 +40,23 @@ def select_tags(tagged: DataFrame, *tags: str) -> DataFrame:
     return tagged.where(F.col("tag").isin(*tags))
 
 
+def union_labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of ``parts``, led by a ``column`` that names their part.
+
+    The parts may differ in shape; a column that one of them lacks is null in its rows.
+    """
+    labelled = (rows.select(F.lit(label).alias(column), "*") for label, rows in parts.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+
+
 def status_feed(rows: DataFrame, threshold: float = HIGH_DEGREES) -> DataFrame:
     """Warnings with their temperature for high rows, merged with bare notices for low ones."""
     tagged = tag_by_temperature(rows, threshold)
-    high, low = select_tags(tagged, HIGH), select_tags(tagged, LOW)
-    warnings = high.selectExpr("seq", "id", "temperature", "'warning' AS status")
-    notices = low.selectExpr("seq", "id", "'healthy' AS status")
-    return warnings.unionByName(notices, allowMissingColumns=True)
+    shapes = {
+        "warning": select_tags(tagged, HIGH).select("seq", "id", "temperature"),
+        "healthy": select_tags(tagged, LOW).select("seq", "id"),
+    }
+    return union_labelled("status", shapes).select("seq", "id", "temperature", "status")
 
 
 def map_with_resource(
@@ -80,4 +91,5 @@ def label_readings(
         )
         return pa.record_batch({"seq": batch["seq"], "label": labels})
 
-    return map_with_resource(rows.select("seq", "id"), open_caption, label, "seq BIGINT, label STRING")
+    schema = "seq BIGINT, label STRING"
+    return map_with_resource(rows.select("seq", "id"), open_caption, label, schema)

@@ -2,161 +2,106 @@
 
 A *span* is a stretch of one sensor's readings without a long gap: ``id``, ``first_s``, ``last_s``,
 ``reading_count`` and ``min_temperature``. A single reading is a span, and so is a whole session.
+Spark's ``session_window`` is not used because it sorts all readings of a sensor in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.functions.times import window_start
-from thermolake.operators.grouping import SO_FAR, fold, window_spec
-from thermolake.operators.timeline import SLICE, Timeline
+from thermolake.operators.alerts import SILENCE_S
+from thermolake.operators.grouping import fold, series_number
+
+SESSION_GAP_S = 30
 
 SPAN_SCHEMA = (
     "id STRING, first_s BIGINT, last_s BIGINT, reading_count BIGINT, min_temperature DOUBLE"
 )
 
 # How the columns of adjoining spans combine.
-SPAN = {"first_s": "min", "last_s": "max", "reading_count": "sum", "min_temperature": "min"}
+SPAN = {"first_s": F.min, "last_s": F.max, "reading_count": F.sum, "min_temperature": F.min}
 
 CELLS_PER_BLOCK = 1024
 
 
-def as_spans(readings: DataFrame) -> DataFrame:
-    """Each reading as a span of its own."""
-    return readings.selectExpr(
-        "id",
-        "epoch_s AS first_s",
-        "epoch_s AS last_s",
-        "1L AS reading_count",
-        "temperature AS min_temperature",
-    )
-
-
-def per_second(spans: DataFrame) -> DataFrame:
-    """Combine the spans of a sensor that end in the same second."""
-    return fold(spans.selectExpr("*", "last_s AS second"), ("id", "second"), SPAN).drop("second")
+def sessions(readings: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Each sensor's sessions: stretches of readings that are at most ``gap_s`` apart."""
+    return sessions_from_spans(merge_spans(as_spans(readings), gap_s), gap_s)
 
 
-def merge_spans(spans: DataFrame, gap_s: int) -> DataFrame:
-    """Join spans that are at most ``gap_s`` apart; ``next_s`` is where the following one begins.
+def silences(spans: DataFrame, timeout_s: int = SILENCE_S) -> DataFrame:
+    """Every second after which a sensor sent nothing for more than ``timeout_s``."""
+    return merge_spans(spans, timeout_s).select(
+        "id",
+        F.col("last_s").alias("last_epoch_s"),
+        (F.col("last_s") + timeout_s).alias("alert_epoch_s"),
+        F.col("next_s").alias("resumed_epoch_s"),
+    )
 
-    Spans of a sensor may share a second but must not otherwise overlap. They are merged in three
-    steps, none of which gathers a busy sensor's readings:
 
-    1. A cell of time is too short to hold a gap, so a plain aggregate reduces it to one span.
-    2. The cells of a block, ``CELLS_PER_BLOCK`` at most, are joined in order.
-    3. Only the first and last span of each block can go on in another, so only those meet.
-    """
-    cell_s = gap_s + 1
-    cells = fold(spans.withColumn("cell", window_start("last_s", cell_s)), ("id", "cell"), SPAN)
-    blocks = cells.withColumns(
-        {"block": window_start("cell", cell_s * CELLS_PER_BLOCK), "next_s": F.expr("bigint(NULL)")}
+def as_spans(readings: DataFrame) -> DataFrame:
+    """Each reading as a span of its own."""
+    return readings.select(
+        "id",
+        F.col("epoch_s").alias("first_s"),
+        F.col("epoch_s").alias("last_s"),
+        F.lit(1).cast("bigint").alias("reading_count"),
+        F.col("temperature").alias("min_temperature"),
     )
-    inner_block = F.expr("if(span_no = 1 OR next_s IS NULL, NULL, block)")
-    seams = _merge_within_block(blocks, gap_s).withColumn("block", inner_block)
-    return _merge_within_block(seams, gap_s).drop("block", "span_no")
 
 
 def sessions_from_spans(spans: DataFrame, gap_s: int) -> DataFrame:
     """Present merged spans as sessions, which end ``gap_s`` after their last reading."""
-    return spans.selectExpr(
+    return spans.select(
         "id",
-        "first_s AS session_start",
-        f"last_s + {gap_s} AS session_end",
+        F.col("first_s").alias("session_start"),
+        (F.col("last_s") + gap_s).alias("session_end"),
         "reading_count",
         "min_temperature",
     )
 
 
-def sessions(readings: DataFrame, gap_s: int = 30) -> DataFrame:
-    """Each sensor's sessions: stretches of readings that are at most ``gap_s`` apart."""
-    return sessions_from_spans(merge_spans(as_spans(readings), gap_s), gap_s)
-
+def per_cell(spans: DataFrame, cell_s: int) -> DataFrame:
+    """Combine the spans of a sensor that end in the same stretch of ``cell_s`` seconds."""
+    return fold(spans, ["id", window_start("last_s", cell_s).alias("cell")], SPAN).drop("cell")
 
-def silences(spans: DataFrame, timeout_s: int = 60) -> DataFrame:
-    """Every second after which a sensor sent nothing for more than ``timeout_s``."""
-    return merge_spans(spans, timeout_s).selectExpr(
-        "id",
-        "last_s AS last_epoch_s",
-        f"last_s + {timeout_s} AS alert_epoch_s",
-        "next_s AS resumed_epoch_s",
-    )
 
+def merge_spans(spans: DataFrame, gap_s: int) -> DataFrame:
+    """Join spans that are at most ``gap_s`` apart; ``next_s`` is where the following one begins.
 
-def high_episodes(timeline: Timeline, threshold: float = 30.0, gap_s: int = 30) -> DataFrame:
-    """Unbroken series of readings above ``threshold`` that are at most ``gap_s`` apart.
+    Spans of a sensor may share a second but must not otherwise overlap. They are merged in three
+    steps, none of which gathers a busy sensor's readings:
 
-    Episodes are first found within each slice of the event-ordered ``timeline``. Those that touch
-    the edge of their slice are then joined with their continuation in the next one.
+    1. A cell of time is too short to hold a gap, so a plain aggregate reduces it to one span.
+    2. The cells of a block, ``CELLS_PER_BLOCK`` at most, are joined in order.
+    3. Only the first and last span of each block can go on in another, so only those meet.
     """
-    slices = timeline.cut()
-    window = slices.window
-    hot = slices.rows.selectExpr(
-        "*",
-        f"lag(seq) OVER ({window}) IS NULL AS opens_slice",
-        f"lead(seq) OVER ({window}) IS NULL AS closes_slice",
-        f"""lag(temperature) OVER ({window}) > {threshold}D
-            AND epoch_s - lag(epoch_s) OVER ({window}) <= {gap_s} AS continues""",
-    ).where(f"temperature > {threshold}D")
-    pieces = (
-        _number_series(hot, window, "piece_no")
-        .groupBy("id", SLICE, "piece_no")
-        .agg(
-            F.expr("max(if(continues, NULL, seq)) AS first_seq"),
-            F.expr("min(epoch_s) AS first_s"),
-            F.expr("max(epoch_s) AS last_s"),
-            F.expr("count(*) AS reading_count"),
-            F.expr("max(temperature) AS peak"),
-            F.expr("max(opens_slice) AS opens_slice"),
-            F.expr("max(closes_slice) AS closes_slice"),
-        )
-        .selectExpr("*", f"if(opens_slice OR closes_slice, NULL, {SLICE}) AS inner_slice")
-    )
-    seam = window_spec(("id", "inner_slice"), (SLICE, "piece_no"))
-    linked = pieces.selectExpr(
-        "*",
-        f"""opens_slice AND lag(closes_slice) OVER ({seam})
-            AND {SLICE} - lag({SLICE}) OVER ({seam}) = 1
-            AND first_s - lag(last_s) OVER ({seam}) <= {gap_s} AS continues""",
-    )
-    return (
-        _number_series(linked, seam, "episode_no")
-        .groupBy("id", "inner_slice", "episode_no")
-        .agg(
-            F.expr("max(if(continues, NULL, first_seq)) AS first_seq"),
-            F.expr("min(first_s) AS start_epoch_s"),
-            F.expr("max(last_s) AS end_epoch_s"),
-            F.expr("sum(reading_count) AS reading_count"),
-            F.expr("max(peak) AS peak_temperature"),
-        )
-        .selectExpr(
-            "first_seq", "id", "start_epoch_s", "end_epoch_s", "reading_count", "peak_temperature"
-        )
+    cell_s = gap_s + 1
+    cells = per_cell(spans, cell_s).withColumns(
+        {
+            "block": window_start("last_s", cell_s * CELLS_PER_BLOCK),
+            "next_s": F.lit(None).cast("bigint"),
+        }
     )
+    is_inner = (F.col("span_no") > 1) & F.isnotnull("next_s")
+    blocks = _merge_within_block(cells, gap_s).withColumn("block", F.when(is_inner, F.col("block")))
+    return _merge_within_block(blocks, gap_s).drop("block", "span_no")
 
 
 def _merge_within_block(spans: DataFrame, gap_s: int) -> DataFrame:
-    window = window_spec(("id", "block"), ("last_s",))
-    linked = spans.selectExpr(
-        "id",
-        "block",
-        *SPAN,
-        f"coalesce(next_s, lead(first_s) OVER ({window})) AS next_s",
-        f"first_s - lag(last_s) OVER ({window}) <= {gap_s} AS continues",
-    )
+    in_block = Window.partitionBy("id", "block").orderBy("last_s")
+    neighbours = {
+        "next_s": F.coalesce("next_s", F.lead("first_s").over(in_block)),
+        "continues": F.col("first_s") - F.lag("last_s").over(in_block) <= gap_s,
+    }
     return (
-        _number_series(linked, window, "span_no")
+        spans.withColumns(neighbours)
+        .withColumn("span_no", series_number("continues", in_block))
         .groupBy("id", "block", "span_no")
         .agg(
-            F.expr("max_by(next_s, last_s) AS next_s"),
-            *(F.expr(f"{how}({name}) AS {name}") for name, how in SPAN.items()),
+            *(how(name).alias(name) for name, how in SPAN.items()),
+            F.max_by("next_s", "last_s").alias("next_s"),
         )
     )
-
-
-def _number_series(rows: DataFrame, window: str, name: str) -> DataFrame:
-    """Number the series in ``window``: a new one begins wherever ``continues`` is not true."""
-    series = f"count_if(continues IS NOT TRUE) OVER ({window} {SO_FAR})"
-    return rows.selectExpr("*", f"{series} AS {name}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from thermolake.functions.times import hour_start
@@ -24,17 +24,15 @@ MERGE_GROUPS = 256
 
 def temperature_quantiles(readings: DataFrame) -> DataFrame:
     """Each sensor's median and upper temperature quantiles."""
-    return _quantiles(readings, "id", "temperature", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    return _quantiles(readings.groupBy("id"), F.col("temperature"), levels)
 
 
 def delay_quantiles(readings: DataFrame) -> DataFrame:
     """Per hour of arrival, quantiles of the seconds that readings took to arrive."""
-    return _quantiles(
-        readings,
-        hour_start("arrived_at").alias("hour_start"),
-        "unix_seconds(arrived_at) - epoch_s",
-        {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99},
-    )
+    hours = readings.groupBy(hour_start("arrived_at").alias("hour_start"))
+    delay_s = F.unix_seconds("arrived_at") - F.col("epoch_s")
+    return _quantiles(hours, delay_s, {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99})
 
 
 def active_sensors(rows: DataFrame) -> DataFrame:
@@ -42,13 +40,13 @@ def active_sensors(rows: DataFrame) -> DataFrame:
 
     Ids are hashed first because the sketch would pass over the empty one.
     """
-    sketch = f"hll_sketch_agg(xxhash64(id), {DISTINCT_LOG_BUCKETS})"
+    sketch = F.hll_sketch_agg(F.xxhash64("id"), DISTINCT_LOG_BUCKETS)
     return (
-        rows.where("id IS NOT NULL")
+        rows.where(F.isnotnull("id"))
         .groupBy(hour_start("arrived_at").alias("hour_start"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"hll_sketch_estimate({sketch}) AS sensor_estimate"),
+            F.count("*").alias("row_count"),
+            F.hll_sketch_estimate(sketch).alias("sensor_estimate"),
         )
     )
 
@@ -56,33 +54,31 @@ def active_sensors(rows: DataFrame) -> DataFrame:
 def busiest_sensors(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """All ids with at least ``share`` of the rows, and none with less than half of that."""
     candidates = math.ceil(2 / share)
-    counters = candidates * COUNTERS_PER_CANDIDATE
+    counters = F.lit(candidates * COUNTERS_PER_CANDIDATE)
     groups = (
-        rows.where("id IS NOT NULL")
-        .selectExpr("id", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
+        rows.where(F.isnotnull("id"))
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"approx_top_k_accumulate(id, {counters}) AS sketch"),
+            F.count("*").alias("row_count"),
+            F.call_function("approx_top_k_accumulate", "id", counters).alias("sketch"),
         )
     )
-    merged = groups.selectExpr(
-        "sum(row_count) AS row_count", f"approx_top_k_combine(sketch, {counters}) AS sketch"
+    merged = groups.agg(
+        F.sum("row_count").alias("row_count"),
+        F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
     )
+    estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(candidates))
     return (
-        merged.selectExpr("row_count", f"inline(approx_top_k_estimate(sketch, {candidates}))")
-        .where(f"count >= {0.75 * share}D * row_count")
-        .selectExpr("item AS id", "count AS count_estimate")
+        merged.select("row_count", F.inline(estimates).alias("id", "count_estimate"))
+        .where(F.col("count_estimate") >= 0.75 * share * F.col("row_count"))
+        .drop("row_count")
     )
 
 
-def _quantiles(
-    readings: DataFrame, group: Column | str, value: str, levels: Mapping[str, float]
-) -> DataFrame:
-    fractions = ", ".join(f"{level}D" for level in levels.values())
-    groups = readings.groupBy(group).agg(
-        F.expr("count(*) AS reading_count"),
-        F.expr(f"percentile_approx({value}, array({fractions}), {QUANTILE_ACCURACY}) AS found"),
+def _quantiles(groups: GroupedData, value: Column, levels: Mapping[str, float]) -> DataFrame:
+    found = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
+    return groups.agg(
+        F.count("*").alias("reading_count"),
+        *(found[index].alias(name) for index, name in enumerate(levels)),
     )
-    named = (f"found[{index}] AS {name}" for index, name in enumerate(levels))
-    return groups.selectExpr("*", *named).drop("found")

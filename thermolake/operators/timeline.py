@@ -2,9 +2,15 @@
 
 ``Window.partitionBy("id")`` hands all rows of a sensor to one task. A :class:`Timeline` instead
 cuts the rows of each busy key into consecutive *slices* of about equal size, and window functions
-run per key and slice. What a slice must know about earlier ones reaches it as a few extra *context
-rows*: copies of the rows just before it, or one row that sums up all that came before. Context
-rows take part in the window and are dropped afterwards.
+run per key and slice::
+
+    slices = in_event_order(readings).cut(lookback=1)
+    previous = F.lag("temperature").over(slices.window)
+    compared = own_rows(slices.rows.withColumn("previous", previous))
+
+What a slice must know about earlier ones reaches it as a few extra *context rows*: copies of the
+rows just before it, or one row that sums up all that came before. Context rows take part in the
+window and are dropped afterwards.
 
 The data is shuffled once. A sample chooses the cuts, so they adapt to any skew, even to a sensor
 whose clock is stuck; results never depend on where the cuts fall.
@@ -12,17 +18,20 @@ whose clock is stuck; results never depend on where the cuts fall.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from thermolake import settings
-from thermolake.operators.grouping import BEFORE, SO_FAR, fold, window_spec
+from thermolake.functions.columns import constant_array
+from thermolake.operators.grouping import Folds, before, fold, so_far
+from thermolake.operators.search import with_boundaries_passed
 
 SLICE = "_slice"
 CONTEXT = "_context"
@@ -38,6 +47,13 @@ SAMPLES_PER_SLICE = 16
 MAX_SAMPLES = 2**19
 
 
+class Cut(NamedTuple):
+    """Where a slice and its context begin. A position is a row's key and order values."""
+
+    context_start: tuple
+    start: tuple
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows that are ordered within each key; key and order columns are non-null text or integers.
@@ -52,64 +68,69 @@ class Timeline:
     row_count: int | None = None
 
     def cut(self, lookback: int = 0, slices: int | None = None) -> Slices:
-        """Cut into about ``slices`` parts, with context for a window to look ``lookback`` rows back.
-
-        Sampled positions are real rows, so starting a slice's context ``lookback`` samples before
-        its cut gives it at least that many rows, without another pass over the data.
-        """
+        """Cut into about ``slices`` parts, in which a window can look ``lookback`` rows back."""
         cuts = self._choose_cuts(lookback, slices)
-        starts = self._literal([start for _, start in cuts])
+        starts = self._position_array([cut.start for cut in cuts])
+        position = F.struct(*self.keys, *self.order)
         is_split = F.lit(bool(cuts))
         if self.keys and cuts:
-            is_split = F.col(self.keys[0]).isin(sorted({start[0] for _, start in cuts}))
+            is_split = F.col(self.keys[0]).isin(sorted({cut.start[0] for cut in cuts}))
 
-        position = F.struct(*self.keys, *self.order)
-        helpers = {"_starts": starts, "_split": is_split, "_position": position}
-        rows = _with_slice_number(self.rows.withColumns(helpers), len(cuts))
-        if lookback:
-            rows = _with_overlap(rows, self._literal([context for context, _ in cuts]))
-        return Slices(rows.drop(*helpers), self.keys, self.order, starts, is_split)
+        def has_reached(boundary: Column) -> Column:
+            return F.col("_position") >= boundary
 
-    def running(self, folds: Mapping[str, str]) -> DataFrame:
-        """Replace each column of ``folds`` by its ``sum``, ``min`` or ``max`` so far."""
+        rows = self.rows.withColumn("_position", F.when(is_split, position))
+        rows = with_boundaries_passed(rows, SLICE, starts, len(cuts), has_reached)
+        if lookback:
+            context_starts = self._position_array([cut.context_start for cut in cuts])
+            rows = _repeat_in_next_slice(rows, has_reached(F.get(context_starts, SLICE)))
+        else:
+            rows = rows.withColumn(CONTEXT, F.lit(False))
+        return Slices(rows.drop("_position"), self.keys, self.order, starts, is_split)
+
+    def running(self, folds: Folds) -> DataFrame:
+        """Replace each column of ``folds`` by its sum, minimum or maximum so far."""
         return self.cut().running(folds)
 
-    def _choose_cuts(self, lookback: int, slices: int | None) -> list[tuple[tuple, tuple]]:
-        """For each cut, in order, the positions at which its context and its slice begin."""
+    def _choose_cuts(self, lookback: int, slices: int | None) -> list[Cut]:
+        """The cuts in order. A key gets some only if it has rows for two slices or more.
+
+        Sampled positions are real rows, so a context that starts ``lookback`` samples before its
+        slice holds at least that many rows.
+        """
         spark = self.rows.sparkSession
-        positions = self.rows.selectExpr(*self.keys, *self.order)
-        row_count = positions.count() if self.row_count is None else self.row_count
-        samples_per_slice = SAMPLES_PER_SLICE * max(lookback, 1)
+        row_count = self.rows.count() if self.row_count is None else self.row_count
         if slices is None:
             slices = min(
                 settings.shuffle_partitions(spark) * SLICES_PER_PARTITION,
                 row_count // settings.min_rows_per_slice(spark),
             )
+        samples_per_slice = SAMPLES_PER_SLICE * max(lookback, 1)
         slices = min(slices, row_count, MAX_SAMPLES // samples_per_slice)
         if slices < 2:
             return []
 
         fraction = min(1.0, slices * samples_per_slice / row_count)
-        sample = sorted({tuple(row) for row in positions.sample(fraction, seed=0).collect()})
+        sampled = self.rows.select(*self.keys, *self.order).sample(fraction, seed=0)
+        sample = sorted({tuple(row) for row in sampled.collect()})
         slice_size = max(len(sample) // slices, lookback, 1)
         cuts = []
         for _, members in groupby(sample, key=lambda position: position[: len(self.keys)]):
             of_key = list(members)
             parts = min(len(of_key) // slice_size, slices)
             starts = (len(of_key) * part // parts for part in range(1, parts))
-            cuts += [(of_key[start - lookback], of_key[start]) for start in starts]
+            cuts += [Cut(of_key[start - lookback], of_key[start]) for start in starts]
         return cuts
 
-    def _literal(self, positions: list[tuple]) -> Column:
-        """An array of positions, passed as one JSON text that Catalyst folds into a constant."""
+    def _position_array(self, positions: list[tuple]) -> Column:
         names = (*self.keys, *self.order)
-        text = json.dumps([dict(zip(names, position)) for position in positions])
-        return F.from_json(F.lit(text), ArrayType(StructType([self.rows.schema[n] for n in names])))
+        position_type = StructType([self.rows.schema[name] for name in names])
+        return constant_array([dict(zip(names, values)) for values in positions], position_type)
 
 
 @dataclass(frozen=True)
 class Slices:
-    """The rows of a timeline with the number of their slice in ``SLICE``.
+    """The rows of a timeline, with the number of their ``SLICE`` and whether they are ``CONTEXT``.
 
     Each of ``starts`` is the position of the row that opens a slice. A key's slices therefore have
     consecutive numbers, and none of them is empty.
@@ -126,10 +147,10 @@ class Slices:
         """The columns that identify one slice of one key."""
         return (*self.keys, SLICE)
 
-    @property
-    def window(self) -> str:
-        """The SQL window specification of one slice."""
-        return window_spec(self.group, self.order)
+    @cached_property
+    def window(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(*self.group).orderBy(*self.order)
 
     @property
     def split_rows(self) -> DataFrame:
@@ -138,24 +159,19 @@ class Slices:
 
     def with_context(self, context: DataFrame) -> DataFrame:
         """The rows plus ``context``, whose rows sort first in their slice if they have no order."""
-        own = self.rows.selectExpr("*", f"false AS {CONTEXT}")
-        extra = context.selectExpr("*", f"true AS {CONTEXT}")
-        return own.unionByName(extra, allowMissingColumns=True)
+        marked = context.withColumn(CONTEXT, F.lit(True))
+        return self.rows.unionByName(marked, allowMissingColumns=True)
 
-    def running(self, folds: Mapping[str, str], **extra: Column) -> DataFrame:
+    def running(self, folds: Folds, **extra: Column) -> DataFrame:
         """Fold columns up to each row; ``extra`` adds other window columns in the same pass.
 
         The totals of the slices are folded first, to open each slice with all that precedes it.
         """
-        earlier = f"{window_spec(self.keys, [SLICE])} {BEFORE}"
-        openings = fold(self.split_rows, self.group, folds).selectExpr(
-            *self.group, *(f"{how}({name}) OVER ({earlier}) AS {name}" for name, how in folds.items())
-        )
-        so_far = {
-            name: F.expr(f"{how}({name}) OVER ({self.window} {SO_FAR})")
-            for name, how in folds.items()
-        }
-        return own_rows(self.with_context(openings).withColumns({**so_far, **extra}))
+        earlier_slices = before(Window.partitionBy(*self.keys).orderBy(SLICE))
+        totals = fold(self.split_rows, self.group, folds)
+        openings = totals.withColumns(_over(folds, earlier_slices))
+        columns = {**_over(folds, so_far(self.window)), **extra}
+        return own_rows(self.with_context(openings).withColumns(columns))
 
     def successor(self, column: str) -> Column:
         """The value of the order column ``column`` in the key's next row, if there is one."""
@@ -163,8 +179,7 @@ class Slices:
         same_key = F.lit(True)
         for key in self.keys:
             same_key &= next_start[key] == F.col(key)
-        in_slice = F.expr(f"lead({column}) OVER ({self.window})")
-        return F.coalesce(in_slice, F.when(same_key, next_start[column]))
+        return F.coalesce(F.lead(column).over(self.window), F.when(same_key, next_start[column]))
 
 
 def in_event_order(readings: DataFrame, row_count: int | None = None) -> Timeline:
@@ -182,26 +197,21 @@ def whole_feed(rows: DataFrame, row_count: int | None = None) -> Timeline:
     return Timeline(rows, [], ARRIVAL_ORDER, row_count)
 
 
+def running_per_sensor(rows: DataFrame, folds: Folds) -> DataFrame:
+    """Fold columns over all that each row's sensor has sent up to that row."""
+    return in_arrival_order(rows).running(folds)
+
+
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the context rows and the bookkeeping columns of slices."""
-    return rows.where(f"NOT {CONTEXT}").drop(CONTEXT, SLICE)
-
-
-def _with_slice_number(rows: DataFrame, cut_count: int) -> DataFrame:
-    """Count the cuts at or before each row by a binary search, unrolled so that it compiles."""
-    steps, passed = [], "0"
-    for bit in reversed(range(cut_count.bit_length())):
-        is_beyond = f"_split AND get(_starts, {passed} + {2**bit - 1}) <= _position"
-        steps.append(f"{passed} + if({is_beyond}, {2**bit}, 0) AS _passed_{bit}")
-        passed = f"_passed_{bit}"
-    return rows.selectExpr("*", *steps).select(*rows.columns, F.expr(f"{passed} AS {SLICE}"))
-
-
-def _with_overlap(rows: DataFrame, context_starts: Column) -> DataFrame:
-    """Repeat the last rows of each slice as context rows of the next."""
-    is_repeated = "_split AND _position >= _context_start"
-    return (
-        rows.withColumn("_context_start", F.get(context_starts, SLICE))
-        .selectExpr("*", f"explode(if({is_repeated}, array(false, true), array(false))) AS {CONTEXT}")
-        .selectExpr(f"* EXCEPT (_context_start, {SLICE})", f"{SLICE} + int({CONTEXT}) AS {SLICE}")
-    )
+    return rows.where(~F.col(CONTEXT)).drop(CONTEXT, SLICE)
+
+
+def _repeat_in_next_slice(rows: DataFrame, is_repeated: Column) -> DataFrame:
+    copies = F.when(is_repeated, F.lit([False, True])).otherwise(F.lit([False]))
+    copied = rows.withColumn(CONTEXT, F.explode(copies))
+    return copied.withColumn(SLICE, F.col(SLICE) + F.col(CONTEXT).cast("int"))
+
+
+def _over(folds: Folds, frame: WindowSpec) -> dict[str, Column]:
+    return {name: how(name).over(frame) for name, how in folds.items()}

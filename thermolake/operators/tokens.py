@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake import settings
@@ -14,14 +14,12 @@ from thermolake.operators.timeline import SLICE, whole_feed
 
 def character_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     """How often each code point occurs, on a table or a stream. An empty line is an empty token."""
-    tokens = lines.select(F.explode(characters(column)).alias("token"))
-    return tokens.groupBy("token").agg(F.expr("count(*) AS cnt"))
+    return _count_each(lines, characters(column), "token")
 
 
 def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     """How often each word occurs, on a table or a stream."""
-    tokens = texts.select(F.explode(words(column)).alias("word"))
-    return tokens.groupBy("word").agg(F.expr("count(*) AS cnt"))
+    return _count_each(texts, words(column), "word")
 
 
 def running_character_counts(lines: DataFrame) -> DataFrame:
@@ -30,13 +28,18 @@ def running_character_counts(lines: DataFrame) -> DataFrame:
     Whole lines are shuffled into slices of the feed and taken apart afterwards, which moves a
     small fraction of the bytes that a row per character would.
     """
-    feed = whole_feed(lines.where("line <> ''")).cut()
+    feed = whole_feed(lines).cut()
     # An explicit number keeps Spark from merging partitions that are about to grow.
     partitions = settings.shuffle_partitions(lines.sparkSession)
     occurrences = (
-        feed.rows.repartition(partitions, SLICE)
-        .select("seq", SLICE, F.posexplode(characters("line")).alias("index", "token"))
-        .selectExpr("seq", "index + 1 AS char_no", "token", "1L AS cnt", SLICE)
+        feed.rows.where(F.col("line") != "")
+        .repartition(partitions, SLICE)
+        .select("*", F.posexplode(characters("line")).alias("index", "token"))
+        .withColumns({"char_no": F.col("index") + 1, "cnt": F.lit(1)})
     )
-    by_token = replace(feed, rows=occurrences, keys=("token",), order=("seq", "char_no"))
-    return by_token.running({"cnt": "sum"})
+    by_token = replace(feed, rows=occurrences, keys=["token"], order=["seq", "char_no"])
+    return by_token.running({"cnt": F.sum}).select("seq", "char_no", "token", "cnt")
+
+
+def _count_each(texts: DataFrame, tokens: Column, name: str) -> DataFrame:
+    return texts.select(F.explode(tokens).alias(name)).groupBy(name).agg(F.count("*").alias("cnt"))

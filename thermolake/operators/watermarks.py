@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import materialize
+from thermolake.functions.columns import is_true
 from thermolake.functions.times import hour_start, window_end, window_start
 from thermolake.operators.event_time import with_newest_earlier
 
@@ -34,29 +35,31 @@ class LatenessPolicy:
     delay_s: int = 3
     allowed_lateness_s: int = 60
 
-    def is_closed(self, watermark_s: int | str) -> str:
-        """The SQL condition under which a watermark has closed the window at ``window_start``."""
-        return f"window_start + {self.window_s} <= {watermark_s}"
+    def is_closed(self, watermark_s: Column | int) -> Column:
+        """Whether a watermark has closed the window that begins at ``window_start``."""
+        return F.col("window_start") + self.window_s <= watermark_s
 
-    def is_expired(self, watermark_s: int | str) -> str:
-        """The SQL condition under which that window takes no more readings."""
-        return f"window_start + {self.window_s + self.allowed_lateness_s} <= {watermark_s}"
+    def is_expired(self, watermark_s: Column | int) -> Column:
+        """Whether that window takes no more readings."""
+        return self.is_closed(watermark_s - self.allowed_lateness_s)
 
     def classify(self, readings: DataFrame) -> DataFrame:
         """Add the window, watermark and ``lateness`` of readings that have ``newest_s``."""
-        timed = readings.withColumns(
-            {
-                "window_start": window_start("epoch_s", self.window_s),
-                "window_end": window_end("epoch_s", self.window_s),
-                "watermark_s": F.expr(f"newest_s - {self.delay_s}"),
-            }
-        )
-        return timed.selectExpr(
-            "*",
-            f"""CASE WHEN {self.is_expired("watermark_s")} THEN '{LATE_DROPPED}'
-                     WHEN {self.is_closed("watermark_s")} THEN '{LATE_ACCEPTED}'
-                     ELSE '{ON_TIME}' END AS lateness""",
+        watermark_s = F.col("newest_s") - self.delay_s
+        lateness = (
+            F.when(self.is_expired(watermark_s), LATE_DROPPED)
+            .when(self.is_closed(watermark_s), LATE_ACCEPTED)
+            .otherwise(ON_TIME)
         )
+        start = window_start("epoch_s", self.window_s)
+        window = {"window_start": start, "window_end": start + self.window_s}
+        verdict = {"watermark_s": watermark_s, "lateness": lateness}
+        return readings.withColumns(window).withColumns(verdict)
+
+
+def has_lateness(lateness: str) -> Column:
+    """Whether a classified reading is in this class."""
+    return F.col("lateness") == lateness
 
 
 def classify_lateness(readings: DataFrame, policy: LatenessPolicy = LatenessPolicy()) -> DataFrame:
@@ -66,26 +69,31 @@ def classify_lateness(readings: DataFrame, policy: LatenessPolicy = LatenessPoli
 
 def ascending_violations(readings: DataFrame) -> DataFrame:
     """Per sensor, how often and how far its readings lie behind an earlier arrival."""
-    behind = with_newest_earlier(readings).selectExpr(
-        "id", "greatest(newest_s - epoch_s, 0) AS behind_s"
-    )
-    return behind.groupBy("id").agg(
-        F.expr("count(*) AS reading_count"),
-        F.expr("count_if(behind_s > 0) AS violation_count"),
-        F.expr("max(behind_s) AS max_behind_s"),
+    behind_s = F.greatest(F.col("newest_s") - F.col("epoch_s"), F.lit(0))
+    return (
+        with_newest_earlier(readings)
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(behind_s > 0).alias("violation_count"),
+            F.max(behind_s).alias("max_behind_s"),
+        )
     )
 
 
 def periodic_watermarks(readings: DataFrame, period_ms: int = 500, delay_s: int = 60) -> DataFrame:
-    """The watermark emitted at the end of each period of ``arrived_at`` that held a reading."""
-    period_end = window_end("unix_micros(arrived_at)", period_ms * 1000)
+    """The watermark emitted at the end of each period of ``arrived_at`` that held a reading.
+
+    The periods form a much shorter feed of their own, with their end as its ``seq``.
+    """
+    period_end = window_end(F.unix_micros("arrived_at"), period_ms * 1000)
     periods = readings.groupBy(period_end.alias("seq")).agg(
-        F.expr("count(*) AS reading_count"), F.expr("max(epoch_s) AS epoch_s")
+        F.count("*").alias("reading_count"), F.max("epoch_s").alias("epoch_s")
     )
-    return with_newest_earlier(materialize(periods, "periods")).selectExpr(
-        "timestamp_micros(seq) AS emitted_at",
+    return with_newest_earlier(materialize(periods, "periods")).select(
+        F.timestamp_micros("seq").alias("emitted_at"),
         "reading_count",
-        f"greatest(newest_s, epoch_s) - {delay_s} AS watermark_s",
+        (F.greatest("newest_s", "epoch_s") - delay_s).alias("watermark_s"),
     )
 
 
@@ -93,14 +101,17 @@ def punctuated_watermarks(
     readings: DataFrame, marker_id: str = "sensor_1", delay_s: int = 60
 ) -> DataFrame:
     """Add a ``watermark_s`` that only the marker sensor advances, and ``is_late``."""
-    marker_time = F.when(F.col("id") == marker_id, F.col("epoch_s"))
-    marked = readings.withColumns({"measured_s": F.col("epoch_s"), "epoch_s": marker_time})
+    measured_s = F.col("measured_s")
+    markers_timed = readings.withColumnRenamed("epoch_s", "measured_s").withColumn(
+        "epoch_s", F.when(F.col("id") == marker_id, measured_s)
+    )
+    watermark_s = F.greatest("newest_s", "epoch_s") - delay_s
+    verdict = {"watermark_s": watermark_s, "is_late": is_true(measured_s <= watermark_s)}
     return (
-        with_newest_earlier(marked)
-        .selectExpr("*", f"greatest(newest_s, epoch_s) - {delay_s} AS watermark_s")
-        .selectExpr("*", "coalesce(measured_s <= watermark_s, false) AS is_late")
-        .withColumn("epoch_s", F.col("measured_s"))
-        .drop("measured_s", "newest_s")
+        with_newest_earlier(markers_timed)
+        .withColumns(verdict)
+        .drop("epoch_s", "newest_s")
+        .withColumnRenamed("measured_s", "epoch_s")
     )
 
 
@@ -113,25 +124,23 @@ def delay_sweep(
 
     All delays are counted in one pass, from how far the feed was past each reading's window.
     """
-    overdue = with_newest_earlier(readings).select(
-        (F.col("newest_s") - window_end("epoch_s", policy.window_s)).alias("overdue_s")
-    )
-    outcomes = (
-        f"""named_struct(
-            'delay_s', {delay},
-            'late_count', count_if(overdue_s >= {delay}),
-            'dropped_count', count_if(overdue_s >= {delay + policy.allowed_lateness_s}))"""
-        for delay in delays_s
-    )
-    return (
-        overdue.selectExpr("count(*) AS total", f"array({', '.join(outcomes)}) AS outcomes")
-        .selectExpr("total", "inline(outcomes)")
-        .selectExpr(
-            "delay_s",
-            "total - late_count AS on_time_count",
-            "late_count - dropped_count AS accepted_count",
-            "dropped_count",
+    overdue_s = F.col("overdue_s")
+
+    def outcome(delay_s: int) -> Column:
+        late = F.count_if(overdue_s >= delay_s)
+        dropped = F.count_if(overdue_s >= delay_s + policy.allowed_lateness_s)
+        return F.struct(
+            F.lit(delay_s).alias("delay_s"),
+            (F.count("*") - late).alias("on_time_count"),
+            (late - dropped).alias("accepted_count"),
+            dropped.alias("dropped_count"),
         )
+
+    return (
+        with_newest_earlier(readings)
+        .withColumn("overdue_s", F.col("newest_s") - window_end("epoch_s", policy.window_s))
+        .agg(F.array(*map(outcome, delays_s)).alias("outcomes"))
+        .select(F.inline("outcomes"))
     )
 
 
@@ -140,15 +149,15 @@ def feed_health(messages: DataFrame, policy: LatenessPolicy = LatenessPolicy())
 
     ``messages`` has one row per delivery; ``epoch_s`` is null where the payload is malformed.
     """
-    distinct = messages.groupBy("seq", "arrived_at", "epoch_s").agg(F.expr("count(*) AS deliveries"))
+    distinct = messages.groupBy("seq", "arrived_at", "epoch_s").agg(F.count("*").alias("copies"))
     return (
         classify_lateness(materialize(distinct, "messages"), policy)
         .groupBy(hour_start("arrived_at").alias("hour_start"))
         .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("sum(deliveries) - count(*) AS redelivered_count"),
-            F.expr("count_if(epoch_s IS NULL) AS malformed_count"),
-            F.expr(f"count_if(lateness = '{LATE_ACCEPTED}') AS late_count"),
-            F.expr(f"count_if(lateness = '{LATE_DROPPED}') AS dropped_count"),
+            F.count("*").alias("message_count"),
+            (F.sum("copies") - F.count("*")).alias("redelivered_count"),
+            F.count_if(F.isnull("epoch_s")).alias("malformed_count"),
+            F.count_if(has_lateness(LATE_ACCEPTED)).alias("late_count"),
+            F.count_if(has_lateness(LATE_DROPPED)).alias("dropped_count"),
         )
     )

@@ -2,104 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermolake.functions.times import LOCAL_OFFSET_S, local_day, window_start
-from thermolake.operators.aggregates import EXTREMES, as_extremes, coldest
+from thermolake.functions.columns import ColumnOrName
+from thermolake.functions.times import LOCAL_OFFSET_S, interval, local_day, window_start
+from thermolake.operators.aggregates import COUNTED_EXTREMES, as_extremes, coldest
 from thermolake.operators.grouping import fold
-from thermolake.operators.timeline import CONTEXT, Timeline, in_event_order, own_rows
+from thermolake.operators.timeline import CONTEXT, SLICE, Timeline, in_event_order, own_rows
 
 WINDOW_KEY = ("id", "window_start")
 
+EXTREMES_SCHEMA = """id STRING, window_start TIMESTAMP, reading_count BIGINT, max_epoch_s BIGINT,
+                     min_temperature DOUBLE"""
 TOTALS_SCHEMA = (
     "id STRING, window_start BIGINT, reading_count BIGINT, temp_sum DOUBLE, min_epoch_s BIGINT"
 )
 
 # How the columns of two partial results of ``as_window_totals`` combine.
-TOTALS = {"reading_count": "sum", "temp_sum": "sum", "min_epoch_s": "min"}
-
-TUMBLING_STATS_SQL = """
-    SELECT id, window.end AS window_end, count(*) AS id_cnt, avg(temperature) AS temp_avg,
-           min(ts) AS ts_min
-    FROM (SELECT id, temperature, timestamp_seconds(epoch_s) AS ts FROM IDENTIFIER(:view))
-    GROUP BY id, window(ts, :size)
-"""
+TOTALS = {"reading_count": F.sum, "temp_sum": F.sum, "min_epoch_s": F.min}
 
 
 def tumbling_minimum(readings: DataFrame, size_s: int = 15) -> DataFrame:
     """Each sensor's coldest record and newest timestamp per tumbling window."""
-    return coldest(readings.withColumn("window_start", window_start("epoch_s", size_s)), WINDOW_KEY)
+    windowed = readings.withColumn("window_start", window_start("epoch_s", size_s))
+    # Whole records are aggregated by sorting, which is faster with a number as the first key.
+    return coldest(windowed, ["window_start", "id"]).select(
+        *WINDOW_KEY, "max_epoch_s", "min_temperature", "coldest_seq", "coldest_epoch_s"
+    )
+
+
+def tumbling_stats(readings: DataFrame, size_s: int = 10) -> DataFrame:
+    """Count, mean temperature and earliest instant per sensor and tumbling window."""
+    return stats_from_totals(fold(as_window_totals(readings, size_s), WINDOW_KEY, TOTALS), size_s)
+
+
+def tumbling_stats_sql(spark: SparkSession, view: str, size_s: int = 10) -> DataFrame:
+    """:func:`tumbling_stats` as SQL over a named view of readings."""
+    query = """
+        SELECT id, window.end AS window_end, count(*) AS id_cnt, avg(temperature) AS temp_avg,
+               min(ts) AS ts_min
+        FROM (SELECT id, temperature, timestamp_seconds(epoch_s) AS ts FROM IDENTIFIER(:view))
+        GROUP BY id, window(ts, :size)
+    """
+    return spark.sql(query, args={"view": view, "size": interval(size_s)})
 
 
 def as_window_totals(readings: DataFrame, size_s: int) -> DataFrame:
     """Each reading as a partial result for its tumbling window, to be folded by ``TOTALS``."""
-    return readings.withColumn("window_start", window_start("epoch_s", size_s)).selectExpr(
-        *WINDOW_KEY, "1L AS reading_count", "temperature AS temp_sum", "epoch_s AS min_epoch_s"
+    return readings.select(
+        "id",
+        window_start("epoch_s", size_s).alias("window_start"),
+        F.lit(1).cast("bigint").alias("reading_count"),
+        F.col("temperature").alias("temp_sum"),
+        F.col("epoch_s").alias("min_epoch_s"),
     )
 
 
 def stats_from_totals(totals: DataFrame, size_s: int) -> DataFrame:
     """Present the totals of finished windows as count, mean and earliest instant."""
-    return totals.selectExpr(
+    return totals.select(
         "id",
-        f"timestamp_seconds(window_start + {size_s}) AS window_end",
-        "reading_count AS id_cnt",
-        "temp_sum / reading_count AS temp_avg",
-        "timestamp_seconds(min_epoch_s) AS ts_min",
+        F.timestamp_seconds(F.col("window_start") + size_s).alias("window_end"),
+        F.col("reading_count").alias("id_cnt"),
+        (F.col("temp_sum") / F.col("reading_count")).alias("temp_avg"),
+        F.timestamp_seconds("min_epoch_s").alias("ts_min"),
     )
 
 
-def tumbling_stats(readings: DataFrame, size_s: int = 10) -> DataFrame:
-    """Count, mean temperature and earliest instant per sensor and tumbling window."""
-    return stats_from_totals(fold(as_window_totals(readings, size_s), WINDOW_KEY, TOTALS), size_s)
-
-
-def tumbling_stats_sql(spark: SparkSession, view: str, size_s: int = 10) -> DataFrame:
-    """:func:`tumbling_stats` as SQL over a named view of readings."""
-    return spark.sql(TUMBLING_STATS_SQL, args={"view": view, "size": f"{size_s} seconds"})
-
-
-def as_window_extremes(
-    readings: DataFrame, instant: str, size_s: int, slide_s: int, offset_s: int = 0
+def window_extremes(
+    readings: DataFrame, instant: ColumnOrName, size_s: int, slide_s: int, offset_s: int = 0
 ) -> DataFrame:
-    """Each reading as a partial result for every window that covers the SQL expression ``instant``.
+    """Count, newest timestamp and lowest temperature per sensor and window over ``instant``.
 
     Windows start ``offset_s`` past the multiples of ``slide_s``; ``window_start`` is an instant.
+    On a stream, ``instant`` names the column that has the watermark.
     """
-    spans = (f"{seconds} seconds" for seconds in (size_s, slide_s, offset_s % slide_s))
-    windowed = readings.withColumn("window_start", F.window(F.expr(instant), *spans)["start"])
-    return as_extremes(windowed, WINDOW_KEY)
+    window = F.window(instant, interval(size_s), interval(slide_s), interval(offset_s % slide_s))
+    windows = fold(as_extremes(readings, "id", window), ["id", "window"], COUNTED_EXTREMES)
+    return windows.select("id", F.col("window.start").alias("window_start"), *COUNTED_EXTREMES)
 
 
 def sliding_extremes(
     readings: DataFrame, size_s: int = 15, slide_s: int = 5, offset_s: int = 0
 ) -> DataFrame:
-    """Count, newest timestamp and lowest temperature per sensor and sliding event-time window."""
-    partials = as_window_extremes(readings, "timestamp_seconds(epoch_s)", size_s, slide_s, offset_s)
-    windows = fold(partials, WINDOW_KEY, EXTREMES)
+    """:func:`window_extremes` over event time, with ``window_start`` in epoch seconds."""
+    windows = window_extremes(readings, F.timestamp_seconds("epoch_s"), size_s, slide_s, offset_s)
     return windows.withColumn("window_start", F.unix_seconds("window_start"))
 
 
 def daily_extremes(readings: DataFrame, utc_offset_s: int = LOCAL_OFFSET_S) -> DataFrame:
     """Count, newest timestamp and lowest temperature per sensor and local calendar day."""
-    key = ("id", "local_day")
-    dated = readings.withColumn("local_day", local_day("epoch_s", utc_offset_s))
-    return fold(as_extremes(dated, key), key, EXTREMES)
+    day = local_day("epoch_s", utc_offset_s).alias("local_day")
+    return fold(as_extremes(readings, "id", day), ["id", "local_day"], COUNTED_EXTREMES)
 
 
 def moving_average(timeline: Timeline, preceding: int = 2) -> DataFrame:
     """Add ``ts``, and the size and mean of the frame of each reading and those just before it."""
     slices = timeline.cut(lookback=preceding)
-    frame = f"{slices.window} ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW"
-    return own_rows(
-        slices.rows.selectExpr(
-            "*",
-            "timestamp_seconds(epoch_s) AS ts",
-            f"count(*) OVER ({frame}) AS id_cnt",
-            f"avg(temperature) OVER ({frame}) AS temp_avg",
-        )
-    )
+    frame = slices.window.rowsBetween(-preceding, Window.currentRow)
+    figures = {
+        "ts": F.timestamp_seconds("epoch_s"),
+        "id_cnt": F.count("*").over(frame),
+        "temp_avg": F.avg("temperature").over(frame),
+    }
+    return own_rows(slices.rows.withColumns(figures))
 
 
 def moving_average_sql(spark: SparkSession, view: str, preceding: int = 2) -> DataFrame:
@@ -114,7 +121,10 @@ def moving_average_sql(spark: SparkSession, view: str, preceding: int = 2) -> Da
             SELECT seq, id, timestamp_seconds(epoch_s) AS ts, {CONTEXT},
                    count(*) OVER frame AS id_cnt, avg(temperature) OVER frame AS temp_avg
             FROM {{sliced_view}}
-            WINDOW frame AS ({slices.window} ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW)
+            WINDOW frame AS (
+                PARTITION BY id, {SLICE} ORDER BY epoch_s, seq
+                ROWS BETWEEN {preceding:d} PRECEDING AND CURRENT ROW
+            )
         )
         WHERE NOT {CONTEXT}
     """

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolake.batch_jobs import LatestReadings, write_alert_feed, write_daily_report
 from thermolake.folders import scratch
 from thermolake.operators import aggregates, alerts, changelog, ranking, rolling, sessions, windows
+from thermolake.operators.episodes import high_episodes
 from thermolake.operators.routing import label_readings
+from thermolake.operators.smoothing import smoothed
 from thermolake.operators.timeline import in_arrival_order, in_event_order
 from thermolake.sources.tables import READINGS, stored_readings
 
@@ -16,9 +19,7 @@ READINGS_VIEW = "stored_readings"
 
 def tumbling_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's coldest record and newest timestamp per 15-second window."""
-    return windows.tumbling_minimum(stored_readings(spark, data_dir)).selectExpr(
-        "id", "window_start", "max_epoch_s", "min_temperature", "coldest_seq", "coldest_epoch_s"
-    )
+    return windows.tumbling_minimum(stored_readings(spark, data_dir))
 
 
 def tumbling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's mean with its sensor's two preceding readings in event time."""
     averaged = windows.moving_average(in_event_order(stored_readings(spark, data_dir)))
-    return averaged.selectExpr("seq", "id", "ts", "id_cnt", "temp_avg")
+    return averaged.select("seq", "id", "ts", "id_cnt", "temp_avg")
 
 
 def moving_average_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def rolling_field_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exponentially smoothed temperature at every reading."""
-    return rolling.smoothed(in_event_order(stored_readings(spark, data_dir)))
+    return smoothed(in_event_order(stored_readings(spark, data_dir)))
 
 
 def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,19 +93,19 @@ def window_hottest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps of more than ten degrees, in the order in which readings were measured."""
     jumps = alerts.jumps(in_event_order(stored_readings(spark, data_dir)))
-    return jumps.selectExpr("seq", "id", "epoch_s", "last_temperature", "new_temperature")
+    return jumps.select("seq", "id", "epoch_s", "last_temperature", "new_temperature")
 
 
 def jump_alerts_from_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps in order of arrival, with every sensor starting from zero degrees."""
     jumps = alerts.jumps(in_arrival_order(stored_readings(spark, data_dir)), initial=0.0)
-    return jumps.selectExpr("seq", "id", "last_temperature", "new_temperature")
+    return jumps.select("seq", "id", "last_temperature", "new_temperature")
 
 
 def rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a sensor's temperature did nothing but rise for ten seconds of event time."""
     runs = alerts.rising_runs(in_event_order(stored_readings(spark, data_dir)))
-    return runs.selectExpr("seq", "id", "due AS alert_epoch_s")
+    return runs.select("seq", "id", F.col("due").alias("alert_epoch_s"))
 
 
 def silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_temperature_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken stretches above 30 degrees, with their start, end and peak."""
-    return sessions.high_episodes(in_event_order(stored_readings(spark, data_dir)))
+    return high_episodes(in_event_order(stored_readings(spark, data_dir)))
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +132,12 @@ def daily_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest measurement, merged from the earlier and the later half of the feed."""
     readings = stored_readings(spark, data_dir)
-    middle = READINGS.read(spark, data_dir).selectExpr("coalesce(floor(avg(seq)), 0)").first()[0]
+    middle = READINGS.read(spark, data_dir).agg(F.floor(F.avg("seq"))).first()[0]
+    is_earlier = F.col("seq") <= F.lit(middle)
     latest = LatestReadings(scratch(spark, "latest-readings"))
-    latest.merge(readings.where(f"seq <= {middle}"))
-    latest.merge(readings.where(f"seq > {middle}"))
-    return latest.table.read().selectExpr("id", "seq", "epoch_s", "temperature")
+    latest.merge(readings.where(is_earlier))
+    latest.merge(readings.where(~is_earlier))
+    return latest.table.read()
 
 
 def reading_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolake.batch_jobs import StrictLoader
 from thermolake.folders import scratch
+from thermolake.operators.routing import union_labelled
 from thermolake.sources.records import OK
 from thermolake.sources.tables import LINES, STORED_COUNTS
 from thermolake.streaming import aggregates, files, rolling, windows
@@ -15,8 +17,9 @@ from thermolake.streaming.replay import Replay, replay
 def file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as it was stored: a typed reading, or quarantined with the reason."""
     job = replay(spark, data_dir, files.IngestLines)
-    good = job.read("readings").selectExpr("seq", f"'{OK}' AS status", "* EXCEPT (seq)")
-    return good.unionByName(job.read("quarantine").select("seq", "status"), allowMissingColumns=True)
+    bad = job.read("quarantine").select("seq", "status")
+    good = job.read("readings").withColumn("status", F.lit(OK))
+    return bad.unionByName(good, allowMissingColumns=True)
 
 
 def file_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +37,7 @@ def file_rolling_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_to_text_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the two text exports, written across a stop and restart."""
     job = replay(spark, data_dir, files.ExportText, deliveries=2)
-    tsv, records = (job.read(name).selectExpr(f"'{name}' AS folder", "line") for name in job.sinks)
-    return tsv.unionByName(records)
+    return union_labelled("folder", {name: job.read(name) for name in ("tsv", "records")})
 
 
 def file_to_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolake.operators.aggregates import reading_counts
+from thermolake.operators.routing import union_labelled
 from thermolake.sinks.base import Sink
 from thermolake.sources.records import OK
 from thermolake.sources.tables import LINES, TICKS
@@ -18,7 +20,7 @@ def topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, typed or quarantined, consumed across a stop and restart."""
     job = replay(spark, data_dir, topics.IngestTopic, deliveries=2)
     bad = job.read("quarantine").select("seq", "arrived_at", "status")
-    good = job.read("readings").selectExpr("*", f"'{OK}' AS status")
+    good = job.read("readings").withColumn("status", F.lit(OK))
     return bad.unionByName(good, allowMissingColumns=True)
 
 
@@ -35,11 +37,8 @@ def topic_filter_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_threshold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the output that it was routed to: major above 30 degrees, else minor."""
     job = replay(spark, data_dir, topics.SplitAtThreshold)
-    major, minor = (
-        job.read(route).selectExpr("seq", f"'{route}' AS route", "* EXCEPT (seq)")
-        for route in job.sinks
-    )
-    return major.unionByName(minor)
+    routed = union_labelled("route", {name: job.read(name) for name in ("major", "minor")})
+    return routed.select("seq", "route", "id", "epoch_s", "temperature")
 
 
 def topic_window_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +70,8 @@ def union_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tumbling windows, sliding windows and rise alerts, timed by the cluster's own clock."""
     job = replay(spark, data_dir, monitoring.WallClockMonitor)
-    tumbling, sliding = (
-        job.read(kind).selectExpr(f"'{kind}' AS kind", "*") for kind in ("tumbling", "sliding")
-    )
-    rises = job.read("alerts").selectExpr("'rise' AS kind", "id", "alert_at", "message")
-    return tumbling.unionByName(sliding).unionByName(rises, allowMissingColumns=True)
+    results = {name: job.read(name) for name in ("tumbling", "sliding")}
+    return union_labelled("kind", {**results, "rise": job.read("alerts").drop("seq")})
 
 
 def monitoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +83,8 @@ def monitoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = reading_counts(job.read("archive")).toDF("id", "reading_count")
     temperatures = job.read("temperatures").toDF("id", "last_temperature")
     alerted = reading_counts(alert_log.read()).toDF("id", "alert_count")
-    return archived.join(temperatures, "id", "left").join(alerted, "id", "left").fillna(0, ["alert_count"])
+    sensors = archived.join(temperatures, "id", "left").join(alerted, "id", "left")
+    return sensors.fillna(0, ["alert_count"])
 
 
 @dataclass

@@ -1,10 +1,14 @@
-"""Tables with one row per key that take upserts and deletes, on plain Parquet."""
+"""Tables with one row per key that take upserts and deletes, on plain Parquet.
+
+They stand in for a database, or for a table format with ``MERGE``, where neither is at hand.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -17,15 +21,28 @@ FAN_IN = 8
 
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
-Span = tuple[int, int]
+
+class Versions(NamedTuple):
+    """The consecutive versions whose changes one folder holds."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def from_name(cls, name: str) -> Versions:
+        return cls(*map(int, name.removeprefix("versions=").split("-")))
+
+    @property
+    def name(self) -> str:
+        return f"versions={self.first}-{self.last}"
 
 
 class KeyedTable(FolderSink):
     """A write stores only the rows that change; a read takes the newest row of each key.
 
-    Each write is a numbered version that appears in one step, in a folder ``versions=<a>-<b>``
-    holding the changes ``a`` to ``b``. A write that stops half-way leaves the table as it was.
-    There must be one writer at a time.
+    Each write is a numbered version that appears in one step, so a write that stops half-way
+    leaves the table as it was. Keys are not null, and there must be one writer at a time. Files
+    are sorted by ``sort_by``, if given, so that a filter on that column skips most of them.
 
     A job that derives its changes from the table itself names the versions, as in
     ``upsert(f(read(before=n)), version=n)``; repeating that after a failure changes nothing.
@@ -33,84 +50,105 @@ class KeyedTable(FolderSink):
 
     accepts_updates = True
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str] = ("id",)) -> None:
+    def __init__(
+        self, folder: Folder, schema: str, key: Sequence[str] = ("id",), sort_by: str | None = None
+    ) -> None:
         super().__init__(folder, schema)
         self.key = list(key)
-        self._written: dict[Span, Published] = {}
+        self.sort_by = sort_by
+        self._written: dict[Versions, Published] = {}
 
     def write(self, rows: DataFrame, batch: int) -> None:
         self.upsert(rows)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, delete: str = "false") -> None:
-        """Insert or replace ``rows``, one per key; remove those that meet the ``delete`` condition."""
-        spans = self._spans()
-        version = _unwritten(version, spans)
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, delete: Column | bool = False
+    ) -> None:
+        """Insert or replace ``rows``, one per key; remove those that meet ``delete`` instead."""
+        stored = self._stored()
+        version = _unwritten(version, stored)
         if version is None:
             return
         changes = self._stamp(rows, version, delete)
-        absorbed = [span for span in spans if span[1] > version - _reach(version)]
+        absorbed = [part for part in stored if part.last > version - _reach(version)]
         if absorbed:
-            changes = self._newest_per_key(self._load_spans(absorbed).unionByName(changes))
-        if len(absorbed) == len(spans):
-            self._commit(changes.where("NOT _deleted"), (0, version), spans)
+            changes = self._newest_per_key(self._load_parts(absorbed).unionByName(changes))
+        if len(absorbed) == len(stored):
+            self._commit(_existing(changes), Versions(0, version), stored)
         else:
-            self._commit(changes, (absorbed[-1][0] if absorbed else version, version), spans)
+            first = absorbed[-1].first if absorbed else version
+            self._commit(changes, Versions(first, version), stored)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content."""
-        spans = self._spans()
-        version = _unwritten(version, spans)
+        stored = self._stored()
+        version = _unwritten(version, stored)
         if version is not None:
-            self._commit(self._stamp(rows, version, "false"), (0, version), spans)
+            self._commit(self._stamp(rows, version, delete=False), Versions(0, version), stored)
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a new table its first content; an existing table stays as it is."""
         self.replace(rows, version=0)
 
     def is_new(self, before: int | None = None) -> bool:
-        return not self._spans(before)
+        return not self._stored(before)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The table, optionally as it was ``before`` a version.
 
-        ``matching`` narrows it to the rows that agree with one of its own in all of its columns,
-        which must be key columns. That is applied at the scan, before versions are merged.
+        The oldest folder holds most rows. It is not shuffled while the later changes are few
+        enough for Spark to broadcast their keys.
         """
-        spans = self._spans(before)
-        rows = self._load_spans(spans)
-        if spans and matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(spans) > 1:
-            rows = self._newest_per_key(rows).where("NOT _deleted")
-        return rows.selectExpr(*self.schema.names)
-
-    def _spans(self, before: int | None = None) -> list[Span]:
-        """The fewest stored spans that make up the table, newest first."""
-        names = (name.removeprefix("versions=").split("-") for name in self.folder.names())
+        stored = self._stored(before)
+        rows = self._load_parts(stored[-1:])
+        if len(stored) > 1:
+            changes = self._load_parts(stored[:-1])
+            newest = self._newest_per_key(changes) if len(stored) > 2 else changes
+            rows = rows.join(changes, self.key, "left_anti").unionByName(_existing(newest))
+        return rows.select(*self.schema.names)
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with one of ``keys``, which has some or all of the key columns."""
+        stored = self._stored(before)
+        rows = self._load_parts(stored)
+        if stored:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        if len(stored) > 1:
+            rows = _existing(self._newest_per_key(rows))
+        return rows.select(*self.schema.names)
+
+    def _stored(self, before: int | None = None) -> list[Versions]:
+        """The fewest folders that make up the table, newest first."""
+        parts = map(Versions.from_name, self.folder.names())
         needed = []
-        for last, first in sorted(((int(last), int(first)) for first, last in names), reverse=True):
-            if before is None or last < before:
-                needed.append((first, last))
-                before = first
+        for part in sorted(parts, key=lambda part: part.last, reverse=True):
+            if before is None or part.last < before:
+                needed.append(part)
+                before = part.first
         return needed
 
-    def _load_spans(self, spans: list[Span]) -> DataFrame:
-        paths = [(self.folder / _name(span)).path for span in spans]
+    def _load_parts(self, parts: list[Versions]) -> DataFrame:
+        paths = [(self.folder / part.name).path for part in parts]
         return self._load(paths, StructType(self.schema.fields + _BOOKKEEPING))
 
-    def _stamp(self, rows: DataFrame, version: int, delete: str) -> DataFrame:
-        return rows.selectExpr(*self.schema.names, f"{version}L AS _version", f"{delete} AS _deleted")
+    def _stamp(self, rows: DataFrame, version: int, delete: Column | bool) -> DataFrame:
+        return rows.select(
+            *self.schema.names,
+            F.lit(version).cast("bigint").alias("_version"),
+            F.lit(delete).alias("_deleted"),
+        )
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name not in self.key)
-        return rows.groupBy(*self.key).agg(
-            *(F.expr(f"max_by({name}, _version) AS {name}") for name in values)
-        )
+        newest = (F.max_by(name, "_version").alias(name) for name in values)
+        return rows.groupBy(*self.key).agg(*newest)
 
-    def _commit(self, rows: DataFrame, span: Span, previous: list[Span]) -> None:
-        """Add a version, and remove this writer's own folders that even the last one did not need."""
+    def _commit(self, rows: DataFrame, part: Versions, previous: list[Versions]) -> None:
+        """Add a version, and remove this writer's own folders that the last one did not need."""
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
         obsolete = self._written.keys() - set(previous)
-        self._written[span] = self.folder.publish(_name(span), lambda draft: self._save(rows, draft))
+        self._written[part] = self.folder.publish(part.name, lambda draft: self._save(rows, draft))
         for old in obsolete:
             self._written.pop(old).remove()
 
@@ -125,20 +163,20 @@ class DocumentTable(Sink):
         self.documents = KeyedTable(folder, "id STRING, document STRING")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.documents.upsert(rows.selectExpr("id", "to_json(struct(*)) AS document"))
+        self.documents.upsert(rows.select("id", F.to_json(F.struct("*")).alias("document")))
 
     def read(self) -> DataFrame:
         decoded = F.from_json("document", self.schema).alias("fields")
         return self.documents.read().select(decoded).select("fields.*")
 
 
-def _name(span: Span) -> str:
-    return f"versions={span[0]}-{span[1]}"
+def _existing(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_deleted"))
 
 
-def _unwritten(version: int | None, spans: list[Span]) -> int | None:
+def _unwritten(version: int | None, stored: list[Versions]) -> int | None:
     """The version to write: the named one or else the next; none if it is there already."""
-    following = spans[0][1] + 1 if spans else 0
+    following = stored[0].last + 1 if stored else 0
     if version is None:
         return following
     return version if version >= following else None

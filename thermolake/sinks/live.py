@@ -68,7 +68,8 @@ class DryRun(Sink):
         self.log = AppendLog(folder, "request STRING")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        self.log.write(self.sink.requests(rows).selectExpr("to_json(struct(*)) AS request"), batch)
+        requests = self.sink.requests(rows)
+        self.log.write(requests.select(F.to_json(F.struct("*")).alias("request")), batch)
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -90,10 +91,9 @@ class KafkaTopic(LiveSink):
         return {"topic": self.topic, **{f"kafka.{name}": value for name, value in settings.items()}}
 
     def requests(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "payload AS value",
-            "array(named_struct('key', 'seq', 'value', binary(string(seq)))) AS headers",
-        )
+        position = F.col("seq").cast("string").cast("binary")
+        header = F.struct(F.lit("seq").alias("key"), position.alias("value"))
+        return rows.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
 
     def send(self, requests: DataFrame) -> None:
         requests.write.format("kafka").options(**self.options()).save()

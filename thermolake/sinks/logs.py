@@ -20,7 +20,7 @@ class AppendLog(FolderSink):
     def write(self, rows: DataFrame, batch: int) -> None:
         name = f"batch={batch}"
         if not (self.folder / name).exists():
-            declared = rows.selectExpr(*self.schema.names)
+            declared = rows.select(*self.schema.names)
             self.folder.publish(name, lambda draft: self._save(declared, draft))
 
     def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
@@ -28,7 +28,7 @@ class AppendLog(FolderSink):
 
     def read(self) -> DataFrame:
         paths = [self.folder.path] if self.folder.exists() else []
-        return self._load(paths, self.schema).selectExpr(*self.schema.names)
+        return self._load(paths, self.schema).select(*self.schema.names)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one call of :meth:`write` added."""
@@ -86,7 +86,7 @@ class PartitionedTable(FolderSink):
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         # Rebalancing gathers each partition's rows, and splits a partition that is too large.
-        gathered = rows.selectExpr(*self.schema.names).hint("rebalance", self.column)
+        gathered = rows.select(*self.schema.names).hint("rebalance", self.column)
         name = f"edition={max(self._editions(), default=0) + 1}"
         self.folder.publish(name, lambda draft: self._save(gathered, draft, self.column))
 
@@ -96,7 +96,7 @@ class PartitionedTable(FolderSink):
             edition = self.folder / f"edition={number}"
             newest.update({name: (edition / name).path for name in edition.names()})
         rows = self._load(list(newest.values()), self.schema, basePath=self.folder.create().path)
-        return rows.selectExpr(*self.schema.names)
+        return rows.select(*self.schema.names)
 
     def _editions(self) -> list[int]:
         return sorted(int(name.removeprefix("edition=")) for name in self.folder.names())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermolake.operators.timeline import Timeline, window_spec
+from thermolake.operators.timeline import Timeline
 from thermolake.sources.records import TAB, parse_readings
 from thermolake.sources.tables import READING_SCHEMA, TEXT_LINES
 
@@ -26,17 +26,17 @@ def read_readings(spark: SparkSession, path: str, delimiter: str = TAB) -> DataF
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Stream the lines of text files as they appear, each with the file split that it is from."""
-    return spark.readStream.text(path).selectExpr(
-        "unix_micros(_metadata.file_modification_time) AS modified_us",
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS line",
+    return spark.readStream.text(path).select(
+        F.unix_micros("_metadata.file_modification_time").alias("modified_us"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
 
 
 def count_splits(lines: DataFrame) -> DataFrame:
     """The number of lines in each file split of one batch of :func:`stream_lines`."""
-    return lines.groupBy(*_SPLIT).agg(F.expr("count(*) AS size"))
+    return lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"))
 
 
 def number_lines(lines: DataFrame, splits: DataFrame, after_seq: int = 0) -> DataFrame:
@@ -45,19 +45,20 @@ def number_lines(lines: DataFrame, splits: DataFrame, after_seq: int = 0) -> Dat
     Lines are numbered within their split and shifted by the sizes of the splits before it, so
     even a single huge file is numbered by many tasks.
     """
-    sizes = splits.selectExpr("*", "size AS feed_end", "size AS file_end")
-    in_feed = Timeline.of(sizes.withColumn("feed", F.lit(0)), ["feed"], _SPLIT)
-    sizes = in_feed.running({"feed_end": "sum"})
-    sizes = Timeline.of(sizes, ["file_name"], ["split_start"]).running({"file_end": "sum"})
-    as_read = window_spec(_SPLIT, ["read_order"])
+    size = F.col("size")
+    ends = splits.withColumns({"feed": F.lit(0), "feed_end": size, "file_end": size})
+    ends = Timeline(ends, ["feed"], _SPLIT).running({"feed_end": F.sum})
+    ends = Timeline(ends, ["file_name"], ["split_start"]).running({"file_end": F.sum})
+    as_read = Window.partitionBy(*_SPLIT).orderBy("read_order")
+    lines_to_go = size - F.col("place")
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
-        .selectExpr("*", f"row_number() OVER ({as_read}) AS place")
-        .join(sizes, list(_SPLIT))
-        .selectExpr(
-            f"{after_seq} + feed_end - size + place AS seq",
+        .withColumn("place", F.row_number().over(as_read))
+        .join(ends, list(_SPLIT))
+        .select(
+            (after_seq + F.col("feed_end") - lines_to_go).alias("seq"),
             "file_name",
-            "file_end - size + place AS line_no",
+            (F.col("file_end") - lines_to_go).alias("line_no"),
             "line",
         )
     )

@@ -1,10 +1,11 @@
-"""Live feeds, shaped like the stored tables so that any streaming job can take them as its source."""
+"""Live feeds, shaped like the stored tables so that a streaming job can take either."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A message's seq holds its offset above these bits and its topic partition in them.
 PARTITION_BITS = 16
@@ -34,10 +35,10 @@ def as_messages(records: DataFrame) -> DataFrame:
     ``seq`` is unique and rises within a topic partition, so it gives each sensor's order of
     arrival as long as the topic is partitioned by sensor.
     """
-    return records.selectExpr(
-        f"shiftleft(offset, {PARTITION_BITS}) + partition AS seq",
-        "timestamp AS arrived_at",
-        "string(value) AS payload",
+    return records.select(
+        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").cast("string").alias("payload"),
     )
 
 

@@ -6,54 +6,57 @@ takes ``NaN``, ``21.5f`` and padded timestamps, and turns the empty id into null
 
 from __future__ import annotations
 
+import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.functions.columns import computed_once
+
 TAB = "\t"
 COMMA = ","
 OK = "ok"
 
+# A timestamp has a sign and ten digits at most. A temperature may also have an exponent, and
+# white space around it.
 _TIMESTAMP = r"\A[+-]?[0-9]{1,10}\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
-# What a record must satisfy, in the order of checking, under the status that names its failure.
-_RULES = {
-    "no_payload": "_fields IS NOT NULL",
-    "too_few_fields": "size(_fields) >= 3",
-    "bad_timestamp": f"get(_fields, 1) RLIKE r'{_TIMESTAMP}'",
-    "bad_temperature": f"""get(_fields, 2) RLIKE r'{_DECIMAL}'
-                           AND abs(try_cast(get(_fields, 2) AS DOUBLE)) < double('inf')""",
-}
-
-_VALUES = {
-    "id": "get(_fields, 0)",
-    "epoch_s": "try_cast(get(_fields, 1) AS BIGINT)",
-    "temperature": "try_cast(get(_fields, 2) AS DOUBLE)",
-}
-
 
 def check_records(records: DataFrame, column: str, delimiter: str) -> DataFrame:
-    """Add each record's ``status`` and its three fields, which are null unless it is ``ok``."""
-    failures = " ".join(f"WHEN NOT ({rule}) THEN '{status}'" for status, rule in _RULES.items())
-    values = (f"if(status = '{OK}', {value}, NULL) AS {name}" for name, value in _VALUES.items())
+    """Add each record's ``status`` and its three fields, which are null unless it is ``ok``.
+
+    The status of a malformed record names the first rule that it breaks.
+    """
+    # Java splits at a plain tab without compiling a pattern, but not at an escaped one.
+    pattern = delimiter if delimiter.isspace() else re.escape(delimiter)
+    sensor, seconds, degrees = (F.get("_fields", index) for index in range(3))
+    temperature = degrees.try_cast("double")
+    status = (
+        F.when(F.isnull("_fields"), "no_payload")
+        .when(degrees.isNull(), "too_few_fields")
+        .when(~seconds.rlike(_TIMESTAMP), "bad_timestamp")
+        .when(degrees.rlike(_DECIMAL) & (F.abs(temperature) < math.inf), OK)
+        .otherwise("bad_temperature")
+    )
+    fields = {"id": sensor, "epoch_s": seconds.try_cast("bigint"), "temperature": temperature}
     return (
-        _with_fields(records, column, delimiter)
-        .selectExpr("*", f"CASE {failures} ELSE '{OK}' END AS status")
-        .selectExpr("*", *values)
+        records.withColumn("_fields", computed_once(F.split(column, pattern, limit=4)))
+        .withColumn("status", computed_once(status))
+        .withColumns({name: F.when(is_ok(), value) for name, value in fields.items()})
         .drop("_fields")
     )
 
 
+def is_ok() -> Column:
+    """Whether a checked record is a reading."""
+    return F.col("status") == OK
+
+
 def parse_readings(records: DataFrame, column: str, delimiter: str) -> DataFrame:
     """Replace the text ``column`` by the three fields, skipping malformed records."""
-    return (
-        _with_fields(records, column, delimiter)
-        .where(" AND ".join(_RULES.values()))
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in _VALUES.items()))
-        .drop("_fields", column)
-    )
+    return check_records(records, column, delimiter).where(is_ok()).drop(column, "status")
 
 
 def line_readings(lines: DataFrame) -> DataFrame:
@@ -68,12 +71,5 @@ def message_readings(messages: DataFrame, delimiter: str = COMMA) -> DataFrame:
 
 def tick_readings(ticks: DataFrame) -> DataFrame:
     """Polled records as readings, their milliseconds rounded down to seconds."""
-    return ticks.selectExpr(
-        "seq", "id", "epoch_ms div 1000 - int(epoch_ms % 1000 < 0) AS epoch_s", "temperature"
-    )
-
-
-def _with_fields(records: DataFrame, column: str, delimiter: str) -> DataFrame:
-    # A generator of one row keeps Catalyst from repeating the split in every rule that uses it.
-    pattern = delimiter if delimiter.isspace() else re.escape(delimiter)
-    return records.withColumn("_fields", F.explode(F.array(F.split(column, pattern, 4))))
+    seconds = F.expr("epoch_ms div 1000 - int(epoch_ms % 1000 < 0)")
+    return ticks.select("seq", "id", seconds.alias("epoch_s"), "temperature")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 
@@ -62,9 +64,9 @@ DOCUMENTS = Table("documents", "doc_id BIGINT, text STRING")
 def valid_readings(rows: DataFrame) -> DataFrame:
     """The typed rows that are usable: with an id, a timestamp in seconds and a finite value."""
     return rows.where(
-        f"""id IS NOT NULL
-            AND epoch_s >= -{MAX_EPOCH_S} AND epoch_s <= {MAX_EPOCH_S}
-            AND abs(temperature) < double('inf')"""
+        F.isnotnull("id")
+        & F.col("epoch_s").between(-MAX_EPOCH_S, MAX_EPOCH_S)
+        & (F.abs("temperature") < math.inf)
     )
 
 

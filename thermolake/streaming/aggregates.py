@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 from thermolake.functions.text import decimal_text
-from thermolake.operators.aggregates import last_temperatures, reading_counts
-from thermolake.operators.changelog import net_changes
+from thermolake.operators.aggregates import EXTREMES, as_extremes, last_temperatures, reading_counts
+from thermolake.operators.changelog import net_changes, replacements
 from thermolake.operators.grouping import fold, greatest_rows
 from thermolake.operators.ranking import as_ranked_rows, top_two
 from thermolake.operators.timeline import ARRIVAL_ORDER
@@ -86,7 +86,7 @@ class CountIntoTable(MicroBatchJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         counts = batch.hold(rows)
         batch.write("counts", counts.where("fits"))
-        batch.write("rejected", counts.where("NOT fits"))
+        batch.write("rejected", counts.where(~F.col("fits")))
 
 
 class AverageTemperatures(QueryJob):
@@ -156,9 +156,9 @@ class TopTwoTemperatures(MicroBatchJob):
         state = batch.state("leaders", "id STRING, highest DOUBLE, second DOUBLE")
         leaders = batch.hold(top_two(readings))
         if not state.is_new():
-            both = leaders.unionByName(state.read(matching=leaders.select("id")))
-            contenders = both.selectExpr("id", "explode(array(highest, second)) AS temperature")
-            leaders = batch.hold(top_two(contenders.dropna()))
+            both = leaders.unionByName(state.look_up(leaders.select("id")))
+            temperatures = F.explode(F.array("highest", "second")).alias("temperature")
+            leaders = batch.hold(top_two(both.select("id", temperatures).dropna()))
         state.upsert(leaders)
         batch.write("ranks", as_ranked_rows(leaders))
 
@@ -181,36 +181,31 @@ class SensorProfiles(MicroBatchJob):
         return valid_readings(rows).drop("arrived_at")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings = batch.hold(rows)
-        recent = greatest_rows(readings, ["id"], ARRIVAL_ORDER, self.recent_count).selectExpr(
-            "id", "array(struct(seq, epoch_s, temperature)) AS recent"
-        )
-        extremes = readings.groupBy("id").agg(
-            F.expr("max(epoch_s) AS max_epoch_s"), F.expr("min(temperature) AS min_temperature")
+        profiles = self._updated_profiles(batch.hold(rows), batch)
+        recent_epochs = F.reverse("recent.epoch_s").cast("array<string>")
+        shown = {
+            "last_temperature": F.col("recent")[0]["temperature"],
+            "recent_epochs": F.array_join(recent_epochs, ","),
+        }
+        batch.write("profiles", profiles.withColumns(shown))
+
+    def _updated_profiles(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The extremes and the ``recent`` readings, newest first, of the sensors in the batch."""
+        recent = greatest_rows(readings, ["id"], ARRIVAL_ORDER, self.recent_count).select(
+            "id", F.array(F.struct("seq", "epoch_s", "temperature")).alias("recent")
         )
+        extremes = fold(as_extremes(readings, "id"), ["id"], EXTREMES)
         parts = recent.unionByName(extremes, allowMissingColumns=True)
         state = batch.state("profiles", parts.schema.simpleString())
-        newest_first = "sort_array(flatten(collect_list(recent)), false)"
-        profiles = batch.hold(
-            parts.unionByName(state.read(matching=readings.select("id")))
-            .groupBy("id")
-            .agg(
-                F.expr(f"slice({newest_first}, 1, {self.recent_count}) AS recent"),
-                F.expr("max(max_epoch_s) AS max_epoch_s"),
-                F.expr("min(min_temperature) AS min_temperature"),
-            )
-        )
+
+        def newest_few(lists: str) -> Column:
+            newest_first = F.sort_array(F.flatten(F.collect_list(lists)), asc=False)
+            return F.slice(newest_first, 1, self.recent_count)
+
+        both = parts.unionByName(state.look_up(readings.select("id")))
+        profiles = batch.hold_for_state(fold(both, ["id"], {"recent": newest_few, **EXTREMES}))
         state.upsert(profiles)
-        batch.write(
-            "profiles",
-            profiles.selectExpr(
-                "id",
-                "recent[0].temperature AS last_temperature",
-                "array_join(reverse(recent.epoch_s), ',') AS recent_epochs",
-                "max_epoch_s",
-                "min_temperature",
-            ),
-        )
+        return profiles
 
 
 class CountHistogram(MicroBatchJob):
@@ -229,16 +224,16 @@ class CountHistogram(MicroBatchJob):
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
         moves = net_changes(self._count_changes(readings, batch), "cnt").toDF("cnt", "sensor_count")
         histogram = batch.published("histogram")
-        both = moves.unionByName(histogram.read(matching=moves.select("cnt")))
-        histogram.upsert(fold(both, ["cnt"], {"sensor_count": "sum"}), delete="sensor_count = 0")
+        both = moves.unionByName(histogram.look_up(moves.select("cnt")))
+        updated = fold(both, ["cnt"], {"sensor_count": F.sum})
+        histogram.upsert(updated, delete=F.col("sensor_count") == 0)
 
     def _count_changes(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
         """For each sensor in the batch, the retraction of its old count and its new count."""
         state = batch.state("counts", STORED_COUNTS.schema)
-        arrived = batch.hold(reading_counts(readings))
-        earlier = state.read(matching=arrived.select("id")).toDF("id", "old_cnt")
-        counts = arrived.join(earlier, "id", "left").selectExpr(
-            "id", "old_cnt", "coalesce(old_cnt, 0) + cnt AS cnt"
-        )
+        earlier = state.read().withColumnRenamed("cnt", "old_cnt")
+        total = F.coalesce("old_cnt", F.lit(0)) + F.col("cnt")
+        arrived = reading_counts(readings)
+        counts = batch.hold(arrived.join(earlier, "id", "left").withColumn("cnt", total))
         state.upsert(counts)
-        return counts.selectExpr("stack(2, false, old_cnt, true, cnt) AS (is_add, cnt)").dropna()
+        return replacements(counts, "cnt", old=F.col("old_cnt"), new=F.col("cnt"))

@@ -11,25 +11,20 @@ from thermolake.folders import Folder
 from thermolake.functions.times import MICROS
 from thermolake.operators import alerts, sessions
 from thermolake.operators.aggregates import last_temperatures
-from thermolake.operators.timeline import ARRIVAL_ORDER, in_arrival_order
+from thermolake.operators.timeline import in_arrival_order
 from thermolake.sinks.base import Sink
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.tables import READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob
 from thermolake.streaming.state import MicroBatch
-from thermolake.streaming.steps import (
-    END_OF_TIME,
-    LONG_AGO,
-    after_recent,
-    newest_s,
-    not_behind,
-    state_of_sensors,
-)
+from thermolake.streaming.steps import END_OF_TIME, LONG_AGO, newest_s, not_behind, state_of_sensors
 from thermolake.streaming.topics import TopicJob
 
 # The wording of a rise alert; it takes the sensor's id and the seconds of rising.
 RISE_MESSAGE = "传感器%s温度连续%d秒上升"
 
+_LAST_READING = "id STRING, seq BIGINT, temperature DOUBLE"
+
 
 @dataclass(kw_only=True)
 class JumpAlerts(TopicJob):
@@ -45,9 +40,12 @@ class JumpAlerts(TopicJob):
         self.alert(self.once(rows, batch), batch)
 
     def alert(self, readings: DataFrame, batch: MicroBatch) -> None:
-        values = readings.select("seq", "id", "temperature")
-        timeline = after_recent(values, batch, ARRIVAL_ORDER, depth=1)
-        batch.write("alerts", alerts.jumps(timeline, self.threshold))
+        """A remembered reading is the first of its sensor in the batch, so it never alerts."""
+        state = batch.state("last_readings", _LAST_READING)
+        earlier = state_of_sensors(state, readings, batch)
+        both = readings.select(*earlier.columns).unionByName(earlier)
+        batch.write("alerts", alerts.jumps(in_arrival_order(both, batch.row_count), self.threshold))
+        state.upsert(last_temperatures(readings))
 
 
 @dataclass(kw_only=True)
@@ -66,20 +64,20 @@ class RiseAlerts(TopicJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         readings = self.once(rows, batch)
-        self.alert(readings, batch, readings.selectExpr("unix_micros(max(arrived_at))").first()[0])
+        self.alert(readings, batch, latest_arrival_us(readings))
 
     def alert(self, readings: DataFrame, batch: MicroBatch, now_us: int | None) -> None:
         """Follow the runs through held ``readings`` and raise the alerts due at ``now_us``."""
         batch.advance("clock_us", END_OF_TIME if batch.is_last else now_us)
         timers = batch.state("timers", "id STRING, seq BIGINT, due BIGINT")
         runs = self._follow_runs(readings, timers.read(), batch)
-        is_due = f"(ended IS NOT NULL OR due <= {batch.marks.get('clock_us', LONG_AGO)})"
+        is_due = F.isnotnull("ended") | (F.col("due") <= batch.marks.get("clock_us", LONG_AGO))
         alert = {
             "alert_at": F.timestamp_micros("due"),
             "message": F.format_string(RISE_MESSAGE, "id", F.lit(self.duration_s)),
         }
         batch.write("alerts", runs.where(is_due).withColumns(alert))
-        timers.replace(runs.where(f"NOT {is_due}"))
+        timers.replace(runs.where(~is_due))
 
     def _follow_runs(self, readings: DataFrame, timers: DataFrame, batch: MicroBatch) -> DataFrame:
         """The runs that have neither alerted nor been cancelled.
@@ -89,26 +87,27 @@ class RiseAlerts(TopicJob):
         run has alerted, that row has no clock, so the run is followed but never due again.
         """
         duration_us = self.duration_s * MICROS
-        state = batch.state("sensors", "id STRING, seq BIGINT, temperature DOUBLE, in_run BOOLEAN")
+        state = batch.state("last_readings", f"{_LAST_READING}, in_run BOOLEAN")
+        as_first_rise = {
+            "seq": F.coalesce("run_seq", "seq"),
+            "clock_us": F.col("due") - duration_us,
+        }
         earlier = (
             state_of_sensors(state, readings.select("id").union(timers.select("id")), batch)
             .join(timers.withColumnRenamed("seq", "run_seq"), "id", "left")
-            .selectExpr(
-                "id",
-                "coalesce(run_seq, seq) AS seq",
-                "temperature",
-                f"due - {duration_us} AS clock_us",
-                "in_run",
-            )
+            .withColumns(as_first_rise)
+            .drop("run_seq", "due")
         )
-        both = readings.selectExpr(
-            "id", "seq", "temperature", "unix_micros(arrived_at) AS clock_us", "false AS in_run"
-        ).unionByName(earlier)
+        both = readings.select(
+            "id", "seq", "temperature", F.unix_micros("arrived_at").alias("clock_us")
+        ).unionByName(earlier, allowMissingColumns=True)
         timeline = in_arrival_order(both, batch.row_count)
-        runs = batch.hold_for_state(alerts.rising_runs(timeline, "clock_us", duration_us))
-        going_on = runs.where("ended IS NULL").selectExpr("id", "true AS in_run")
-        state.upsert(last_temperatures(both).join(going_on, "id", "left").fillna(False))
-        return runs.where("due IS NOT NULL")
+        runs = batch.hold_for_state(
+            alerts.rising_runs(timeline, "clock_us", duration_us, known_rise=F.col("in_run"))
+        )
+        going_on = runs.where(F.isnull("ended")).select("id", F.lit(True).alias("in_run"))
+        state.upsert(last_temperatures(both).join(going_on, "id", "left"))
+        return runs.where(F.isnotnull("due"))
 
 
 @dataclass(kw_only=True)
@@ -136,5 +135,11 @@ class SilenceAlerts(MicroBatchJob):
         spans = batch.hold_for_state(sessions.as_spans(kept).unionByName(state.read()))
         watermark_s = newest_s(batch) - self.delay_s
         silences = sessions.silences(spans, self.timeout_s)
-        batch.write("alerts", silences.where(f"alert_epoch_s < {watermark_s}"))
-        state.replace(sessions.per_second(spans.where(f"last_s + {self.timeout_s} >= {watermark_s}")))
+        batch.write("alerts", silences.where(F.col("alert_epoch_s") < watermark_s))
+        running = spans.where(F.col("last_s") + self.timeout_s >= watermark_s)
+        state.replace(sessions.per_cell(running, cell_s=1))
+
+
+def latest_arrival_us(rows: DataFrame) -> int | None:
+    """Where the processing-time clock stands after ``rows``, if there are any."""
+    return rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0]

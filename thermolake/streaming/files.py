@@ -13,7 +13,7 @@ from thermolake.functions.text import decimal_text, reading_line, record_string,
 from thermolake.sinks.base import Sink
 from thermolake.sinks.logs import AppendLog, CsvLog, JsonLog, TextLog
 from thermolake.sources.files import count_splits, number_lines, stream_lines
-from thermolake.sources.records import OK, TAB, check_records, line_readings
+from thermolake.sources.records import TAB, check_records, is_ok, line_readings
 from thermolake.sources.tables import LINES, READING_SCHEMA, Table
 from thermolake.streaming.job import MicroBatchJob, QueryJob
 from thermolake.streaming.state import MicroBatch
@@ -23,9 +23,8 @@ READINGS_VIEW = "file_readings"
 
 def register_readings(lines: DataFrame) -> DataFrame:
     """Offer the lines' readings to SQL, with event time ``ts`` and processing time ``pt``."""
-    readings = line_readings(lines).selectExpr(
-        "*", "timestamp_seconds(epoch_s) AS ts", "current_timestamp() AS pt"
-    )
+    times = {"ts": F.timestamp_seconds("epoch_s"), "pt": F.current_timestamp()}
+    readings = line_readings(lines).withColumns(times)
     readings.createOrReplaceTempView(READINGS_VIEW)
     return readings
 
@@ -48,7 +47,7 @@ class NumberLines(MicroBatchJob):
         splits = batch.hold(count_splits(lines))
         numbered = batch.marks.get("lines", 0)
         batch.write("lines", number_lines(lines, splits, after_seq=numbered))
-        batch.marks["lines"] = numbered + splits.selectExpr("coalesce(sum(size), 0)").first()[0]
+        batch.marks["lines"] = numbered + (splits.agg(F.sum("size")).first()[0] or 0)
 
 
 class IngestLines(MicroBatchJob):
@@ -64,15 +63,14 @@ class IngestLines(MicroBatchJob):
         }
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        evidence = {
-            name: F.expr(f"if(status = '{OK}', NULL, {name})") for name in ("file_name", "line")
-        }
+        # Only a bad line's text is needed later, which keeps the held batch small.
+        evidence = {name: F.when(~is_ok(), F.col(name)) for name in ("file_name", "line")}
         return check_records(lines, "line", TAB).withColumns(evidence)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         checked = batch.hold(rows)
-        batch.write("readings", checked.where(f"status = '{OK}'"))
-        batch.write("quarantine", checked.where(f"status <> '{OK}'"))
+        batch.write("readings", checked.where(is_ok()))
+        batch.write("quarantine", checked.where(~is_ok()))
 
 
 class ExportText(MicroBatchJob):
@@ -108,7 +106,7 @@ class ExportDocuments(QueryJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return line_readings(lines).select(
             "id",
-            F.expr("string(epoch_s) AS timestamp"),
+            F.col("epoch_s").cast("string").alias("timestamp"),
             decimal_text("temperature").alias("temperature"),
         )
 

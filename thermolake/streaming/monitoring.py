@@ -5,16 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 from thermolake.operators.aggregates import last_temperatures
-from thermolake.operators.windows import WINDOW_KEY
+from thermolake.operators.windows import window_extremes
 from thermolake.sinks.base import Sink
 from thermolake.sinks.keyed import KeyedTable
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.tables import READINGS, STORED_TEMPERATURES
-from thermolake.streaming.alerts import JumpAlerts, RiseAlerts
-from thermolake.streaming.rollups import ARRIVAL_WINDOW_SCHEMA, add_to_arrival_windows
+from thermolake.streaming.alerts import JumpAlerts, RiseAlerts, latest_arrival_us
+from thermolake.streaming.rollups import extremes_table, merge_extremes
 from thermolake.streaming.state import MicroBatch
 
 
@@ -53,25 +54,19 @@ class WallClockMonitor(RiseAlerts):
     offset_s: int = 3
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
-        tables = {
-            name: KeyedTable(folder / name, ARRIVAL_WINDOW_SCHEMA, WINDOW_KEY)
-            for name in ("tumbling", "sliding")
-        }
+        tables = {name: extremes_table(folder / name) for name in ("tumbling", "sliding")}
         return {**tables, **super().outputs(folder)}
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        beats = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        heartbeat = beats.selectExpr("bigint(NULL) AS seq")
-        readings = super().transform(messages).drop("arrived_at")
-        return readings.unionByName(heartbeat, allowMissingColumns=True).selectExpr(
-            "*", "current_timestamp() AS arrived_at"
-        )
+        beats = self.spark.readStream.format("rate-micro-batch")
+        heartbeat = beats.load(rowsPerBatch=1, numPartitions=1).select(F.lit(None).alias("seq"))
+        rows = super().transform(messages).unionByName(heartbeat, allowMissingColumns=True)
+        return rows.withColumn("arrived_at", F.current_timestamp())
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        rows = batch.hold(rows)
-        now_us = rows.selectExpr("unix_micros(max(arrived_at))").first()[0]
-        readings = self.once(rows.where("seq IS NOT NULL"), batch)
+        stamped = batch.hold(rows)
+        readings = self.once(stamped.where(F.isnotnull("seq")), batch)
         for name, slide_s in (("tumbling", self.size_s), ("sliding", self.slide_s)):
-            table = batch.published(name)
-            add_to_arrival_windows(table, readings, self.size_s, slide_s, self.offset_s)
-        self.alert(readings, batch, now_us)
+            arrived = window_extremes(readings, "arrived_at", self.size_s, slide_s, self.offset_s)
+            merge_extremes(arrived, name, batch)
+        self.alert(readings, batch, latest_arrival_us(stamped))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 from thermolake.sinks.base import Sink
@@ -31,7 +32,7 @@ class PlayBackTicks(MicroBatchJob):
         return recording.play(self.spark, source, feed.schema, self.rows_per_batch, cursor)
 
     def process(self, ticks: DataFrame, batch: MicroBatch) -> None:
-        batch.write("ticks", ticks.selectExpr("*", f"{batch.number}L AS batch_no"))
+        batch.write("ticks", ticks.withColumn("batch_no", F.lit(batch.number).cast("bigint")))
 
     def play_one_batch(self) -> None:
         self.start(once=True).awaitTermination()

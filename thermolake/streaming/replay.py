@@ -5,15 +5,19 @@ from __future__ import annotations
 import math
 from typing import Any, Generic, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermolake import settings
-from thermolake.folders import scratch
+from thermolake.folders import Folder, scratch
 from thermolake.operators.timeline import SLICE, whole_feed
 from thermolake.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+# Every task writes a file per delivery, so with more deliveries the rows are regrouped first.
+MAX_FILES_PER_TASK = 4
+
 
 class Replay(Generic[Job]):
     """A job in scratch space whose source is its feed table in ``data_dir``.
@@ -41,12 +45,10 @@ class Replay(Generic[Job]):
         self._staged, self._inbox = work / "staged", work / "inbox"
         source = table.path
         if deliveries > 1:
-            feed = whole_feed(job_class.feed.read(spark, data_dir)).cut(slices=deliveries)
-            feed.rows.withColumnRenamed(SLICE, "delivery").write.parquet(
-                self._staged.path, partitionBy="delivery"
-            )
+            _stage(job_class.feed.read(spark, data_dir), deliveries, self._staged)
             source = f"{self._inbox.create().path}/*"
-        self.job = job_class(spark, source, (work / "output").path, (work / "progress").path, **options)
+        output, progress = work / "output", work / "progress"
+        self.job = job_class(spark, source, output.path, progress.path, **options)
 
     def run(self, restarts: int = 0) -> Job:
         """Deliver the whole table, end the input and return the job with its outputs."""
@@ -64,3 +66,12 @@ def replay(
 ) -> Job:
     """Set up a :class:`Replay` and run it to its end."""
     return Replay(spark, data_dir, job_class, deliveries, **options).run()
+
+
+def _stage(rows: DataFrame, deliveries: int, folder: Folder) -> None:
+    """Write the rows into one subfolder for each consecutive range of ``seq``."""
+    feed = whole_feed(rows).cut(slices=deliveries)
+    numbered = feed.rows.select(*rows.columns, F.col(SLICE).alias("delivery"))
+    if deliveries > MAX_FILES_PER_TASK:
+        numbered = numbered.hint("rebalance", "delivery")
+    numbered.write.parquet(folder.path, partitionBy="delivery")

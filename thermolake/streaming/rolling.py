@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
-from thermolake.operators.aggregates import COLD_RECORD
+from thermolake.operators import rolling
+from thermolake.operators.aggregates import as_extremes
 from thermolake.operators.changelog import count_changes
-from thermolake.operators.grouping import fold, greatest_rows
+from thermolake.operators.grouping import greatest_rows
 from thermolake.operators.routing import HIGH_DEGREES, status_feed, with_id_prefix
-from thermolake.operators.timeline import in_arrival_order
 from thermolake.sinks.base import Sink
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.records import line_readings
@@ -40,7 +41,7 @@ class ReportStatus(QueryJob):
 
 @dataclass(kw_only=True)
 class RollingMinimum(MicroBatchJob):
-    """After each reading of the chosen sensors, their coldest record and newest timestamp so far."""
+    """After each reading of the chosen sensors, their coldest record and newest timestamp."""
 
     prefix: str = "s1"
 
@@ -57,20 +58,12 @@ class RollingMinimum(MicroBatchJob):
         return with_id_prefix(line_readings(likely), self.prefix)
 
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
-        fields = batch.hold(readings).selectExpr(
-            "seq", "id", f"{COLD_RECORD} AS coldest", "epoch_s AS max_epoch_s"
-        )
-        so_far = continue_running(fields, batch, {"coldest": "min", "max_epoch_s": "max"})
-        batch.write(
-            "minima",
-            so_far.selectExpr(
-                "*", "coldest.temperature AS min_temperature", "coldest.epoch_s AS coldest_epoch_s"
-            ),
-        )
+        running = partial(continue_running, batch=batch)
+        batch.write("minima", rolling.coldest_so_far(batch.hold(readings), running))
 
 
 class CountChangelog(MicroBatchJob):
-    """Log each sensor's number of readings: every reading retracts the old one and adds the new."""
+    """Log each sensor's number of readings: a reading retracts the old one and adds the new."""
 
     feed = LINES
 
@@ -82,8 +75,8 @@ class CountChangelog(MicroBatchJob):
         return line_readings(lines).select("seq", "id")
 
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
-        ones = batch.hold(readings).selectExpr("*", "1L AS cnt")
-        batch.write("changes", count_changes(continue_running(ones, batch, {"cnt": "sum"})))
+        running = partial(continue_running, batch=batch)
+        batch.write("changes", count_changes(batch.hold(readings), running))
 
 
 @dataclass(kw_only=True)
@@ -104,24 +97,14 @@ class CountWindows(MicroBatchJob):
         return {"windows": AppendLog(folder / "windows", columns)}
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return valid_readings(rows).selectExpr(
-            "id", "seq", "1L AS place", "epoch_s AS max_epoch_s", "temperature AS min_temperature"
-        )
+        return as_extremes(valid_readings(rows), "id", "seq")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings = batch.hold(rows)
-        state = batch.state("latest_windows", readings.schema.simpleString())
-        earlier = state_of_sensors(state, readings, batch).selectExpr("*", "false AS is_new")
-        both = readings.selectExpr("*", "true AS is_new").unionByName(earlier)
-        numbered = in_arrival_order(both).running({"place": "sum"})
-        summary = {name: "max" for name in ("seq", "place", "is_new", "max_epoch_s")}
-        windows = batch.hold_for_state(
-            fold(
-                numbered.selectExpr("*", f"(place - 1) div {self.size} + 1 AS window_no"),
-                ["id", "window_no"],
-                {**summary, "min_temperature": "min"},
-            )
-        )
-        completed = windows.where(f"is_new AND place = window_no * {self.size}")
-        batch.write("windows", completed.withColumnRenamed("seq", "last_seq"))
+        summaries = batch.hold(rows)
+        row_count, first_seq = summaries.agg(F.count("*"), F.min("seq")).first()
+        state = batch.state("latest_windows", summaries.schema.simpleString())
+        both = summaries.unionByName(state_of_sensors(state, summaries, batch))
+        windows = batch.hold_for_state(rolling.fill_count_windows(both, self.size, row_count))
+        touched = windows.where(F.col("seq") >= F.lit(first_seq))
+        batch.write("windows", rolling.complete_count_windows(touched, self.size))
         state.upsert(greatest_rows(windows, ["id"], ["window_no"], 1))

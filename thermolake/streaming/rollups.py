@@ -14,28 +14,32 @@ from pyspark.sql import functions as F
 from thermolake.folders import Folder
 from thermolake.functions.times import HOUR_S, window_start
 from thermolake.operators import windows
-from thermolake.operators.aggregates import EXTREMES
+from thermolake.operators.aggregates import COUNTED_EXTREMES
 from thermolake.operators.grouping import fold
 from thermolake.operators.sketches import active_sensors
-from thermolake.operators.windows import WINDOW_KEY
+from thermolake.operators.windows import EXTREMES_SCHEMA, TOTALS, WINDOW_KEY
 from thermolake.sinks.base import Sink
 from thermolake.sinks.keyed import KeyedTable
 from thermolake.sources.tables import READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob, QueryJob
-from thermolake.streaming.state import MicroBatch, StateTable
+from thermolake.streaming.state import MicroBatch
 from thermolake.streaming.steps import stored_windows
 
-ARRIVAL_WINDOW_SCHEMA = """id STRING, window_start TIMESTAMP, reading_count BIGINT,
-                           max_epoch_s BIGINT, min_temperature DOUBLE"""
+_SHORT_WINDOW_KEY = ("hour_start", *WINDOW_KEY)
 
 
-def add_to_arrival_windows(
-    table: StateTable, readings: DataFrame, size_s: int, slide_s: int, offset_s: int
-) -> None:
-    """Merge readings into the stored windows that cover their ``arrived_at``."""
-    arrived = windows.as_window_extremes(readings, "arrived_at", size_s, slide_s, offset_s)
-    stored = stored_windows(table, arrived.select(*WINDOW_KEY), "window_start")
-    table.upsert(fold(arrived.unionByName(stored), WINDOW_KEY, EXTREMES))
+def extremes_table(folder: Folder) -> KeyedTable:
+    """A table for the results of ``window_extremes``."""
+    return KeyedTable(folder, EXTREMES_SCHEMA, WINDOW_KEY, sort_by="window_start")
+
+
+def merge_extremes(arrived: DataFrame, output: str, batch: MicroBatch) -> None:
+    """Add the windows of one batch to those in an output that is an :func:`extremes_table`."""
+    table = batch.published(output)
+    if not table.is_new():
+        stored = stored_windows(table, batch.hold(arrived).select(*WINDOW_KEY), "window_start")
+        arrived = fold(arrived.unionByName(stored), WINDOW_KEY, COUNTED_EXTREMES)
+    table.upsert(arrived)
 
 
 @dataclass(kw_only=True)
@@ -50,14 +54,14 @@ class ArrivalWindows(MicroBatchJob):
     needs_order = False
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
-        return {"windows": KeyedTable(folder / "windows", ARRIVAL_WINDOW_SCHEMA, WINDOW_KEY)}
+        return {"windows": extremes_table(folder / "windows")}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return valid_readings(rows).drop("seq")
 
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
-        table = batch.published("windows")
-        add_to_arrival_windows(table, readings, self.size_s, self.slide_s, self.offset_s)
+        shape = (self.size_s, self.slide_s, self.offset_s)
+        merge_extremes(windows.window_extremes(readings, "arrived_at", *shape), "windows", batch)
 
 
 @dataclass(kw_only=True)
@@ -77,7 +81,7 @@ class HourlyRollup(MicroBatchJob):
         hourly = """id STRING, hour_start BIGINT, window_count BIGINT, reading_count BIGINT,
                     temp_avg DOUBLE, peak_window_avg DOUBLE"""
         return {
-            "windows": KeyedTable(folder / "windows", short, ["hour_start", *WINDOW_KEY]),
+            "windows": KeyedTable(folder / "windows", short, _SHORT_WINDOW_KEY, "hour_start"),
             "hours": KeyedTable(folder / "hours", hourly, ["id", "hour_start"]),
         }
 
@@ -87,21 +91,20 @@ class HourlyRollup(MicroBatchJob):
 
     def process(self, arrived: DataFrame, batch: MicroBatch) -> None:
         table = batch.published("windows")
-        stored = stored_windows(table, arrived.select("id", "hour_start"), "hour_start")
-        both = arrived.selectExpr("*", "true AS changed").unionByName(stored, True)
-        of_touched_hours = batch.hold(
-            fold(both, ["hour_start", *WINDOW_KEY], {**windows.TOTALS, "changed": "max"})
-        )
-        table.upsert(of_touched_hours.where("changed"))
-        batch.write(
-            "hours",
-            of_touched_hours.groupBy("id", "hour_start").agg(
-                F.expr("count(*) AS window_count"),
-                F.expr("sum(reading_count) AS reading_count"),
-                F.expr("sum(temp_sum) / sum(reading_count) AS temp_avg"),
-                F.expr("max(temp_sum / reading_count) AS peak_window_avg"),
-            ),
+        totals = fold(arrived, _SHORT_WINDOW_KEY, TOTALS)
+        totals = batch.hold(totals.withColumn("changed", F.lit(True)))
+        if not table.is_new():
+            of_same_hours = stored_windows(table, totals.select("id", "hour_start"), "hour_start")
+            both = totals.unionByName(of_same_hours, allowMissingColumns=True)
+            totals = batch.hold(fold(both, _SHORT_WINDOW_KEY, {**TOTALS, "changed": F.max}))
+        table.upsert(totals.where("changed"))
+        hours = totals.groupBy("id", "hour_start").agg(
+            F.count("*").alias("window_count"),
+            F.sum("reading_count").alias("reading_count"),
+            (F.sum("temp_sum") / F.sum("reading_count")).alias("temp_avg"),
+            F.max(F.col("temp_sum") / F.col("reading_count")).alias("peak_window_avg"),
         )
+        batch.write("hours", hours)
 
 
 class ActiveSensors(QueryJob):

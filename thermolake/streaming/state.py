@@ -14,7 +14,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from thermolake.folders import Folder, Published
 from thermolake.sinks.base import Sink
@@ -23,7 +23,7 @@ from thermolake.sinks.keyed import KeyedTable
 
 @dataclass(frozen=True)
 class StateTable:
-    """A keyed table as one batch sees it: read as it was before, and written once if ``needed``."""
+    """A keyed table as a batch sees it: read as it was before, and written once if ``needed``."""
 
     table: KeyedTable
     version: int
@@ -32,10 +32,13 @@ class StateTable:
     def is_new(self) -> bool:
         return self.table.is_new(before=self.version)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return self.table.read(before=self.version, matching=matching)
+    def read(self) -> DataFrame:
+        return self.table.read(before=self.version)
 
-    def upsert(self, rows: DataFrame, delete: str = "false") -> None:
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        return self.table.look_up(keys, before=self.version)
+
+    def upsert(self, rows: DataFrame, delete: Column | bool = False) -> None:
         if self.needed:
             self.table.upsert(rows, self.version, delete)
 
@@ -47,9 +50,9 @@ class StateTable:
 class MicroBatch:
     """One batch's access to the job's outputs and state.
 
-    ``marks`` are a few named integers, such as the newest timestamp, that are saved with the batch.
-    ``is_last`` tells that the input ends with this batch. ``row_count`` is noted by the steps that
-    count the batch anyway, so that others need not.
+    ``marks`` are a few named integers, such as the newest timestamp, that are saved with the
+    batch. ``is_last`` tells that the input ends with this batch. ``row_count`` is noted by the
+    steps that count the batch anyway, so that others need not.
     """
 
     def __init__(self, number: int, marks: dict[str, int], state: JobState, cleanup: ExitStack):
@@ -62,7 +65,7 @@ class MicroBatch:
 
     def write(self, output: str, rows: DataFrame) -> None:
         """Send the columns of ``rows`` that are declared for ``output`` to its sink."""
-        declared = rows.selectExpr(*self._state.columns_of[output])
+        declared = rows.select(*self._state.columns_of[output])
         self._state.sinks[output].write(declared, self.number)
 
     def hold(self, rows: DataFrame) -> DataFrame:

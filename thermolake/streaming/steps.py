@@ -1,29 +1,33 @@
 """Steps that continue a batch operator across micro-batches.
 
 Each step puts a few remembered rows or numbers in front of the batch, so that the operator gives
-what it would give on the whole feed.
+what it would give on the whole feed. The steps read their input more than once, so it should be
+held with :meth:`MicroBatch.hold`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake.functions.columns import is_true
 from thermolake.functions.times import HOUR_S, window_start
 from thermolake.operators.event_time import measure, with_newest_earlier
-from thermolake.operators.grouping import fold, greatest_rows
+from thermolake.operators.grouping import Folds, fold, greatest_rows
 from thermolake.operators.timeline import Timeline, in_arrival_order
 from thermolake.streaming.state import MicroBatch, StateTable
 
-CARRIED = "_carried"
+REMEMBERED = "_remembered"
 
 # Where clocks stand before the input starts and after it has ended; both are far from overflowing.
 LONG_AGO = -(2**62)
 END_OF_TIME = 2**62
 
-MAX_PRUNED_HOURS = 100
+# A lookup in a table of windows filters on this many stretches of time at most.
+MAX_TIME_FILTERS = 16
+MAX_LISTED_HOURS = 10_000
 
 _NEWEST = "newest_s"
 _DELIVERED = "delivered_seq"
@@ -33,18 +37,18 @@ def first_deliveries(messages: DataFrame, batch: MicroBatch) -> DataFrame:
     """Each ``seq`` once, held for the batch.
 
     Positions in a topic only move forward, so anything at or below the greatest one seen is a
-    redelivery. One number replaces the ever-growing state of ``dropDuplicates``.
+    redelivery. One number replaces the ever-growing state of a streaming ``dropDuplicates``.
     """
     if _DELIVERED in batch.marks:
-        messages = messages.where(f"seq > {batch.marks[_DELIVERED]}")
+        messages = messages.where(F.col("seq") > batch.marks[_DELIVERED])
     fresh = batch.hold(messages.dropDuplicates(["seq"]))
-    batch.row_count, last_seq = fresh.selectExpr("count(*)", "max(seq)").first()
+    batch.row_count, last_seq = fresh.agg(F.count("*"), F.max("seq")).first()
     batch.advance(_DELIVERED, last_seq)
     return fresh
 
 
 def track_event_time(readings: DataFrame, batch: MicroBatch) -> DataFrame:
-    """Add ``newest_s`` to held readings, and move :func:`newest_s` to the end of the batch."""
+    """Add ``newest_s`` to the readings, and move :func:`newest_s` to the end of the batch."""
     extent = measure(readings)
     timed = with_newest_earlier(readings, batch.marks.get(_NEWEST), extent)
     batch.row_count = extent.row_count
@@ -63,72 +67,67 @@ def closing_watermark(batch: MicroBatch, delay_s: int) -> int:
 
 
 def not_behind(readings: DataFrame, batch: MicroBatch, limit_s: int) -> DataFrame:
-    """The held readings that are at most ``limit_s`` behind every earlier arrival."""
-    timed = track_event_time(readings, batch)
-    return timed.where(f"newest_s IS NULL OR newest_s - epoch_s <= {limit_s}").drop("newest_s")
+    """The readings that are at most ``limit_s`` behind every earlier arrival."""
+    is_behind = is_true(F.col("newest_s") - F.col("epoch_s") > limit_s)
+    return track_event_time(readings, batch).where(~is_behind).drop("newest_s")
 
 
 def state_of_sensors(state: StateTable, rows: DataFrame, batch: MicroBatch) -> DataFrame:
     """What is remembered about the sensors that occur in ``rows``, held for the batch."""
-    return state.read() if state.is_new() else batch.hold(state.read(matching=rows.select("id")))
+    return state.read() if state.is_new() else batch.hold(state.look_up(rows.select("id")))
 
 
 def after_recent(
     readings: DataFrame, batch: MicroBatch, order: Sequence[str], depth: int
 ) -> Timeline:
-    """The held readings behind the last ``depth`` earlier ones of their sensors."""
+    """The readings behind the last ``depth`` earlier ones of their sensors."""
     state = batch.state("recent", f"id STRING, recent ARRAY<{readings.schema.simpleString()}>")
-    rows = _behind(state_of_sensors(state, readings, batch).selectExpr("inline(recent)"), readings)
-    recent = greatest_rows(rows.drop(CARRIED), ["id"], order, depth)
-    state.upsert(recent.groupBy("id").agg(F.expr("collect_list(struct(*)) AS recent")))
-    return Timeline(rows, ["id"], order, batch.row_count)
+    earlier = state_of_sensors(state, readings, batch).select(F.inline("recent"))
+    recent = greatest_rows(readings.unionByName(earlier), ["id"], order, depth)
+    state.upsert(recent.groupBy("id").agg(F.collect_list(F.struct("*")).alias("recent")))
+    return Timeline(_with_remembered(readings, earlier), ["id"], order, batch.row_count)
 
 
-def new_rows(rows: DataFrame) -> DataFrame:
-    """Drop the remembered rows that a step put in front of the batch."""
-    return rows.where(f"NOT {CARRIED}").drop(CARRIED)
-
-
-def continue_running(rows: DataFrame, batch: MicroBatch, folds: Mapping[str, str]) -> DataFrame:
-    """``Timeline.running`` per sensor in arrival order, over the whole feed so far."""
-    totals = {"seq": "max", **folds}
-    state = batch.state("totals", fold(rows, ["id"], totals).schema.toDDL())
-    both = _behind(state_of_sensors(state, rows, batch), rows)
+def continue_running(rows: DataFrame, folds: Folds, batch: MicroBatch) -> DataFrame:
+    """Fold columns per sensor in order of arrival, over the whole feed so far."""
+    totals = {"seq": F.max, **folds}
+    state = batch.state("totals", fold(rows, ["id"], totals).schema.simpleString())
+    both = _with_remembered(rows, state_of_sensors(state, rows, batch))
     state.upsert(fold(both, ["id"], totals))
     return new_rows(in_arrival_order(both, batch.row_count).running(folds))
 
 
+def new_rows(rows: DataFrame) -> DataFrame:
+    """Drop the remembered rows that a step put in front of the batch."""
+    return rows.where(~F.col(REMEMBERED)).drop(REMEMBERED)
+
+
 def stored_windows(state: StateTable, keys: DataFrame, start: str) -> DataFrame:
-    """The rows of a table that grows with time that match ``keys``, which include ``start``.
+    """Look up ``keys`` in a table that grows with time; ``start`` is its time column.
 
-    The hours that the batch touches become a filter on the scan, so files of other hours are
-    passed over however long the history is. A batch that spans very many hours reads them all.
+    The hours that the batch touches become a filter on the scan, so other hours are passed over
+    however long the history is. A batch that spans years reads the whole table.
     """
-    if state.is_new():
-        return state.read()
-    start_type = keys.schema[start].dataType
-    hours = keys.select(window_start(f"bigint({start})", HOUR_S)).distinct().head(MAX_PRUNED_HOURS + 1)
-    rows = state.read(matching=keys)
-    if len(hours) > MAX_PRUNED_HOURS:
+    hour = window_start(F.col(start).cast("bigint"), HOUR_S)
+    hours = [row[0] for row in keys.select(hour).distinct().head(MAX_LISTED_HOURS + 1)]
+    rows = state.look_up(keys)
+    if len(hours) > MAX_LISTED_HOURS:
         return rows
-    touched: Column = F.lit(False)
-    for first, last in _consecutive(sorted(hour for (hour,) in hours), HOUR_S):
+    is_touched, start_type = F.lit(False), keys.schema[start].dataType
+    for first, last in _covering_stretches(sorted(hours)):
         low, high = (F.lit(second).cast(start_type) for second in (first, last + HOUR_S))
-        touched |= (F.col(start) >= low) & (F.col(start) < high)
-    return rows.where(touched)
+        is_touched |= (F.col(start) >= low) & (F.col(start) < high)
+    return rows.where(is_touched)
 
 
-def _behind(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-    carried = earlier.selectExpr("*", f"true AS {CARRIED}")
-    return rows.selectExpr("*", f"false AS {CARRIED}").unionByName(carried, allowMissingColumns=True)
+def _with_remembered(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    marked = earlier.withColumn(REMEMBERED, F.lit(True))
+    return rows.withColumn(REMEMBERED, F.lit(False)).unionByName(marked)
 
 
-def _consecutive(values: list[int], step: int) -> list[list[int]]:
-    """The first and last value of each run of sorted ``values`` that are ``step`` apart."""
-    runs: list[list[int]] = []
-    for value in values:
-        if runs and value == runs[-1][1] + step:
-            runs[-1][1] = value
-        else:
-            runs.append([value, value])
-    return runs
+def _covering_stretches(hours: list[int]) -> list[tuple[int, int]]:
+    """The first and last hour of a few stretches that leave out the widest gaps in ``hours``."""
+    gaps = [(left, right) for left, right in zip(hours, hours[1:]) if right - left > HOUR_S]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_TIME_FILTERS - 1]
+    edges = sorted([*hours[:1], *(hour for gap in widest for hour in gap), *hours[-1:]])
+    return list(zip(edges[::2], edges[1::2]))

@@ -16,9 +16,9 @@ from thermolake.sinks.logs import AppendLog
 from thermolake.sources.catalog import declare_file_table, declare_topic_table, describe
 from thermolake.sources.records import (
     COMMA,
-    OK,
     TAB,
     check_records,
+    is_ok,
     line_readings,
     message_readings,
     tick_readings,
@@ -59,12 +59,12 @@ class IngestTopic(TopicJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         checked = check_records(messages, "payload", self.delimiter)
-        return checked.withColumn("payload", F.expr(f"if(status = '{OK}', NULL, payload)"))
+        return checked.withColumn("payload", F.when(~is_ok(), F.col("payload")))
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         checked = self.once(rows, batch)
-        batch.write("readings", checked.where(f"status = '{OK}'"))
-        batch.write("quarantine", checked.where(f"status <> '{OK}'"))
+        batch.write("readings", checked.where(is_ok()))
+        batch.write("quarantine", checked.where(~is_ok()))
 
 
 @dataclass(kw_only=True)
@@ -75,7 +75,8 @@ class PublishRecords(TopicJob):
     topic: str = "sinktest"
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
-        return {"messages": AppendLog(folder / self.topic, "seq BIGINT, topic STRING, payload STRING")}
+        columns = "seq BIGINT, topic STRING, payload STRING"
+        return {"messages": AppendLog(folder / self.topic, columns)}
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         message = {"topic": F.lit(self.topic), "payload": record_string()}
@@ -130,16 +131,12 @@ class UniteFeeds(TopicJob):
         topic = super().transform(messages).drop("arrived_at")
         files = line_readings(self.open(self.lines, LINES))
         ticks = tick_readings(self.open(self.ticks, TICKS))
-        return (
-            topic.selectExpr("'topic' AS feed", "*")
-            .unionByName(files.selectExpr("'file' AS feed", "*"))
-            .unionByName(ticks.selectExpr("'tick' AS feed", "*"))
-        )
+        return routing.union_labelled("feed", {"topic": topic, "file": files, "tick": ticks})
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        rows = batch.hold(rows)
-        topic = self.once(rows.where("feed = 'topic'"), batch)
-        batch.write("readings", topic.unionByName(rows.where("feed <> 'topic'")))
+        readings, is_message = batch.hold(rows), F.col("feed") == "topic"
+        topic = self.once(readings.where(is_message), batch)
+        batch.write("readings", topic.unionByName(readings.where(~is_message)))
 
 
 @dataclass(kw_only=True)

@@ -9,12 +9,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 from thermolake.operators import sessions, windows
+from thermolake.operators.aggregates import EXTREMES, as_extremes
 from thermolake.operators.grouping import fold
 from thermolake.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline
-from thermolake.operators.watermarks import LATE_ACCEPTED, LATE_DROPPED, ON_TIME, LatenessPolicy
+from thermolake.operators.watermarks import (
+    LATE_ACCEPTED,
+    LATE_DROPPED,
+    ON_TIME,
+    LatenessPolicy,
+    has_lateness,
+)
 from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.base import Sink
 from thermolake.sinks.keyed import KeyedTable
@@ -34,8 +42,6 @@ from thermolake.streaming.steps import (
 from thermolake.streaming.topics import TopicJob
 
 MINIMUM_SCHEMA = "id STRING, window_start BIGINT, max_epoch_s BIGINT, min_temperature DOUBLE"
-_MINIMUM = {"max_epoch_s": "max", "min_temperature": "min"}
-_AS_MINIMUM = (*WINDOW_KEY, "epoch_s AS max_epoch_s", "temperature AS min_temperature")
 
 
 @dataclass(kw_only=True)
@@ -48,7 +54,8 @@ class TumblingStats(MicroBatchJob):
     feed = LINES
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
-        columns = "id STRING, window_end TIMESTAMP, id_cnt BIGINT, temp_avg DOUBLE, ts_min TIMESTAMP"
+        columns = """id STRING, window_end TIMESTAMP, id_cnt BIGINT, temp_avg DOUBLE,
+                     ts_min TIMESTAMP"""
         return {"windows": AppendLog(folder / "windows", columns)}
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -57,13 +64,13 @@ class TumblingStats(MicroBatchJob):
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
         policy = LatenessPolicy(self.window_s, self.delay_s, allowed_lateness_s=0)
         classified = policy.classify(track_event_time(batch.hold(readings), batch))
-        kept = classified.where(f"lateness = '{ON_TIME}'")
+        kept = classified.where(has_lateness(ON_TIME))
         state = batch.state("open_windows", windows.TOTALS_SCHEMA, WINDOW_KEY)
         both = windows.as_window_totals(kept, self.window_s).unionByName(state.read())
         totals = batch.hold_for_state(fold(both, WINDOW_KEY, windows.TOTALS))
         is_closed = policy.is_closed(closing_watermark(batch, self.delay_s))
         batch.write("windows", windows.stats_from_totals(totals.where(is_closed), self.window_s))
-        state.replace(totals.where(f"NOT {is_closed}"))
+        state.replace(totals.where(~is_closed))
 
 
 @dataclass(kw_only=True)
@@ -89,10 +96,10 @@ class MovingAverage(MicroBatchJob):
         waiting = batch.state("waiting", READING_SCHEMA, ["seq"])
         kept = not_behind(batch.hold(readings), batch, self.delay_s)
         candidates = batch.hold(kept.unionByName(waiting.read()))
-        is_final = f"epoch_s <= {closing_watermark(batch, self.delay_s)}"
+        is_final = F.col("epoch_s") <= closing_watermark(batch, self.delay_s)
         timeline = after_recent(candidates.where(is_final), batch, EVENT_ORDER, self.preceding)
         batch.write("averages", new_rows(windows.moving_average(timeline, self.preceding)))
-        waiting.replace(candidates.where(f"NOT {is_final}"))
+        waiting.replace(candidates.where(~is_final))
 
 
 @dataclass(kw_only=True)
@@ -121,12 +128,12 @@ class SessionWindows(MicroBatchJob):
 
         # Readings can still arrive from the horizon on, so only what lies before it is merged.
         horizon_s = closing_watermark(batch, limit_s)
-        settled = spans.where(f"last_s < {horizon_s}")
-        recent = sessions.per_second(spans.where(f"last_s >= {horizon_s}"))
+        settled = spans.where(F.col("last_s") < horizon_s)
+        recent = sessions.per_cell(spans.where(F.col("last_s") >= horizon_s), cell_s=1)
         merged = batch.hold_for_state(sessions.merge_spans(settled, self.gap_s).drop("next_s"))
-        is_closed = f"last_s + {self.gap_s} < {horizon_s}"
+        is_closed = F.col("last_s") + self.gap_s < horizon_s
         batch.write("sessions", sessions.sessions_from_spans(merged.where(is_closed), self.gap_s))
-        state.replace(recent.unionByName(merged.where(f"NOT {is_closed}")))
+        state.replace(recent.unionByName(merged.where(~is_closed)))
 
 
 @dataclass(kw_only=True)
@@ -143,8 +150,8 @@ class LateWindowJob(MicroBatchJob):
 
     def classify(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
         """Held readings with their window and lateness; moves the watermark past the batch."""
-        classified = self.policy.classify(track_event_time(readings.drop("arrived_at"), batch))
-        return batch.hold(classified.drop("newest_s", "watermark_s", "window_end"))
+        classified = self.policy.classify(track_event_time(readings, batch))
+        return classified.select("seq", "id", "epoch_s", "temperature", "window_start", "lateness")
 
 
 @dataclass(kw_only=True)
@@ -155,9 +162,9 @@ class SeparateLateReadings(LateWindowJob, TopicJob):
         return {name: AppendLog(folder / name, READING_SCHEMA) for name in ("accepted", "late")}
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings = self.classify(self.once(rows, batch), batch)
-        batch.write("accepted", readings.where(f"lateness <> '{LATE_DROPPED}'"))
-        batch.write("late", readings.where(f"lateness = '{LATE_DROPPED}'"))
+        readings = batch.hold(self.classify(self.once(rows, batch), batch))
+        batch.write("accepted", readings.where(~has_lateness(LATE_DROPPED)))
+        batch.write("late", readings.where(has_lateness(LATE_DROPPED)))
 
 
 @dataclass(kw_only=True)
@@ -175,21 +182,27 @@ class WindowMinimum(LateWindowJob, TopicJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         was_closed = self.policy.is_closed(newest_s(batch) - self.delay_s)
-        readings = self.classify(self.once(rows, batch), batch)
+        readings = batch.hold(self.classify(self.once(rows, batch), batch))
         watermark_s = closing_watermark(batch, self.delay_s)
-        batch.write("late", readings.where(f"lateness = '{LATE_DROPPED}'"))
+        batch.write("late", readings.where(has_lateness(LATE_DROPPED)))
 
         state = batch.state("live_windows", MINIMUM_SCHEMA, WINDOW_KEY)
-        earlier = state.read().selectExpr("*", f"NOT {was_closed} AS unpublished")
-        kept = readings.where(f"lateness <> '{LATE_DROPPED}'")
-        both = kept.selectExpr(*_AS_MINIMUM, "true AS unpublished").unionByName(earlier)
-        results = batch.hold_for_state(fold(both, WINDOW_KEY, {**_MINIMUM, "unpublished": "max"}))
-        batch.write("windows", results.where(f"unpublished AND {self.policy.is_closed(watermark_s)}"))
-        state.replace(results.where(f"NOT {self.policy.is_expired(watermark_s)}"))
+        earlier = state.read().withColumn("unpublished", ~was_closed)
+        kept = readings.where(~has_lateness(LATE_DROPPED))
+        arrived = as_extremes(kept, *WINDOW_KEY, F.lit(True).alias("unpublished"))
+        both = arrived.unionByName(earlier, allowMissingColumns=True)
+        results = batch.hold_for_state(fold(both, WINDOW_KEY, {**EXTREMES, "unpublished": F.max}))
+        is_due = F.col("unpublished") & self.policy.is_closed(watermark_s)
+        batch.write("windows", results.where(is_due))
+        state.replace(results.where(~self.policy.is_expired(watermark_s)))
 
 
 class WindowFirings(LateWindowJob):
-    """Log every result of a window: one when it closes, one more for each accepted late reading."""
+    """Log every result of a window: one when it closes, one more for each accepted late reading.
+
+    The watermark never falls, so a window's late readings come after all its others. A window is
+    therefore a short timeline: one row for everything on time, then one per late reading.
+    """
 
     feed = READINGS
 
@@ -203,22 +216,19 @@ class WindowFirings(LateWindowJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         was_closed = self.policy.is_closed(newest_s(batch) - self.delay_s)
-        readings = self.classify(batch.hold(rows), batch)
+        kept = self.classify(batch.hold(rows), batch).where(~has_lateness(LATE_DROPPED))
         watermark_s = closing_watermark(batch, self.delay_s)
-        on_time, late = (
-            readings.where(f"lateness = '{lateness}'").selectExpr(*_AS_MINIMUM, "seq")
-            for lateness in (ON_TIME, LATE_ACCEPTED)
-        )
 
-        # The watermark never falls, so a window's late readings come after all its others.
         state = batch.state("live_windows", f"{MINIMUM_SCHEMA}, seq BIGINT", WINDOW_KEY)
-        summary = {**_MINIMUM, "seq": "max"}
-        before_late = batch.hold(fold(on_time.unionByName(state.read()), WINDOW_KEY, summary))
-        results = before_late.selectExpr("*", "'on_time' AS kind")
-        both = results.unionByName(late.selectExpr("*", "'late' AS kind"))
-
-        closings = results.where(f"NOT {was_closed} AND {self.policy.is_closed(watermark_s)}")
-        updates = Timeline(both, WINDOW_KEY, ARRIVAL_ORDER).running(_MINIMUM).where("kind = 'late'")
-        batch.write("firings", closings.unionByName(updates).withColumnRenamed("seq", "last_seq"))
-        live = both.where(f"NOT {self.policy.is_expired(watermark_s)}")
-        state.replace(fold(live, WINDOW_KEY, summary))
+        late_seq = F.when(has_lateness(LATE_ACCEPTED), F.col("seq")).alias("late_seq")
+        arrived = as_extremes(kept, *WINDOW_KEY, "seq", late_seq)
+        both = arrived.unionByName(state.read(), allowMissingColumns=True)
+        summary = {**EXTREMES, "seq": F.max}
+        steps = batch.hold(fold(both, [*WINDOW_KEY, "late_seq"], summary))
+
+        is_late = F.isnotnull("late_seq")
+        closes_now = ~was_closed & self.policy.is_closed(watermark_s)
+        firing = {"last_seq": F.col("seq"), "kind": F.when(is_late, "late").otherwise("on_time")}
+        results = Timeline(steps, ["window_start", "id"], ARRIVAL_ORDER).running(EXTREMES)
+        batch.write("firings", results.where(is_late | closes_now).withColumns(firing))
+        state.replace(fold(steps.where(~self.policy.is_expired(watermark_s)), WINDOW_KEY, summary))
