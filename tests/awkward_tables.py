@@ -62,6 +62,12 @@ def write_awkward_tables(folder: Path, seed: int = 1, size: int = 600) -> None:
         write_rows(folder / f"{table.name}.parquet", table.schema, shuffled)
 
 
+def write_empty_tables(folder: Path) -> None:
+    for table in vars(tables).values():
+        if isinstance(table, tables.Table):
+            write_rows(folder / f"{table.name}.parquet", table.schema, [])
+
+
 def _feed(chance: random.Random, size: int) -> Iterator[Sample]:
     """A disordered feed with one busy sensor, whose ``seq`` and clock both pass through zero."""
     seq, clock_s, arrived_us = -(2**33) * size // 8, -size, 1_741_572_000_000_000

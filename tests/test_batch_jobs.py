@@ -6,10 +6,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.building import frame, tuples
+from tests.comparing import assert_matches_sql
 from thermolake import batch_jobs
 from thermolake.folders import Folder
 from thermolake.operators import routing, windows
-from thermolake.sources.tables import LINES, READING_SCHEMA, stored_readings
+from thermolake.plans.expected import expected_sql
+from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, stored_readings
+
+# File a is clean. The last two lines of file b are corrupted on purpose for the tests.
+TWO_FILES = [(1, "a", 1, "s\t1\t2"), (2, "b", 1, "s\t1\t3"), (3, "b", 2, ""), (4, "b", 3, "?")]
 
 
 @pytest.fixture
@@ -18,54 +23,84 @@ def folder(spark, tmp_path):
 
 
 def test_strict_load_keeps_a_faulty_file_out_and_adds_nothing_when_repeated(spark, folder):
-    first = [(1, "a", 1, "s\t1\t2"), (2, "b", 1, "s\t1\t3"), (3, "b", 2, ""), (4, "b", 3, "?")]
-    loader = batch_jobs.StrictLoader(folder)
-    loader.load(frame(spark, LINES.schema, first), load_no=0)
-    loader.load(frame(spark, LINES.schema, first), load_no=0)
-    loader.load(frame(spark, LINES.schema, [(5, "c", 1, "s\t1\t4")]), load_no=1)
-
-    assert tuples(loader.readings.read(), "file_name", "temperature") == [("a", 2.0), ("c", 4.0)]
-    assert tuples(loader.report()) == [
+    job = batch_jobs.StrictLoad(folder)
+    for lines in (TWO_FILES, TWO_FILES, [(5, "c", 1, "s\t1\t4")]):
+        job.run(frame(spark, LINES.schema, lines))
+
+    assert tuples(job.readings.read(), "file_name", "temperature") == [("a", 2.0), ("c", 4.0)]
+    assert tuples(job.result()) == [
         ("a", 1, 0, None, True, 1),
         ("b", 3, 2, 2, False, 0),
         ("c", 1, 0, None, True, 1),
     ]
 
 
-def test_repair_gives_the_windows_of_all_readings_and_can_be_repeated(spark, folder, awkward_tables):
+def test_strict_load_takes_a_file_once_it_has_been_corrected(spark, folder):
+    job = batch_jobs.StrictLoad(folder)
+    job.run(frame(spark, LINES.schema, TWO_FILES))
+    job.run(frame(spark, LINES.schema, TWO_FILES[:2]))
+    assert tuples(job.result()) == [("a", 1, 0, None, True, 1), ("b", 1, 0, None, True, 1)]
+
+
+def test_strict_load_repeats_a_run_that_stopped_between_its_writes(spark, folder, monkeypatch):
+    def fail(rows, batch):
+        raise RuntimeError("planned")
+
+    stopped, resumed = batch_jobs.StrictLoad(folder), batch_jobs.StrictLoad(folder)
+    monkeypatch.setattr(stopped.readings, "write", fail)
+    with pytest.raises(RuntimeError, match="planned"):
+        stopped.run(frame(spark, LINES.schema, TWO_FILES))
+    assert tuples(resumed.result()) == []
+
+    resumed.run(frame(spark, LINES.schema, TWO_FILES))
+    assert tuples(resumed.result(), "file_name", "stored_count") == [("a", 1), ("b", 0)]
+
+
+def test_repair_gives_the_windows_of_all_readings_also_twice(spark, folder, awkward_tables):
     readings = stored_readings(spark, awkward_tables)
     columns = ("id", "window_start", "min_temperature", "max_epoch_s")
     complete = tuples(windows.tumbling_minimum(readings), *columns)
-    archive = batch_jobs.WindowArchive(folder)
-    archive.store_live_results(readings)
-    assert tuples(archive.windows.read(), *columns) != complete
+    job = batch_jobs.RepairWindows(folder)
+    job.store_live_results(readings)
+    assert tuples(job.windows.read(), *columns) != complete
+
+    job.repair()
+    report, stored = tuples(job.result()), tuples(job.windows.read())
+    assert tuples(job.windows.read(), *columns) == complete
 
-    report = tuples(archive.repair())
-    stored = tuples(archive.windows.read())
-    assert tuples(archive.windows.read(), *columns) == complete
-    assert tuples(archive.repair()) == report
-    assert tuples(archive.windows.read()) == stored
+    job.repair()
+    assert tuples(job.result()) == report
+    assert tuples(job.windows.read()) == stored
 
 
 def test_late_and_repeated_loads_never_overwrite_newer_readings(spark, folder):
     newer = [(5, "a", 100, 1.0), (6, "b", 100, 2.0)]
     late = [(7, "a", 99, 3.0), (8, "b", 100, 4.0), (1, "c", 0, 5.0)]
-    latest = batch_jobs.LatestReadings(folder)
+    job = batch_jobs.MergeLatest(folder)
     for load in (newer, late, newer):
-        latest.merge(frame(spark, READING_SCHEMA, load))
-    assert tuples(latest.table.read()) == [(1, "c", 0, 5.0), (5, "a", 100, 1.0), (8, "b", 100, 4.0)]
+        job.run(frame(spark, READING_SCHEMA, load))
+    assert tuples(job.result()) == [("a", 5, 100, 1.0), ("b", 8, 100, 4.0), ("c", 1, 0, 5.0)]
 
 
 def test_a_rerun_of_the_daily_report_replaces_the_days_it_covers(spark, folder):
     first_run = [(1, "a", 0, 1.0), (2, "a", 86_400, 2.0), (3, "b", 86_400, 3.0)]
-    batch_jobs.write_daily_report(frame(spark, READING_SCHEMA, first_run), folder)
-    table = batch_jobs.write_daily_report(frame(spark, READING_SCHEMA, [(4, "a", 86_401, 4.0)]), folder)
-    assert tuples(table.read(), "id", "local_day", "temp_avg") == [
+    job = batch_jobs.DailyReport(folder)
+    job.run(frame(spark, READING_SCHEMA, first_run))
+    job.run(frame(spark, READING_SCHEMA, [(4, "a", 86_401, 4.0)]))
+    assert tuples(job.result(), "id", "local_day", "temp_avg") == [
         ("a", datetime.date(1970, 1, 1), 1.0),
         ("a", datetime.date(1970, 1, 2), 4.0),
     ]
 
 
+def test_a_report_since_a_day_still_knows_the_readings_before_it(spark, folder, stored_tables):
+    job = batch_jobs.DailyReport(folder, since="2025-03-12")
+    job.run(READINGS.read(spark, stored_tables))
+    query = f"SELECT * FROM ({expected_sql('daily_sensor_report')}) WHERE local_day >= '2025-03-12'"
+    assert not job.result().isEmpty()
+    assert_matches_sql(job.result(), stored_tables, query)
+
+
 def journalled_resource(journal):
     @contextmanager
     def open_resource():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import ODD_IDS
 from tests.building import frame, tuples
-from thermolake.functions import ids, text, times
+from thermolake.functions import columns, ids, text, times
 
 IDS = sorted({*ODD_IDS, "sensor_1", "a..b.", "baaa", "aaaa", "a$1$", "a_\n", "x" * 280})
 
@@ -94,7 +94,7 @@ def test_utf16_length_counts_wide_characters_twice(sensors):
 
 def test_any_text_survives_as_a_sql_literal(spark):
     texts = [*IDS, "' OR '1' = '1", "${spark.app.name}", "\\u0041", "\\'"]
-    literals = F.array(*(F.expr(text.sql_string(word)) for word in texts))
+    literals = F.array(*(F.expr(columns.sql_string(word)) for word in texts))
     assert spark.range(1).select(literals).first()[0] == texts
 
 
@@ -108,7 +108,8 @@ def test_time_buckets_round_down_before_1970_too(spark):
         times.local_day("s").alias("day"),
     )
     zone = datetime.timezone(datetime.timedelta(hours=8))
+    days = [datetime.datetime.fromtimestamp(s, zone).date() for s in seconds]
     assert tuples(buckets) == [
-        (s, s - s % 15, s - s % 15 + 15, s - s % 3600, datetime.datetime.fromtimestamp(s, zone).date())
-        for s in seconds
+        (s, s - s % 15, s - s % 15 + 15, s - s % 3600, day) for s, day in zip(seconds, days)
     ]
+    assert all(0 <= s - times.local_day_start_s(day) < times.DAY_S for s, day in zip(seconds, days))

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 
 from tests.building import frame, tuples, write_rows
@@ -88,12 +89,14 @@ def test_documents_are_sent_in_bulk_with_the_credentials(spark, journal, key):
         note(url, body.decode(), headers["Authorization"])
         return {"errors": False}
 
-    index = live.DocumentIndex("https://search.invalid/", "sensor", key, {"Authorization": "k"}, post)
+    headers = {"Authorization": "k"}
+    index = live.DocumentIndex("https://search.invalid/", "sensor", key, headers, post)
     index.write(spark.range(1500, numPartitions=1).selectExpr("string(id) AS id"), batch=0)
 
     calls = journal.calls()
     lines = [json.loads(line) for _, body, _ in calls for line in body.splitlines()]
-    assert [(url, secret) for url, _, secret in calls] == [("https://search.invalid/_bulk", "k")] * 2
+    addressed = [(url, secret) for url, _, secret in calls]
+    assert addressed == [("https://search.invalid/_bulk", "k")] * 2
     assert sorted(int(document["id"]) for document in lines[1::2]) == list(range(1500))
     assert {action["index"]["_index"] for action in lines[::2]} == {"sensor"}
     assert len({action["index"].get("_id") for action in lines[::2]}) == (1500 if key else 1)
@@ -111,7 +114,10 @@ def test_a_refused_document_fails_the_batch(spark):
 
 def test_topic_options_carry_addresses_and_credentials():
     client = {"sasl.jaas.config": "made-up secret"}
-    shared = {"kafka.bootstrap.servers": "broker.invalid", "kafka.sasl.jaas.config": "made-up secret"}
+    shared = {
+        "kafka.bootstrap.servers": "broker.invalid",
+        "kafka.sasl.jaas.config": "made-up secret",
+    }
     topic = live.KafkaTopic("broker.invalid", "out", client)
 
     assert topic_options("broker.invalid", group_id="g", client=client) == {
@@ -145,6 +151,14 @@ def test_the_socket_route_is_planned_without_connecting(spark, locations):
     assert job.transform(job.source).columns == ["token", "cnt"]
 
 
+def test_an_upsert_by_name_needs_a_table_format_with_merge(spark):
+    spark.sql(f"CREATE TABLE plain_counts ({PAIRS}) USING parquet")
+    table = live.CatalogTable("plain_counts", key=["id"])
+    assert table.accepts_updates
+    with pytest.raises(UnsupportedOperationException, match="MERGE INTO"):
+        table.write(frame(spark, PAIRS, [("a", 1)]), batch=0)
+
+
 def test_the_console_labels_what_it_shows(spark, capsys):
     live.Console("late").write(frame(spark, PAIRS, [("sensor_7", 1)]), batch=3)
     shown = capsys.readouterr().out

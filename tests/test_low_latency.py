@@ -1,0 +1,65 @@
+"""The jobs on Spark's own watermark and state store, batch by batch."""
+
+import pytest
+
+from tests.building import Deployment
+from tests.comparing import assert_matches_sql
+from thermolake.plans import typed_feeds
+from thermolake.plans.expected import with_shared_relations
+from thermolake.streaming.low_latency import SensorPresence, WatermarkedWindows
+
+
+@pytest.fixture(autouse=True)
+def few_state_partitions(configure):
+    configure("spark.sql.shuffle.partitions", 2)
+
+
+def measured(*readings):
+    return [(0, *reading, 0) for reading in readings]
+
+
+def heard(*contacts):
+    return [(0, sensor, None, None, second * 1_000_000) for sensor, second in contacts]
+
+
+def test_a_window_takes_readings_until_the_watermark_has_passed_it(spark, tmp_path):
+    job = Deployment(spark, tmp_path, WatermarkedWindows)
+    columns = ("id", "bigint(window_start)", "reading_count", "min_temperature")
+    job.run(measured(("a", 1, 5.0), ("b", 17, 1.0)))
+    assert job.read("windows") == []
+
+    job.run(measured(("a", 2, 4.0), ("b", 18, 2.0)))
+    assert job.read("windows", *columns) == [("a", 0, 2, 4.0)]
+    job.run(measured(("a", 3, 3.0), ("b", 33, 3.0)))
+    assert job.read("windows", *columns) == [("a", 0, 2, 4.0), ("b", 15, 2, 1.0)]
+
+
+def test_one_batch_gives_all_windows_below_its_final_watermark(spark, awkward_tables):
+    # Spark's watermark starts in 1970, so windows that end before that are closed already.
+    query = """
+        SELECT id, make_timestamp(window_start * 1000000) AS window_start,
+               count(*) AS reading_count, max(epoch_s) AS max_epoch_s,
+               min(temperature) AS min_temperature
+        FROM timed_readings
+        WHERE window_start + 15 BETWEEN 1 AND (SELECT max(epoch_s) - 3 FROM timed_readings)
+        GROUP BY ALL
+    """
+    result = typed_feeds.watermarked_windows_stream(spark, awkward_tables)
+    assert_matches_sql(result, awkward_tables, with_shared_relations(query))
+
+
+def test_a_timer_takes_a_quiet_sensor_offline_and_a_row_brings_it_back(spark, tmp_path):
+    job = Deployment(spark, tmp_path, SensorPresence)
+    columns = ("id", "bigint(changed_at)", "is_online")
+    job.run(heard(("quiet", 100), ("steady", 100), ("steady", 160), (None, 900)))
+    assert job.read("changes", *columns) == [("quiet", 100, True), ("steady", 100, True)]
+
+    job.run(heard(("steady", 164)))
+    assert ("quiet", 160, False) in job.read("changes", *columns)
+    job.run(heard(("quiet", 200), ("steady", 224)))
+    assert job.read("changes", *columns) == [
+        ("quiet", 100, True),
+        ("quiet", 160, False),
+        ("quiet", 200, True),
+        ("steady", 100, True),
+    ]

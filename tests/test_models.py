@@ -54,7 +54,7 @@ def assert_smoothed(result, readings, weight):
     assert dict(actual) == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
 
-def test_smoothing_continues_across_slices_and_arrow_batches(spark, data_dir, tiny_slices, configure):
+def test_smoothing_goes_on_across_slices_and_arrow_batches(spark, data_dir, tiny_slices, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     result = backfills.smoothed_temperature(spark, data_dir)
     assert_smoothed(result, stored_readings(spark, data_dir), 0.2)
@@ -72,7 +72,8 @@ def assert_clipped(result, readings):
         while (outliers := abs(kept - kept.mean()) > 3 * kept.std() + 1e-6).any():
             kept = kept[~outliers]
         baseline = pytest.approx(kept.mean(), rel=1e-12, abs=1e-9)
-        expected.append((sensor, len(kept), len(values) - len(kept), baseline, min(kept), max(kept)))
+        counts = (len(kept), len(values) - len(kept))
+        expected.append((sensor, *counts, baseline, min(kept), max(kept)))
     assert any(removed for _, _, removed, *_ in expected)
     assert tuples(result) == expected
 
@@ -114,7 +115,9 @@ def test_sensor_clusters(spark, data_dir):
     assert_clustered(fleet.sensor_clusters(spark, data_dir), stored_readings(spark, data_dir))
 
 
-@pytest.mark.parametrize("levels", [[], [0.1] * 9, [1.0, 2.0], [0.1] * 500 + [0.11, 0.12, 1e6, 2e6]])
+@pytest.mark.parametrize(
+    "levels", [[], [0.1] * 9, [1.0, 2.0], [0.1] * 500 + [0.11, 0.12, 1e6, 2e6]]
+)
 def test_clusters_of_few_or_repeated_points(spark, levels):
     readings = readings_of(spark, {str(n): [level] for n, level in enumerate(levels)})
     assert_clustered(clusters.sensor_clusters(readings), readings)
@@ -131,7 +134,8 @@ def test_next_temperature_model_equals_least_squares(spark, data_dir, tiny_slice
             examples.append([1.0, before[-1], np.mean(before), rows[n][2]])
     train, test = np.array(train), np.array(test)
     weights = np.linalg.lstsq(train[:, :3], train[:, 3], rcond=None)[0]
-    errors = [np.sqrt(np.mean((guess - test[:, 3]) ** 2)) for guess in (test[:, :3] @ weights, test[:, 1])]
+    guesses = (test[:, :3] @ weights, test[:, 1])
+    errors = [np.sqrt(np.mean((guess - test[:, 3]) ** 2)) for guess in guesses]
 
     assert tuples(fleet.next_temperature_model(spark, data_dir)) == [
         pytest.approx((len(train), len(test), *weights, *errors), abs=1e-8)
@@ -161,7 +165,8 @@ def assert_quantiles(result, values_by_group, levels):
         ordered, slack = sorted(values_by_group[group]), 0.001 * count + 1
         assert estimates == sorted(estimates)
         for estimate, level in zip(estimates, levels):
-            first, last = bisect.bisect_left(ordered, estimate) + 1, bisect.bisect(ordered, estimate)
+            first = bisect.bisect_left(ordered, estimate) + 1
+            last = bisect.bisect_right(ordered, estimate)
             assert first <= last
             assert first - slack <= level * count <= last + slack
 
@@ -172,17 +177,20 @@ def test_temperature_quantiles(spark, data_dir):
 
 
 def test_quantiles_keep_their_accuracy_over_many_partitions(spark):
-    readings = spark.range(300_000, numPartitions=60).selectExpr("'a' AS id", "sqrt(id) AS temperature")
+    numbers = spark.range(300_000, numPartitions=60)
+    readings = numbers.selectExpr("'a' AS id", "sqrt(id) AS temperature")
     result = tuples(sketches.temperature_quantiles(readings))
     assert_quantiles(result, {"a": np.sqrt(np.arange(300_000))}, (0.5, 0.95, 0.99))
 
 
 def test_delay_quantiles(spark, data_dir):
     delays = defaultdict(list)
-    for epoch_s, arrived_s in tuples(stored_readings(spark, data_dir), "epoch_s", "bigint(arrived_at)"):
+    readings = stored_readings(spark, data_dir)
+    for epoch_s, arrived_s in tuples(readings, "epoch_s", "bigint(arrived_at)"):
         delays[arrived_s - arrived_s % 3600].append(arrived_s - epoch_s)
     result = lateness.approx_delay_quantiles(spark, data_dir)
-    assert_quantiles(tuples(result, "bigint(hour_start)", *result.columns[1:]), delays, (0.5, 0.9, 0.99))
+    by_hour = tuples(result, "bigint(hour_start)", *result.columns[1:])
+    assert_quantiles(by_hour, delays, (0.5, 0.9, 0.99))
 
 
 def test_active_sensors_across_restarts(spark, data_dir, configure):

@@ -1,5 +1,7 @@
 """Every plan whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -7,21 +9,43 @@ from thermolake import settings
 from thermolake.cli import all_plans
 from thermolake.plans.expected import expected_sql, plans_with_sql
 
-SQL_OF_PLAN = {
-    **{name: expected_sql(name) for name in plans_with_sql()},
-    "tumbling_stats_sql": expected_sql("tumbling_stats"),
-    "moving_average_sql": expected_sql("moving_average"),
+# The settings for each set of tables. The awkward rows are cut into tiny slices, and streamed in
+# three parts with a restart after each.
+SETTINGS = {
+    "stored_tables": {},
+    "awkward_tables": {settings.MIN_ROWS_PER_SLICE: 1, settings.MIN_DELIVERIES: 3},
+    "empty_tables": {},
 }
 
 
-@pytest.mark.parametrize("name", SQL_OF_PLAN)
-def test_on_stored_tables(spark, stored_tables, name):
-    assert_matches_sql(all_plans()[name](spark, stored_tables), stored_tables, SQL_OF_PLAN[name])
+def check_plan(spark, name, data_dir, overrides):
+    session = spark.newSession()
+    for setting, value in overrides.items():
+        session.conf.set(setting, value)
+    assert_matches_sql(all_plans()[name](session, data_dir), data_dir, expected_sql(name))
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Runs the selected cases side by side, since each alone leaves most cores idle."""
+    selected = (test for test in request.session.items if "checks" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    data_dirs = {tables: request.getfixturevalue(tables) for tables in SETTINGS}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, tables): pool.submit(check_plan, spark, name, data_dirs[tables], SETTINGS[tables])
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", plans_with_sql())
+def test_plan_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()
 
 
-@pytest.mark.parametrize("name", SQL_OF_PLAN)
-def test_on_awkward_rows_in_tiny_slices_with_restarts(
-    spark, awkward_tables, tiny_slices, configure, name
-):
-    configure(settings.MIN_DELIVERIES, 3)
-    assert_matches_sql(all_plans()[name](spark, awkward_tables), awkward_tables, SQL_OF_PLAN[name])
+@pytest.mark.parametrize("name", sorted(all_plans().keys() - plans_with_sql()))
+def test_plan_without_sql_takes_empty_tables(spark, empty_tables, name):
+    has_a_summary_row = name == "next_temperature_model"
+    assert all_plans()[name](spark, empty_tables).count() == has_a_summary_row

@@ -40,7 +40,8 @@ def first_sensor(log):
 
 
 def test_coldest_records(log):
-    assert tuples(aggregates.coldest(log), "id", "min_temperature", "coldest_seq", "max_epoch_s") == [
+    columns = ("id", "min_temperature", "coldest_seq", "max_epoch_s")
+    assert tuples(aggregates.coldest(log), *columns) == [
         ("sensor_1", 32.9, 11, T0 + 209),
         ("sensor_10", 38.1, 4, T0 + 209),
         ("sensor_6", 15.4, 2, T0 + 207),
@@ -67,7 +68,8 @@ def test_sliding_windows_with_a_negative_offset(first_sensor):
 
 
 def test_moving_average(first_sensor):
-    means = [mean for _, mean in tuples(windows.moving_average(in_event_order(first_sensor)), "seq", "temp_avg")]
+    averaged = windows.moving_average(in_event_order(first_sensor))
+    means = [mean for _, mean in tuples(averaged, "seq", "temp_avg")]
     assert means == pytest.approx([35.8, 35.85, 35.533333, 35.9, 34.9, 36.233333])
 
 
@@ -117,7 +119,8 @@ def test_top_two(log):
 def test_lateness_depends_on_the_policy(log):
     strict = LatenessPolicy(window_s=1, delay_s=0, allowed_lateness_s=2)
     assert set(tuples(classify_lateness(log), "lateness")) == {("on_time",)}
-    assert tuples(classify_lateness(log, strict).where("lateness <> 'on_time'"), "seq", "lateness") == [
+    late = classify_lateness(log, strict).where("lateness <> 'on_time'")
+    assert tuples(late, "seq", "lateness") == [
         (9, "late_dropped"),
         (10, "late_accepted"),
         (11, "late_accepted"),

@@ -90,7 +90,8 @@ def test_partitioned_table_replaces_only_the_partitions_written(spark, folder):
 
 
 def test_csv_quotes_only_what_it_must_and_reads_back_unchanged(spark, folder):
-    lines = {"": ";1", " a ": " a ;1", "a;b": '"a;b";1', '"': '"""";1', "a\\": "a\;1", "null": "null;1"}
+    fields = {"": "", " a ": " a ", "a;b": '"a;b"', '"': '""""', "a\\": "a\\", "null": "null"}
+    lines = {text: f"{field};1" for text, field in fields.items()}
     log = CsvLog(folder, PAIRS, ";")
     log.write(frame(spark, PAIRS, [(text, 1) for text in lines]), 0)
 
@@ -108,8 +109,10 @@ def test_document_table_keeps_one_json_object_per_id(spark, folder):
 
 def test_column_rules_count_code_points(spark):
     rows = frame(spark, PAIRS, [("🧊🧊", 1), ("abc", 2), ("ab ", 3), (None, 4), ("a", None)])
-    assert tuples(rows.where(fits_columns("id VARCHAR(2) NOT NULL, cnt BIGINT NOT NULL")), "cnt") == [(1,)]
-    assert tuples(rows.where(fits_columns("id VARCHAR(2), cnt BIGINT")), "cnt") == [(None,), (1,), (4,)]
+    strict = rows.where(fits_columns("id VARCHAR(2) NOT NULL, cnt BIGINT NOT NULL"))
+    nullable = rows.where(fits_columns("id VARCHAR(2), cnt BIGINT"))
+    assert tuples(strict, "cnt") == [(1,)]
+    assert tuples(nullable, "cnt") == [(None,), (1,), (4,)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -1,27 +1,17 @@
 import os
 from itertools import groupby
 
-import pytest
-
 from tests.building import Deployment, frame, tuples
 from tests.comparing import assert_matches_sql
-from thermolake import cli
 from thermolake.plans import text, typed_feeds
+from thermolake.sinks.live import CatalogTable
 from thermolake.sources import catalog, recording
 from thermolake.sources.tables import TICKS
-from thermolake.streaming.files import NumberLines
+from thermolake.streaming.files import ExportTemperatures, NumberLines
 from thermolake.streaming.playback import PlayBackTicks
 from thermolake.streaming.topics import QueryDeclaredTables
 
 
-@pytest.fixture
-def text_files(tmp_path):
-    folder = tmp_path / "text"
-    folder.mkdir()
-    (folder / "a.txt").write_text("s1\t1\t2.5\n\nS1\t2\t3\ns1\t3\t4\textra", encoding="utf-8")
-    return folder
-
-
 def test_ticks_are_delivered_once_and_in_order_across_a_restart(spark, awkward_tables):
     result = typed_feeds.tick_replay_source(spark, awkward_tables)
     assert_matches_sql(result.drop("batch_no"), awkward_tables, "SELECT * FROM sensor_ticks")
@@ -29,7 +19,7 @@ def test_ticks_are_delivered_once_and_in_order_across_a_restart(spark, awkward_t
     assert [number for number, _ in groupby(batches)] == [0, 1, 2]
 
 
-def test_batches_of_a_recording_keep_their_size_across_files_and_row_groups(spark, tmp_path, configure):
+def test_played_batches_keep_their_size_across_files_and_row_groups(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", 3)
     configure("parquet.block.size", 1)
@@ -37,7 +27,8 @@ def test_batches_of_a_recording_keep_their_size_across_files_and_row_groups(spar
     recording.record(frame(spark, TICKS.schema, [(-n, "a", n, 1.0) for n in range(1000)]), source)
     job = PlayBackTicks(spark, source, output, progress, rows_per_batch=450)
     job.run()
-    assert tuples(job.read("ticks"), "seq", "batch_no") == [(n - 999, n // 450) for n in range(1000)]
+    delivered = tuples(job.read("ticks"), "seq", "batch_no")
+    assert delivered == [(n - 999, n // 450) for n in range(1000)]
 
 
 def test_lines_are_numbered_across_splits_files_and_restarts(spark, tmp_path, configure):
@@ -79,17 +70,14 @@ def test_declared_tables_share_a_schema_and_answer_sql(spark, tmp_path, text_fil
     assert "Scan text" in description
 
 
-def test_the_command_line_chains_jobs_from_text_files(spark, tmp_path, text_files):
-    lines, minima = str(tmp_path / "lines"), str(tmp_path / "minima")
-    cli.main(["stream", "number-lines", str(text_files), lines, f"{lines}-progress"])
-    locations = [f"{lines}/lines/batch=*", minima, f"{minima}-progress"]
-    cli.main(["stream", "rolling-minimum", *locations, "--prefix", "s", "--final"])
-    assert tuples(spark.read.parquet(f"{minima}/minima").drop("batch")) == [
-        (1, "s1", 2.5, 1, 1),
-        (4, "s1", 2.5, 1, 3),
-    ]
-
+def test_a_job_inserts_into_a_declared_external_table(spark, tmp_path):
+    table = tmp_path / "it's here"
+    table.mkdir()
+    options = {"path": str(table), "sep": ";"}
+    catalog.declare_external_table(spark, "export", "csv", options, "temperature DOUBLE, id STRING")
+    sinks = {"temperatures": CatalogTable("export")}
+    Deployment(spark, tmp_path, ExportTemperatures, sinks=sinks).run([(1, "f", 1, "s1\t7\t2.5")])
 
-def test_the_command_line_writes_the_result_of_a_plan(spark, tmp_path, text_files):
-    cli.main(["plan", "char_count", str(text_files), "--output", str(tmp_path / "counts")])
-    assert ("\t", 7) in tuples(spark.read.parquet(str(tmp_path / "counts")))
+    spark.catalog.refreshTable("export")
+    assert tuples(spark.table("export")) == [(2.5, "s1")]
+    assert tuples(spark.read.text(str(table))) == [("2.5;s1",)]

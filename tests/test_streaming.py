@@ -1,6 +1,7 @@
 """What the streaming jobs have published between deliveries, restarts and failures."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -115,6 +116,13 @@ def test_a_late_reading_joins_two_sessions(deploy):
     assert job.read("sessions") == [("a", 0, 90, 3, 1.0)]
 
 
+def test_only_the_very_first_reading_is_compared_with_the_initial_temperature(deploy):
+    job = deploy(alerts.JumpAlerts, initial=0.0)
+    job.run(messages(1, ("warm", 0, 20), ("cool", 0, 10)))
+    job.run(messages(3, ("warm", 0, 21), ("new", 0, -11)))
+    assert job.read("alerts") == [(1, "warm", 0.0, 20.0), (4, "new", 0.0, -11.0)]
+
+
 def test_a_rise_alerts_once_when_due_even_if_its_sensor_is_quiet(deploy):
     job = deploy(alerts.RiseAlerts)
     job.run(messages(1, ("quiet", 0, 1), ("quiet", 0, 2), ("falls", 0, 1), ("falls", 0, 2)))
@@ -164,6 +172,25 @@ def test_the_monitor_survives_a_failure_after_each_of_its_writes(deploy, crash_a
     assert job.read("alerts") == [(3, "a", 1.0, 20.0), (4, "a", 20.0, 40.0), (6, "b", 1.0, 12.0)]
 
 
+def test_a_served_job_resumes_after_a_failure_and_ends_when_stopped(
+    spark, deploy, crash_after_publishing
+):
+    job = deploy(files.IngestLines)
+    job.deliver(lines(1, ("a", 5, 1.5), ("broken",)))
+    crash_after_publishing.add("readings")
+    with ThreadPoolExecutor() as pool:
+        serving = pool.submit(job.job().serve, "1 second", restarts=1, pause_s=0)
+        try:
+            while not (serving.done() or job.read("quarantine")):
+                time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    serving.result()
+    assert job.read("readings") == [(1, "a", 5, 1.5)]
+
+
 def test_a_repeated_batch_does_not_move_the_histogram_twice(deploy, crash_after_publishing):
     job = deploy(aggregates.CountHistogram)
     job.run(typed(1, ("a", 0, 1.0), ("b", 0, 1.0), ("b", 0, 1.0)))
@@ -187,7 +214,7 @@ def test_ids_that_the_table_cannot_take_are_set_aside(deploy):
     assert job.read("rejected") == [("x" * 33, 2)]
 
 
-def test_a_table_larger_than_a_batch_is_replayed_in_ordered_deliveries(spark, stored_tables, configure):
+def test_a_table_larger_than_a_batch_is_replayed_in_order(spark, stored_tables, configure):
     configure(settings.BYTES_PER_BATCH, LINES.location(spark, stored_tables).size() // 2 + 1)
     job = replay(spark, stored_tables, windows.TumblingStats)
     assert job.sinks["windows"].folder.names() == ["batch=0", "batch=1"]

@@ -1,12 +1,16 @@
+import bisect
 import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tests.building import frame, tuples
 from thermolake import settings
 from thermolake.operators import event_time
+from thermolake.operators.search import with_constants_reached
 from thermolake.operators.timeline import CONTEXT, SLICE, in_event_order, own_rows
+from thermolake.sources.catalog import describe
 
 WHOLE_SENSOR = "PARTITION BY id ORDER BY epoch_s, seq"
 
@@ -60,6 +64,15 @@ def test_running_folds_are_right_with_thousands_of_cuts(spark):
     )
 
 
+def test_a_plan_holds_each_cut_only_once(spark):
+    boundaries = list(range(700_000, 701_000, 10))
+    rows = spark.range(699_990, 701_020).toDF("n")
+    placed = with_constants_reached(rows, "place", F.col("n"), boundaries, LongType())
+
+    assert describe(placed).count("700500") == 1
+    assert all(place == bisect.bisect_right(boundaries, n) for n, place in tuples(placed))
+
+
 @pytest.mark.parametrize("start_s", [None, -3])
 @pytest.mark.parametrize(
     ("seconds", "max_steps", "operator"),

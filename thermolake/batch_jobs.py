@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.folders import Folder
-from thermolake.functions.times import window_start
+from thermolake.folders import Folder, materialize
+from thermolake.functions.times import local_day_start_s, window_start
+from thermolake.operators import alerts
 from thermolake.operators.aggregates import COUNTED_EXTREMES, as_extremes
-from thermolake.operators.alerts import all_alerts
 from thermolake.operators.grouping import fold, greatest_rows
-from thermolake.operators.reports import daily_report
+from thermolake.operators.reports import REPORT_SCHEMA, daily_report
 from thermolake.operators.timeline import EVENT_ORDER, in_event_order
 from thermolake.operators.watermarks import (
     LATE_DROPPED,
@@ -22,78 +28,116 @@ from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.keyed import KeyedTable
 from thermolake.sinks.logs import AppendLog, PartitionedTable
 from thermolake.sources.records import TAB, check_records, is_ok, parse_readings
-from thermolake.sources.tables import READING_SCHEMA
+from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, Table, valid_readings
 
 
-class StrictLoader:
-    """Loads a file only if all of its lines are good, and reports on every file."""
+@dataclass
+class BatchJob(ABC):
+    """A job that keeps its tables below ``output``."""
 
-    def __init__(self, output: Folder) -> None:
-        self.readings = AppendLog(output / "readings", f"file_name STRING, {READING_SCHEMA}")
-        self.verdicts = AppendLog(
-            output / "verdicts",
-            "file_name STRING, line_count BIGINT, bad_count BIGINT, first_bad_line BIGINT",
-        )
+    output: Folder
+
+    feed: ClassVar[Table] = READINGS
+
+    @abstractmethod
+    def run(self, rows: DataFrame) -> None:
+        """Bring the tables up to date with ``rows``, which have the columns of ``feed``."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has to show, read from its tables."""
+
+
+class StrictLoad(BatchJob):
+    """Load a file only if all of its lines are good, and report on every file.
+
+    A run takes whole files. Those that an earlier run has loaded are passed over, while those
+    that failed are checked again, since they may have been corrected.
+    """
 
-    def load(self, lines: DataFrame, load_no: int = 0) -> None:
-        """Check and store the lines of whole files. Repeating a ``load_no`` adds nothing."""
+    feed = LINES
+
+    @cached_property
+    def readings(self) -> AppendLog:
+        return AppendLog(self.output / "readings", f"file_name STRING, {READING_SCHEMA}")
+
+    @cached_property
+    def verdicts(self) -> AppendLog:
+        columns = """file_name STRING, line_count BIGINT, bad_count BIGINT, first_bad_line BIGINT,
+                     loaded BOOLEAN, load_no INT"""
+        return AppendLog(self.output / "verdicts", columns)
+
+    def run(self, lines: DataFrame) -> None:
+        load_no = max(self.verdicts.batches(), default=-1) + 1
+        new_lines = lines.join(self._verdicts_in_force().where("loaded"), "file_name", "left_anti")
         verdicts = (
-            check_records(lines, "line", TAB)
+            check_records(new_lines, "line", TAB)
+            .withColumn("is_bad", ~is_ok())
             .groupBy("file_name")
             .agg(
                 F.count("*").alias("line_count"),
-                F.count_if(~is_ok()).alias("bad_count"),
-                F.min(F.when(~is_ok(), F.col("line_no"))).alias("first_bad_line"),
+                F.count_if("is_bad").alias("bad_count"),
+                F.min(F.when(F.col("is_bad"), F.col("line_no"))).alias("first_bad_line"),
             )
+            .withColumns({"loaded": F.col("bad_count") == 0, "load_no": F.lit(load_no)})
         )
         self.verdicts.write(verdicts, load_no)
-        clean_files = self.verdicts.read_batch(load_no).where(F.col("bad_count") == 0)
+        clean_files = self.verdicts.read_batches([load_no]).where("loaded")
         clean_lines = lines.join(clean_files, "file_name", "left_semi")
         self.readings.write(parse_readings(clean_lines, "line", TAB), load_no)
 
-    def report(self) -> DataFrame:
-        """Each file's verdict, with the number of its readings that the table really holds."""
-        stored = self.readings.read().groupBy("file_name").count()
-        outcome = {
-            "loaded": F.col("bad_count") == 0,
-            "stored_count": F.coalesce("count", F.lit(0)),
-        }
-        verdicts = self.verdicts.read().join(stored, "file_name", "left")
-        return verdicts.withColumns(outcome).drop("count")
+    def result(self) -> DataFrame:
+        """Each file's last verdict, with the number of its readings that the table really holds."""
+        verdicts = greatest_rows(self._verdicts_in_force(), ["file_name"], ["load_no"], 1)
+        stored = self.readings.read().groupBy("file_name").agg(F.count("*").alias("stored_count"))
+        report = verdicts.drop("load_no").join(stored, "file_name", "left")
+        return report.fillna(0, ["stored_count"])
 
+    def _verdicts_in_force(self) -> DataFrame:
+        """The verdicts of a run that stopped before it had written its readings do not count."""
+        return self.verdicts.read_batches(self.readings.batches())
 
-class WindowArchive:
-    """Window results as a live job leaves them, and their repair from the readings it dropped."""
 
-    def __init__(self, output: Folder, policy: LatenessPolicy = LatenessPolicy()) -> None:
-        self.policy = policy
-        self.dropped = AppendLog(output / "dropped", READING_SCHEMA)
-        self.windows = KeyedTable(
-            output / "windows",
-            """id STRING, window_start BIGINT, dropped_count BIGINT, live_min_temperature DOUBLE,
-               min_temperature DOUBLE, max_epoch_s BIGINT""",
-            WINDOW_KEY,
-        )
+@dataclass(kw_only=True)
+class RepairWindows(BatchJob):
+    """Store windows as a live job would leave them, then merge back the readings it dropped."""
+
+    window_s: int = LatenessPolicy.window_s
+    delay_s: int = LatenessPolicy.delay_s
+    allowed_lateness_s: int = LatenessPolicy.allowed_lateness_s
+
+    @cached_property
+    def dropped(self) -> AppendLog:
+        return AppendLog(self.output / "dropped", READING_SCHEMA)
+
+    @cached_property
+    def windows(self) -> KeyedTable:
+        columns = """id STRING, window_start BIGINT, dropped_count BIGINT,
+                     live_min_temperature DOUBLE, min_temperature DOUBLE, max_epoch_s BIGINT"""
+        return KeyedTable(self.output / "windows", columns, WINDOW_KEY)
+
+    def run(self, rows: DataFrame) -> None:
+        self.store_live_results(valid_readings(rows))
+        self.repair()
+
+    def result(self) -> DataFrame:
+        """The windows that the repair has touched."""
+        return self.windows.read().where(F.col("dropped_count") > 0)
 
     def store_live_results(self, readings: DataFrame) -> None:
-        """Replay ``readings`` in arrival order into a new archive."""
-        classified = classify_lateness(readings, self.policy).select(
-            *self.dropped.schema.names, has_lateness(LATE_DROPPED).alias("is_dropped")
-        )
+        """Replay ``readings`` in arrival order. An output holds one such replay, its first."""
+        policy = LatenessPolicy(self.window_s, self.delay_s, self.allowed_lateness_s)
+        classified = classify_lateness(readings, policy)
         unrepaired = {
             "dropped_count": F.lit(0).cast("bigint"),
             "live_min_temperature": F.col("min_temperature"),
         }
-        classified.persist()
-        try:
-            self.dropped.write(classified.where("is_dropped"), batch=0)
-            live = self._summarise(classified.where(~F.col("is_dropped")))
-            self.windows.initialize(live.withColumns(unrepaired))
-        finally:
-            classified.unpersist()
+        self.dropped.write(classified.where(has_lateness(LATE_DROPPED)), batch=0)
+        live = self._summarise(classified.where(~has_lateness(LATE_DROPPED)))
+        self.windows.initialize(live.withColumns(unrepaired))
 
-    def repair(self) -> DataFrame:
-        """Merge the dropped readings into the stored windows, and return the windows touched.
+    def repair(self) -> None:
+        """Merge the dropped readings into the stored windows.
 
         Minima and maxima do not change when they meet the same readings again, so neither does
         the table when it is repaired twice.
@@ -107,42 +151,82 @@ class WindowArchive:
             F.greatest("late.max_epoch_s", "stored.max_epoch_s").alias("max_epoch_s"),
         )
         self.windows.upsert(repaired)
-        return self.windows.read().where(F.col("dropped_count") > 0)
 
     def _summarise(self, readings: DataFrame) -> DataFrame:
-        start = window_start("epoch_s", self.policy.window_s).alias("window_start")
+        start = window_start("epoch_s", self.window_s).alias("window_start")
         return fold(as_extremes(readings, "id", start), WINDOW_KEY, COUNTED_EXTREMES)
 
 
-class LatestReadings:
-    """Each sensor's newest measurement. Loads may come in any order, and more than once."""
+class MergeLatest(BatchJob):
+    """Keep each sensor's newest measurement. Loads may come in any order, and more than once."""
 
-    def __init__(self, output: Folder) -> None:
-        self.table = KeyedTable(output, "id STRING, seq BIGINT, epoch_s BIGINT, temperature DOUBLE")
+    @cached_property
+    def latest(self) -> KeyedTable:
+        columns = "id STRING, seq BIGINT, epoch_s BIGINT, temperature DOUBLE"
+        return KeyedTable(self.output / "latest", columns)
 
-    def merge(self, load: DataFrame) -> None:
+    def run(self, rows: DataFrame) -> None:
         """Insert new sensors, and update known ones only from a reading that is newer."""
 
         def measured(side: str) -> Column:
             return F.struct(*(f"{side}.{column}" for column in EVENT_ORDER))
 
-        offered = greatest_rows(load, ["id"], EVENT_ORDER, 1).alias("offered")
+        offered = greatest_rows(valid_readings(rows), ["id"], EVENT_ORDER, 1).alias("offered")
         is_same_sensor = F.col("offered.id") == F.col("stored.id")
         is_outdated = is_same_sensor & (measured("offered") <= measured("stored"))
-        self.table.upsert(offered.join(self.table.read().alias("stored"), is_outdated, "left_anti"))
+        self.latest.upsert(offered.join(self.result().alias("stored"), is_outdated, "left_anti"))
+
+    def result(self) -> DataFrame:
+        return self.latest.read()
+
+
+@dataclass(kw_only=True)
+class AlertFeed(BatchJob):
+    """Make all jump, rise and silence alerts of the readings the content of one table."""
+
+    threshold: float = alerts.JUMP_DEGREES
+    rise_s: int = alerts.RISE_S
+    silence_s: int = alerts.SILENCE_S
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        columns = "kind STRING, seq BIGINT, id STRING, alert_epoch_s BIGINT"
+        return KeyedTable(self.output / "alerts", columns, ["kind", "seq"])
+
+    def run(self, rows: DataFrame) -> None:
+        timeline = in_event_order(valid_readings(rows), rows.count())
+        self.table.replace(alerts.all_alerts(timeline, self.threshold, self.rise_s, self.silence_s))
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+@dataclass(kw_only=True)
+class DailyReport(BatchJob):
+    """Write a report per sensor and local day, replacing the days that it covers and no others.
+
+    ``since`` is a date such as 2025-03-11 from which on to report. Of the readings before it only
+    each sensor's last one is kept, so that jumps and sessions across midnight are still right.
+    """
+
+    since: str | None = None
 
+    @cached_property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.output / "days", REPORT_SCHEMA, "local_day")
 
-def write_alert_feed(readings: DataFrame, output: Folder) -> KeyedTable:
-    """Make the jump, rise and silence alerts of ``readings`` the content of one table."""
-    columns = "kind STRING, seq BIGINT, id STRING, alert_epoch_s BIGINT"
-    table = KeyedTable(output, columns, ["kind", "seq"])
-    table.replace(all_alerts(in_event_order(readings)))
-    return table
+    def run(self, rows: DataFrame) -> None:
+        readings = valid_readings(rows)
+        if self.since is None:
+            self.table.write(daily_report(in_event_order(readings, rows.count())))
+        else:
+            self.table.write(self._report_from(readings, datetime.date.fromisoformat(self.since)))
 
+    def result(self) -> DataFrame:
+        return self.table.read()
 
-def write_daily_report(readings: DataFrame, output: Folder) -> PartitionedTable:
-    """Write the report by local day, replacing the days that ``readings`` cover and no others."""
-    report = daily_report(in_event_order(readings))
-    table = PartitionedTable(output, report.schema.simpleString(), "local_day")
-    table.write(report)
-    return table
+    def _report_from(self, readings: DataFrame, first_day: datetime.date) -> DataFrame:
+        is_earlier = F.col("epoch_s") < local_day_start_s(first_day)
+        last_earlier = greatest_rows(readings.where(is_earlier), ["id"], EVENT_ORDER, 1)
+        needed = readings.where(~is_earlier).unionByName(materialize(last_earlier, "predecessors"))
+        return daily_report(in_event_order(needed)).where(F.col("local_day") >= first_day)

@@ -1,4 +1,4 @@
-"""The command line: run a plan on stored tables, or a streaming job between three locations."""
+"""Run a plan on stored tables, a batch job on its tables, or a streaming job."""
 
 from __future__ import annotations
 
@@ -6,126 +6,156 @@ import argparse
 import dataclasses
 import inspect
 import json
+import pkgutil
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from importlib import import_module
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermolake.plans import (
-    backfills,
-    connectors,
-    file_feed,
-    fleet,
-    lateness,
-    text,
-    topic_feed,
-    typed_feeds,
-)
+from thermolake import batch_jobs, plans, streaming
+from thermolake.batch_jobs import BatchJob
+from thermolake.folders import Folder
 from thermolake.session import session_builder
-from thermolake.streaming import (
-    aggregates,
-    alerts,
-    files,
-    monitoring,
-    playback,
-    rolling,
-    rollups,
-    topics,
-    windows,
-)
 from thermolake.streaming.job import StreamJob
 
-_PLAN_MODULES = (backfills, connectors, file_feed, fleet, lateness, text, topic_feed, typed_feeds)
-_JOB_MODULES = (aggregates, alerts, files, monitoring, playback, rolling, rollups, topics, windows)
-
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every plan, by the name of its function."""
     return {
         name: plan
-        for module in _PLAN_MODULES
-        for name, plan in inspect.getmembers(module, inspect.isfunction)
-        if plan.__module__ == module.__name__ and not name.startswith("_")
+        for name, plan in _definitions(_modules(plans), inspect.isfunction)
+        if list(inspect.signature(plan).parameters) == ["spark", "data_dir"]
     }
 
 
-def all_jobs() -> dict[str, type[StreamJob]]:
+def all_batch_jobs() -> dict[str, type[BatchJob]]:
+    """Every batch job, by the name of its class in lower case with hyphens."""
+    return _jobs([batch_jobs], BatchJob)
+
+
+def all_stream_jobs() -> dict[str, type[StreamJob]]:
     """Every streaming job, by the name of its class in lower case with hyphens."""
-    return {
-        re.sub(r"\B(?=[A-Z])", "-", name).lower(): job
-        for module in _JOB_MODULES
-        for name, job in inspect.getmembers(module, inspect.isclass)
-        if issubclass(job, StreamJob) and not inspect.isabstract(job)
-    }
+    return _jobs(_modules(streaming), StreamJob)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     request = _parser().parse_args(arguments)
-    builder = session_builder(f"thermolake {request.name}")
+    builder = session_builder(f"thermolake {request.name}", state_on_disk=True)
     request.command(SparkSession.getActiveSession() or builder.getOrCreate(), request)
 
 
 def _run_plan(spark: SparkSession, request: argparse.Namespace) -> None:
-    result = all_plans()[request.name](spark, request.data_dir)
+    """Run a plan on a folder of stored tables."""
+    result = request.chosen(spark, request.data_dir)
     if request.output:
         result.write.parquet(request.output)
     else:
         result.show(truncate=False)
 
 
-def _run_job(spark: SparkSession, request: argparse.Namespace) -> None:
-    job_class = all_jobs()[request.name]
-    options = {option.name: getattr(request, option.name) for option in _options(job_class)}
-    job = job_class(spark, request.source, request.output, request.progress, **options)
+def _run_batch_job(spark: SparkSession, request: argparse.Namespace) -> None:
+    """Bring the tables of a batch job up to date."""
+    job = request.chosen(Folder(spark, request.output), **_given_options(request))
+    job.run(spark.read.schema(job.feed.schema).parquet(request.source))
+    if request.show:
+        job.result().show(truncate=False)
+
+
+def _run_stream_job(spark: SparkSession, request: argparse.Namespace) -> None:
+    """Start or resume a streaming job."""
+    locations = (request.source, request.output, request.progress)
+    job = request.chosen(spark, *locations, **_given_options(request))
     if request.every:
-        job.start(processingTime=request.every).awaitTermination()
+        job.serve(request.every, restarts=request.restarts)
     else:
         job.run(final=request.final, restarts=request.restarts)
+    if request.show:
+        for name in job.sinks:
+            print(name)
+            job.read(name).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="thermolake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    plans = commands.add_parser("plan", help="run a plan on a folder of stored tables")
-    plans.set_defaults(command=_run_plan)
-    names = plans.add_subparsers(dest="name", required=True, metavar="PLAN")
-    for name, plan in sorted(all_plans().items()):
-        one = names.add_parser(name, help=_summary(plan), description=inspect.getdoc(plan))
-        one.add_argument("data_dir", help="the folder that holds the tables")
-        one.add_argument("--output", help="a new folder for the result; without it, show some rows")
-
-    jobs = commands.add_parser("stream", help="start or resume a streaming job")
-    jobs.set_defaults(command=_run_job)
-    names = jobs.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
-        _add_job(names.add_parser(name, help=_summary(job), description=inspect.getdoc(job)), job)
+    def add_command(
+        word: str, command: Callable, choices: Mapping[str, Any], add_arguments: Callable
+    ) -> None:
+        group = commands.add_parser(word, help=_summary(command))
+        names = group.add_subparsers(dest="name", required=True, metavar="NAME")
+        for name, chosen in sorted(choices.items()):
+            one = names.add_parser(name, help=_summary(chosen), description=inspect.getdoc(chosen))
+            one.set_defaults(command=command, chosen=chosen)
+            add_arguments(one)
+
+    add_command("plan", _run_plan, all_plans(), _add_plan_arguments)
+    add_command("batch", _run_batch_job, all_batch_jobs(), _add_job_arguments)
+    add_command("stream", _run_stream_job, all_stream_jobs(), _add_stream_arguments)
     return parser
 
 
-def _add_job(parser: argparse.ArgumentParser, job: type[StreamJob]) -> None:
-    parser.add_argument("source", help="where the input files appear")
+def _add_plan_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+    parser.add_argument("--output", help="a new folder for the result; without it, show some rows")
+
+
+def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source", help="the input files: a folder, a pattern or one file")
     parser.add_argument("output", help="the folder for the outputs")
-    parser.add_argument("progress", help="the folder for the checkpoint and the state")
-    mode = parser.add_mutually_exclusive_group()
-    mode.add_argument("--every", metavar="INTERVAL", help="keep running, as in --every '1 minute'")
-    mode.add_argument("--final", action="store_true", help="end the input with what has arrived")
-    parser.add_argument("--restarts", type=int, default=0, help="how often to resume on failure")
-    for option in _options(job):
+    parser.add_argument("--show", action="store_true", help="show some of the output afterwards")
+    for option in _options(parser.get_default("chosen")):
         required = option.default is dataclasses.MISSING
         parser.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=str if required or isinstance(option.default, str) else json.loads,
+            type=str if option.type.startswith("str") else json.loads,
             required=required,
             default=option.default,
             help=None if required else f"default: {json.dumps(option.default)}",
         )
 
 
-def _options(job: type[StreamJob]) -> list[dataclasses.Field]:
-    common = {option.name for option in dataclasses.fields(StreamJob)}
-    return [option for option in dataclasses.fields(job) if option.name not in common]
+def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
+    _add_job_arguments(parser)
+    parser.add_argument("progress", help="the folder for the checkpoint and the state")
+    mode = parser.add_mutually_exclusive_group()
+    mode.add_argument("--every", metavar="INTERVAL", help="keep running, as in --every '1 minute'")
+    mode.add_argument("--final", action="store_true", help="end the input with what has arrived")
+    parser.add_argument("--restarts", type=int, default=0, help="how often to resume on failure")
+
+
+def _options(job: type) -> list[dataclasses.Field]:
+    fields = dataclasses.fields(job)
+    return [option for option in fields if option.kw_only and option.name != "sinks"]
+
+
+def _given_options(request: argparse.Namespace) -> dict[str, Any]:
+    return {option.name: getattr(request, option.name) for option in _options(request.chosen)}
+
+
+def _jobs(modules: Iterable[ModuleType], kind: type) -> dict[str, type]:
+    return {
+        re.sub(r"\B(?=[A-Z])", "-", name).lower(): job
+        for name, job in _definitions(modules, inspect.isclass)
+        if issubclass(job, kind) and not inspect.isabstract(job)
+    }
+
+
+def _modules(package: ModuleType) -> Iterator[ModuleType]:
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        yield import_module(module.name)
+
+
+def _definitions(modules: Iterable[ModuleType], is_wanted: Callable) -> Iterator[tuple[str, Any]]:
+    """The public names that the modules define themselves, with their values."""
+    for module in modules:
+        for name, value in inspect.getmembers(module, is_wanted):
+            if value.__module__ == module.__name__ and not name.startswith("_"):
+                yield name, value
 
 
 def _summary(documented: object) -> str:
-    return inspect.getdoc(documented).splitlines()[0]
+    return inspect.getdoc(documented).splitlines()[0].replace("``", "")

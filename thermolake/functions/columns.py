@@ -1,11 +1,13 @@
 """Small helpers for building column expressions."""
 
 import json
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 ColumnOrName = Column | str
 
@@ -19,6 +21,11 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def is_finite(number: ColumnOrName) -> Column:
+    """Whether ``number`` is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.abs(number) < math.inf
+
+
 def computed_once(value: ColumnOrName) -> Column:
     """A costly ``value`` as a new column that later steps read instead of computing it again.
 
@@ -29,5 +36,18 @@ def computed_once(value: ColumnOrName) -> Column:
 
 
 def constant_array(values: Sequence[object], element_type: DataType) -> Column:
-    """An array literal that reaches the JVM in one call; a struct is given as a dictionary."""
+    """An array literal that reaches the JVM in one call; a struct is given as a tuple."""
+    if isinstance(element_type, StructType):
+        values = [dict(zip(element_type.names, fields)) for fields in values]
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
+
+
+def is_one_of(column: str, values: Iterable[str | int]) -> Column:
+    """Like ``Column.isin``, but with one call to the JVM however many values there are."""
+    literals = (sql_string(value) if isinstance(value, str) else str(value) for value in values)
+    return F.expr(f"{column} IN ({', '.join(sorted(literals))})")
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a literal that is safe inside expression text."""
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"

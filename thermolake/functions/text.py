@@ -1,7 +1,5 @@
 """Text forms of readings, and tokens of free text."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,11 +31,6 @@ def record_string() -> Column:
     return F.concat(F.lit(f"{RECORD_NAME}("), reading_line(","), F.lit(")"))
 
 
-def sql_string(text: str) -> str:
-    """``text`` as a literal that is safe inside expression text."""
-    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
-
-
 def characters(text: ColumnOrName) -> Column:
     """The Unicode code points of ``text``. The empty text gives one empty token."""
     return F.split(text, "")

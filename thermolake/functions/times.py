@@ -1,5 +1,7 @@
 """Time buckets. They are plain arithmetic since 1970 UTC, so no session time zone affects them."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def local_day(epoch_s: ColumnOrName, utc_offset_s: int = LOCAL_OFFSET_S) -> Colu
     return F.date_from_unix_date(days.cast("int"))
 
 
+def local_day_start_s(day: datetime.date, utc_offset_s: int = LOCAL_OFFSET_S) -> int:
+    """The epoch second with which a calendar date begins at a fixed offset from UTC."""
+    return (day - datetime.date(1970, 1, 1)).days * DAY_S - utc_offset_s
+
+
 def interval(seconds: int) -> str:
     """A duration in the form that Spark's windows and watermarks take."""
     return f"{seconds} seconds"

@@ -53,15 +53,6 @@ def last_temperatures(readings: DataFrame) -> DataFrame:
     )
 
 
-def sensor_summaries(readings: DataFrame) -> DataFrame:
-    """Each sensor's count, mean temperature and last temperature, on a table or a stream."""
-    return readings.groupBy("id").agg(
-        F.count("*").alias("cnt"),
-        F.avg("temperature").alias("temp_avg"),
-        F.max_by("temperature", "seq").alias("last_temperature"),
-    )
-
-
 def id_word_stats(readings: DataFrame, separator: str = "_") -> DataFrame:
     """Temperatures by the distinct words in sensor ids. Each id is split once, not per reading."""
     sensors = readings.groupBy("id").agg(

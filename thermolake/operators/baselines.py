@@ -21,9 +21,12 @@ BASELINE_SCHEMA = (
 # Keeps a value that lies on the limit from being removed by floating-point error.
 TOLERANCE = 1e-6
 
+# A histogram of this many temperatures takes 4 MiB.
+MAX_VALUES_IN_TASK = 2**18
+
 
 def clipped_baselines(
-    readings: DataFrame, sigmas: float = 3.0, max_values_in_task: int = 20_000
+    readings: DataFrame, sigmas: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
 ) -> DataFrame:
     """Remove what lies over ``sigmas`` standard deviations from the sensor's mean, repeatedly.
 

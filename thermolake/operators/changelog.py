@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from thermolake.operators.grouping import before, greatest_rows
 from thermolake.operators.ranking import or_filler
 from thermolake.operators.rolling import Running
-from thermolake.operators.timeline import (
-    SLICE,
-    Slices,
-    in_arrival_order,
-    own_rows,
-    running_per_sensor,
-)
+from thermolake.operators.timeline import SLICE, Slices, Timeline, own_rows, running_per_sensor
 
 
 def replacements(rows: DataFrame, name: str, old: Column, new: Column) -> DataFrame:
@@ -41,22 +35,21 @@ def count_changes(readings: DataFrame, running: Running = running_per_sensor) ->
     return log.select("seq", "is_add", "id", "cnt")
 
 
-def average_changes(readings: DataFrame) -> DataFrame:
-    """The log of each sensor's running mean temperature.
+def average_changes(timeline: Timeline) -> DataFrame:
+    """The log of each sensor's running mean temperature, along a timeline in arrival order.
 
     A mean is computed once, and both added at its reading and retracted at the next one. A
     retraction therefore repeats the added value to the last bit.
     """
-    terms = readings.select("seq", "id", F.col("temperature").alias("total"), F.lit(1).alias("n"))
-    slices = in_arrival_order(terms).cut()
+    slices = timeline.select(F.col("temperature").alias("total"), F.lit(1).alias("n")).cut()
     sums = slices.running({"total": F.sum, "n": F.sum}, next_seq=slices.successor("seq"))
     log = replacements(sums, "seq", old=F.col("next_seq"), new=F.col("seq"))
     return log.select("seq", "is_add", "id", (F.col("total") / F.col("n")).alias("temp_avg"))
 
 
-def top_two_changes(readings: DataFrame) -> DataFrame:
+def top_two_changes(timeline: Timeline) -> DataFrame:
     """The log of each sensor's two highest temperatures; ranks that keep their value are silent."""
-    slices = in_arrival_order(readings.select("seq", "id", "temperature")).cut()
+    slices = timeline.select("temperature").cut()
     rows = slices.with_context(_leaders_before_each_slice(slices))
 
     def rank(number: int, old: Column, new: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType
 
 from thermolake.functions.columns import constant_array
 from thermolake.operators.grouping import before
-from thermolake.operators.search import with_boundaries_passed
+from thermolake.operators.search import with_elements_below
 from thermolake.operators.timeline import SLICE, own_rows, whole_feed
 
 # A step takes 16 bytes, so about 32 MiB are broadcast at most; that covers 24 days of seconds.
@@ -92,13 +92,8 @@ def _look_up_steps(readings: DataFrame, first_arrivals: pa.Table) -> DataFrame:
     joined = readings.withColumn("_range", range_of_reading).join(
         F.broadcast(readings.sparkSession.createDataFrame(steps)), "_range", "left"
     )
-    placed = with_boundaries_passed(
-        joined,
-        "_passed",
-        boundaries="_arrivals",
-        max_size=int(np.diff(offsets).max()),
-        has_passed=lambda arrival: arrival < F.col("seq"),
-    )
+    most_steps = int(np.diff(offsets).max())
+    placed = with_elements_below(joined, "_passed", F.col("seq"), "_arrivals", most_steps)
     newest = F.coalesce(F.get("_levels", F.col("_passed") - 1), "_opening")
     return placed.select(*readings.columns, newest.alias("newest_s"))
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.folders import materialize
 from thermolake.functions.columns import ColumnOrName
 from thermolake.functions.times import window_start
 from thermolake.operators.grouping import greatest_rows
@@ -43,28 +40,12 @@ def as_ranked_rows(leaders: DataFrame) -> DataFrame:
 def hottest_sensors(readings: DataFrame, size_s: int = 10, count: int = 2) -> DataFrame:
     """The ``count`` sensors with the highest peak in each tumbling window.
 
-    Among equal temperatures the earlier arrival wins.
+    Among equal temperatures the earlier arrival wins. Both rankings are cut before their shuffle,
+    so neither a busy sensor nor a crowded window is gathered in one task.
     """
     windowed = readings.withColumn("window_start", window_start("epoch_s", size_s))
     by_warmth = ("temperature", F.bitwise_not("seq"))
-    peaks = greatest_rows(_contenders(windowed, count), ["window_start", "id"], by_warmth, 1)
+    peaks = greatest_rows(windowed, ["window_start", "id"], by_warmth, 1)
     return greatest_rows(peaks, ["window_start"], by_warmth, count, rank="temp_rank").select(
         "window_start", "temp_rank", "id", F.col("temperature").alias("peak_temperature")
     )
-
-
-def _contenders(windowed: DataFrame, count: int) -> DataFrame:
-    """The few readings that are warm enough to rank, so that the others need not be sorted.
-
-    The sensors are dealt into ``count`` teams. The teams' peaks in a window come from different
-    sensors, so no reading below the lowest of them can rank. There is one such bar per window,
-    however large the fleet is; Spark broadcasts the bars if their stored size allows it.
-    """
-    team = F.pmod(F.hash("id"), count)
-    team_peaks = (
-        F.max(F.when(team == number, F.col("temperature")).otherwise(-math.inf))
-        for number in range(count)
-    )
-    bars = windowed.groupBy("window_start").agg(F.array_min(F.array(*team_peaks)).alias("bar"))
-    compared = windowed.join(materialize(bars, "window-bars"), "window_start")
-    return compared.where(F.col("temperature") >= F.col("bar"))

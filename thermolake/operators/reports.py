@@ -14,6 +14,10 @@ from thermolake.operators.routing import HIGH_DEGREES
 from thermolake.operators.sessions import SESSION_GAP_S
 from thermolake.operators.timeline import CONTEXT, Slices, Timeline
 
+REPORT_SCHEMA = """id STRING, local_day DATE, reading_count BIGINT, temp_avg DOUBLE,
+                   min_temperature DOUBLE, max_temperature DOUBLE, second_temperature DOUBLE,
+                   high_count BIGINT, jump_count BIGINT, session_count BIGINT"""
+
 
 def daily_report(
     timeline: Timeline,

@@ -1,31 +1,55 @@
-"""Finding a row's place among sorted boundaries, without a range join."""
+"""Finding a row's place among sorted boundaries, without a range join.
+
+This is a binary search with one projection per step, which Spark compiles.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from thermolake.functions.columns import ColumnOrName, computed_once
+from thermolake.functions.columns import computed_once, constant_array
 
 
-def with_boundaries_passed(
-    rows: DataFrame,
-    name: str,
-    boundaries: ColumnOrName,
-    max_size: int,
-    has_passed: Callable[[Column], Column],
+def with_constants_reached(
+    rows: DataFrame, name: str, value: Column, boundaries: Sequence[object], kind: DataType
 ) -> DataFrame:
-    """Add the column ``name``: how many elements of a sorted array each row ``has_passed``.
+    """Add the column ``name``: how many of the sorted ``boundaries`` are at most ``value``.
 
-    This is a binary search with one projection per step, which Spark compiles. The array holds
-    ``max_size`` elements at most.
+    A step holds only the boundaries that it can probe, so the plan and every task carry each
+    boundary once.
     """
-    passed = F.lit(0)
-    for bit in reversed(range(max_size.bit_length())):
-        step = 2**bit
-        is_beyond = has_passed(F.get(boundaries, passed + (step - 1)))
-        rows = rows.withColumn(name, passed + F.when(is_beyond, step).otherwise(0))
-        passed = F.col(name)
-    return rows.withColumn(name, computed_once(passed))
+
+    def has_reached(count: Column, bit: int) -> Column:
+        probed = constant_array(boundaries[2**bit - 1 :: 2 ** (bit + 1)], kind)
+        return value >= F.get(probed, F.shiftright(count, bit + 1))
+
+    return _search(rows, name, len(boundaries), has_reached)
+
+
+def with_elements_below(
+    rows: DataFrame, name: str, value: Column, array: str, max_size: int
+) -> DataFrame:
+    """Add the column ``name``: how many elements of the row's sorted ``array`` are below ``value``.
+
+    No array holds more than ``max_size`` elements.
+    """
+
+    def is_above(count: Column, bit: int) -> Column:
+        return value > F.get(array, count + (2**bit - 1))
+
+    return _search(rows, name, max_size, is_above)
+
+
+def _search(
+    rows: DataFrame, name: str, size: int, passes: Callable[[Column, int], Column]
+) -> DataFrame:
+    """``passes(count, bit)`` tells if a row that is past ``count`` is past ``2**bit`` more."""
+    count = F.lit(0)
+    for bit in reversed(range(size.bit_length())):
+        rows = rows.withColumn(name, count + F.when(passes(count, bit), 2**bit).otherwise(0))
+        count = F.col(name)
+    return rows.withColumn(name, computed_once(count))

@@ -19,7 +19,7 @@ whose clock is stuck; results never depend on where the cuts fall.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermolake import settings
-from thermolake.functions.columns import constant_array
+from thermolake.functions.columns import ColumnOrName, constant_array, is_one_of
 from thermolake.operators.grouping import Folds, before, fold, so_far
-from thermolake.operators.search import with_boundaries_passed
+from thermolake.operators.search import with_constants_reached
 
 SLICE = "_slice"
 CONTEXT = "_context"
@@ -67,26 +67,29 @@ class Timeline:
     order: Sequence[str]
     row_count: int | None = None
 
+    def select(self, *values: ColumnOrName) -> Timeline:
+        """The same timeline with just these columns beside those of its key and order."""
+        return replace(self, rows=self.rows.select(*self.keys, *self.order, *values))
+
     def cut(self, lookback: int = 0, slices: int | None = None) -> Slices:
         """Cut into about ``slices`` parts, in which a window can look ``lookback`` rows back."""
         cuts = self._choose_cuts(lookback, slices)
-        starts = self._position_array([cut.start for cut in cuts])
-        position = F.struct(*self.keys, *self.order)
+        position_type = StructType([self.rows.schema[name] for name in (*self.keys, *self.order)])
+        starts = [cut.start for cut in cuts]
         is_split = F.lit(bool(cuts))
         if self.keys and cuts:
-            is_split = F.col(self.keys[0]).isin(sorted({cut.start[0] for cut in cuts}))
-
-        def has_reached(boundary: Column) -> Column:
-            return F.col("_position") >= boundary
-
-        rows = self.rows.withColumn("_position", F.when(is_split, position))
-        rows = with_boundaries_passed(rows, SLICE, starts, len(cuts), has_reached)
-        if lookback:
-            context_starts = self._position_array([cut.context_start for cut in cuts])
-            rows = _repeat_in_next_slice(rows, has_reached(F.get(context_starts, SLICE)))
+            is_split = is_one_of(self.keys[0], {start[0] for start in starts})
+
+        position = F.col("_position")
+        rows = self.rows.withColumn("_position", F.when(is_split, F.struct(*position_type.names)))
+        rows = with_constants_reached(rows, SLICE, position, starts, position_type)
+        if lookback and cuts:
+            context_starts = constant_array([cut.context_start for cut in cuts], position_type)
+            rows = _repeat_in_next_slice(rows, position >= F.get(context_starts, SLICE))
         else:
             rows = rows.withColumn(CONTEXT, F.lit(False))
-        return Slices(rows.drop("_position"), self.keys, self.order, starts, is_split)
+        start_array = constant_array(starts, position_type)
+        return Slices(rows.drop("_position"), self.keys, self.order, start_array, is_split)
 
     def running(self, folds: Folds) -> DataFrame:
         """Replace each column of ``folds`` by its sum, minimum or maximum so far."""
@@ -112,7 +115,7 @@ class Timeline:
 
         fraction = min(1.0, slices * samples_per_slice / row_count)
         sampled = self.rows.select(*self.keys, *self.order).sample(fraction, seed=0)
-        sample = sorted({tuple(row) for row in sampled.collect()})
+        sample = sorted(set(zip(*sampled.toArrow().to_pydict().values())))
         slice_size = max(len(sample) // slices, lookback, 1)
         cuts = []
         for _, members in groupby(sample, key=lambda position: position[: len(self.keys)]):
@@ -122,11 +125,6 @@ class Timeline:
             cuts += [Cut(of_key[start - lookback], of_key[start]) for start in starts]
         return cuts
 
-    def _position_array(self, positions: list[tuple]) -> Column:
-        names = (*self.keys, *self.order)
-        position_type = StructType([self.rows.schema[name] for name in names])
-        return constant_array([dict(zip(names, values)) for values in positions], position_type)
-
 
 @dataclass(frozen=True)
 class Slices:
@@ -197,9 +195,9 @@ def whole_feed(rows: DataFrame, row_count: int | None = None) -> Timeline:
     return Timeline(rows, [], ARRIVAL_ORDER, row_count)
 
 
-def running_per_sensor(rows: DataFrame, folds: Folds) -> DataFrame:
+def running_per_sensor(rows: DataFrame, folds: Folds, row_count: int | None = None) -> DataFrame:
     """Fold columns over all that each row's sensor has sent up to that row."""
-    return in_arrival_order(rows).running(folds)
+    return in_arrival_order(rows, row_count).running(folds)
 
 
 def own_rows(rows: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ ON_TIME = "on_time"
 LATE_ACCEPTED = "late_accepted"
 LATE_DROPPED = "late_dropped"
 
+# The sensor whose clock a punctuated watermark trusts.
+MARKER_ID = "sensor_1"
+
 
 @dataclass(frozen=True)
 class LatenessPolicy:
@@ -98,9 +101,12 @@ def periodic_watermarks(readings: DataFrame, period_ms: int = 500, delay_s: int
 
 
 def punctuated_watermarks(
-    readings: DataFrame, marker_id: str = "sensor_1", delay_s: int = 60
+    readings: DataFrame, marker_id: str = MARKER_ID, delay_s: int = 60, start_s: int | None = None
 ) -> DataFrame:
-    """Add a ``watermark_s`` that only the marker sensor advances, and ``is_late``."""
+    """Add a ``watermark_s`` that only the marker sensor advances, and ``is_late``.
+
+    ``start_s`` is the marker's greatest ``epoch_s`` before all of ``readings``.
+    """
     measured_s = F.col("measured_s")
     markers_timed = readings.withColumnRenamed("epoch_s", "measured_s").withColumn(
         "epoch_s", F.when(F.col("id") == marker_id, measured_s)
@@ -108,7 +114,7 @@ def punctuated_watermarks(
     watermark_s = F.greatest("newest_s", "epoch_s") - delay_s
     verdict = {"watermark_s": watermark_s, "is_late": is_true(measured_s <= watermark_s)}
     return (
-        with_newest_earlier(markers_timed)
+        with_newest_earlier(markers_timed, start_s)
         .withColumns(verdict)
         .drop("epoch_s", "newest_s")
         .withColumnRenamed("measured_s", "epoch_s")
@@ -144,6 +150,36 @@ def delay_sweep(
     )
 
 
+def fast_clocks(readings: DataFrame, policy: LatenessPolicy = LatenessPolicy()) -> DataFrame:
+    """The sensors that move the watermark with a timestamp that lies after its own arrival.
+
+    Such a push makes the punctual readings behind it late. ``dropped_count`` is the number of
+    readings of any sensor that were dropped while the watermark stood where this one had put it.
+    """
+    lead_s = F.col("epoch_s") - F.unix_seconds("arrived_at")
+    is_push = (lead_s > 0) & ~is_true(F.col("epoch_s") <= F.col("newest_s"))
+    # The newest timestamp takes each of its values only once, so a level has one push at most.
+    levels = (
+        classify_lateness(readings, policy)
+        .where(is_push | has_lateness(LATE_DROPPED))
+        .groupBy(F.greatest("epoch_s", "newest_s"))
+        .agg(
+            F.max(F.when(is_push, F.col("id"))).alias("id"),
+            F.max(F.when(is_push, lead_s)).alias("lead_s"),
+            F.count_if(has_lateness(LATE_DROPPED)).alias("dropped"),
+        )
+    )
+    return (
+        levels.where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("push_count"),
+            F.max("lead_s").alias("max_lead_s"),
+            F.sum("dropped").alias("dropped_count"),
+        )
+    )
+
+
 def feed_health(messages: DataFrame, policy: LatenessPolicy = LatenessPolicy()) -> DataFrame:
     """Per hour of arrival, how many messages were redelivered, malformed, late or dropped.
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.batch_jobs import LatestReadings, write_alert_feed, write_daily_report
+from thermolake.batch_jobs import AlertFeed, DailyReport, MergeLatest
 from thermolake.folders import scratch
 from thermolake.operators import aggregates, alerts, changelog, ranking, rolling, sessions, windows
 from thermolake.operators.episodes import high_episodes
 from thermolake.operators.routing import label_readings
 from thermolake.operators.smoothing import smoothed
-from thermolake.operators.timeline import in_arrival_order, in_event_order
+from thermolake.operators.timeline import (
+    Timeline,
+    in_arrival_order,
+    in_event_order,
+    running_per_sensor,
+)
 from thermolake.sources.tables import READINGS, stored_readings
 
 READINGS_VIEW = "stored_readings"
@@ -38,6 +45,11 @@ def local_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.daily_extremes(stored_readings(spark, data_dir))
 
 
+def offset_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's lowest temperature in 15-second windows that are offset by three seconds."""
+    return windows.sliding_extremes(stored_readings(spark, data_dir), slide_s=15, offset_s=3)
+
+
 def sliding_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's lowest temperature in 15-second windows that start every five seconds."""
     return windows.sliding_extremes(stored_readings(spark, data_dir))
@@ -48,9 +60,14 @@ def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.sessions(stored_readings(spark, data_dir))
 
 
+def count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of every three readings that a sensor sent in a row."""
+    return rolling.count_windows(stored_readings(spark, data_dir))
+
+
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's mean with its sensor's two preceding readings in event time."""
-    averaged = windows.moving_average(in_event_order(stored_readings(spark, data_dir)))
+    averaged = windows.moving_average(_as_measured(spark, data_dir))
     return averaged.select("seq", "id", "ts", "id_cnt", "temp_avg")
 
 
@@ -67,22 +84,32 @@ def coldest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_field_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each reading, its sensor's first record with the lowest temperature so far."""
-    return rolling.field_minimum(stored_readings(spark, data_dir))
+    return rolling.field_minimum(stored_readings(spark, data_dir), _running(spark, data_dir))
+
+
+def rolling_coldest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each reading, its sensor's coldest record and newest timestamp so far."""
+    return rolling.coldest_so_far(stored_readings(spark, data_dir), _running(spark, data_dir))
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's exponentially smoothed temperature at every reading."""
-    return smoothed(in_event_order(stored_readings(spark, data_dir)))
+    return smoothed(_as_measured(spark, data_dir))
 
 
 def average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retractions and additions of each sensor's running mean temperature."""
-    return changelog.average_changes(stored_readings(spark, data_dir))
+    return changelog.average_changes(_as_received(spark, data_dir))
+
+
+def top_two_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's two highest temperatures as two ranked rows."""
+    return ranking.as_ranked_rows(ranking.top_two(stored_readings(spark, data_dir)))
 
 
 def top_two_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retractions and additions of each sensor's two highest temperatures."""
-    return changelog.top_two_changes(stored_readings(spark, data_dir))
+    return changelog.top_two_changes(_as_received(spark, data_dir))
 
 
 def window_hottest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,19 +119,19 @@ def window_hottest_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps of more than ten degrees, in the order in which readings were measured."""
-    jumps = alerts.jumps(in_event_order(stored_readings(spark, data_dir)))
+    jumps = alerts.jumps(_as_measured(spark, data_dir))
     return jumps.select("seq", "id", "epoch_s", "last_temperature", "new_temperature")
 
 
 def jump_alerts_from_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps in order of arrival, with every sensor starting from zero degrees."""
-    jumps = alerts.jumps(in_arrival_order(stored_readings(spark, data_dir)), initial=0.0)
+    jumps = alerts.jumps(_as_received(spark, data_dir), initial=0.0)
     return jumps.select("seq", "id", "last_temperature", "new_temperature")
 
 
 def rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a sensor's temperature did nothing but rise for ten seconds of event time."""
-    runs = alerts.rising_runs(in_event_order(stored_readings(spark, data_dir)))
+    runs = alerts.rising_runs(_as_measured(spark, data_dir))
     return runs.select("seq", "id", F.col("due").alias("alert_epoch_s"))
 
 
@@ -115,31 +142,45 @@ def silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_temperature_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken stretches above 30 degrees, with their start, end and peak."""
-    return high_episodes(in_event_order(stored_readings(spark, data_dir)))
+    return high_episodes(_as_measured(spark, data_dir))
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored table of all jump, rise and silence alerts."""
-    return write_alert_feed(stored_readings(spark, data_dir), scratch(spark, "alert-feed")).read()
+    job = AlertFeed(scratch(spark, "alert-feed"))
+    job.run(READINGS.read(spark, data_dir))
+    return job.result()
 
 
 def daily_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report per sensor and local day."""
-    output = scratch(spark, "daily-report")
-    return write_daily_report(stored_readings(spark, data_dir), output).read()
+    job = DailyReport(scratch(spark, "daily-report"))
+    job.run(READINGS.read(spark, data_dir))
+    return job.result()
 
 
 def latest_reading_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest measurement, merged from the earlier and the later half of the feed."""
-    readings = stored_readings(spark, data_dir)
-    middle = READINGS.read(spark, data_dir).agg(F.floor(F.avg("seq"))).first()[0]
-    is_earlier = F.col("seq") <= F.lit(middle)
-    latest = LatestReadings(scratch(spark, "latest-readings"))
-    latest.merge(readings.where(is_earlier))
-    latest.merge(readings.where(~is_earlier))
-    return latest.table.read()
+    rows = READINGS.read(spark, data_dir)
+    is_earlier = F.col("seq") <= F.lit(rows.agg(F.floor(F.avg("seq"))).first()[0])
+    job = MergeLatest(scratch(spark, "latest-readings"))
+    job.run(rows.where(is_earlier))
+    job.run(rows.where(~is_earlier))
+    return job.result()
 
 
 def reading_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label for every stored row, made in a step that holds a resource while it works."""
     return label_readings(READINGS.read(spark, data_dir))
+
+
+def _as_measured(spark: SparkSession, data_dir: str) -> Timeline:
+    return in_event_order(stored_readings(spark, data_dir), READINGS.row_count(spark, data_dir))
+
+
+def _as_received(spark: SparkSession, data_dir: str) -> Timeline:
+    return in_arrival_order(stored_readings(spark, data_dir), READINGS.row_count(spark, data_dir))
+
+
+def _running(spark: SparkSession, data_dir: str) -> rolling.Running:
+    return partial(running_per_sensor, row_count=READINGS.row_count(spark, data_dir))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermolake.folders import scratch
+from thermolake.operators.routing import union_labelled
 from thermolake.sinks.live import DryRun
 from thermolake.streaming.live import LiveSystems
 from thermolake.streaming.replay import replay
@@ -23,11 +24,19 @@ REHEARSED_ROUTES = (
 
 
 def live_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run on the stored feeds: every request that the live routes would send."""
-    routes, logs = LiveSystems().routes(), []
-    for name in REHEARSED_ROUTES:
+    """A dry run on the stored feeds: every request that the live routes would send.
+
+    The routes run side by side, as they do in production.
+    """
+    routes = LiveSystems().routes()
+
+    def rehearse(name: str) -> DataFrame:
         job_class, output, sink = routes[name]
         dry_run = DryRun(sink, scratch(spark, "dry-run"))
         replay(spark, data_dir, job_class, sinks={output: dry_run})
-        logs.append(dry_run.read().select(F.lit(name).alias("route"), "request"))
-    return reduce(DataFrame.unionByName, logs)
+        return dry_run.read()
+
+    with ThreadPoolExecutor(len(REHEARSED_ROUTES)) as pool:
+        in_thread = inheritable_thread_target(spark)
+        runs = {name: pool.submit(in_thread(rehearse), name) for name in REHEARSED_ROUTES}
+    return union_labelled("route", {name: run.result() for name, run in runs.items()})

@@ -10,15 +10,25 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 
+# Plans that reach the result of another plan in a different way.
+_SAME_RESULT_AS = {
+    "count_windows_stream": "count_windows",
+    "moving_average_sql": "moving_average",
+    "tumbling_stats_sql": "tumbling_stats",
+    "watermark_punctuated_stream": "watermark_punctuated",
+}
+
 
 def expected_sql(plan: str) -> str:
     """A self-contained query for the result of the plan with this name."""
-    return with_shared_relations((_FOLDER / f"{plan}.sql").read_text(encoding="utf-8"))
+    file = _FOLDER / f"{_SAME_RESULT_AS.get(plan, plan)}.sql"
+    return with_shared_relations(file.read_text(encoding="utf-8"))
 
 
 def plans_with_sql() -> list[str]:
     """The names of the plans whose result SQL can state exactly."""
-    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.is_file())
+    stated = (entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.is_file())
+    return sorted([*stated, *_SAME_RESULT_AS])
 
 
 def with_shared_relations(query: str) -> str:

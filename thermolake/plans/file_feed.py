@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from thermolake.batch_jobs import StrictLoader
+from thermolake.batch_jobs import StrictLoad
 from thermolake.folders import scratch
 from thermolake.operators.routing import union_labelled
-from thermolake.sources.records import OK
+from thermolake.sources.records import RECORD_COLUMNS
 from thermolake.sources.tables import LINES, STORED_COUNTS
 from thermolake.streaming import aggregates, files, rolling, windows
 from thermolake.streaming.replay import Replay, replay
@@ -16,17 +15,15 @@ from thermolake.streaming.replay import Replay, replay
 
 def file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as it was stored: a typed reading, or quarantined with the reason."""
-    job = replay(spark, data_dir, files.IngestLines)
-    bad = job.read("quarantine").select("seq", "status")
-    good = job.read("readings").withColumn("status", F.lit(OK))
-    return bad.unionByName(good, allowMissingColumns=True)
+    stored = files.checked_records(replay(spark, data_dir, files.IngestLines))
+    return stored.select("seq", "status", *RECORD_COLUMNS)
 
 
 def file_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a load in which one malformed line keeps its whole file out."""
-    loader = StrictLoader(scratch(spark, "strict-load"))
-    loader.load(LINES.read(spark, data_dir))
-    return loader.report()
+    job = StrictLoad(scratch(spark, "strict-load"))
+    job.run(LINES.read(spark, data_dir))
+    return job.result()
 
 
 def file_rolling_minimum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermolake.operators import aggregates, baselines, clusters, forecast, sketches
+from thermolake.operators import aggregates, baselines, clusters, forecast, quality, sketches
 from thermolake.sources.tables import READINGS, stored_readings
 
 
@@ -13,6 +13,11 @@ def id_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.id_word_stats(stored_readings(spark, data_dir))
 
 
+def reading_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id, the stored rows that are no usable readings, and whether the sensor is stuck."""
+    return quality.reading_faults(READINGS.read(spark, data_dir))
+
+
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each sensor's median and upper temperature quantiles."""
     return sketches.temperature_quantiles(stored_readings(spark, data_dir))

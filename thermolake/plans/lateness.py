@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermolake.batch_jobs import WindowArchive
+from thermolake.batch_jobs import RepairWindows
 from thermolake.folders import scratch
 from thermolake.operators import sketches, watermarks
 from thermolake.sources.records import COMMA, check_records
-from thermolake.sources.tables import MESSAGES, stored_readings
+from thermolake.sources.tables import MESSAGES, READINGS, stored_readings
 
 
 def ascending_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermarks.delay_sweep(stored_readings(spark, data_dir))
 
 
+def fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose clocks push the watermark too far, and what is dropped meanwhile."""
+    return watermarks.fast_clocks(stored_readings(spark, data_dir))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, about how long readings take to arrive; a guide to the watermark delay."""
     return sketches.delay_quantiles(stored_readings(spark, data_dir))
@@ -50,6 +55,6 @@ def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored windows that change when the dropped readings are merged back into them."""
-    archive = WindowArchive(scratch(spark, "window-archive"))
-    archive.store_live_results(stored_readings(spark, data_dir))
-    return archive.repair()
+    job = RepairWindows(scratch(spark, "window-repair"))
+    job.run(READINGS.read(spark, data_dir))
+    return job.result()

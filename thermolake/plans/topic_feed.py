@@ -5,23 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermolake.operators.aggregates import reading_counts
 from thermolake.operators.routing import union_labelled
 from thermolake.sinks.base import Sink
-from thermolake.sources.records import OK
+from thermolake.sources.records import RECORD_COLUMNS
 from thermolake.sources.tables import LINES, TICKS
-from thermolake.streaming import alerts, monitoring, topics, windows
+from thermolake.streaming import alerts, files, monitoring, topics, windows
 from thermolake.streaming.replay import Replay, replay
 
 
 def topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, typed or quarantined, consumed across a stop and restart."""
-    job = replay(spark, data_dir, topics.IngestTopic, deliveries=2)
-    bad = job.read("quarantine").select("seq", "arrived_at", "status")
-    good = job.read("readings").withColumn("status", F.lit(OK))
-    return bad.unionByName(good, allowMissingColumns=True)
+    stored = files.checked_records(replay(spark, data_dir, topics.IngestTopic, deliveries=2))
+    return stored.select("seq", "arrived_at", "status", *RECORD_COLUMNS)
 
 
 def topic_to_record_topic(spark: SparkSession, data_dir: str) -> DataFrame:

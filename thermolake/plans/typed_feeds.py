@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermolake.folders import scratch
 from thermolake.sources import recording
 from thermolake.sources.tables import STORED_TEMPERATURES, TICKS
-from thermolake.streaming import aggregates, alerts, rolling, rollups, windows
+from thermolake.streaming import aggregates, alerts, low_latency, rolling, rollups, windows
 from thermolake.streaming.playback import PlayBackTicks
 from thermolake.streaming.replay import Replay, replay
 
@@ -24,6 +24,16 @@ def arrival_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, rollups.ArrivalWindows, slide_s=5).read("windows")
 
 
+def watermarked_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15-second event-time windows that Spark's own watermark has closed."""
+    return replay(spark, data_dir, low_latency.WatermarkedWindows).read("windows")
+
+
+def watermark_punctuated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A watermark that only the marker sensor advances, followed on the stream."""
+    return replay(spark, data_dir, windows.MarkerWatermark).read("readings")
+
+
 def session_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions on the disordered stream, which accepted late readings extend or join."""
     return replay(spark, data_dir, windows.SessionWindows).read("sessions")
@@ -64,6 +74,11 @@ def silence_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, alerts.SilenceAlerts).read("alerts")
 
 
+def sensor_presence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor came online, and when it had been unheard for a minute."""
+    return replay(spark, data_dir, low_latency.SensorPresence).read("changes")
+
+
 def status_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feed of warnings for high temperatures and health notices for all other rows."""
     return replay(spark, data_dir, rolling.ReportStatus).read("statuses")

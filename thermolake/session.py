@@ -17,7 +17,17 @@ PLANNING_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The state of a streaming aggregate grows with the fleet. RocksDB keeps it off the heap, and with
+# its changelog a batch saves only the rows that it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def session_builder(name: str = "thermolake") -> SparkSession.Builder:
+def session_builder(name: str = "thermolake", state_on_disk: bool = False) -> SparkSession.Builder:
     """A builder with the library's settings, to which the caller can add their own."""
-    return SparkSession.builder.appName(name).config(map=PLANNING_SETTINGS)
+    state_settings = STATE_SETTINGS if state_on_disk else {}
+    return SparkSession.builder.appName(name).config(map={**PLANNING_SETTINGS, **state_settings})

@@ -44,6 +44,30 @@ class Console(Sink):
             rows.unpersist()
 
 
+@dataclass
+class CatalogTable(Sink):
+    """Writes to a table that Spark knows by name: it appends, or with a ``key`` it upserts.
+
+    An upsert is a ``MERGE``, which needs a table format such as Delta Lake or Iceberg.
+    """
+
+    name: str
+    key: Sequence[str] = ()
+
+    @property
+    def accepts_updates(self) -> bool:
+        return bool(self.key)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        rows = rows.select(*rows.sparkSession.table(self.name).columns)
+        if self.key:
+            same_key = " AND ".join(f"{self.name}.{name} = changes.{name}" for name in self.key)
+            merge = rows.alias("changes").mergeInto(self.name, F.expr(same_key))
+            merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        else:
+            rows.write.insertInto(self.name)
+
+
 class LiveSink(Sink):
     """A sink that first shapes rows for another system and then sends them."""
 

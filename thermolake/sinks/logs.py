@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,9 +32,13 @@ class AppendLog(FolderSink):
         paths = [self.folder.path] if self.folder.exists() else []
         return self._load(paths, self.schema).select(*self.schema.names)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one call of :meth:`write` added."""
-        return self._load([(self.folder / f"batch={batch}").path], self.schema)
+    def batches(self) -> list[int]:
+        """The numbers under which :meth:`write` has added rows."""
+        return _numbered(self.folder, "batch=")
+
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+        """The rows that :meth:`write` has added under these numbers."""
+        return self._load([(self.folder / f"batch={batch}").path for batch in batches], self.schema)
 
 
 class TextLog(AppendLog):
@@ -99,4 +105,8 @@ class PartitionedTable(FolderSink):
         return rows.select(*self.schema.names)
 
     def _editions(self) -> list[int]:
-        return sorted(int(name.removeprefix("edition=")) for name in self.folder.names())
+        return _numbered(self.folder, "edition=")
+
+
+def _numbered(folder: Folder, prefix: str) -> list[int]:
+    return sorted(int(name.removeprefix(prefix)) for name in folder.names())

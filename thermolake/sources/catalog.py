@@ -1,16 +1,16 @@
-"""The file and topic feeds as named tables with one schema, for use from SQL."""
+"""Named tables for use from SQL: the file and topic feeds, and tables in other systems."""
 
 from __future__ import annotations
 
 import io
+from collections.abc import Mapping
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermolake.functions.columns import sql_string
 from thermolake.sources.files import read_readings
-from thermolake.sources.records import COMMA, TAB, message_readings
-
-RECORD_COLUMNS = ("id", "epoch_s", "temperature")
+from thermolake.sources.records import COMMA, RECORD_COLUMNS, TAB, message_readings
 
 
 def declare_file_table(spark: SparkSession, name: str, path: str, delimiter: str = TAB) -> None:
@@ -24,6 +24,21 @@ def declare_topic_table(name: str, messages: DataFrame, delimiter: str = COMMA)
     readings.select(*RECORD_COLUMNS, "seq").createOrReplaceTempView(name)
 
 
+def declare_external_table(
+    spark: SparkSession, name: str, provider: str, options: Mapping[str, str], columns: str = ""
+) -> None:
+    """Register a table of any Spark data source, which SQL can then read and insert into.
+
+    For the ``jdbc`` provider the options are ``url``, ``dbtable``, ``user`` and ``password``, and
+    the database supplies the ``columns``.
+    """
+    schema = f"({columns})" if columns else ""
+    settings = ", ".join(f"{sql_string(key)} {sql_string(value)}" for key, value in options.items())
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW {name} {schema} USING {provider} OPTIONS ({settings})"
+    )
+
+
 def describe(query: DataFrame) -> str:
     """The schema of a query and Spark's explanation of how it will run it."""
     with redirect_stdout(io.StringIO()) as text:

@@ -30,7 +30,9 @@ def record(rows: DataFrame, path: str) -> None:
     rows.orderBy("seq").write.parquet(path)
 
 
-def play(spark: SparkSession, path: str, schema: str, rows_per_batch: int, cursor: str) -> DataFrame:
+def play(
+    spark: SparkSession, path: str, schema: str, rows_per_batch: int, cursor: str
+) -> DataFrame:
     """Stream a recording. ``cursor`` is a file that belongs with the query's checkpoint."""
     if rows_per_batch < 1:
         raise ValueError("a batch must hold at least one row")
@@ -109,7 +111,8 @@ class _Player(DataSourceStreamReader):
         schema = to_arrow_schema(self.schema)
         low, high = partition.start, partition.stop
         with pq.ParquetFile(partition.file, filesystem=files) as parquet:
-            for batch in parquet.iter_batches(row_groups=[partition.row_group], columns=schema.names):
+            batches = parquet.iter_batches(row_groups=[partition.row_group], columns=schema.names)
+            for batch in batches:
                 if high <= 0:
                     return
                 if low < batch.num_rows:

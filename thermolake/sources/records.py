@@ -6,22 +6,60 @@ takes ``NaN``, ``21.5f`` and padded timestamps, and turns the empty id into null
 
 from __future__ import annotations
 
-import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermolake.functions.columns import computed_once
+from thermolake.functions.columns import computed_once, is_finite
 
 TAB = "\t"
 COMMA = ","
 OK = "ok"
 
-# A timestamp has a sign and ten digits at most. A temperature may also have an exponent, and
-# white space around it.
-_TIMESTAMP = r"\A[+-]?[0-9]{1,10}\z"
-_DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+RECORD_COLUMNS = ("id", "epoch_s", "temperature")
+
+# A timestamp has a sign and ten digits at most. A temperature may also have an exponent.
+_TIMESTAMP = r"[+-]?+[0-9]{1,10}+"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+
+
+class _Record:
+    """Expressions on the text of a record.
+
+    One pattern checks a whole record, and its fields are then cut out of the bytes. That is
+    faster than splitting, and a filter on the id can run before any of it.
+    """
+
+    def __init__(self, column: str, delimiter: str) -> None:
+        self.text = F.col(column)
+        self._delimiter = delimiter
+        self._separator = re.escape(delimiter)
+        self._any_field = f"(?>.*?{self._separator})"
+        self._id_and_timestamp = f"{self._any_field}{_TIMESTAMP}{self._separator}"
+
+    def field(self, number: int) -> Column:
+        leading = F.substring_index(self.text, self._delimiter, number)
+        return F.substring_index(leading, self._delimiter, -1) if number > 1 else leading
+
+    def temperature(self) -> Column:
+        """The third field as a number; null unless all three fields have the right form."""
+        padding = rf"(?:(?!{self._separator})\s)*+"
+        third = rf"{padding}{_DECIMAL}{padding}(?:{self._separator}|\z)"
+        is_well_formed = self._begins_with(self._id_and_timestamp + third)
+        return F.when(is_well_formed, self.field(3).try_cast("double"))
+
+    def fault(self) -> Column:
+        """The first rule that a malformed record breaks."""
+        return (
+            F.when(self.text.isNull(), "no_payload")
+            .when(~self._begins_with(self._any_field * 2), "too_few_fields")
+            .when(~self._begins_with(self._id_and_timestamp), "bad_timestamp")
+            .otherwise("bad_temperature")
+        )
+
+    def _begins_with(self, pattern: str) -> Column:
+        return self.text.rlike(rf"(?s)\A{pattern}")
 
 
 def check_records(records: DataFrame, column: str, delimiter: str) -> DataFrame:
@@ -29,23 +67,12 @@ def check_records(records: DataFrame, column: str, delimiter: str) -> DataFrame:
 
     The status of a malformed record names the first rule that it breaks.
     """
-    # Java splits at a plain tab without compiling a pattern, but not at an escaped one.
-    pattern = delimiter if delimiter.isspace() else re.escape(delimiter)
-    sensor, seconds, degrees = (F.get("_fields", index) for index in range(3))
-    temperature = degrees.try_cast("double")
-    status = (
-        F.when(F.isnull("_fields"), "no_payload")
-        .when(degrees.isNull(), "too_few_fields")
-        .when(~seconds.rlike(_TIMESTAMP), "bad_timestamp")
-        .when(degrees.rlike(_DECIMAL) & (F.abs(temperature) < math.inf), OK)
-        .otherwise("bad_temperature")
-    )
-    fields = {"id": sensor, "epoch_s": seconds.try_cast("bigint"), "temperature": temperature}
-    return (
-        records.withColumn("_fields", computed_once(F.split(column, pattern, limit=4)))
-        .withColumn("status", computed_once(status))
-        .withColumns({name: F.when(is_ok(), value) for name, value in fields.items()})
-        .drop("_fields")
+    record = _Record(column, delimiter)
+    is_reading = is_finite("temperature")
+    return _with_fields(records, record).select(
+        *records.columns,
+        F.when(is_reading, OK).otherwise(record.fault()).alias("status"),
+        *(F.when(is_reading, F.col(name)).alias(name) for name in RECORD_COLUMNS),
     )
 
 
@@ -56,7 +83,8 @@ def is_ok() -> Column:
 
 def parse_readings(records: DataFrame, column: str, delimiter: str) -> DataFrame:
     """Replace the text ``column`` by the three fields, skipping malformed records."""
-    return check_records(records, column, delimiter).where(is_ok()).drop(column, "status")
+    parsed = _with_fields(records, _Record(column, delimiter))
+    return parsed.where(is_finite("temperature")).drop(column)
 
 
 def line_readings(lines: DataFrame) -> DataFrame:
@@ -73,3 +101,12 @@ def tick_readings(ticks: DataFrame) -> DataFrame:
     """Polled records as readings, their milliseconds rounded down to seconds."""
     seconds = F.expr("epoch_ms div 1000 - int(epoch_ms % 1000 < 0)")
     return ticks.select("seq", "id", seconds.alias("epoch_s"), "temperature")
+
+
+def _with_fields(records: DataFrame, record: _Record) -> DataFrame:
+    return records.select(
+        "*",
+        record.field(1).alias("id"),
+        record.field(2).try_cast("bigint").alias("epoch_s"),
+        computed_once(record.temperature()).alias("temperature"),
+    )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
+from thermolake.functions.columns import is_finite
 
 READING_SCHEMA = "seq BIGINT, id STRING, epoch_s BIGINT, temperature DOUBLE"
 
@@ -32,6 +32,10 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.location(spark, data_dir).path)
 
+    def row_count(self, spark: SparkSession, data_dir: str) -> int:
+        """The number of stored rows, which Parquet tells without reading a column."""
+        return self.read(spark, data_dir).count()
+
     def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read for work that is costly per row: a small table is dealt out to all cores first."""
         rows = self.read(spark, data_dir)
@@ -61,13 +65,13 @@ TEXT_LINES = Table("text_lines", "seq BIGINT, line STRING")
 DOCUMENTS = Table("documents", "doc_id BIGINT, text STRING")
 
 
+def has_valid_timestamp() -> Column:
+    return F.col("epoch_s").between(-MAX_EPOCH_S, MAX_EPOCH_S)
+
+
 def valid_readings(rows: DataFrame) -> DataFrame:
     """The typed rows that are usable: with an id, a timestamp in seconds and a finite value."""
-    return rows.where(
-        F.isnotnull("id")
-        & F.col("epoch_s").between(-MAX_EPOCH_S, MAX_EPOCH_S)
-        & (F.abs("temperature") < math.inf)
-    )
+    return rows.where(F.isnotnull("id") & has_valid_timestamp() & is_finite("temperature"))
 
 
 def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:

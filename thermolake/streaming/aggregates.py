@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 from thermolake.functions.text import decimal_text
-from thermolake.operators.aggregates import EXTREMES, as_extremes, last_temperatures, reading_counts
+from thermolake.operators import profiles
+from thermolake.operators.aggregates import last_temperatures, reading_counts
 from thermolake.operators.changelog import net_changes, replacements
-from thermolake.operators.grouping import fold, greatest_rows
+from thermolake.operators.grouping import fold
 from thermolake.operators.ranking import as_ranked_rows, top_two
-from thermolake.operators.timeline import ARRIVAL_ORDER
 from thermolake.operators.tokens import character_counts
 from thermolake.sinks.base import Sink, fits_columns
 from thermolake.sinks.keyed import DocumentTable, KeyedTable
@@ -180,36 +180,18 @@ class SensorProfiles(MicroBatchJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         return valid_readings(rows).drop("arrived_at")
 
-    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        profiles = self._updated_profiles(batch.hold(rows), batch)
-        recent_epochs = F.reverse("recent.epoch_s").cast("array<string>")
-        shown = {
-            "last_temperature": F.col("recent")[0]["temperature"],
-            "recent_epochs": F.array_join(recent_epochs, ","),
-        }
-        batch.write("profiles", profiles.withColumns(shown))
-
-    def _updated_profiles(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
-        """The extremes and the ``recent`` readings, newest first, of the sensors in the batch."""
-        recent = greatest_rows(readings, ["id"], ARRIVAL_ORDER, self.recent_count).select(
-            "id", F.array(F.struct("seq", "epoch_s", "temperature")).alias("recent")
-        )
-        extremes = fold(as_extremes(readings, "id"), ["id"], EXTREMES)
-        parts = recent.unionByName(extremes, allowMissingColumns=True)
-        state = batch.state("profiles", parts.schema.simpleString())
-
-        def newest_few(lists: str) -> Column:
-            newest_first = F.sort_array(F.flatten(F.collect_list(lists)), asc=False)
-            return F.slice(newest_first, 1, self.recent_count)
-
-        both = parts.unionByName(state.look_up(readings.select("id")))
-        profiles = batch.hold_for_state(fold(both, ["id"], {"recent": newest_few, **EXTREMES}))
-        state.upsert(profiles)
-        return profiles
+    def process(self, readings: DataFrame, batch: MicroBatch) -> None:
+        updated = batch.hold(profiles.build_profiles(readings, self.recent_count))
+        state = batch.state("profiles", profiles.PROFILE_SCHEMA)
+        if not state.is_new():
+            both = updated.unionByName(state.look_up(updated.select("id")))
+            updated = batch.hold_for_state(profiles.merge_profiles(both, self.recent_count))
+        state.upsert(updated)
+        batch.write("profiles", profiles.present_profiles(updated))
 
 
 class CountHistogram(MicroBatchJob):
-    """Keep how many sensors have each number of readings, by consuming the changes of the counts."""
+    """Keep how many sensors have each number of readings, from the changes of their counts."""
 
     feed = READINGS
     needs_order = False

@@ -17,7 +17,15 @@ from thermolake.sinks.logs import AppendLog
 from thermolake.sources.tables import READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob
 from thermolake.streaming.state import MicroBatch
-from thermolake.streaming.steps import END_OF_TIME, LONG_AGO, newest_s, not_behind, state_of_sensors
+from thermolake.streaming.steps import (
+    END_OF_TIME,
+    LONG_AGO,
+    new_rows,
+    newest_s,
+    not_behind,
+    state_of_sensors,
+    with_remembered,
+)
 from thermolake.streaming.topics import TopicJob
 
 # The wording of a rise alert; it takes the sensor's id and the seconds of rising.
@@ -28,9 +36,13 @@ _LAST_READING = "id STRING, seq BIGINT, temperature DOUBLE"
 
 @dataclass(kw_only=True)
 class JumpAlerts(TopicJob):
-    """Alert when consecutive messages of a sensor differ by more than ``threshold`` degrees."""
+    """Alert when consecutive messages of a sensor differ by more than ``threshold`` degrees.
+
+    A sensor's first reading is compared with ``initial``; without one it never alerts.
+    """
 
     threshold: float = alerts.JUMP_DEGREES
+    initial: float | None = None
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         columns = "seq BIGINT, id STRING, last_temperature DOUBLE, new_temperature DOUBLE"
@@ -40,11 +52,12 @@ class JumpAlerts(TopicJob):
         self.alert(self.once(rows, batch), batch)
 
     def alert(self, readings: DataFrame, batch: MicroBatch) -> None:
-        """A remembered reading is the first of its sensor in the batch, so it never alerts."""
+        """Compare held ``readings`` with each other and with the last ones of earlier batches."""
         state = batch.state("last_readings", _LAST_READING)
         earlier = state_of_sensors(state, readings, batch)
-        both = readings.select(*earlier.columns).unionByName(earlier)
-        batch.write("alerts", alerts.jumps(in_arrival_order(both, batch.row_count), self.threshold))
+        both = with_remembered(readings.select(*earlier.columns), earlier)
+        jumps = alerts.jumps(in_arrival_order(both, batch.row_count), self.threshold, self.initial)
+        batch.write("alerts", new_rows(jumps))
         state.upsert(last_temperatures(readings))
 
 

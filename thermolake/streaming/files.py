@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
+from thermolake.functions.columns import sql_string
 from thermolake.functions.ids import HASH_FACTOR, register_id_functions
-from thermolake.functions.text import decimal_text, reading_line, record_string, sql_string
+from thermolake.functions.text import decimal_text, reading_line, record_string
 from thermolake.sinks.base import Sink
 from thermolake.sinks.logs import AppendLog, CsvLog, JsonLog, TextLog
 from thermolake.sources.files import count_splits, number_lines, stream_lines
-from thermolake.sources.records import TAB, check_records, is_ok, line_readings
+from thermolake.sources.records import OK, TAB, check_records, is_ok, line_readings
 from thermolake.sources.tables import LINES, READING_SCHEMA, Table
-from thermolake.streaming.job import MicroBatchJob, QueryJob
+from thermolake.streaming.job import MicroBatchJob, QueryJob, StreamJob
 from thermolake.streaming.state import MicroBatch
 
 READINGS_VIEW = "file_readings"
@@ -29,14 +30,22 @@ def register_readings(lines: DataFrame) -> DataFrame:
     return readings
 
 
-class NumberLines(MicroBatchJob):
-    """Turn plain text files into the numbered lines that the other file jobs take as their source.
+def checked_records(ingest: StreamJob) -> DataFrame:
+    """The readings and the quarantine of an ingest job together, each row with its ``status``."""
+    readings = ingest.read("readings").withColumn("status", F.lit(OK))
+    return readings.unionByName(ingest.read("quarantine"), allowMissingColumns=True)
 
-    Their source is then ``<output>/lines/batch=*``.
-    """
+
+class NumberLines(MicroBatchJob):
+    """Turn plain text files into the numbered lines that the other file jobs take as input."""
 
     feed = LINES
 
+    @property
+    def numbered_lines(self) -> str:
+        """The ``source`` of a job that follows this one."""
+        return f"{self.output}/lines/batch=*"
+
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         return {"lines": AppendLog(folder / "lines", LINES.schema)}
 
@@ -113,7 +122,10 @@ class ExportDocuments(QueryJob):
 
 @dataclass(kw_only=True)
 class ExportTemperatures(QueryJob):
-    """Append each reading's id and temperature to delimited files."""
+    """Append the id and temperature of the table ``file_readings`` to delimited files.
+
+    The files only grow, so a job with an updating result refuses them as its sink.
+    """
 
     delimiter: str = ";"
 
@@ -124,7 +136,8 @@ class ExportTemperatures(QueryJob):
         return {"temperatures": CsvLog(folder / "temperatures", columns, self.delimiter)}
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return line_readings(lines).select("id", "temperature")
+        register_readings(lines)
+        return self.spark.table(READINGS_VIEW).select("id", "temperature")
 
 
 @dataclass(kw_only=True)

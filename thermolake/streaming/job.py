@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 from typing import Any, ClassVar
 
@@ -87,14 +87,13 @@ class StreamJob(ABC):
 
         ``final`` declares that no input will ever follow, which releases results that still wait.
         """
-        for restarts_left in range(restarts, -1, -1):
-            try:
-                return self._drain(final)
-            except StreamingQueryException:
-                if not restarts_left:
-                    raise
-                log.warning("%s failed and resumes in %s s", type(self).__name__, pause_s)
-                time.sleep(pause_s)
+        self._resuming(lambda: self._drain(final), restarts, pause_s)
+
+    def serve(self, every: str, restarts: int = 0, pause_s: float = 5.0) -> None:
+        """Run a batch at an interval such as ``"1 minute"``, until the query is stopped."""
+        self._resuming(
+            lambda: self.start(processingTime=every).awaitTermination(), restarts, pause_s
+        )
 
     def read(self, name: str) -> DataFrame:
         """What a folder output holds now."""
@@ -109,6 +108,15 @@ class StreamJob(ABC):
     def _drain(self, final: bool) -> None:
         self.start(availableNow=True).awaitTermination()
 
+    def _resuming(self, attempt: Callable[[], None], restarts: int, pause_s: float) -> None:
+        for _ in range(restarts):
+            try:
+                return attempt()
+            except StreamingQueryException:
+                log.warning("%s failed and resumes in %s s", type(self).__name__, pause_s)
+                time.sleep(pause_s)
+        return attempt()
+
 
 class QueryJob(StreamJob):
     """A job whose ``transform`` gives its only output."""

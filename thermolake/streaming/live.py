@@ -91,7 +91,8 @@ class LiveSystems:
             messages = topic_messages(spark, options)
             return job_class(spark, messages, output, progress, sinks=sinks, redelivers=False)
         if job_class.feed is TEXT_LINES:
-            return job_class(spark, socket_lines(spark, *self.socket), output, progress, sinks=sinks)
+            lines = socket_lines(spark, *self.socket)
+            return job_class(spark, lines, output, progress, sinks=sinks)
         raise ValueError(f"the route {route} needs the location of its {job_class.feed.name}")
 
     def _topic(self, name: str) -> KafkaTopic:

@@ -1,0 +1,143 @@
+"""Jobs on Spark's own watermark and state store, for feeds that come in small, frequent batches.
+
+Each batch is a single query here, whereas the jobs in :mod:`thermolake.streaming.windows` run
+several. The price is that the watermark moves only between batches: whether a late reading still
+counts depends on where the batches fall, and one that does not is discarded. Spark reports their
+number as ``numRowsDroppedByWatermark``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import islice
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from thermolake.folders import Folder
+from thermolake.functions.times import interval, window_start
+from thermolake.operators.alerts import SILENCE_S
+from thermolake.operators.windows import EXTREMES_SCHEMA, window_extremes
+from thermolake.sinks.base import Sink
+from thermolake.sinks.logs import AppendLog
+from thermolake.sources.tables import READINGS, valid_readings
+from thermolake.streaming.job import QueryJob
+
+# This many Arrow batches, a million rows by default, are reduced together before the shuffle.
+BATCHES_PER_REDUCTION = 100
+
+# The first and the last millisecond of a stretch in which a sensor was heard without a timeout.
+Stretch = tuple[int, int]
+
+
+@dataclass(kw_only=True)
+class WatermarkedWindows(QueryJob):
+    """Append each sensor's event-time windows once Spark's watermark has passed their end.
+
+    A ``delay_s`` of zero suits a feed whose timestamps ascend.
+    """
+
+    size_s: int = 15
+    slide_s: int = 15
+    offset_s: int = 0
+    delay_s: int = 3
+
+    feed = READINGS
+    needs_order = True
+
+    def outputs(self, folder: Folder) -> dict[str, Sink]:
+        return {"windows": AppendLog(folder / "windows", EXTREMES_SCHEMA)}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        readings = valid_readings(rows).withColumn("ts", F.timestamp_seconds("epoch_s"))
+        timed = readings.withWatermark("ts", interval(self.delay_s))
+        return window_extremes(timed, "ts", self.size_s, self.slide_s, self.offset_s)
+
+
+@dataclass(kw_only=True)
+class SensorPresence(QueryJob):
+    """Log when each sensor comes online, and when it has been unheard for ``timeout_s``.
+
+    Any row counts as a sign of life, at its time of arrival, so a sensor with a wrong clock or a
+    broken probe is still seen. A timer takes a sensor offline even if it never reports again.
+    """
+
+    timeout_s: int = SILENCE_S
+    delay_s: int = 3
+
+    feed = READINGS
+    needs_order = True
+
+    def outputs(self, folder: Folder) -> dict[str, Sink]:
+        columns = "id STRING, changed_at TIMESTAMP, is_online BOOLEAN"
+        return {"changes": AppendLog(folder / "changes", columns)}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        timeout_ms, heard_ms = self.timeout_s * 1000, F.unix_millis("arrived_at")
+        return (
+            rows.where(F.isnotnull("id"))
+            .select("id", heard_ms.alias("ms"), window_start(heard_ms, timeout_ms).alias("cell"))
+            .mapInArrow(_reduce_to_stretches, "id STRING, first_ms BIGINT, last_ms BIGINT")
+            .withColumn("last_heard", F.timestamp_millis("last_ms"))
+            .withWatermark("last_heard", interval(self.delay_s))
+            .groupBy("id")
+            .applyInPandasWithState(
+                partial(_follow_sensor, timeout_ms),
+                outputStructType="id STRING, changed_ms BIGINT, is_online BOOLEAN",
+                stateStructType="firsts ARRAY<BIGINT>, lasts ARRAY<BIGINT>, is_online BOOLEAN",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            )
+            .select("id", F.timestamp_millis("changed_ms").alias("changed_at"), "is_online")
+        )
+
+
+def _reduce_to_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one row per sensor and cell of time, so that a busy sensor shuffles little."""
+    while chunk := list(islice(batches, BATCHES_PER_REDUCTION)):
+        cells = pa.Table.from_batches(chunk).group_by(["id", "cell"], use_threads=False)
+        ends = cells.aggregate([("ms", "min"), ("ms", "max")]).select(["id", "ms_min", "ms_max"])
+        yield from ends.rename_columns(["id", "first_ms", "last_ms"]).to_batches()
+
+
+def _follow_sensor(
+    timeout_ms: int, key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Emit the changes that the watermark has passed, and set a timer for the next one."""
+    firsts, lasts, is_online = state.get if state.exists else ([], [], False)
+    stretches = list(zip(firsts, lasts))
+    for part in arrivals:
+        arrived = zip(part["first_ms"].tolist(), part["last_ms"].tolist())
+        stretches = _joined([*stretches, *arrived], timeout_ms)
+
+    changes = []
+    for first, last in stretches:
+        changes += [(first, True), (last + timeout_ms, False)]
+    unannounced = changes[1:] if is_online else changes
+    watermark_ms = state.getCurrentWatermarkMs()
+    due = [(*key, *change) for change in unannounced if change[0] < watermark_ms]
+
+    if len(due) == len(unannounced):
+        state.remove()
+    else:
+        next_ms, comes_online = unannounced[len(due)]
+        firsts, lasts = zip(*(ends for ends in stretches if ends[1] + timeout_ms >= watermark_ms))
+        state.update((list(firsts), list(lasts), not comes_online))
+        state.setTimeoutTimestamp(max(next_ms, 1))
+    if due:
+        yield pd.DataFrame(due, columns=["id", "changed_ms", "is_online"])
+
+
+def _joined(stretches: list[Stretch], timeout_ms: int) -> list[Stretch]:
+    joined: list[Stretch] = []
+    for first, last in sorted(stretches):
+        if joined and first - joined[-1][1] <= timeout_ms:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], last))
+        else:
+            joined.append((first, last))
+    return joined

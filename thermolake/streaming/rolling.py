@@ -53,9 +53,7 @@ class RollingMinimum(MicroBatchJob):
         return {"minima": AppendLog(folder / "minima", columns)}
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        # The test on the whole line reaches the scan and spares parsing the other sensors' lines.
-        likely = lines.where(F.col("line").startswith(self.prefix))
-        return with_id_prefix(line_readings(likely), self.prefix)
+        return with_id_prefix(line_readings(lines), self.prefix)
 
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
         running = partial(continue_running, batch=batch)

@@ -85,18 +85,24 @@ def after_recent(
     earlier = state_of_sensors(state, readings, batch).select(F.inline("recent"))
     recent = greatest_rows(readings.unionByName(earlier), ["id"], order, depth)
     state.upsert(recent.groupBy("id").agg(F.collect_list(F.struct("*")).alias("recent")))
-    return Timeline(_with_remembered(readings, earlier), ["id"], order, batch.row_count)
+    return Timeline(with_remembered(readings, earlier), ["id"], order, batch.row_count)
 
 
 def continue_running(rows: DataFrame, folds: Folds, batch: MicroBatch) -> DataFrame:
     """Fold columns per sensor in order of arrival, over the whole feed so far."""
     totals = {"seq": F.max, **folds}
     state = batch.state("totals", fold(rows, ["id"], totals).schema.simpleString())
-    both = _with_remembered(rows, state_of_sensors(state, rows, batch))
+    both = with_remembered(rows, state_of_sensors(state, rows, batch))
     state.upsert(fold(both, ["id"], totals))
     return new_rows(in_arrival_order(both, batch.row_count).running(folds))
 
 
+def with_remembered(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's rows and the remembered ones, marked so that :func:`new_rows` can drop them."""
+    marked = earlier.withColumn(REMEMBERED, F.lit(True))
+    return rows.withColumn(REMEMBERED, F.lit(False)).unionByName(marked)
+
+
 def new_rows(rows: DataFrame) -> DataFrame:
     """Drop the remembered rows that a step put in front of the batch."""
     return rows.where(~F.col(REMEMBERED)).drop(REMEMBERED)
@@ -120,11 +126,6 @@ def stored_windows(state: StateTable, keys: DataFrame, start: str) -> DataFrame:
     return rows.where(is_touched)
 
 
-def _with_remembered(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    marked = earlier.withColumn(REMEMBERED, F.lit(True))
-    return rows.withColumn(REMEMBERED, F.lit(False)).unionByName(marked)
-
-
 def _covering_stretches(hours: list[int]) -> list[tuple[int, int]]:
     """The first and last hour of a few stretches that leave out the widest gaps in ``hours``."""
     gaps = [(left, right) for left, right in zip(hours, hours[1:]) if right - left > HOUR_S]

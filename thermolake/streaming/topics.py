@@ -30,6 +30,10 @@ from thermolake.streaming.steps import first_deliveries
 
 log = logging.getLogger(__name__)
 
+FILE_TABLE = "file_table"
+TOPIC_TABLE = "topic_table"
+FORWARDED_TABLE = "forwarded_table"
+
 
 @dataclass(kw_only=True)
 class TopicJob(MicroBatchJob):
@@ -85,7 +89,10 @@ class PublishRecords(TopicJob):
 
 @dataclass(kw_only=True)
 class ForwardSensor(TopicJob):
-    """Forward one sensor's id and temperature to a second topic as comma-separated messages."""
+    """Forward one sensor's id and temperature to a second topic as comma-separated messages.
+
+    SQL can read the two topics as the tables ``topic_table`` and ``forwarded_table``.
+    """
 
     sensor_id: str = "s1"
 
@@ -93,9 +100,10 @@ class ForwardSensor(TopicJob):
         return {"messages": AppendLog(folder / "messages", "seq BIGINT, payload STRING")}
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        # The prefix test reaches the scan and spares parsing the other sensors' messages.
-        likely = messages.where(F.col("payload").startswith(self.sensor_id + self.delimiter))
-        return routing.with_id(super().transform(likely), self.sensor_id)
+        declare_topic_table(TOPIC_TABLE, messages, self.delimiter)
+        chosen = routing.with_id(self.spark.table(TOPIC_TABLE), self.sensor_id)
+        chosen.select("id", "temperature", "seq").createOrReplaceTempView(FORWARDED_TABLE)
+        return self.spark.table(FORWARDED_TABLE)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         payload = F.concat_ws(COMMA, "id", decimal_text("temperature"))
@@ -154,13 +162,13 @@ class QueryDeclaredTables(TopicJob):
         return {"records": AppendLog(folder / "records", columns)}
 
     def file_query(self) -> DataFrame:
-        declare_file_table(self.spark, "file_table", self.text_files)
-        query = "SELECT 'file' AS origin, id, temperature FROM file_table WHERE id = :sensor_id"
+        declare_file_table(self.spark, FILE_TABLE, self.text_files)
+        query = f"SELECT 'file' AS origin, id, temperature FROM {FILE_TABLE} WHERE id = :sensor_id"
         return self.spark.sql(query, args={"sensor_id": self.sensor_id})
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        declare_topic_table("topic_table", messages, self.delimiter)
-        return self.spark.sql("SELECT 'topic' AS origin, * FROM topic_table")
+        declare_topic_table(TOPIC_TABLE, messages, self.delimiter)
+        return self.spark.sql(f"SELECT 'topic' AS origin, * FROM {TOPIC_TABLE}")
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         records = self.once(rows, batch)

@@ -15,13 +15,16 @@ from thermolake.folders import Folder
 from thermolake.operators import sessions, windows
 from thermolake.operators.aggregates import EXTREMES, as_extremes
 from thermolake.operators.grouping import fold
+from thermolake.operators.routing import with_id
 from thermolake.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline
 from thermolake.operators.watermarks import (
     LATE_ACCEPTED,
     LATE_DROPPED,
+    MARKER_ID,
     ON_TIME,
     LatenessPolicy,
     has_lateness,
+    punctuated_watermarks,
 )
 from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.base import Sink
@@ -106,9 +109,9 @@ class MovingAverage(MicroBatchJob):
 class SessionWindows(MicroBatchJob):
     """Append each session once no accepted late reading can extend it or join it to another."""
 
-    gap_s: int = 30
-    delay_s: int = 3
-    allowed_lateness_s: int = 60
+    gap_s: int = sessions.SESSION_GAP_S
+    delay_s: int = LatenessPolicy.delay_s
+    allowed_lateness_s: int = LatenessPolicy.allowed_lateness_s
 
     feed = READINGS
 
@@ -140,9 +143,9 @@ class SessionWindows(MicroBatchJob):
 class LateWindowJob(MicroBatchJob):
     """A job on tumbling windows that take late readings for a while after they have closed."""
 
-    window_s: int = 15
-    delay_s: int = 3
-    allowed_lateness_s: int = 60
+    window_s: int = LatenessPolicy.window_s
+    delay_s: int = LatenessPolicy.delay_s
+    allowed_lateness_s: int = LatenessPolicy.allowed_lateness_s
 
     @property
     def policy(self) -> LatenessPolicy:
@@ -232,3 +235,27 @@ class WindowFirings(LateWindowJob):
         results = Timeline(steps, ["window_start", "id"], ARRIVAL_ORDER).running(EXTREMES)
         batch.write("firings", results.where(is_late | closes_now).withColumns(firing))
         state.replace(fold(steps.where(~self.policy.is_expired(watermark_s)), WINDOW_KEY, summary))
+
+
+@dataclass(kw_only=True)
+class MarkerWatermark(MicroBatchJob):
+    """Give each reading a watermark that only one trusted sensor advances, and flag late ones."""
+
+    marker_id: str = MARKER_ID
+    delay_s: int = 60
+
+    feed = READINGS
+
+    def outputs(self, folder: Folder) -> dict[str, Sink]:
+        columns = "seq BIGINT, id STRING, epoch_s BIGINT, watermark_s BIGINT, is_late BOOLEAN"
+        return {"readings": AppendLog(folder / "readings", columns)}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return valid_readings(rows).select("seq", "id", "epoch_s")
+
+    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        readings, start_s = batch.hold(rows), batch.marks.get("marker_s")
+        traced = punctuated_watermarks(readings, self.marker_id, self.delay_s, start_s)
+        batch.write("readings", traced)
+        markers = with_id(readings, self.marker_id)
+        batch.advance("marker_s", markers.agg(F.max("epoch_s")).first()[0])
