@@ -104,7 +104,7 @@ def test_time_buckets_round_down_before_1970_too(spark):
         "s",
         times.window_start("s", 15).alias("start"),
         times.window_end("s", 15).alias("end"),
-        F.unix_seconds(times.hour_start("timestamp_seconds(s)")).alias("hour"),
+        F.unix_seconds(times.hour_start(F.timestamp_seconds("s"))).alias("hour"),
         times.local_day("s").alias("day"),
     )
     zone = datetime.timezone(datetime.timedelta(hours=8))

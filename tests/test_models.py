@@ -220,7 +220,8 @@ def test_busiest_sensors(spark, data_dir):
 
 
 @pytest.mark.parametrize("size", [0, 100_000])
-def test_busiest_sensors_among_more_ids_than_counters(spark, size):
+def test_busiest_sensors_among_more_ids_than_counters(spark, configure, size):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     sensor = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 201 = 1 THEN 'quiet' ELSE string(id) END"
     rows = spark.range(size, numPartitions=4).selectExpr(f"{sensor} AS id")
     assert_busiest(sketches.busiest_sensors(rows), rows)

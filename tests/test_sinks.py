@@ -47,6 +47,7 @@ def test_keyed_table_never_removes_what_an_earlier_run_wrote(spark, folder):
         KeyedTable(folder, PAIRS).replace(frame(spark, PAIRS, [(str(version), version)]))
     assert tuples(KeyedTable(folder, PAIRS).read()) == [("2", 2)]
     assert len(folder.names()) == 3
+    assert KeyedTable(folder, PAIRS).superseded() == [f"{folder.path}/versions=0-0"]
 
 
 def test_a_named_version_is_written_once_and_nulls_overwrite(spark, folder):

@@ -10,11 +10,21 @@ from tests.building import Deployment, tuples
 from tests.comparing import assert_matches_sql
 from thermolake import settings
 from thermolake.folders import Folder
+from thermolake.operators.changelog import net_changes
 from thermolake.plans import file_feed, topic_feed
 from thermolake.plans.expected import expected_sql, with_shared_relations
 from thermolake.sinks.logs import CsvLog
 from thermolake.sources.tables import LINES
-from thermolake.streaming import aggregates, alerts, files, monitoring, rollups, topics, windows
+from thermolake.streaming import (
+    aggregates,
+    alerts,
+    changelogs,
+    files,
+    monitoring,
+    rollups,
+    topics,
+    windows,
+)
 from thermolake.streaming.replay import replay
 
 
@@ -108,6 +118,19 @@ def test_a_late_reading_replaces_the_published_window_until_it_expires(deploy):
     assert job.read("late") == [(6, "a", 3, 3.0)]
 
 
+def test_a_partition_with_low_offsets_does_not_make_the_others_late(deploy, tiny_slices):
+    def punctual(first_seq, sensor, seconds):
+        return [(first_seq + s, s * 1_000_000, f"{sensor},{s},1") for s in seconds]
+
+    job = deploy(windows.SeparateLateReadings, redelivers=False, partitioned=True)
+    job.run(punctual(0, "low", [0, 200]) + punctual(9000, "high", [100, 300]))
+    job.run(punctual(0, "low", [400]) + messages(9999, ("high", 7, 1), arrived_s=350))
+
+    accepted = job.read("accepted", "seq", "epoch_s")
+    assert accepted == [(1, 0), (2, 100), (3, 200), (4, 300), (6, 400)]
+    assert job.read("late", "seq", "epoch_s") == [(5, 7)]
+
+
 def test_a_late_reading_joins_two_sessions(deploy):
     job = deploy(windows.SessionWindows)
     job.run(typed(1, ("a", 0, 3.0), ("a", 60, 2.0), ("b", 93, 1.0)))
@@ -158,6 +181,19 @@ def test_the_filler_in_second_place_gives_way_to_a_negative_reading(deploy):
     assert job.read("ranks") == [("a", 1, -5.0), ("a", 2, -7.0)]
 
 
+def test_a_retraction_repeats_the_added_mean_exactly_across_failures(
+    deploy, tiny_slices, crash_after_publishing
+):
+    job = deploy(changelogs.AverageChangelog)
+    job.deliver(typed(0, *(("a", 0, n / 7) for n in range(50))))
+    crash_after_publishing.add("changes")
+    job.job().run(restarts=1, pause_s=0)
+    job.run(typed(50, *(("a", 0, n / 7) for n in range(50, 99))))
+
+    current = net_changes(job.job().read("changes"), "id", "temp_avg")
+    assert tuples(current) == [("a", pytest.approx(7.0), 1)]
+
+
 def test_the_monitor_survives_a_failure_after_each_of_its_writes(deploy, crash_after_publishing):
     job = deploy(monitoring.Monitor)
     job.run(messages(1, ("a", 0, 1), ("b", 0, 1)))

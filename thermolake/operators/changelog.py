@@ -36,13 +36,27 @@ def count_changes(readings: DataFrame, running: Running = running_per_sensor) ->
 
 
 def average_changes(timeline: Timeline) -> DataFrame:
-    """The log of each sensor's running mean temperature, along a timeline in arrival order.
+    """The log of each sensor's running mean temperature, along a timeline in arrival order."""
+    return changes_of_sums(running_sums(timeline.select(*mean_terms())))
+
+
+def mean_terms() -> tuple[Column, Column]:
+    """What a reading adds to a mean: its temperature to the ``total``, and one to ``n``."""
+    return F.col("temperature").alias("total"), F.lit(1).cast("bigint").alias("n")
+
+
+def running_sums(terms: Timeline) -> DataFrame:
+    """Add up :func:`mean_terms` so far; ``next_seq`` is the sensor's following reading."""
+    slices = terms.cut()
+    return slices.running({"total": F.sum, "n": F.sum}, next_seq=slices.successor("seq"))
+
+
+def changes_of_sums(sums: DataFrame) -> DataFrame:
+    """The log of the means of :func:`running_sums`.
 
     A mean is computed once, and both added at its reading and retracted at the next one. A
     retraction therefore repeats the added value to the last bit.
     """
-    slices = timeline.select(F.col("temperature").alias("total"), F.lit(1).alias("n")).cut()
-    sums = slices.running({"total": F.sum, "n": F.sum}, next_seq=slices.successor("seq"))
     log = replacements(sums, "seq", old=F.col("next_seq"), new=F.col("seq"))
     return log.select("seq", "is_add", "id", (F.col("total") / F.col("n")).alias("temp_avg"))
 

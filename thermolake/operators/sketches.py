@@ -64,7 +64,8 @@ def busiest_sensors(rows: DataFrame, share: float = 0.01) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "id", counters).alias("sketch"),
         )
     )
-    merged = groups.agg(
+    # Without a grouping key, Spark fails to merge the sketches when a partition is empty.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.sum("row_count").alias("row_count"),
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
     )

@@ -43,7 +43,7 @@ EVENT_ORDER = ("epoch_s", "seq")
 SLICES_PER_PARTITION = 16
 SAMPLES_PER_SLICE = 16
 
-# The sample holds about this many positions at most, whatever the size of the data.
+# The sample holds this many positions at most, whatever the size of the data.
 MAX_SAMPLES = 2**19
 
 
@@ -115,7 +115,7 @@ class Timeline:
 
         fraction = min(1.0, slices * samples_per_slice / row_count)
         sampled = self.rows.select(*self.keys, *self.order).sample(fraction, seed=0)
-        sample = sorted(set(zip(*sampled.toArrow().to_pydict().values())))
+        sample = sorted(set(zip(*sampled.limit(MAX_SAMPLES).toArrow().to_pydict().values())))
         slice_size = max(len(sample) // slices, lookback, 1)
         cuts = []
         for _, members in groupby(sample, key=lambda position: position[: len(self.keys)]):

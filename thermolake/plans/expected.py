@@ -12,8 +12,10 @@ _FOLDER = files(__package__) / "sql"
 
 # Plans that reach the result of another plan in a different way.
 _SAME_RESULT_AS = {
+    "average_changelog_stream": "average_changelog",
     "count_windows_stream": "count_windows",
     "moving_average_sql": "moving_average",
+    "top_two_changelog_stream": "top_two_changelog",
     "tumbling_stats_sql": "tumbling_stats",
     "watermark_punctuated_stream": "watermark_punctuated",
 }

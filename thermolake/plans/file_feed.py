@@ -9,7 +9,7 @@ from thermolake.folders import scratch
 from thermolake.operators.routing import union_labelled
 from thermolake.sources.records import RECORD_COLUMNS
 from thermolake.sources.tables import LINES, STORED_COUNTS
-from thermolake.streaming import aggregates, files, rolling, windows
+from thermolake.streaming import aggregates, changelogs, files, rolling, windows
 from thermolake.streaming.replay import Replay, replay
 
 
@@ -55,7 +55,7 @@ def file_to_semicolon_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of retractions and additions of each sensor's number of readings."""
-    return replay(spark, data_dir, rolling.CountChangelog).read("changes")
+    return replay(spark, data_dir, changelogs.CountChangelog).read("changes")
 
 
 def file_count_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from thermolake.folders import scratch
 from thermolake.sources import recording
 from thermolake.sources.tables import STORED_TEMPERATURES, TICKS
-from thermolake.streaming import aggregates, alerts, low_latency, rolling, rollups, windows
+from thermolake.streaming import (
+    aggregates,
+    alerts,
+    changelogs,
+    low_latency,
+    rolling,
+    rollups,
+    windows,
+)
 from thermolake.streaming.playback import PlayBackTicks
 from thermolake.streaming.replay import Replay, replay
 
 PLAYBACK_BATCHES = 3
+SHARDS_PER_CORE = 16
 
 
 def arrival_tumbling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +73,16 @@ def sensor_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, aggregates.SensorProfiles, deliveries=2).read("profiles")
 
 
+def average_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retractions and additions of each sensor's mean temperature, logged on the stream."""
+    return replay(spark, data_dir, changelogs.AverageChangelog).read("changes")
+
+
+def top_two_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retractions and additions of each sensor's two highest temperatures, on the stream."""
+    return replay(spark, data_dir, changelogs.TopTwoChangelog).read("changes")
+
+
 def count_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sensors have each number of readings, after the earlier counts were retracted."""
     return replay(spark, data_dir, aggregates.CountHistogram, deliveries=2).read("histogram")
@@ -76,7 +95,8 @@ def silence_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_presence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sensor came online, and when it had been unheard for a minute."""
-    return replay(spark, data_dir, low_latency.SensorPresence).read("changes")
+    shards = SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    return replay(spark, data_dir, low_latency.SensorPresence, shards=shards).read("changes")
 
 
 def status_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,16 @@ class KeyedTable(FolderSink):
             rows = _existing(self._newest_per_key(rows))
         return rows.select(*self.schema.names)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor its previous version needs any more.
+
+        A writer removes only those that it has made itself; housekeeping may delete the rest.
+        """
+        current = self._stored()
+        previous = self._stored(before=current[0].last) if current else []
+        needed = {part.name for part in current + previous}
+        return [(self.folder / name).path for name in self.folder.names() if name not in needed]
+
     def _stored(self, before: int | None = None) -> list[Versions]:
         """The fewest folders that make up the table, newest first."""
         parts = map(Versions.from_name, self.folder.names())

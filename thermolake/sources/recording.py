@@ -22,6 +22,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from thermolake.folders import Folder
+
 _BEGINNING = {"file": 0, "row": 0}
 
 
@@ -38,7 +40,9 @@ def play(
         raise ValueError("a batch must hold at least one row")
     spark.dataSource.register(RecordingSource)
     reader = spark.readStream.format(RecordingSource.name()).schema(schema)
-    return reader.load(path, rowsPerBatch=rows_per_batch, cursor=cursor)
+    return reader.load(
+        Folder(spark, path).uri(), rowsPerBatch=rows_per_batch, cursor=Folder(spark, cursor).uri()
+    )
 
 
 class RecordingSource(DataSource):

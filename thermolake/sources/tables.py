@@ -41,7 +41,7 @@ class Table:
         rows = self.read(spark, data_dir)
         cores = spark.sparkContext.defaultParallelism
         is_small = self.location(spark, data_dir).size() < cores * SPREAD_BELOW_BYTES_PER_CORE
-        return rows.repartition(cores) if is_small else rows
+        return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
     def stream(self, spark: SparkSession, location: str, max_bytes: int | None = None) -> DataFrame:
         """Stream the files that appear at ``location``: a folder, a pattern or a single file."""

@@ -145,7 +145,7 @@ class SilenceAlerts(MicroBatchJob):
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
         state = batch.state("running_timeouts", sessions.SPAN_SCHEMA, ["id", "last_s"])
         kept = not_behind(batch.hold(readings), batch, self.delay_s)
-        spans = batch.hold_for_state(sessions.as_spans(kept).unionByName(state.read()))
+        spans = sessions.as_spans(kept).unionByName(state.read())
         watermark_s = newest_s(batch) - self.delay_s
         silences = sessions.silences(spans, self.timeout_s)
         batch.write("alerts", silences.where(F.col("alert_epoch_s") < watermark_s))

@@ -18,7 +18,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass, field
 from typing import Any, ClassVar
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -30,6 +29,8 @@ from thermolake.streaming.state import JobState, MicroBatch
 
 log = logging.getLogger(__name__)
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @dataclass
 class StreamJob(ABC):
@@ -112,8 +113,9 @@ class StreamJob(ABC):
         for _ in range(restarts):
             try:
                 return attempt()
-            except StreamingQueryException:
-                log.warning("%s failed and resumes in %s s", type(self).__name__, pause_s)
+            except Exception as failure:
+                reason = str(failure).partition("\n")[0]
+                log.warning("%s resumes in %s s after: %s", type(self).__name__, pause_s, reason)
                 time.sleep(pause_s)
         return attempt()
 
@@ -145,7 +147,13 @@ class MicroBatchJob(StreamJob):
         return super().start(**trigger)
 
     def _connect(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._process_numbered)
+        def on_batch(rows: DataFrame, number: int) -> None:
+            # This is the query's own copy of the session. The setting lets Spark merge the small
+            # partitions of held rows too, which would otherwise each become a file.
+            rows.sparkSession.conf.set(_MERGE_CACHED_PARTITIONS, "true")
+            self._process_numbered(rows, number)
+
+        return writer.foreachBatch(on_batch)
 
     def _drain(self, final: bool) -> None:
         # A job that needs no order holds nothing back, so the end of its input changes nothing.

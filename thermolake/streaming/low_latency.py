@@ -31,8 +31,11 @@ from thermolake.streaming.job import QueryJob
 # This many Arrow batches, a million rows by default, are reduced together before the shuffle.
 BATCHES_PER_REDUCTION = 100
 
-# The first and the last millisecond of a stretch in which a sensor was heard without a timeout.
-Stretch = tuple[int, int]
+# A stretch is a time in which a sensor was heard without a timeout. This is how two of them join,
+# and how the state holds those that have not timed out yet.
+_STRETCH = {"first_ms": "min", "last_ms": "max", "announced": "max"}
+_SHARD_STATE = """id ARRAY<STRING>, first_ms ARRAY<BIGINT>, last_ms ARRAY<BIGINT>,
+                  announced ARRAY<BOOLEAN>"""
 
 
 @dataclass(kw_only=True)
@@ -65,10 +68,14 @@ class SensorPresence(QueryJob):
 
     Any row counts as a sign of life, at its time of arrival, so a sensor with a wrong clock or a
     broken probe is still seen. A timer takes a sensor offline even if it never reports again.
+
+    A call into Python costs milliseconds, so sensors are followed in ``shards`` rather than one
+    by one. Choose enough for a few thousand sensors each, and keep the number across restarts.
     """
 
     timeout_s: int = SILENCE_S
     delay_s: int = 3
+    shards: int = 256
 
     feed = READINGS
     needs_order = True
@@ -85,11 +92,12 @@ class SensorPresence(QueryJob):
             .mapInArrow(_reduce_to_stretches, "id STRING, first_ms BIGINT, last_ms BIGINT")
             .withColumn("last_heard", F.timestamp_millis("last_ms"))
             .withWatermark("last_heard", interval(self.delay_s))
-            .groupBy("id")
+            .withColumn("shard", F.pmod(F.xxhash64("id"), self.shards))
+            .groupBy("shard")
             .applyInPandasWithState(
-                partial(_follow_sensor, timeout_ms),
+                partial(_follow_shard, timeout_ms),
                 outputStructType="id STRING, changed_ms BIGINT, is_online BOOLEAN",
-                stateStructType="firsts ARRAY<BIGINT>, lasts ARRAY<BIGINT>, is_online BOOLEAN",
+                stateStructType=_SHARD_STATE,
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
@@ -105,39 +113,33 @@ def _reduce_to_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield from ends.rename_columns(["id", "first_ms", "last_ms"]).to_batches()
 
 
-def _follow_sensor(
-    timeout_ms: int, key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState
+def _follow_shard(
+    timeout_ms: int, shard: tuple[int], arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Emit the changes that the watermark has passed, and set a timer for the next one."""
-    firsts, lasts, is_online = state.get if state.exists else ([], [], False)
-    stretches = list(zip(firsts, lasts))
-    for part in arrivals:
-        arrived = zip(part["first_ms"].tolist(), part["last_ms"].tolist())
-        stretches = _joined([*stretches, *arrived], timeout_ms)
-
-    changes = []
-    for first, last in stretches:
-        changes += [(first, True), (last + timeout_ms, False)]
-    unannounced = changes[1:] if is_online else changes
+    parts = [part.assign(announced=False) for part in arrivals if len(part)]
+    if state.exists:
+        parts.append(pd.DataFrame(dict(zip(["id", *_STRETCH], state.get))))
+    stretches = _joined(pd.concat(parts, ignore_index=True), timeout_ms)
+    ids, online_ms, offline_ms = stretches.id, stretches.first_ms, stretches.last_ms + timeout_ms
+
     watermark_ms = state.getCurrentWatermarkMs()
-    due = [(*key, *change) for change in unannounced if change[0] < watermark_ms]
+    comes, goes = ~stretches.announced & (online_ms < watermark_ms), offline_ms < watermark_ms
+    yield pd.DataFrame({"id": ids, "changed_ms": online_ms, "is_online": True})[comes]
+    yield pd.DataFrame({"id": ids, "changed_ms": offline_ms, "is_online": False})[goes]
 
-    if len(due) == len(unannounced):
+    stretches["announced"] |= comes
+    if goes.all():
         state.remove()
     else:
-        next_ms, comes_online = unannounced[len(due)]
-        firsts, lasts = zip(*(ends for ends in stretches if ends[1] + timeout_ms >= watermark_ms))
-        state.update((list(firsts), list(lasts), not comes_online))
-        state.setTimeoutTimestamp(max(next_ms, 1))
-    if due:
-        yield pd.DataFrame(due, columns=["id", "changed_ms", "is_online"])
-
-
-def _joined(stretches: list[Stretch], timeout_ms: int) -> list[Stretch]:
-    joined: list[Stretch] = []
-    for first, last in sorted(stretches):
-        if joined and first - joined[-1][1] <= timeout_ms:
-            joined[-1] = (joined[-1][0], max(joined[-1][1], last))
-        else:
-            joined.append((first, last))
-    return joined
+        state.update(tuple(column.tolist() for _, column in stretches[~goes].items()))
+        next_change_ms = offline_ms.where(stretches.announced, online_ms)[~goes].min()
+        state.setTimeoutTimestamp(max(int(next_change_ms), 1))
+
+
+def _joined(stretches: pd.DataFrame, timeout_ms: int) -> pd.DataFrame:
+    """Join the stretches of a sensor that overlap or are at most ``timeout_ms`` apart."""
+    ordered = stretches.sort_values(["id", "first_ms"])
+    heard_until_ms = ordered.groupby("id").last_ms.cummax().shift(fill_value=0)
+    is_new = (ordered.id != ordered.id.shift()) | (ordered.first_ms - heard_until_ms > timeout_ms)
+    return ordered.groupby(is_new.cumsum()).agg({"id": "first", **_STRETCH})

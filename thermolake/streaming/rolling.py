@@ -6,12 +6,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 from thermolake.operators import rolling
 from thermolake.operators.aggregates import as_extremes
-from thermolake.operators.changelog import count_changes
 from thermolake.operators.grouping import greatest_rows
 from thermolake.operators.routing import HIGH_DEGREES, status_feed, with_id_prefix
 from thermolake.sinks.base import Sink
@@ -20,7 +18,7 @@ from thermolake.sources.records import line_readings
 from thermolake.sources.tables import LINES, READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob, QueryJob
 from thermolake.streaming.state import MicroBatch
-from thermolake.streaming.steps import continue_running, state_of_sensors
+from thermolake.streaming.steps import arrived_in_batch, continue_running, state_of_sensors
 
 
 @dataclass(kw_only=True)
@@ -60,23 +58,6 @@ class RollingMinimum(MicroBatchJob):
         batch.write("minima", rolling.coldest_so_far(batch.hold(readings), running))
 
 
-class CountChangelog(MicroBatchJob):
-    """Log each sensor's number of readings: a reading retracts the old one and adds the new."""
-
-    feed = LINES
-
-    def outputs(self, folder: Folder) -> dict[str, Sink]:
-        columns = "seq BIGINT, is_add BOOLEAN, id STRING, cnt BIGINT"
-        return {"changes": AppendLog(folder / "changes", columns)}
-
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return line_readings(lines).select("seq", "id")
-
-    def process(self, readings: DataFrame, batch: MicroBatch) -> None:
-        running = partial(continue_running, batch=batch)
-        batch.write("changes", count_changes(batch.hold(readings), running))
-
-
 @dataclass(kw_only=True)
 class CountWindows(MicroBatchJob):
     """Summarise every ``size`` consecutive readings of a sensor; left-over readings wait.
@@ -99,10 +80,9 @@ class CountWindows(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         summaries = batch.hold(rows)
-        row_count, first_seq = summaries.agg(F.count("*"), F.min("seq")).first()
+        is_new = arrived_in_batch(summaries, batch)
         state = batch.state("latest_windows", summaries.schema.simpleString())
         both = summaries.unionByName(state_of_sensors(state, summaries, batch))
-        windows = batch.hold_for_state(rolling.fill_count_windows(both, self.size, row_count))
-        touched = windows.where(F.col("seq") >= F.lit(first_seq))
-        batch.write("windows", rolling.complete_count_windows(touched, self.size))
+        windows = batch.hold_for_state(rolling.fill_count_windows(both, self.size, batch.row_count))
+        batch.write("windows", rolling.complete_count_windows(windows.where(is_new), self.size))
         state.upsert(greatest_rows(windows, ["id"], ["window_no"], 1))

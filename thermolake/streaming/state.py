@@ -77,6 +77,14 @@ class MicroBatch:
         """Persist ``rows`` that feed an output and the state, unless no batch follows."""
         return rows if self.is_last else self.hold(rows)
 
+    def freeze(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`hold_for_state`, but stored, so that a repeated batch gets the same rows."""
+        if self.is_last:
+            return rows
+        table = self._state.table(name, rows.schema.simpleString(), key=["seq"])
+        table.replace(rows, self.number)
+        return table.read()
+
     def state(self, name: str, schema: str, key: Sequence[str] = ("id",)) -> StateTable:
         """A table that only later batches read."""
         return StateTable(self._state.table(name, schema, key), self.number, not self.is_last)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.columns import is_true
@@ -31,6 +31,7 @@ MAX_LISTED_HOURS = 10_000
 
 _NEWEST = "newest_s"
 _DELIVERED = "delivered_seq"
+_NUMBERED = "numbered_messages"
 
 
 def first_deliveries(messages: DataFrame, batch: MicroBatch) -> DataFrame:
@@ -47,6 +48,19 @@ def first_deliveries(messages: DataFrame, batch: MicroBatch) -> DataFrame:
     return fresh
 
 
+def interleave_partitions(messages: DataFrame, batch: MicroBatch) -> DataFrame:
+    """Number the messages anew in the order of ``arrived_at``, and hold them for the batch.
+
+    Offsets in different partitions of a topic cannot be compared. In their order one partition
+    would run ahead and make the readings of all others late.
+    """
+    numbered, row_count = batch.marks.get(_NUMBERED, 0), messages.count()
+    batch.marks[_NUMBERED] = numbered + row_count
+    timed = messages.withColumns({"arrived_us": F.unix_micros("arrived_at"), "place": F.lit(1)})
+    placed = Timeline(timed, [], ["arrived_us", "seq"], row_count).running({"place": F.sum})
+    return batch.hold(placed.withColumn("seq", numbered + F.col("place")).select(messages.columns))
+
+
 def track_event_time(readings: DataFrame, batch: MicroBatch) -> DataFrame:
     """Add ``newest_s`` to the readings, and move :func:`newest_s` to the end of the batch."""
     extent = measure(readings)
@@ -77,15 +91,21 @@ def state_of_sensors(state: StateTable, rows: DataFrame, batch: MicroBatch) -> D
     return state.read() if state.is_new() else batch.hold(state.look_up(rows.select("id")))
 
 
-def after_recent(
-    readings: DataFrame, batch: MicroBatch, order: Sequence[str], depth: int
-) -> Timeline:
-    """The readings behind the last ``depth`` earlier ones of their sensors."""
-    state = batch.state("recent", f"id STRING, recent ARRAY<{readings.schema.simpleString()}>")
-    earlier = state_of_sensors(state, readings, batch).select(F.inline("recent"))
-    recent = greatest_rows(readings.unionByName(earlier), ["id"], order, depth)
-    state.upsert(recent.groupBy("id").agg(F.collect_list(F.struct("*")).alias("recent")))
-    return Timeline(with_remembered(readings, earlier), ["id"], order, batch.row_count)
+def arrived_in_batch(rows: DataFrame, batch: MicroBatch) -> Column:
+    """Whether a result's ``seq`` is that of one of the batch's ``rows``, not a remembered one."""
+    batch.row_count, first_seq = rows.agg(F.count("*"), F.min("seq")).first()
+    return F.col("seq") >= F.lit(first_seq)
+
+
+def with_greatest_earlier(
+    readings: DataFrame, batch: MicroBatch, order: Sequence[str], count: int
+) -> DataFrame:
+    """The readings, and the ``count`` earlier ones of each sensor that come last in ``order``."""
+    state = batch.state("greatest", f"id STRING, kept ARRAY<{readings.schema.simpleString()}>")
+    earlier = state_of_sensors(state, readings, batch).select(F.inline("kept"))
+    greatest = greatest_rows(readings.unionByName(earlier), ["id"], order, count)
+    state.upsert(greatest.groupBy("id").agg(F.collect_list(F.struct("*")).alias("kept")))
+    return with_remembered(readings, earlier)
 
 
 def continue_running(rows: DataFrame, folds: Folds, batch: MicroBatch) -> DataFrame:

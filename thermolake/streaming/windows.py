@@ -16,7 +16,7 @@ from thermolake.operators import sessions, windows
 from thermolake.operators.aggregates import EXTREMES, as_extremes
 from thermolake.operators.grouping import fold
 from thermolake.operators.routing import with_id
-from thermolake.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline
+from thermolake.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline, in_event_order
 from thermolake.operators.watermarks import (
     LATE_ACCEPTED,
     LATE_DROPPED,
@@ -35,12 +35,13 @@ from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, valid_rea
 from thermolake.streaming.job import MicroBatchJob
 from thermolake.streaming.state import MicroBatch
 from thermolake.streaming.steps import (
-    after_recent,
     closing_watermark,
+    interleave_partitions,
     new_rows,
     newest_s,
     not_behind,
     track_event_time,
+    with_greatest_earlier,
 )
 from thermolake.streaming.topics import TopicJob
 
@@ -100,8 +101,9 @@ class MovingAverage(MicroBatchJob):
         kept = not_behind(batch.hold(readings), batch, self.delay_s)
         candidates = batch.hold(kept.unionByName(waiting.read()))
         is_final = F.col("epoch_s") <= closing_watermark(batch, self.delay_s)
-        timeline = after_recent(candidates.where(is_final), batch, EVENT_ORDER, self.preceding)
-        batch.write("averages", new_rows(windows.moving_average(timeline, self.preceding)))
+        both = with_greatest_earlier(candidates.where(is_final), batch, EVENT_ORDER, self.preceding)
+        averages = windows.moving_average(in_event_order(both), self.preceding)
+        batch.write("averages", new_rows(averages))
         waiting.replace(candidates.where(~is_final))
 
 
@@ -127,7 +129,7 @@ class SessionWindows(MicroBatchJob):
         limit_s = self.delay_s + self.allowed_lateness_s
         state = batch.state("open_spans", sessions.SPAN_SCHEMA, ["id", "last_s"])
         kept = not_behind(batch.hold(readings), batch, limit_s)
-        spans = batch.hold_for_state(sessions.as_spans(kept).unionByName(state.read()))
+        spans = sessions.as_spans(kept).unionByName(state.read())
 
         # Readings can still arrive from the horizon on, so only what lies before it is merged.
         horizon_s = closing_watermark(batch, limit_s)
@@ -158,20 +160,31 @@ class LateWindowJob(MicroBatchJob):
 
 
 @dataclass(kw_only=True)
-class SeparateLateReadings(LateWindowJob, TopicJob):
+class TopicWindowJob(LateWindowJob, TopicJob):
+    """A window job on a topic. Set ``partitioned`` if the topic has several partitions."""
+
+    partitioned: bool = False
+
+    def classify_messages(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        readings = self.once(rows, batch)
+        if self.partitioned:
+            readings = interleave_partitions(readings, batch)
+        return self.classify(readings, batch)
+
+
+class SeparateLateReadings(TopicWindowJob):
     """Keep the readings that come too late for their window apart from the accepted ones."""
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         return {name: AppendLog(folder / name, READING_SCHEMA) for name in ("accepted", "late")}
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings = batch.hold(self.classify(self.once(rows, batch), batch))
+        readings = self.classify_messages(rows, batch)
         batch.write("accepted", readings.where(~has_lateness(LATE_DROPPED)))
         batch.write("late", readings.where(has_lateness(LATE_DROPPED)))
 
 
-@dataclass(kw_only=True)
-class WindowMinimum(LateWindowJob, TopicJob):
+class WindowMinimum(TopicWindowJob):
     """Publish each sensor's lowest temperature and newest timestamp per window when it closes.
 
     An accepted late reading replaces the published row; later ones go to the late output.
@@ -185,7 +198,7 @@ class WindowMinimum(LateWindowJob, TopicJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         was_closed = self.policy.is_closed(newest_s(batch) - self.delay_s)
-        readings = batch.hold(self.classify(self.once(rows, batch), batch))
+        readings = self.classify_messages(rows, batch)
         watermark_s = closing_watermark(batch, self.delay_s)
         batch.write("late", readings.where(has_lateness(LATE_DROPPED)))
 
