@@ -17,9 +17,10 @@ from tests.comparing import assert_matches_sql
 from thermolake.plans import connectors
 from thermolake.plans.expected import expected_sql
 from thermolake.sinks import live
-from thermolake.sources.live import as_messages, topic_options
+from thermolake.sources.live import as_messages, resolve_source, topic_options
 from thermolake.sources.tables import LINES, MESSAGES, TICKS
 from thermolake.streaming.live import LiveSystems
+from thermolake.streaming.topics import IngestTopic
 
 PAIRS = "id STRING, cnt BIGINT"
 
@@ -69,6 +70,14 @@ def test_the_mysql_upsert_quotes_every_name():
     )
 
 
+def test_the_postgresql_upsert_names_its_key():
+    table = live.DatabaseTable(connect=None, table="counts", dialect=live.POSTGRESQL)
+    assert table.statement(["id", "cnt"]) == (
+        'INSERT INTO "counts" ("id", "cnt") VALUES (%s, %s) '
+        'ON CONFLICT ("id") DO UPDATE SET "cnt" = excluded."cnt"'
+    )
+
+
 def test_last_temperatures_are_set_in_a_hash(spark, tmp_path, locations, journal):
     note = journal.note
 
@@ -136,7 +145,7 @@ def test_broker_records_become_messages_and_back(spark):
     messages = as_messages(records)
     published = live.KafkaTopic("broker.invalid", "out").requests(messages)
 
-    assert messages.dtypes == spark.createDataFrame([], MESSAGES.schema).dtypes
+    assert messages.drop("partition").dtypes == spark.createDataFrame([], MESSAGES.schema).dtypes
     assert tuples(published, "string(headers[0].value)", "value") == [
         ("0", "é"),
         ("1", "b"),
@@ -144,6 +153,22 @@ def test_broker_records_become_messages_and_back(spark):
     ]
 
 
+def test_a_low_offset_in_another_partition_is_no_redelivery(spark, tmp_path, locations):
+    schema = "partition BIGINT, offset BIGINT, timestamp TIMESTAMP, value STRING"
+    records = spark.readStream.schema(schema).parquet(locations.pop("source"))
+    job = IngestTopic(spark, as_messages(records), **locations)
+    for partition, offset in enumerate([900, 5]):
+        record = (partition, offset, 0, f"sensor_{partition},1,2")
+        write_rows(tmp_path / "source" / f"{partition}.parquet", schema, [record])
+        job.run()
+    assert tuples(job.read("readings"), "id") == [("sensor_0",), ("sensor_1",)]
+
+
+def test_an_address_names_a_live_source_or_a_location(spark):
+    assert resolve_source(spark, "socket://text.invalid:7777").columns == ["line"]
+    assert resolve_source(spark, "hdfs://store.invalid/lines") == "hdfs://store.invalid/lines"
+
+
 def test_the_socket_route_is_planned_without_connecting(spark, locations):
     systems = LiveSystems(socket=("text.invalid", 7777))
     job = systems.attach(spark, "table/char_count", locations["output"], locations["progress"])

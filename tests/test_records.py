@@ -7,7 +7,7 @@ from thermolake.sources.records import COMMA, TAB, check_records, parse_readings
 from thermolake.sources.tables import READING_SCHEMA, TEXT_LINES, TICKS, valid_readings
 
 
-def judge(text, delimiter):
+def plain_check(text, delimiter):
     """The rules for a record, one at a time in plain Python."""
     if text is None:
         return "no_payload", None, None, None
@@ -23,7 +23,7 @@ def judge(text, delimiter):
     return "ok", fields[0], int(fields[1]), float(number)
 
 
-def test_records_are_judged_like_plain_python_judges_them(spark):
+def test_records_are_checked_as_plain_python_checks_them(spark):
     # Corrupted on purpose for the test; a bar stands for the delimiter.
     templates = [
         *MALFORMED,
@@ -34,7 +34,7 @@ def test_records_are_judged_like_plain_python_judges_them(spark):
     for delimiter in (TAB, COMMA, "|", "::"):
         texts = [None, *(template.replace("|", delimiter) for template in templates)]
         records = frame(spark, TEXT_LINES.schema, list(enumerate(texts)))
-        expected = [(seq, *judge(text, delimiter)) for seq, text in enumerate(texts)]
+        expected = [(seq, *plain_check(text, delimiter)) for seq, text in enumerate(texts)]
 
         assert tuples(check_records(records, "line", delimiter).drop("line")) == expected
         assert tuples(parse_readings(records, "line", delimiter)) == [

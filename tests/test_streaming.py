@@ -122,7 +122,7 @@ def test_a_partition_with_low_offsets_does_not_make_the_others_late(deploy, tiny
     def punctual(first_seq, sensor, seconds):
         return [(first_seq + s, s * 1_000_000, f"{sensor},{s},1") for s in seconds]
 
-    job = deploy(windows.SeparateLateReadings, redelivers=False, partitioned=True)
+    job = deploy(windows.SeparateLateReadings, partitioned=True)
     job.run(punctual(0, "low", [0, 200]) + punctual(9000, "high", [100, 300]))
     job.run(punctual(0, "low", [400]) + messages(9999, ("high", 7, 1), arrived_s=350))
 

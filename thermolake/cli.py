@@ -19,6 +19,7 @@ from thermolake import batch_jobs, plans, streaming
 from thermolake.batch_jobs import BatchJob
 from thermolake.folders import Folder
 from thermolake.session import session_builder
+from thermolake.sources.live import resolve_source
 from thermolake.streaming.job import StreamJob
 
 
@@ -66,8 +67,8 @@ def _run_batch_job(spark: SparkSession, request: argparse.Namespace) -> None:
 
 def _run_stream_job(spark: SparkSession, request: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    locations = (request.source, request.output, request.progress)
-    job = request.chosen(spark, *locations, **_given_options(request))
+    source = resolve_source(spark, request.source)
+    job = request.chosen(spark, source, request.output, request.progress, **_given_options(request))
     if request.every:
         job.serve(request.every, restarts=request.restarts)
     else:
@@ -104,7 +105,7 @@ def _add_plan_arguments(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("source", help="the input files: a folder, a pattern or one file")
+    parser.add_argument("source", help="where the input is, such as a folder or a pattern")
     parser.add_argument("output", help="the folder for the outputs")
     parser.add_argument("--show", action="store_true", help="show some of the output afterwards")
     for option in _options(parser.get_default("chosen")):

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from thermolake.settings import SHARED_FOLDER
 
@@ -108,6 +109,11 @@ def scratch(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets Catalyst remove it, and the joins and unions above it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a scratch table, which outlives any executor.
 

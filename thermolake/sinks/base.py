@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType, VarcharType
 
-from thermolake.folders import Folder
+from thermolake.folders import Folder, no_rows
 
 
 class Sink(ABC):
@@ -45,10 +45,10 @@ class FolderSink(Sink):
         writer.save(target.path, partitionBy=list(partition_by))
 
     def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
+        if not paths:
+            return no_rows(self.folder.spark, schema)
         reader = self.folder.spark.read.format(self.file_format).schema(schema)
-        rows = reader.options(**self.options, **options).load(paths)
-        # The limit lets Catalyst remove an empty input, and the joins and unions above it.
-        return rows if paths else rows.limit(0)
+        return reader.options(**self.options, **options).load(paths)
 
 
 def fits_columns(declaration: str) -> Column:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake.operators.timeline import Timeline
 from thermolake.sources.records import TAB, parse_readings
 from thermolake.sources.tables import READING_SCHEMA, TEXT_LINES
 
+# With paths of a few hundred bytes, this many file splits take about 32 MiB.
+MAX_BROADCAST_SPLITS = 100_000
+
 _SPLIT = ("modified_us", "file_name", "split_start")
 
 
@@ -36,24 +39,26 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def count_splits(lines: DataFrame) -> DataFrame:
     """The number of lines in each file split of one batch of :func:`stream_lines`."""
-    return lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"))
+    splits = _with_read_order(lines).groupBy(*_SPLIT)
+    return splits.agg(F.count("*").alias("size"), F.max("read_order").alias("last_read"))
 
 
 def number_lines(lines: DataFrame, splits: DataFrame, after_seq: int = 0) -> DataFrame:
     """Give each line its ``line_no`` in its file and a ``seq`` over all files, oldest file first.
 
-    Lines are numbered within their split and shifted by the sizes of the splits before it, so
-    even a single huge file is numbered by many tasks.
+    The sizes of the splits tell where each one ends, and a line is numbered by its distance from
+    that end. Even a single huge file is thus numbered by many tasks, and without a shuffle as
+    long as the splits are few enough to broadcast.
     """
-    size = F.col("size")
+    split_count, size = splits.count(), F.col("size")
     ends = splits.withColumns({"feed": F.lit(0), "feed_end": size, "file_end": size})
-    ends = Timeline(ends, ["feed"], _SPLIT).running({"feed_end": F.sum})
-    ends = Timeline(ends, ["file_name"], ["split_start"]).running({"file_end": F.sum})
-    as_read = Window.partitionBy(*_SPLIT).orderBy("read_order")
-    lines_to_go = size - F.col("place")
+    ends = Timeline(ends, ["feed"], _SPLIT, split_count).running({"feed_end": F.sum})
+    ends = Timeline(ends, ["file_name"], ["split_start"], split_count).running({"file_end": F.sum})
+    if split_count <= MAX_BROADCAST_SPLITS:
+        ends = F.broadcast(ends)
+    lines_to_go = F.col("last_read") - F.col("read_order")
     return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("place", F.row_number().over(as_read))
+        _with_read_order(lines)
         .join(ends, list(_SPLIT))
         .select(
             (after_seq + F.col("feed_end") - lines_to_go).alias("seq"),
@@ -77,3 +82,8 @@ def lines_from(spark: SparkSession, values: Iterable[object]) -> DataFrame:
     """Numbered text lines from values of any type."""
     rows = [(seq, str(value)) for seq, value in enumerate(values, start=1)]
     return spark.createDataFrame(rows, TEXT_LINES.schema)
+
+
+def _with_read_order(lines: DataFrame) -> DataFrame:
+    """A task reads the same splits in the same order every time, so these numbers repeat."""
+    return lines.withColumn("read_order", F.monotonically_increasing_id())

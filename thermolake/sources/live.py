@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def topic_options(
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages with ``seq``, ``arrived_at`` and ``payload``.
+    """Kafka records as messages with ``seq``, ``arrived_at``, ``payload`` and ``partition``.
 
     ``seq`` is unique and rises within a topic partition, so it gives each sensor's order of
     arrival as long as the topic is partitioned by sensor.
@@ -39,17 +40,25 @@ def as_messages(records: DataFrame) -> DataFrame:
         (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
+        "partition",
     )
 
 
 def topic_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    """Stream a Kafka topic; needs the ``spark-sql-kafka`` package.
-
-    Spark reads every offset once, so start jobs on this source with ``redelivers=False``.
-    """
+    """Stream a Kafka topic; needs the ``spark-sql-kafka`` package."""
     return as_messages(spark.readStream.format("kafka").options(**options).load())
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream the lines of a text socket. A socket cannot be read again after a failure."""
     return spark.readStream.format("socket").load(host=host, port=port).toDF("line")
+
+
+def resolve_source(spark: SparkSession, address: str) -> DataFrame | str:
+    """Open ``kafka://servers/topic`` or ``socket://host:port``; leave a location as it is."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return topic_messages(spark, topic_options(parts.netloc, parts.path.lstrip("/")))
+    if parts.scheme == "socket":
+        return socket_lines(spark, parts.hostname, parts.port)
+    return address

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermolake import settings
-from thermolake.folders import Folder
+from thermolake.folders import Folder, no_rows
 from thermolake.sinks.base import Sink
 from thermolake.sources.tables import Table
 from thermolake.streaming.state import JobState, MicroBatch
@@ -166,7 +166,7 @@ class MicroBatchJob(StreamJob):
             query.awaitTermination()
             if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
                 schema = self.transform(self.open(self.source, self.feed)).schema
-                self._process_numbered(self.spark.createDataFrame([], schema).limit(0), last)
+                self._process_numbered(no_rows(self.spark, schema), last)
 
     def _process_numbered(self, rows: DataFrame, number: int) -> None:
         with self._state.batch(number) as batch:

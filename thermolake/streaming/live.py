@@ -83,17 +83,14 @@ class LiveSystems:
         job on free text reads the socket.
         """
         job_class, name, sink = self.routes()[route]
-        sinks = {name: sink}
-        if source is not None:
-            return job_class(spark, source, output, progress, sinks=sinks)
-        if job_class.feed is MESSAGES:
+        if source is None and job_class.feed is MESSAGES:
             options = topic_options(self.broker, self.input_topic, client=self.broker_client)
-            messages = topic_messages(spark, options)
-            return job_class(spark, messages, output, progress, sinks=sinks, redelivers=False)
-        if job_class.feed is TEXT_LINES:
-            lines = socket_lines(spark, *self.socket)
-            return job_class(spark, lines, output, progress, sinks=sinks)
-        raise ValueError(f"the route {route} needs the location of its {job_class.feed.name}")
+            source = topic_messages(spark, options)
+        elif source is None and job_class.feed is TEXT_LINES:
+            source = socket_lines(spark, *self.socket)
+        elif source is None:
+            raise ValueError(f"the route {route} needs the location of its {job_class.feed.name}")
+        return job_class(spark, source, output, progress, sinks={name: sink})
 
     def _topic(self, name: str) -> KafkaTopic:
         return KafkaTopic(self.broker, name, self.broker_client)

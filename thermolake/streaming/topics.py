@@ -37,19 +37,29 @@ FORWARDED_TABLE = "forwarded_table"
 
 @dataclass(kw_only=True)
 class TopicJob(MicroBatchJob):
-    """A job on the readings of a topic. Set ``redelivers`` to false if no message comes twice."""
+    """A job on the readings of a topic, each of which it takes once.
+
+    As a rule ``seq`` rises over the whole topic and a message may be delivered again. In a
+    ``partitioned`` topic, which is how Spark reads a broker, ``seq`` rises only within a
+    partition and no message comes twice. A source with a ``partition`` column is taken as such.
+    """
 
     delimiter: str = COMMA
-    redelivers: bool = True
+    partitioned: bool = False
 
     feed = MESSAGES
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if isinstance(self.source, DataFrame) and "partition" in self.source.columns:
+            self.partitioned = True
+
     def transform(self, messages: DataFrame) -> DataFrame:
         return message_readings(messages, self.delimiter)
 
     def once(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         """The batch's rows without redeliveries, held for the batch."""
-        return first_deliveries(rows, batch) if self.redelivers else batch.hold(rows)
+        return batch.hold(rows) if self.partitioned else first_deliveries(rows, batch)
 
 
 class IngestTopic(TopicJob):

@@ -161,9 +161,7 @@ class LateWindowJob(MicroBatchJob):
 
 @dataclass(kw_only=True)
 class TopicWindowJob(LateWindowJob, TopicJob):
-    """A window job on a topic. Set ``partitioned`` if the topic has several partitions."""
-
-    partitioned: bool = False
+    """A window job on a topic, with one watermark for all of its partitions."""
 
     def classify_messages(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         readings = self.once(rows, batch)
