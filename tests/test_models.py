@@ -88,6 +88,7 @@ def test_histograms_too_wide_for_a_task_are_clipped_to_the_same_result(spark):
         "layered": [chance.uniform(19, 21) for _ in range(100)] + [30.0, 300.0, 3e15],
         "offset": [1e9 + chance.uniform(0, 0.01) for _ in range(50)] + [1e9 + 1],
         "even": [float(n) for n in range(10)],
+        "stuck": [20.1] * 200 + [1e3, 1e5, 1e7, 1e9, 1e17],
         "narrow": [20.0] * 30 + [85.0],
     }
     readings = readings_of(spark, values)

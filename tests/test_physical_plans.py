@@ -6,8 +6,10 @@ import pytest
 
 from thermolake.cli import all_plans
 from thermolake.operators.routing import with_id
+from thermolake.operators.watermarks import classify_lateness
 from thermolake.sources.catalog import describe
-from thermolake.sources.tables import stored_readings
+from thermolake.sources.records import line_readings
+from thermolake.sources.tables import LINES, stored_readings
 
 # The number of shuffles of each plan. Any beyond the first move only summaries or results.
 SHUFFLES = {
@@ -52,6 +54,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, stored_tables):
     assert "ReadSchema: struct<id:string,epoch_s:bigint,temperature:double>" in plan
 
 
+def test_other_sensors_are_filtered_out_before_their_lines_are_parsed(spark, stored_tables):
+    plan = describe(with_id(line_readings(LINES.read(spark, stored_tables)), "s1"))
+    assert plan.count("RLIKE") == 1
+    assert plan.index("= s1") < plan.index("RLIKE")
+
+
+def test_the_watermark_of_a_dense_feed_needs_no_shuffle(spark):
+    readings = spark.range(1000).selectExpr("id AS seq", "id div 50 AS epoch_s")
+    assert count_operators(describe(classify_lateness(readings)), "Exchange") == 0
+
+
 def test_count_and_mean_share_one_window_and_one_scan(spark, stored_tables, tiny_slices):
     plan = describe(all_plans()["moving_average"](spark, stored_tables))
     assert count_operators(plan, "Window") == count_operators(plan, "Scan") == 1

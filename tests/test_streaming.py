@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_sql
 from thermolake import settings
 from thermolake.folders import Folder
 from thermolake.operators.changelog import net_changes
-from thermolake.plans import file_feed, topic_feed
+from thermolake.plans import file_feed, topic_feed, typed_feeds
 from thermolake.plans.expected import expected_sql, with_shared_relations
 from thermolake.sinks.logs import CsvLog
 from thermolake.sources.tables import LINES
@@ -26,6 +26,7 @@ from thermolake.streaming import (
     windows,
 )
 from thermolake.streaming.replay import replay
+from thermolake.streaming.state import MicroBatch
 
 
 def lines(first_seq, *readings):
@@ -237,6 +238,15 @@ def test_a_repeated_batch_does_not_move_the_histogram_twice(deploy, crash_after_
     assert job.read("histogram") == [(2, 2)]
 
 
+@pytest.mark.parametrize("plan", [topic_feed.topic_rise_alerts, typed_feeds.count_histogram_stream])
+def test_held_rows_can_be_lost_and_computed_again(
+    spark, awkward_tables, configure, monkeypatch, plan
+):
+    configure(settings.MIN_DELIVERIES, 4)
+    monkeypatch.setattr(MicroBatch, "hold", lambda batch, rows: rows)
+    assert_matches_sql(plan(spark, awkward_tables), awkward_tables, expected_sql(plan.__name__))
+
+
 def test_an_updating_result_is_refused_by_an_append_only_table(spark, deploy, tmp_path):
     table = CsvLog(Folder(spark, str(tmp_path / "csv")), "id STRING, cnt BIGINT", ";")
     with pytest.raises(ValueError, match="can only append"):

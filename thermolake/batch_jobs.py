@@ -27,8 +27,9 @@ from thermolake.operators.watermarks import (
 from thermolake.operators.windows import WINDOW_KEY
 from thermolake.sinks.keyed import KeyedTable
 from thermolake.sinks.logs import AppendLog, PartitionedTable
+from thermolake.sources.recording import record
 from thermolake.sources.records import TAB, check_records, is_ok, parse_readings
-from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, Table, valid_readings
+from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, TICKS, Table, valid_readings
 
 
 @dataclass
@@ -230,3 +231,23 @@ class DailyReport(BatchJob):
         last_earlier = greatest_rows(readings.where(is_earlier), ["id"], EVENT_ORDER, 1)
         needed = readings.where(~is_earlier).unionByName(materialize(last_earlier, "predecessors"))
         return daily_report(in_event_order(needed)).where(F.col("local_day") >= first_day)
+
+
+class RecordTicks(BatchJob):
+    """Store polled ticks in order, as the source of a job that plays them back as a stream.
+
+    Streams remember their place in a recording, so an existing one is never replaced.
+    """
+
+    feed = TICKS
+
+    @property
+    def recording(self) -> Folder:
+        return self.output / "recording"
+
+    def run(self, rows: DataFrame) -> None:
+        if not self.recording.exists():
+            self.output.publish("recording", lambda draft: record(rows, draft.path))
+
+    def result(self) -> DataFrame:
+        return self.output.spark.read.parquet(self.recording.path)

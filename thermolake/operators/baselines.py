@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import materialize
+from thermolake.functions.columns import is_true
 
 BASELINE_SCHEMA = (
     "id STRING, kept_count BIGINT, removed_count BIGINT, baseline DOUBLE, "
@@ -24,6 +25,9 @@ TOLERANCE = 1e-6
 # A histogram of this many temperatures takes 4 MiB.
 MAX_VALUES_IN_TASK = 2**18
 
+# A variance that is measured this many deviations away from the mean loses two digits.
+MAX_PRECISE_SHIFT = 10
+
 
 def clipped_baselines(
     readings: DataFrame, sigmas: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
@@ -95,11 +99,10 @@ def _clip_batch(sensors: pa.RecordBatch, sigmas: float) -> pa.RecordBatch:
 def _clip_in_passes(histogram: DataFrame, sensors: DataFrame, sigmas: float) -> DataFrame:
     """What is kept of a sensor is always an interval, so a pass only updates one row per sensor."""
     bins = materialize(histogram.join(sensors, "id", "left_semi"), "wide-histograms")
-    # Nothing lies outside these limits, so the first pass only measures the deviation.
     active = sensors.withColumns(
         {
-            "kept_count": F.lit(-1),
-            "deviation": F.lit(math.inf),
+            "kept_count": F.col("total"),
+            "deviation": F.lit(None).cast("double"),
             "low_temperature": F.lit(-math.inf),
             "high_temperature": F.lit(math.inf),
         }
@@ -120,21 +123,27 @@ def _clip_in_passes(histogram: DataFrame, sensors: DataFrame, sigmas: float) ->
 
 
 def _clip_once(bins: DataFrame, sensors: DataFrame, sigmas: float) -> DataFrame:
-    """Moments are taken around the previous mean, which keeps them precise."""
+    """Remove outliers and measure the rest; a sensor without a ``deviation`` is only measured.
+
+    Moments are taken around the previous mean. If the mean has moved by many deviations, as when
+    a huge spike is removed, they are not precise and the deviation is left for the next pass.
+    """
     distance = F.col("temperature") - F.col("baseline")
     was_kept = F.col("temperature").between(F.col("low_temperature"), F.col("high_temperature"))
-    is_near = F.abs(distance) <= sigmas * F.col("deviation") + TOLERANCE
+    is_outlier = is_true(F.abs(distance) > sigmas * F.col("deviation") + TOLERANCE)
     shift = _weighted_mean(distance)
     variance = _weighted_mean(distance * distance) - shift * shift
+    is_precise = shift * shift <= MAX_PRECISE_SHIFT**2 * variance
+    is_settled = F.isnotnull(F.max("deviation")) & (F.sum("weight") == F.max("kept_count"))
     return (
         bins.join(sensors, "id")
-        .where(was_kept & is_near)
+        .where(was_kept & ~is_outlier)
         .groupBy("id", "total")
         .agg(
-            (F.sum("weight") == F.max("kept_count")).alias("settled"),
+            is_settled.alias("settled"),
             F.sum("weight").alias("kept_count"),
             (F.max("baseline") + shift).alias("baseline"),
-            F.sqrt(F.greatest(variance, F.lit(0.0))).alias("deviation"),
+            F.when(is_precise, F.sqrt(variance)).alias("deviation"),
             F.min("temperature").alias("low_temperature"),
             F.max("temperature").alias("high_temperature"),
         )

@@ -31,16 +31,28 @@ STEPS_PER_RANGE = 32
 
 
 class Extent(NamedTuple):
-    """The number of readings, about how many distinct seconds they have, and their newest."""
+    """What one pass over some readings tells about their event time.
+
+    ``first_arrivals`` holds the ``seq`` with which each ``epoch_s`` first arrived, if the feed is
+    dense and these are few enough to broadcast.
+    """
 
     row_count: int
-    seconds: int
     newest_s: int | None
+    first_arrivals: pa.Table | None
 
 
 def measure(readings: DataFrame) -> Extent:
-    figures = readings.agg(F.count("*"), F.approx_count_distinct("epoch_s", 0.2), F.max("epoch_s"))
-    return Extent(*figures.first())
+    seconds = readings.groupBy("epoch_s").agg(F.min("seq").alias("seq"), F.count("*").alias("rows"))
+    seconds.persist()
+    try:
+        totals = (F.zeroifnull(F.sum("rows")), F.count("epoch_s"), F.max("epoch_s"))
+        row_count, steps, newest_s = seconds.agg(*totals).first()
+        is_few = 0 < steps <= min(MAX_STEPS, row_count // MIN_READINGS_PER_STEP)
+        first_arrivals = seconds.drop("rows").dropna().toArrow() if is_few else None
+    finally:
+        seconds.unpersist()
+    return Extent(row_count, newest_s, first_arrivals)
 
 
 def with_newest_earlier(
@@ -52,27 +64,23 @@ def with_newest_earlier(
     ``epoch_s`` get a value but do not affect others. ``readings`` is read more than once.
     """
     extent = extent or measure(readings)
-    first_arrivals = _first_arrivals_if_few(readings, extent)
-    if first_arrivals is None:
+    if extent.first_arrivals is None:
         timed = _scan_slices(readings, extent.row_count)
     else:
-        timed = _look_up_steps(readings, first_arrivals)
+        timed = _look_up_steps(readings, *_steps(extent.first_arrivals))
     return timed.withColumn("newest_s", F.greatest("newest_s", F.lit(start_s)))
 
 
-def _first_arrivals_if_few(readings: DataFrame, extent: Extent) -> pa.Table | None:
-    """The ``seq`` with which each second first arrived, unless that is too much to broadcast."""
-    if not 0 < extent.seconds <= min(MAX_STEPS, extent.row_count // MIN_READINGS_PER_STEP):
-        return None
-    seconds = readings.where(F.isnotnull("epoch_s")).groupBy("epoch_s")
-    first_arrivals = seconds.agg(F.min("seq").alias("seq")).limit(MAX_STEPS + 1).toArrow()
-    return first_arrivals.sort_by("seq") if first_arrivals.num_rows <= MAX_STEPS else None
+def _steps(first_arrivals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``seq`` at which the newest timestamp rises, and the level that it rises to."""
+    ordered = first_arrivals.sort_by("seq")
+    arrivals, seconds = ordered["seq"].to_numpy(), ordered["epoch_s"].to_numpy()
+    is_step = seconds == np.maximum.accumulate(seconds)
+    return arrivals[is_step], seconds[is_step]
 
 
-def _look_up_steps(readings: DataFrame, first_arrivals: pa.Table) -> DataFrame:
+def _look_up_steps(readings: DataFrame, arrivals: np.ndarray, levels: np.ndarray) -> DataFrame:
     """Join each reading to the steps in its range of ``seq``, and take the last one before it."""
-    arrivals = first_arrivals["seq"].to_numpy()
-    levels = np.maximum.accumulate(first_arrivals["epoch_s"].to_numpy())
     mean_gap = (int(arrivals[-1]) - int(arrivals[0])) // len(arrivals) + 1
     range_bits = min((mean_gap * STEPS_PER_RANGE).bit_length(), 63)
     range_of_step = arrivals >> range_bits

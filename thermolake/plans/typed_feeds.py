@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermolake.batch_jobs import RecordTicks
 from thermolake.folders import scratch
-from thermolake.sources import recording
 from thermolake.sources.tables import STORED_TEMPERATURES, TICKS
 from thermolake.streaming import (
     aggregates,
@@ -114,10 +114,10 @@ def tick_upsert_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_replay_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks as a custom source delivers them, stopped after its first batch and resumed."""
     work, ticks = scratch(spark, "tick-playback"), TICKS.read(spark, data_dir)
-    source, output, progress = ((work / name).path for name in ("recording", "output", "progress"))
-    recording.record(ticks, source)
-    rows_per_batch = ticks.count() // PLAYBACK_BATCHES + 1
-    job = PlayBackTicks(spark, source, output, progress, rows_per_batch=rows_per_batch)
+    recorder = RecordTicks(work)
+    recorder.run(ticks)
+    locations = (folder.path for folder in (recorder.recording, work / "output", work / "progress"))
+    job = PlayBackTicks(spark, *locations, rows_per_batch=ticks.count() // PLAYBACK_BATCHES + 1)
     job.play_one_batch()
     job.run()
     return job.read("ticks")

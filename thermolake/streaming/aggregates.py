@@ -86,7 +86,7 @@ class CountIntoTable(MicroBatchJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         counts = batch.hold(rows)
         batch.write("counts", counts.where("fits"))
-        batch.write("rejected", counts.where(~F.col("fits")))
+        batch.set_aside("rejected", counts.where(~F.col("fits")))
 
 
 class AverageTemperatures(QueryJob):

@@ -79,7 +79,7 @@ class IngestLines(MicroBatchJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         checked = batch.hold(rows)
         batch.write("readings", checked.where(is_ok()))
-        batch.write("quarantine", checked.where(~is_ok()))
+        batch.set_aside("quarantine", checked.where(~is_ok()))
 
 
 class ExportText(MicroBatchJob):

@@ -171,3 +171,4 @@ class MicroBatchJob(StreamJob):
     def _process_numbered(self, rows: DataFrame, number: int) -> None:
         with self._state.batch(number) as batch:
             self.process(rows, batch)
+        log.info("%s has completed batch %d at %s", type(self).__name__, number, batch.marks)

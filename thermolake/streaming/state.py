@@ -68,6 +68,10 @@ class MicroBatch:
         declared = rows.select(*self._state.columns_of[output])
         self._state.sinks[output].write(declared, self.number)
 
+    def set_aside(self, output: str, rows: DataFrame) -> None:
+        """:meth:`write` for a small share of the batch, which is gathered into few files."""
+        self.write(output, rows.select(*self._state.columns_of[output]).hint("rebalance"))
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Persist ``rows`` until the batch ends."""
         self._cleanup.callback(rows.unpersist)

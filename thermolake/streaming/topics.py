@@ -78,7 +78,7 @@ class IngestTopic(TopicJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         checked = self.once(rows, batch)
         batch.write("readings", checked.where(is_ok()))
-        batch.write("quarantine", checked.where(~is_ok()))
+        batch.set_aside("quarantine", checked.where(~is_ok()))
 
 
 @dataclass(kw_only=True)
