@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.columns import ColumnOrName, is_true
 
-# Column names, each with the aggregate that combines its partial results: F.sum, F.min or F.max.
+# Column names, each with the aggregate that combines its partial results, such as F.sum or F.min.
 Folds = Mapping[str, Callable[[str], Column]]
 
 

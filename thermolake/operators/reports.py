@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.functions.columns import is_true
@@ -62,20 +62,18 @@ def _compared(slices: Slices, utc_offset_s: int) -> DataFrame:
     """Each reading with its day, what came just before it, and a ``loser``.
 
     When a temperature meets its day's highest one so far, the lower of the two is the loser; the
-    best loser is the second highest. Days only move forward, so the greatest (day, temperature)
-    before a reading is the record of the latest day.
+    best loser is the second highest. Days only move forward, so both windows share one sort.
     """
-    is_own = ~F.col(CONTEXT)
-    record = F.max(F.when(is_own, F.struct("local_day", "temperature"))).over(before(slices.window))
+    in_slice = Window.partitionBy(*slices.group).orderBy("local_day", *slices.order)
+    in_day = Window.partitionBy(*slices.group, "local_day").orderBy(*slices.order)
     neighbours = {
-        "last_temperature": F.lag("temperature").over(slices.window),
-        "gap_s": F.col("epoch_s") - F.lag("epoch_s").over(slices.window),
-        "record": record,
+        "last_temperature": F.lag("temperature").over(in_slice),
+        "gap_s": F.col("epoch_s") - F.lag("epoch_s").over(in_slice),
     }
-    is_same_day = F.col("record.local_day") == F.col("local_day")
     return (
         slices.rows.withColumn("local_day", local_day("epoch_s", utc_offset_s))
         .withColumns(neighbours)
-        .where(is_own)
-        .withColumn("loser", F.when(is_same_day, F.least("record.temperature", "temperature")))
+        .where(~F.col(CONTEXT))
+        .withColumn("record", F.max("temperature").over(before(in_day)))
+        .withColumn("loser", F.when(F.isnotnull("record"), F.least("record", "temperature")))
     )

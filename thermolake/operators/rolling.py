@@ -32,13 +32,19 @@ def coldest_so_far(readings: DataFrame, running: Running = running_per_sensor) -
 
 def field_minimum(readings: DataFrame, running: Running = running_per_sensor) -> DataFrame:
     """After each arrival, the sensor's first record with the lowest temperature so far."""
-    fields = readings.select("seq", "id", F.struct("seq", "epoch_s").alias("first"), "temperature")
-    return running(fields, {"first": F.min, "temperature": F.min}).select(
+    fields = readings.select(
         "seq",
         "id",
-        F.col("first.epoch_s").alias("first_epoch_s"),
+        F.col("seq").alias("first_seq"),
+        F.col("epoch_s").alias("first_epoch_s"),
         F.col("temperature").alias("min_temperature"),
     )
+    folds = {
+        "first_seq": F.min,
+        "first_epoch_s": lambda seconds: F.min_by(seconds, "first_seq"),
+        "min_temperature": F.min,
+    }
+    return running(fields, folds).drop("first_seq")
 
 
 def count_windows(readings: DataFrame, size: int = 3) -> DataFrame:

@@ -29,7 +29,12 @@ from thermolake.streaming.state import JobState, MicroBatch
 
 log = logging.getLogger(__name__)
 
-_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+# Rows are held for one batch only, too briefly for compression to pay. Their small partitions
+# are merged like those of any other shuffle, since each of them would become a file.
+_HOLDING_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 @dataclass
@@ -148,9 +153,9 @@ class MicroBatchJob(StreamJob):
 
     def _connect(self, writer: DataStreamWriter) -> DataStreamWriter:
         def on_batch(rows: DataFrame, number: int) -> None:
-            # This is the query's own copy of the session. The setting lets Spark merge the small
-            # partitions of held rows too, which would otherwise each become a file.
-            rows.sparkSession.conf.set(_MERGE_CACHED_PARTITIONS, "true")
+            # This is the query's own copy of the session, so the caller's is not changed.
+            for name, value in _HOLDING_SETTINGS.items():
+                rows.sparkSession.conf.set(name, value)
             self._process_numbered(rows, number)
 
         return writer.foreachBatch(on_batch)

@@ -64,9 +64,9 @@ class WallClockMonitor(RiseAlerts):
         return rows.withColumn("arrived_at", F.current_timestamp())
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        stamped = batch.hold(rows)
-        readings = self.once(stamped.where(F.isnotnull("seq")), batch)
+        now_us = latest_arrival_us(rows.limit(1))
+        readings = self.once(rows.where(F.isnotnull("seq")), batch)
         for name, slide_s in (("tumbling", self.size_s), ("sliding", self.slide_s)):
             arrived = window_extremes(readings, "arrived_at", self.size_s, slide_s, self.offset_s)
             merge_extremes(arrived, name, batch)
-        self.alert(readings, batch, latest_arrival_us(stamped))
+        self.alert(readings, batch, now_us)
