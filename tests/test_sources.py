@@ -65,7 +65,7 @@ def test_declared_tables_share_a_schema_and_answer_sql(spark, tmp_path, text_fil
     ]
     assert tuples(spark.sql("SELECT count(*) FROM file_table")) == [(3,)]
     assert spark.table("topic_table").drop("seq").dtypes == spark.table("file_table").dtypes
-    description = catalog.describe(job.job().file_query())
+    description = (job.output / "file-query.txt").read_text(encoding="utf-8")
     assert "temperature: double" in description
     assert "Scan text" in description
 

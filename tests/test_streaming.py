@@ -1,5 +1,6 @@
 """What the streaming jobs have published between deliveries, restarts and failures."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -260,6 +261,18 @@ def test_ids_that_the_table_cannot_take_are_set_aside(deploy):
     assert job.read("rejected") == [("x" * 33, 2)]
 
 
+def test_a_backlog_of_ordered_files_is_worked_off_in_limited_batches(deploy, configure):
+    configure(settings.BYTES_PER_BATCH, 1)
+    job = deploy(windows.TumblingStats, ordered_files=True)
+    for number, epoch_s in enumerate([1, 15, 2]):
+        job.deliver(lines(number, ("a", epoch_s, 1)))
+        os.utime(job.source / f"{number}.parquet", (number, number))
+    job.run(final=True)
+
+    assert job.job().sinks["windows"].batches() == [0, 1, 2, 3]
+    assert job.read("windows", "bigint(window_end)", "id_cnt") == [(10, 1), (20, 1)]
+
+
 def test_a_table_larger_than_a_batch_is_replayed_in_order(spark, stored_tables, configure):
     configure(settings.BYTES_PER_BATCH, LINES.location(spark, stored_tables).size() // 2 + 1)
     job = replay(spark, stored_tables, windows.TumblingStats)

@@ -43,8 +43,9 @@ EVENT_ORDER = ("epoch_s", "seq")
 SLICES_PER_PARTITION = 16
 SAMPLES_PER_SLICE = 16
 
-# The sample holds this many positions at most, whatever the size of the data.
-MAX_SAMPLES = 2**19
+# The sample holds this many positions at most, whatever the size of the data. Half of that is
+# aimed at, which leaves room for chance and for a row count that is too low.
+MAX_SAMPLES = 2**20
 
 
 class Cut(NamedTuple):
@@ -109,7 +110,7 @@ class Timeline:
                 row_count // settings.min_rows_per_slice(spark),
             )
         samples_per_slice = SAMPLES_PER_SLICE * max(lookback, 1)
-        slices = min(slices, row_count, MAX_SAMPLES // samples_per_slice)
+        slices = min(slices, row_count, MAX_SAMPLES // 2 // samples_per_slice)
         if slices < 2:
             return []
 

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermolake.folders import Folder
+from thermolake.sources.tables import TICKS
 
 _BEGINNING = {"file": 0, "row": 0}
 
@@ -52,6 +53,10 @@ class RecordingSource(DataSource):
     def name(cls) -> str:
         return "recording"
 
+    def schema(self) -> str:
+        """Polled ticks, unless the reader declares other columns."""
+        return TICKS.schema
+
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         options = self.options
         return _Player(options["path"], options["cursor"], int(options["rowsPerBatch"]), schema)

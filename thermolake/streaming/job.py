@@ -44,6 +44,10 @@ class StreamJob(ABC):
     ``source`` is a streaming DataFrame with the columns of ``feed``, or a location in which
     Parquet files with these columns appear. Every output is a folder below ``output``, unless
     ``sinks`` names another destination for it.
+
+    A job that ``needs_order`` takes all files that have appeared as one batch, since together
+    they may cover one range of ``seq``. Set ``ordered_files`` if each file continues the one that
+    was written before it; a backlog is then worked off in batches of a limited size.
     """
 
     spark: SparkSession
@@ -52,11 +56,11 @@ class StreamJob(ABC):
     progress: str
     _: KW_ONLY
     sinks: Mapping[str, Sink] = field(default_factory=dict)
+    ordered_files: bool = False
 
     feed: ClassVar[Table]
     output_mode: ClassVar[str] = "append"
-    # Whether each batch must hold greater seq values than all before it. Such a job takes all
-    # files that have appeared, because a limit could cut a delivery in two.
+    # Whether each batch must hold greater seq values than all before it.
     needs_order: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
@@ -108,7 +112,8 @@ class StreamJob(ABC):
     def open(self, source: str | DataFrame, feed: Table) -> DataFrame:
         if isinstance(source, DataFrame):
             return source
-        limit = None if self.needs_order else settings.bytes_per_batch(self.spark)
+        takes_all = self.needs_order and not self.ordered_files
+        limit = None if takes_all else settings.bytes_per_batch(self.spark)
         return feed.stream(self.spark, source, limit)
 
     def _drain(self, final: bool) -> None:
@@ -164,6 +169,8 @@ class MicroBatchJob(StreamJob):
         # A job that needs no order holds nothing back, so the end of its input changes nothing.
         if not (final and self.needs_order):
             return super()._drain(final)
+        if self.ordered_files and self._state.last_batch() is None:
+            super()._drain(final)
         last = self._state.declare_last_batch()
         while self._state.completed_batch() < last:
             # All remaining input becomes one batch, after any batch that must be repeated first.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,8 +27,6 @@ from thermolake.streaming.job import MicroBatchJob
 from thermolake.streaming.state import MicroBatch
 from thermolake.streaming.steps import first_deliveries
 
-log = logging.getLogger(__name__)
-
 FILE_TABLE = "file_table"
 TOPIC_TABLE = "topic_table"
 FORWARDED_TABLE = "forwarded_table"
@@ -161,7 +158,8 @@ class UniteFeeds(TopicJob):
 class QueryDeclaredTables(TopicJob):
     """Pass on all records of the topic, and one sensor's records from a folder of text files.
 
-    Both are declared as tables with the same record schema and are queried with SQL.
+    Both are declared as tables with the same record schema and are queried with SQL. The schema and
+    the plan of the query on the files are stored in ``<output>/file-query.txt``.
     """
 
     text_files: str
@@ -184,6 +182,11 @@ class QueryDeclaredTables(TopicJob):
         records = self.once(rows, batch)
         if batch.number == 0:
             from_files = self.file_query()
-            log.info("The query on %s is\n%s", self.text_files, describe(from_files))
+            self._explain(from_files)
             records = records.unionByName(from_files, allowMissingColumns=True)
         batch.write("records", records)
+
+    def _explain(self, query: DataFrame) -> None:
+        output, name = Folder(self.spark, self.output), "file-query.txt"
+        if not (output / name).exists():
+            output.publish(name, lambda draft: draft.write_text(describe(query)))
