@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each takes a source, an output and a progress location."""
+"""Structured Streaming jobs.
+
+``job``, ``state`` and ``steps`` hold what all jobs share, and ``replay`` runs a stored table
+through a job. Every other module holds the jobs of one subject.
+"""
