@@ -177,8 +177,12 @@ def test_temperature_quantiles(spark, data_dir):
     assert_quantiles(result, temperatures(stored_readings(spark, data_dir)), (0.5, 0.95, 0.99))
 
 
-def test_quantiles_keep_their_accuracy_over_many_partitions(spark):
-    numbers = spark.range(300_000, numPartitions=60)
+@pytest.mark.parametrize(("partitions", "shuffle_partitions"), [(60, 8), (500, 8), (500, 1000)])
+def test_quantiles_keep_their_accuracy_over_many_partitions(
+    spark, configure, partitions, shuffle_partitions
+):
+    configure("spark.sql.shuffle.partitions", shuffle_partitions)
+    numbers = spark.range(300_000, numPartitions=partitions)
     readings = numbers.selectExpr("'a' AS id", "sqrt(id) AS temperature")
     result = tuples(sketches.temperature_quantiles(readings))
     assert_quantiles(result, {"a": np.sqrt(np.arange(300_000))}, (0.5, 0.95, 0.99))

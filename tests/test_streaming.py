@@ -11,6 +11,7 @@ from tests.building import Deployment, tuples
 from tests.comparing import assert_matches_sql
 from thermolake import settings
 from thermolake.folders import Folder
+from thermolake.operators import event_time
 from thermolake.operators.changelog import net_changes
 from thermolake.plans import file_feed, topic_feed, typed_feeds
 from thermolake.plans.expected import expected_sql, with_shared_relations
@@ -248,6 +249,17 @@ def test_held_rows_can_be_lost_and_computed_again(
     assert_matches_sql(plan(spark, awkward_tables), awkward_tables, expected_sql(plan.__name__))
 
 
+@pytest.mark.parametrize(
+    "plan", [typed_feeds.window_firings_stream, typed_feeds.watermark_punctuated_stream]
+)
+def test_the_broadcast_watermark_goes_on_across_restarts(
+    spark, awkward_tables, configure, monkeypatch, plan
+):
+    configure(settings.MIN_DELIVERIES, 3)
+    monkeypatch.setattr(event_time, "MIN_READINGS_PER_STEP", 1)
+    assert_matches_sql(plan(spark, awkward_tables), awkward_tables, expected_sql(plan.__name__))
+
+
 def test_an_updating_result_is_refused_by_an_append_only_table(spark, deploy, tmp_path):
     table = CsvLog(Folder(spark, str(tmp_path / "csv")), "id STRING, cnt BIGINT", ";")
     with pytest.raises(ValueError, match="can only append"):

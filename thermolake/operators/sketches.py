@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake import settings
 from thermolake.functions.times import hour_start
 
-# A quantile's rank is off by at most one part in QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size misses a rank by under 0.04% with 99% confidence, and is exact for
+# fewer values than that. It merges in linear time, which ``percentile_approx`` does not.
+QUANTILE_SKETCH_SIZE = 8192
+PARTITIONS_PER_MERGE_GROUP = 200
 
 # 2**14 HyperLogLog buckets give a standard error below one percent.
 DISTINCT_LOG_BUCKETS = 14
@@ -25,14 +28,14 @@ MERGE_GROUPS = 256
 def temperature_quantiles(readings: DataFrame) -> DataFrame:
     """Each sensor's median and upper temperature quantiles."""
     levels = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    return _quantiles(readings.groupBy("id"), F.col("temperature"), levels)
+    return _quantiles(readings.select("id", F.col("temperature").alias("value")), "id", levels)
 
 
 def delay_quantiles(readings: DataFrame) -> DataFrame:
     """Per hour of arrival, quantiles of the seconds that readings took to arrive."""
-    hours = readings.groupBy(hour_start("arrived_at").alias("hour_start"))
     delay_s = F.unix_seconds("arrived_at") - F.col("epoch_s")
-    return _quantiles(hours, delay_s, {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99})
+    delays = readings.select(hour_start("arrived_at").alias("hour_start"), delay_s.alias("value"))
+    return _quantiles(delays, "hour_start", {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99})
 
 
 def active_sensors(rows: DataFrame) -> DataFrame:
@@ -77,9 +80,21 @@ def busiest_sensors(rows: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def _quantiles(groups: GroupedData, value: Column, levels: Mapping[str, float]) -> DataFrame:
-    found = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)
-    return groups.agg(
-        F.count("*").alias("reading_count"),
-        *(found[index].alias(name) for index, name in enumerate(levels)),
-    )
+def _quantiles(values: DataFrame, group: str, levels: Mapping[str, float]) -> DataFrame:
+    """The count and the quantiles of each group's ``value``, a double or a bigint.
+
+    On a large cluster a group's sketches are merged in two steps, so that no task gets them all.
+    """
+    kind = dict(values.dtypes)["value"]
+    merge_groups = settings.shuffle_partitions(values.sparkSession) // PARTITIONS_PER_MERGE_GROUP
+    count = F.count("*").alias("reading_count")
+    sketch = F.call_function(f"kll_sketch_agg_{kind}", "value", F.lit(QUANTILE_SKETCH_SIZE))
+    if merge_groups > 1:
+        dealt = values.withColumn("merge_group", F.spark_partition_id() % merge_groups)
+        values = dealt.groupBy(group, "merge_group").agg(count, sketch.alias("sketch"))
+        count = F.sum("reading_count").alias("reading_count")
+        sketch = F.call_function(f"kll_merge_agg_{kind}", "sketch", F.lit(QUANTILE_SKETCH_SIZE))
+    found = F.call_function(f"kll_sketch_get_quantile_{kind}", sketch, F.lit(list(levels.values())))
+    named = (F.col("found")[index].alias(name) for index, name in enumerate(levels))
+    summaries = values.groupBy(group).agg(count, found.alias("found"))
+    return summaries.select(group, "reading_count", *named)
