@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -119,6 +120,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The table also tells Spark the true size of the rows, which decides how they are joined.
     """
-    path = scratch(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """Scratch tables for the steps of one computation, which are removed when it is over::
+
+        with Workspace(spark, "ranks") as workspace:
+            step = workspace.store(rows)
+            return materialize(finish(step), "ranks")
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = scratch(spark, purpose)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Workspace:
+        self._made = Published(self._folder.create())
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._made.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for rows that are not read after the computation."""
+        return _stored(rows, self._folder / str(next(self._numbers)))
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
