@@ -32,6 +32,10 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # A feature is kept only if toxic documents have it this many times as often as the others.
 MIN_LIFT = 2.0
 
+# A confirmed text should be caught even with this share of its evidence. Otherwise the boundary
+# would settle just below the mildest confirmed text, and miss any that is milder still.
+DILUTION = 0.5
+
 _FEATURE_BITS = 40
 _FILTER_BITS = 20
 
@@ -58,7 +62,7 @@ class Training:
     max_entries: int = 5_000_000
     steps: int = 300
     learning_rate: float = 0.2
-    weight_decay: float = 1e-5
+    weight_decay: float = 1e-4
 
 
 @dataclass(frozen=True)
@@ -205,10 +209,12 @@ def _minimise_risk(
     weights = parameters[:-1]
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, training.steps + 1):
-        margins = np.bincount(rows, weights[columns] * values, len(examples)) + parameters[-1]
-        slopes = risk_slopes(_sigmoid(margins), as_toxic, as_clean)
-        gradient = np.bincount(columns, slopes[rows] * values, width)
-        gradient = np.append(gradient + training.weight_decay * weights, slopes.sum())
+        evidence = np.bincount(rows, weights[columns] * values, len(examples))
+        scores, diluted = (_sigmoid(share * evidence + parameters[-1]) for share in (1, DILUTION))
+        of_clean, of_toxic = risk_slopes(scores, diluted, as_clean, as_toxic)
+        gradient = np.bincount(columns, (of_clean + DILUTION * of_toxic)[rows] * values, width)
+        of_bias = of_clean.sum() + of_toxic.sum()
+        gradient = np.append(gradient + training.weight_decay * weights, of_bias)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         parameters -= training.learning_rate * (1 - step / training.steps) * direction
@@ -216,13 +222,18 @@ def _minimise_risk(
     return weights.copy(), float(parameters[-1])
 
 
-def risk_slopes(scores: np.ndarray, as_toxic: np.ndarray, as_clean: np.ndarray) -> np.ndarray:
-    """The derivative of the risk by each example's margin, given its weight in either class.
+def risk_slopes(
+    scores: np.ndarray, diluted: np.ndarray, as_clean: np.ndarray, as_toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The derivatives of the losses on clean and on toxic text by each example's margin.
 
-    While the estimated loss on clean text is negative, the slopes lead back to zero instead.
+    ``as_clean`` and ``as_toxic`` are the examples' weights in the two losses. While the estimated
+    loss on clean text is negative, the slopes only lead it back to zero.
     """
-    pull = as_clean - as_toxic if (as_clean * scores).sum() >= 0 else -as_clean
-    return pull * scores * (1 - scores)
+    of_clean = as_clean * scores * (1 - scores)
+    if (as_clean * scores).sum() < 0:
+        return -of_clean, np.zeros_like(scores)
+    return of_clean, -as_toxic * diluted * (1 - diluted)
 
 
 def _densities(texts: pa.Array, may_matter: np.ndarray | None = None) -> Densities:
@@ -252,7 +263,7 @@ def _known_densities(texts: pa.Array, features: np.ndarray) -> Densities:
     may_matter = np.zeros(2**_FILTER_BITS, bool)
     may_matter[features & (len(may_matter) - 1)] = True
     found = _densities(texts, may_matter)
-    columns = arrays.looked_up(features, np.arange(len(features)), found.features, -1)
+    columns = arrays.places_of(found.features, features)
     known = columns >= 0
     return Densities(found.rows[known], columns[known], found.values[known])
 
