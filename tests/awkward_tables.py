@@ -69,10 +69,13 @@ def write_empty_tables(folder: Path) -> None:
 
 
 def _feed(chance: random.Random, size: int) -> Iterator[Sample]:
-    """A disordered feed with one busy sensor, whose ``seq`` and clock both pass through zero."""
+    """A disordered feed with one busy sensor, whose ``seq`` and clock both pass through zero.
+
+    Every seventh row is stamped with an arrival that is 12 seconds too early.
+    """
     seq, clock_s, arrived_us = -(2**33) * size // 8, -size, 1_741_572_000_000_000
     levels: dict[str, float] = {}
-    for _ in range(size):
+    for number in range(size):
         seq += chance.choice([1, 2, 2**33])
         clock_s += chance.choice([0] * 12 + [1] * 12 + [2, 3, 5, 10, 29, 30, 31, 60, 61])
         arrived_us += chance.choice([0, 0, 1, 500_000, 500_000, 2_500_000] * 8 + [20_000_000_000])
@@ -83,7 +86,8 @@ def _feed(chance: random.Random, size: int) -> Iterator[Sample]:
         else:
             levels[sensor] = levels.get(sensor, 29.0) + chance.choice([0.5, 0.5, 0.5, 0.0, -0.25])
         epoch_s = 5 if sensor == "stuck" else clock_s - behind_s
-        yield Sample(seq, sensor, epoch_s, levels[sensor], arrived_us)
+        stamped_us = arrived_us - 12_000_000 * (number % 7 == 0)
+        yield Sample(seq, sensor, epoch_s, levels[sensor], stamped_us)
 
 
 def _readings(chance: random.Random, size: int) -> list[tuple]:

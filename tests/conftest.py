@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.building import Deployment
 from thermolake import settings
+from thermolake.folders import Folder
 from thermolake.session import session_builder
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -80,3 +82,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def tiny_slices(configure: Callable[[str, object], None]) -> None:
     """Cuts even a handful of rows apart, so that most rows lie near the edge of a slice."""
     configure(settings.MIN_ROWS_PER_SLICE, 1)
+
+
+@pytest.fixture
+def deploy(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    return lambda job_class, **options: Deployment(spark, tmp_path, job_class, **options)
+
+
+@pytest.fixture
+def crash_after_publishing(monkeypatch):
+    """Makes the job fail once, right after it has published a batch in a folder of this name."""
+    publish, armed = Folder.publish, set()
+
+    def publish_then_crash(folder, name, write):
+        published = publish(folder, name, write)
+        if (folder_name := folder.path.rpartition("/")[2]) in armed and not name.startswith("_"):
+            armed.remove(folder_name)
+            raise RuntimeError("planned")
+        return published
+
+    monkeypatch.setattr(Folder, "publish", publish_then_crash)
+    return armed

@@ -5,13 +5,14 @@ from tempfile import NamedTemporaryFile
 import pytest
 from pyspark.errors import PythonException
 
-from tests.building import frame, tuples
+from tests.building import frame, messages, tuples
 from tests.comparing import assert_matches_sql
 from thermolake import batch_jobs
 from thermolake.folders import Folder
 from thermolake.operators import routing, windows
 from thermolake.plans.expected import expected_sql
-from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, stored_readings
+from thermolake.sources.tables import LINES, READING_SCHEMA, READINGS, TICKS, stored_readings
+from thermolake.streaming.windows import WindowMinimum
 
 # File a is clean. The last two lines of file b are corrupted on purpose for the tests.
 TWO_FILES = [(1, "a", 1, "s\t1\t2"), (2, "b", 1, "s\t1\t3"), (3, "b", 2, ""), (4, "b", 3, "?")]
@@ -73,6 +74,33 @@ def test_repair_gives_the_windows_of_all_readings_also_twice(spark, folder, awkw
     assert tuples(job.windows.read()) == stored
 
 
+@pytest.mark.parametrize("repeats_earlier", [False, True])
+def test_a_later_repair_takes_new_readings_and_repeats_harmlessly(spark, folder, repeats_earlier):
+    earlier = [(1, "a", 1, 5.0), (2, "b", 100, 1.0), (3, "a", 2, 4.0)]
+    later = earlier * repeats_earlier + [(4, "a", 3, -50.0), (5, "b", 101, 0.5)]
+    job = batch_jobs.RepairWindows(folder)
+    for readings in (earlier, later, later):
+        job.run(frame(spark, READING_SCHEMA, readings))
+    assert tuples(job.windows.read()) == [("a", 0, 2, 5.0, -50.0, 3), ("b", 90, 0, 0.5, 0.5, 101)]
+
+
+def test_the_outputs_of_the_live_window_job_can_be_repaired(deploy, folder):
+    live = deploy(WindowMinimum)
+    live.run(messages(1, ("a", 1, 5), ("b", 100, 1), ("a", 2, 4), ("c", 2, 3)) * 2, final=True)
+    job = batch_jobs.RepairWindows(folder)
+    job.adopt(live.job().read("windows"), live.job().read("late"))
+    job.repair()
+    assert tuples(job.result()) == [("a", 0, 1, 5.0, 4.0, 2), ("c", 0, 1, None, 3.0, 2)]
+
+
+def test_a_recording_refuses_other_ticks(spark, folder):
+    job, ticks = batch_jobs.RecordTicks(folder), [(1, "a", 0, 1.0), (2, "a", 0, 2.0)]
+    for same in (ticks, ticks[::-1]):
+        job.run(frame(spark, TICKS.schema, same))
+    with pytest.raises(ValueError, match="other ticks"):
+        job.run(frame(spark, TICKS.schema, [ticks[0], (2, "a", 0, 3.0)]))
+
+
 def test_late_and_repeated_loads_never_overwrite_newer_readings(spark, folder):
     newer = [(5, "a", 100, 1.0), (6, "b", 100, 2.0)]
     late = [(7, "a", 99, 3.0), (8, "b", 100, 4.0), (1, "c", 0, 5.0)]

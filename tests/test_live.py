@@ -129,8 +129,10 @@ def test_topic_options_carry_addresses_and_credentials():
     }
     topic = live.KafkaTopic("broker.invalid", "out", client)
 
-    assert topic_options("broker.invalid", group_id="g", client=client) == {
+    assert int(topic_options("broker.invalid")["maxOffsetsPerTrigger"]) > 0
+    assert topic_options("broker.invalid", group_id="g", client=client, messages_per_batch=9) == {
         **shared,
+        "maxOffsetsPerTrigger": "9",
         **{"subscribe": "sensor", "startingOffsets": "latest", "kafka.group.id": "g"},
     }
     assert topic.options() == {**shared, "topic": "out"}
@@ -191,10 +193,69 @@ def test_the_console_labels_what_it_shows(spark, capsys):
     assert "sensor_7" in shown
 
 
-def test_a_dry_run_logs_what_each_route_would_send(spark, awkward_tables):
-    requests = connectors.live_connectors(spark, awkward_tables)
-    fields = F.from_json("request", "hash_name STRING, id STRING, temperature_text STRING")
-    hash_entries = requests.where("route = 'hash/sensor_temp'").select(F.inline(F.array(fields)))
-
-    assert tuples(requests.select("route").distinct()) == sorted(zip(connectors.REHEARSED_ROUTES))
-    assert_matches_sql(hash_entries, awkward_tables, expected_sql("file_to_latest_hash"))
+@pytest.fixture(scope="module")
+def rehearsed(spark, awkward_tables):
+    return connectors.live_connectors(spark, awkward_tables)
+
+
+# Per route: how its target begins, the plan that states its content, and that plan's columns, each
+# with the expression that reads it from a request.
+FIRST, SECOND = (f"from_json(request, 'ARRAY<STRING>')[{place}]" for place in (0, 1))
+DOCUMENT = "from_json(request, 'id STRING, timestamp STRING, temperature STRING, cnt BIGINT')"
+ROUTES = {
+    "topic/sinktest": (
+        "broker.invalid:9092/sinktest",
+        "topic_to_record_topic",
+        {"payload": "request"},
+    ),
+    "topic/kafka_sink": (
+        "broker.invalid:9092/kafka_sink",
+        "topic_filter_to_topic",
+        {"payload": "request"},
+    ),
+    "table/sensor_temp": (
+        "INSERT INTO `sensor_temp` (`id`, `temp`)",
+        "tick_upsert_temperature WHERE id IN (SELECT id FROM sensor_ticks)",
+        {"id": FIRST, "temperature": f"double({SECOND})"},
+    ),
+    "table/sensor_count": (
+        "INSERT INTO `sensor_count` (`id`, `cnt`)",
+        "file_count_to_documents WHERE length(id) <= 32",
+        {"id": FIRST, "cnt": f"bigint({SECOND})"},
+    ),
+    "table/char_count": (
+        "INSERT INTO `char_count` (`token`, `cnt`)",
+        "char_count_stream",
+        {"token": FIRST, "cnt": f"bigint({SECOND})"},
+    ),
+    "index/sensor": (
+        "https://documents.invalid/_bulk",
+        "file_to_json_documents",
+        {
+            "id": f"{DOCUMENT}.id",
+            "timestamp_text": f"{DOCUMENT}.timestamp",
+            "temperature_text": f"{DOCUMENT}.temperature",
+        },
+    ),
+    "index/sensor_table": (
+        "https://documents.invalid/_bulk",
+        "file_count_to_documents",
+        {"id": f"{DOCUMENT}.id", "cnt": f"{DOCUMENT}.cnt"},
+    ),
+    "hash/sensor_temp": (
+        "sensor_temp",
+        "file_to_latest_hash",
+        {"id": FIRST, "temperature_text": SECOND},
+    ),
+}
+
+
+@pytest.mark.parametrize("route", LiveSystems().routes())
+def test_a_rehearsal_sends_each_route_its_whole_content(rehearsed, awkward_tables, route):
+    target, content, columns = ROUTES[route]
+    plan, _, condition = content.partition(" ")
+    sent = rehearsed.where((F.col("route") == route) & F.col("target").startswith(target))
+    decoded = sent.select(*(F.expr(value).alias(name) for name, value in columns.items()))
+    query = f"SELECT {', '.join(columns)} FROM ({expected_sql(plan)}) {condition}"
+    assert not decoded.isEmpty()
+    assert_matches_sql(decoded, awkward_tables, query)

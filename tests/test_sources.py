@@ -55,15 +55,17 @@ def test_characters_of_a_folder_of_text_files(spark, tmp_path):
 def test_declared_tables_share_a_schema_and_answer_sql(spark, tmp_path, text_files):
     job = Deployment(spark, tmp_path, QueryDeclaredTables, text_files=str(text_files))
     job.run([(1, 0, "a,7,8"), (1, 0, "a,7,8"), (2, 0, None)])
+    (text_files / "later.txt").write_text("s1\t4\t5")
     job.run([(3, 0, "a,7,8")])
 
     assert job.read("records") == [
         ("file", "s1", None, 2.5),
         ("file", "s1", None, 4.0),
+        ("file", "s1", None, 5.0),
         ("topic", "a", 7, 8.0),
         ("topic", "a", 7, 8.0),
     ]
-    assert tuples(spark.sql("SELECT count(*) FROM file_table")) == [(3,)]
+    assert tuples(spark.sql("SELECT count(*) FROM file_table")) == [(4,)]
     assert spark.table("topic_table").drop("seq").dtypes == spark.table("file_table").dtypes
     description = (job.output / "file-query.txt").read_text(encoding="utf-8")
     assert "temperature: double" in description

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import Deployment, tuples
+from tests.building import lines, messages, tuples, typed
 from tests.comparing import assert_matches_sql
 from thermolake import settings
 from thermolake.folders import Folder
@@ -31,46 +31,6 @@ from thermolake.streaming.replay import replay
 from thermolake.streaming.state import MicroBatch
 
 
-def lines(first_seq, *readings):
-    return [
-        (seq, "gateway.txt", seq, "\t".join(map(str, reading)))
-        for seq, reading in enumerate(readings, first_seq)
-    ]
-
-
-def messages(first_seq, *readings, arrived_s=0):
-    return [
-        (seq, arrived_s * 1_000_000, ",".join(map(str, reading)))
-        for seq, reading in enumerate(readings, first_seq)
-    ]
-
-
-def typed(first_seq, *readings):
-    return [(seq, *reading, 0) for seq, reading in enumerate(readings, first_seq)]
-
-
-@pytest.fixture
-def deploy(spark, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 2)
-    return lambda job_class, **options: Deployment(spark, tmp_path, job_class, **options)
-
-
-@pytest.fixture
-def crash_after_publishing(monkeypatch):
-    """Makes the job fail once, right after it has published something in a folder of this name."""
-    publish, armed = Folder.publish, set()
-
-    def publish_then_crash(folder, name, write):
-        published = publish(folder, name, write)
-        if (folder_name := folder.path.rpartition("/")[2]) in armed:
-            armed.remove(folder_name)
-            raise RuntimeError("planned")
-        return published
-
-    monkeypatch.setattr(Folder, "publish", publish_then_crash)
-    return armed
-
-
 def test_ingest_quarantines_with_place_and_reason_and_a_rerun_adds_nothing(deploy):
     job = deploy(files.IngestLines)
     job.run(lines(1, ("a", 5, 1.5), ("a", "soon", 1.5)))
@@ -286,7 +246,8 @@ def test_a_backlog_of_ordered_files_is_worked_off_in_limited_batches(deploy, con
 
 
 def test_a_table_larger_than_a_batch_is_replayed_in_order(spark, stored_tables, configure):
-    configure(settings.BYTES_PER_BATCH, LINES.location(spark, stored_tables).size() // 2 + 1)
+    half = LINES.row_count(spark, stored_tables) // 2 + 1
+    configure(settings.BYTES_PER_BATCH, half * settings.STORED_BYTES_PER_ROW)
     job = replay(spark, stored_tables, windows.TumblingStats)
     assert job.sinks["windows"].folder.names() == ["batch=0", "batch=1"]
     assert_matches_sql(job.read("windows"), stored_tables, expected_sql("file_tumbling_stats"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from thermolake.folders import Folder, materialize
 from thermolake.functions.times import local_day_start_s, window_start
 from thermolake.operators import alerts
-from thermolake.operators.aggregates import COUNTED_EXTREMES, as_extremes
+from thermolake.operators.aggregates import COUNTED_EXTREMES, EXTREMES, as_extremes
 from thermolake.operators.grouping import fold, greatest_rows
 from thermolake.operators.reports import REPORT_SCHEMA, daily_report
 from thermolake.operators.timeline import EVENT_ORDER, in_event_order
@@ -101,15 +101,19 @@ class StrictLoad(BatchJob):
 
 @dataclass(kw_only=True)
 class RepairWindows(BatchJob):
-    """Store windows as a live job would leave them, then merge back the readings it dropped."""
+    """Store windows as a live job would leave them, then merge back the readings it dropped.
+
+    A run may bring new readings, earlier ones again, or both: minima and maxima do not change when
+    they meet a reading twice, and the dropped readings are kept by their ``seq``.
+    """
 
     window_s: int = LatenessPolicy.window_s
     delay_s: int = LatenessPolicy.delay_s
     allowed_lateness_s: int = LatenessPolicy.allowed_lateness_s
 
     @cached_property
-    def dropped(self) -> AppendLog:
-        return AppendLog(self.output / "dropped", READING_SCHEMA)
+    def dropped(self) -> KeyedTable:
+        return KeyedTable(self.output / "dropped", READING_SCHEMA, ["seq"])
 
     @cached_property
     def windows(self) -> KeyedTable:
@@ -117,6 +121,11 @@ class RepairWindows(BatchJob):
                      live_min_temperature DOUBLE, min_temperature DOUBLE, max_epoch_s BIGINT"""
         return KeyedTable(self.output / "windows", columns, WINDOW_KEY)
 
+    @cached_property
+    def advances(self) -> KeyedTable:
+        """The readings that have moved the watermark, which later runs must know of."""
+        return KeyedTable(self.output / "advances", "seq BIGINT, epoch_s BIGINT", ["seq"])
+
     def run(self, rows: DataFrame) -> None:
         self.store_live_results(valid_readings(rows))
         self.repair()
@@ -126,23 +135,28 @@ class RepairWindows(BatchJob):
         return self.windows.read().where(F.col("dropped_count") > 0)
 
     def store_live_results(self, readings: DataFrame) -> None:
-        """Replay ``readings`` in arrival order. An output holds one such replay, its first."""
+        """Replay ``readings`` in arrival order, under the watermark of all runs so far."""
         policy = LatenessPolicy(self.window_s, self.delay_s, self.allowed_lateness_s)
-        classified = classify_lateness(readings, policy)
-        unrepaired = {
-            "dropped_count": F.lit(0).cast("bigint"),
-            "live_min_temperature": F.col("min_temperature"),
-        }
-        self.dropped.write(classified.where(has_lateness(LATE_DROPPED)), batch=0)
-        live = self._summarise(classified.where(~has_lateness(LATE_DROPPED)))
-        self.windows.initialize(live.withColumns(unrepaired))
+        feed = readings.unionByName(self.advances.read(), allowMissingColumns=True)
+        classified = classify_lateness(feed, policy).where(F.isnotnull("id"))
+        is_dropped = has_lateness(LATE_DROPPED)
+        self.adopt(self._summarise(classified.where(~is_dropped)), classified.where(is_dropped))
+        self.advances.upsert(classified.where("newest_s IS NULL OR epoch_s > newest_s"))
+
+    def adopt(self, windows: DataFrame, late: DataFrame) -> None:
+        """Take over the two outputs of a live window job, such as ``WindowMinimum``."""
+        live = windows.selectExpr(
+            *WINDOW_KEY, "0L AS dropped_count", "min_temperature AS live_min_temperature", *EXTREMES
+        )
+        if not self.windows.is_new():
+            both = live.unionByName(self.windows.look_up(live.select(*WINDOW_KEY)))
+            folds = {"dropped_count": F.max, "live_min_temperature": F.min, **EXTREMES}
+            live = fold(both, WINDOW_KEY, folds)
+        self.dropped.upsert(late)
+        self.windows.upsert(live)
 
     def repair(self) -> None:
-        """Merge the dropped readings into the stored windows.
-
-        Minima and maxima do not change when they meet the same readings again, so neither does
-        the table when it is repaired twice.
-        """
+        """Merge the dropped readings into the stored windows."""
         late = self._summarise(self.dropped.read()).alias("late")
         repaired = late.join(self.windows.read().alias("stored"), list(WINDOW_KEY), "left").select(
             *WINDOW_KEY,
@@ -236,7 +250,8 @@ class DailyReport(BatchJob):
 class RecordTicks(BatchJob):
     """Store polled ticks in order, as the source of a job that plays them back as a stream.
 
-    Streams remember their place in a recording, so an existing one is never replaced.
+    Streams remember their place in a recording, so an existing one is never replaced: a run with
+    other ticks is refused.
     """
 
     feed = TICKS
@@ -248,6 +263,13 @@ class RecordTicks(BatchJob):
     def run(self, rows: DataFrame) -> None:
         if not self.recording.exists():
             self.output.publish("recording", lambda draft: record(rows, draft.path))
+        elif _checksum(rows) != _checksum(self.result().select(*rows.columns)):
+            raise ValueError(f"{self.recording.path} holds a recording of other ticks")
 
     def result(self) -> DataFrame:
         return self.output.spark.read.parquet(self.recording.path)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """Equal for the same rows in any order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("DECIMAL(38, 0)"))).first())

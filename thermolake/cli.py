@@ -1,4 +1,4 @@
-"""Run a plan on stored tables, a batch job on its tables, or a streaming job."""
+"""Run a plan on stored tables, a batch job on its tables, a streaming job or a SQL script."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pkgutil
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import import_module
+from pathlib import Path
 from types import ModuleType
 from typing import Any
 
@@ -21,6 +22,7 @@ from thermolake.folders import Folder
 from thermolake.session import session_builder
 from thermolake.sources.live import resolve_source
 from thermolake.streaming.job import StreamJob
+from thermolake.streaming.sql_script import SqlScript
 
 
 def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -79,6 +81,15 @@ def _run_stream_job(spark: SparkSession, request: argparse.Namespace) -> None:
             job.read(name).show(truncate=False)
 
 
+def _run_script(spark: SparkSession, request: argparse.Namespace) -> None:
+    """Start or resume the inserts of a SQL script."""
+    script = SqlScript(spark, Path(request.name).read_text(encoding="utf-8"), request.progress)
+    if request.every:
+        script.serve(request.every, request.restarts)
+    else:
+        script.run(request.restarts)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="thermolake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -96,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     add_command("plan", _run_plan, all_plans(), _add_plan_arguments)
     add_command("batch", _run_batch_job, all_batch_jobs(), _add_job_arguments)
     add_command("stream", _run_stream_job, all_stream_jobs(), _add_stream_arguments)
+
+    script = commands.add_parser("sql", help=_summary(_run_script))
+    script.set_defaults(command=_run_script)
+    script.add_argument("name", metavar="script", help="the file that holds the script")
+    _add_progress_arguments(script, script)
     return parser
 
 
@@ -121,10 +137,14 @@ def _add_job_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _add_stream_arguments(parser: argparse.ArgumentParser) -> None:
     _add_job_arguments(parser)
-    parser.add_argument("progress", help="the folder for the checkpoint and the state")
     mode = parser.add_mutually_exclusive_group()
-    mode.add_argument("--every", metavar="INTERVAL", help="keep running, as in --every '1 minute'")
     mode.add_argument("--final", action="store_true", help="end the input with what has arrived")
+    _add_progress_arguments(parser, mode)
+
+
+def _add_progress_arguments(parser: argparse.ArgumentParser, mode: Any) -> None:
+    parser.add_argument("progress", help="the folder for the checkpoint and the state")
+    mode.add_argument("--every", metavar="INTERVAL", help="keep running, as in --every '1 minute'")
     parser.add_argument("--restarts", type=int, default=0, help="how often to resume on failure")
 
 

@@ -6,8 +6,10 @@ import itertools
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from functools import cached_property
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -74,19 +76,24 @@ class Folder:
         draft.move_to(self / name)
         return Published(self / name)
 
+    def settle(self, name: str, text: str) -> str:
+        """What the note ``name`` says, which is ``text`` unless the note was there before."""
+        if not (self / name).exists():
+            self.publish(name, lambda draft: draft.write_text(text))
+            return text
+        return (self / name).read_text()
+
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def first_bytes(self, count: int) -> bytes:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readNBytes(count))
 
     def write_text(self, text: str) -> None:
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
 
 class Published:
@@ -99,6 +106,11 @@ class Published:
         self._entry._files.delete(self._entry._path, True)
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's client and path for a :meth:`Folder.uri`, for Python code that has no session."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def scratch(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused location in the folder that the cluster shares between its machines."""
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()

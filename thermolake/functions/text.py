@@ -8,6 +8,8 @@ from thermolake.functions.columns import ColumnOrName
 # The name that a record string opens with, as in SensorReading(s1,1741572007,21.5).
 RECORD_NAME = "SensorReading"
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def decimal_text(number: ColumnOrName) -> Column:
     """The shortest decimal that reads back as the same double: 21.0, 4.0E-4, 1.25E7.

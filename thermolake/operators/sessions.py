@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.times import window_start
 from thermolake.operators.alerts import SILENCE_S
-from thermolake.operators.grouping import fold, series_number
+from thermolake.operators.grouping import Folds, fold, series_number
 
 SESSION_GAP_S = 30
 
@@ -63,12 +63,22 @@ def sessions_from_spans(spans: DataFrame, gap_s: int) -> DataFrame:
     )
 
 
-def per_cell(spans: DataFrame, cell_s: int) -> DataFrame:
+def stretches(rows: DataFrame, time: str, gap: int, folds: Folds) -> DataFrame:
+    """``first`` and ``last`` of each stretch of a sensor's rows without a longer ``gap``.
+
+    ``time`` is an integer in any unit, and the columns of ``folds`` are reduced over the stretch.
+    """
+    spans = rows.select("id", F.col(time).alias("first_s"), F.col(time).alias("last_s"), *folds)
+    merged = merge_spans(spans, gap, {"first_s": F.min, "last_s": F.max, **folds})
+    return merged.withColumnsRenamed({"first_s": "first", "last_s": "last"}).drop("next_s")
+
+
+def per_cell(spans: DataFrame, cell_s: int, folds: Folds = SPAN) -> DataFrame:
     """Combine the spans of a sensor that end in the same stretch of ``cell_s`` seconds."""
-    return fold(spans, ["id", window_start("last_s", cell_s).alias("cell")], SPAN).drop("cell")
+    return fold(spans, ["id", window_start("last_s", cell_s).alias("cell")], folds).drop("cell")
 
 
-def merge_spans(spans: DataFrame, gap_s: int) -> DataFrame:
+def merge_spans(spans: DataFrame, gap_s: int, folds: Folds = SPAN) -> DataFrame:
     """Join spans that are at most ``gap_s`` apart; ``next_s`` is where the following one begins.
 
     Spans of a sensor may share a second but must not otherwise overlap. They are merged in three
@@ -79,18 +89,19 @@ def merge_spans(spans: DataFrame, gap_s: int) -> DataFrame:
     3. Only the first and last span of each block can go on in another, so only those meet.
     """
     cell_s = gap_s + 1
-    cells = per_cell(spans, cell_s).withColumns(
+    cells = per_cell(spans, cell_s, folds).withColumns(
         {
             "block": window_start("last_s", cell_s * CELLS_PER_BLOCK),
             "next_s": F.lit(None).cast("bigint"),
         }
     )
     is_inner = (F.col("span_no") > 1) & F.isnotnull("next_s")
-    blocks = _merge_within_block(cells, gap_s).withColumn("block", F.when(is_inner, F.col("block")))
-    return _merge_within_block(blocks, gap_s).drop("block", "span_no")
+    blocks = _merge_within_block(cells, gap_s, folds)
+    edges = blocks.withColumn("block", F.when(is_inner, F.col("block")))
+    return _merge_within_block(edges, gap_s, folds).drop("block", "span_no")
 
 
-def _merge_within_block(spans: DataFrame, gap_s: int) -> DataFrame:
+def _merge_within_block(spans: DataFrame, gap_s: int, folds: Folds) -> DataFrame:
     in_block = Window.partitionBy("id", "block").orderBy("last_s")
     neighbours = {
         "next_s": F.coalesce("next_s", F.lead("first_s").over(in_block)),
@@ -101,7 +112,7 @@ def _merge_within_block(spans: DataFrame, gap_s: int) -> DataFrame:
         .withColumn("span_no", series_number("continues", in_block))
         .groupBy("id", "block", "span_no")
         .agg(
-            *(how(name).alias(name) for name, how in SPAN.items()),
+            *(how(name).alias(name) for name, how in folds.items()),
             F.max_by("next_s", "last_s").alias("next_s"),
         )
     )

@@ -19,6 +19,7 @@ from thermolake.operators.timeline import (
     in_event_order,
     running_per_sensor,
 )
+from thermolake.operators.versions import resampled
 from thermolake.sources.tables import READINGS, stored_readings
 
 READINGS_VIEW = "stored_readings"
@@ -184,3 +185,8 @@ def _as_received(spark: SparkSession, data_dir: str) -> Timeline:
 
 def _running(spark: SparkSession, data_dir: str) -> rolling.Running:
     return partial(running_per_sensor, row_count=READINGS.row_count(spark, data_dir))
+
+
+def resampled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's temperature every ten seconds, interpolated across gaps of up to a minute."""
+    return resampled(stored_readings(spark, data_dir))

@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from thermolake.folders import scratch
 from thermolake.operators.routing import union_labelled
-from thermolake.sinks.live import DryRun
+from thermolake.sinks.rehearsal import Journal
+from thermolake.streaming.job import side_by_side
 from thermolake.streaming.live import LiveSystems
-from thermolake.streaming.replay import replay
-
-# Between them these routes use every feed and every kind of live sink.
-REHEARSED_ROUTES = (
-    "topic/sinktest",
-    "table/sensor_temp",
-    "table/char_count",
-    "index/sensor_table",
-    "hash/sensor_temp",
-)
 
 
 def live_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run on the stored feeds: every request that the live routes would send.
+    """A rehearsal on the stored feeds: what every live route sends, and where to.
 
-    The routes run side by side, as they do in production.
+    The routes run side by side, as they do in production. Only their clients are stand-ins.
     """
-    routes = LiveSystems().routes()
-
-    def rehearse(name: str) -> DataFrame:
-        job_class, output, sink = routes[name]
-        dry_run = DryRun(sink, scratch(spark, "dry-run"))
-        replay(spark, data_dir, job_class, sinks={output: dry_run})
-        return dry_run.read()
-
-    with ThreadPoolExecutor(len(REHEARSED_ROUTES)) as pool:
-        in_thread = inheritable_thread_target(spark)
-        runs = {name: pool.submit(in_thread(rehearse), name) for name in REHEARSED_ROUTES}
-    return union_labelled("route", {name: run.result() for name, run in runs.items()})
+
+    def rehearse(route: str) -> DataFrame:
+        work = scratch(spark, "rehearsal")
+        journal = Journal((work / "journal").create().uri())
+        systems = LiveSystems(
+            broker="broker.invalid:9092",
+            publish=journal.publish,
+            connect_database=journal.connect,
+            documents_url="https://documents.invalid",
+            post_documents=journal.post,
+            connect_key_value=journal.connect,
+        )
+        source = systems.routes()[route].job_class.feed.location(spark, data_dir)
+        locations = (folder.path for folder in (work / "output", work / "progress", source))
+        systems.attach(spark, route, *locations).run(final=True)
+        return journal.read(spark)
+
+    routes = list(LiveSystems().routes())
+    return union_labelled("route", dict(zip(routes, side_by_side(spark, rehearse, routes))))

@@ -6,11 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermolake.batch_jobs import StrictLoad
 from thermolake.folders import scratch
+from thermolake.functions.columns import sql_string
 from thermolake.operators.routing import union_labelled
 from thermolake.sources.records import RECORD_COLUMNS
 from thermolake.sources.tables import LINES, STORED_COUNTS
 from thermolake.streaming import aggregates, changelogs, files, rolling, windows
 from thermolake.streaming.replay import Replay, replay
+from thermolake.streaming.sql_script import SqlScript
+from thermolake.streaming.sql_windows import SqlWindows
+
+EXPORT_SCRIPT = """
+    CREATE TABLE sensor_input (id STRING, epoch_s BIGINT, temperature DOUBLE)
+        USING lines OPTIONS (path {lines});
+    CREATE TABLE file_output (id STRING, temperature DOUBLE)
+        USING csv OPTIONS (path {file_output}, delimiter ';');
+    CREATE TABLE count_output (id VARCHAR(32) NOT NULL, cnt BIGINT NOT NULL)
+        USING parquet OPTIONS (path {count_output}, key 'id');
+    CREATE TABLE top_output (id STRING, temp_rank INT, temperature DOUBLE)
+        USING parquet OPTIONS (path {top_output}, key 'id, temp_rank');
+
+    INSERT INTO file_output SELECT id, temperature FROM sensor_input;
+    INSERT INTO count_output SELECT id, count(*) FROM sensor_input GROUP BY id;
+    INSERT INTO top_output SELECT id, temp_rank, temperature FROM top_two(TABLE sensor_input);
+"""
 
 
 def file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +126,18 @@ def file_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_top_two_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's two highest temperatures, as kept up to date on the stream."""
     return replay(spark, data_dir, aggregates.TopTwoTemperatures).read("ranks")
+
+
+def sql_insert_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a SQL script has inserted into an appending and two keyed tables, read by name."""
+    work, targets = scratch(spark, "sql-script"), ("file_output", "count_output", "top_output")
+    folders = {"lines": LINES.location(spark, data_dir), **{name: work / name for name in targets}}
+    paths = {name: sql_string(folder.path) for name, folder in folders.items()}
+    SqlScript(spark, EXPORT_SCRIPT.format(**paths), (work / "progress").path).run()
+    return union_labelled("target", {name: spark.table(name) for name in targets})
+
+
+def sql_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-second windows and three-reading frames, asked in SQL of the disordered stream."""
+    job = replay(spark, data_dir, SqlWindows)
+    return union_labelled("kind", {name: job.read(name) for name in ("tumble", "over")})

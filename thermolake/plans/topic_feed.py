@@ -10,7 +10,7 @@ from thermolake.operators.aggregates import reading_counts
 from thermolake.operators.routing import union_labelled
 from thermolake.sinks.base import Sink
 from thermolake.sources.records import RECORD_COLUMNS
-from thermolake.sources.tables import LINES, TICKS
+from thermolake.sources.tables import LINES, READINGS, TICKS
 from thermolake.streaming import alerts, files, monitoring, topics, windows
 from thermolake.streaming.replay import Replay, replay
 
@@ -58,6 +58,12 @@ def topic_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, alerts.RiseAlerts).read("alerts")
 
 
+def topic_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far outside their sensor's usual range, found across a stop and restart."""
+    history = READINGS.location(spark, data_dir).path
+    return replay(spark, data_dir, alerts.RangeAlerts, deliveries=2, history=history).read("alerts")
+
+
 def union_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the topic, the files and the pollers, streamed into one table."""
     lines, ticks = (table.location(spark, data_dir).path for table in (LINES, TICKS))

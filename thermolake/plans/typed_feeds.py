@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermolake import settings
 from thermolake.batch_jobs import RecordTicks
 from thermolake.folders import scratch
 from thermolake.sources.tables import STORED_TEMPERATURES, TICKS
@@ -11,7 +12,7 @@ from thermolake.streaming import (
     aggregates,
     alerts,
     changelogs,
-    low_latency,
+    history,
     rolling,
     rollups,
     windows,
@@ -19,8 +20,7 @@ from thermolake.streaming import (
 from thermolake.streaming.playback import PlayBackTicks
 from thermolake.streaming.replay import Replay, replay
 
-PLAYBACK_BATCHES = 3
-SHARDS_PER_CORE = 16
+MIN_PLAYBACK_BATCHES = 3
 
 
 def arrival_tumbling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def arrival_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermarked_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15-second event-time windows that Spark's own watermark has closed."""
-    return replay(spark, data_dir, low_latency.WatermarkedWindows).read("windows")
+    """The 15-second event-time windows of the readings that arrived before their window closed."""
+    return replay(spark, data_dir, windows.WatermarkedWindows).read("windows")
 
 
 def watermark_punctuated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,12 @@ def silence_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_presence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each sensor came online, and when it had been unheard for a minute."""
-    shards = SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
-    return replay(spark, data_dir, low_latency.SensorPresence, shards=shards).read("changes")
+    return replay(spark, data_dir, alerts.SensorPresence).read("changes")
+
+
+def corrected_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every measurement with its resends, kept across a stop and restart."""
+    return replay(spark, data_dir, history.CorrectedHistory, deliveries=2).read("history")
 
 
 def status_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,8 @@ def tick_replay_source(spark: SparkSession, data_dir: str) -> DataFrame:
     recorder = RecordTicks(work)
     recorder.run(ticks)
     locations = (folder.path for folder in (recorder.recording, work / "output", work / "progress"))
-    job = PlayBackTicks(spark, *locations, rows_per_batch=ticks.count() // PLAYBACK_BATCHES + 1)
+    size = min(ticks.count() // MIN_PLAYBACK_BATCHES + 1, settings.rows_per_batch(spark))
+    job = PlayBackTicks(spark, *locations, rows_per_batch=size)
     job.play_one_batch()
     job.run()
     return job.read("ticks")

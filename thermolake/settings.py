@@ -11,6 +11,9 @@ MIN_DELIVERIES = "spark.thermolake.minDeliveries"
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# About what a reading takes in Parquet.
+STORED_BYTES_PER_ROW = 16
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -27,6 +30,11 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(BYTES_PER_BATCH, str(default)))
 
 
+def rows_per_batch(spark: SparkSession) -> int:
+    """The same limit for sources that are measured in rows."""
+    return max(bytes_per_batch(spark) // STORED_BYTES_PER_ROW, 1)
+
+
 def min_deliveries(spark: SparkSession) -> int:
-    """Into how many parts a replay cuts even a small table, restarting its job after each."""
+    """Into how many parts a replay cuts its table, restarting its job after each."""
     return int(spark.conf.get(MIN_DELIVERIES, "1"))

@@ -16,14 +16,16 @@ class Sink(ABC):
     """Takes a result one numbered batch at a time."""
 
     accepts_updates = False
+    # Whether the sink passes over a batch number that it has seen, and so can serve only one job.
+    remembers_batches = False
 
     @abstractmethod
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write one batch. After a failure Spark offers the same batch again."""
 
-    def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
+    def attach(self, stream: DataFrame) -> DataStreamWriter:
         """Make this the only output of a streaming query."""
-        return writer.foreachBatch(self.write)
+        return stream.writeStream.foreachBatch(self.write)
 
 
 class FolderSink(Sink):
@@ -40,6 +42,11 @@ class FolderSink(Sink):
     def read(self) -> DataFrame:
         """Everything that has been written completely."""
 
+    def claim(self, job_id: str) -> None:
+        """Tie the folder to one job. Another job's batches would be taken for repeats."""
+        if self.folder.settle("_owner", job_id) != job_id:
+            raise RuntimeError(f"{self.folder.path} was written with another progress folder")
+
     def _save(self, rows: DataFrame, target: Folder, *partition_by: str) -> None:
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.save(target.path, partitionBy=list(partition_by))

@@ -5,6 +5,7 @@ They stand in for a database, or for a table format with ``MERGE``, where neithe
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from thermolake.folders import Folder, Published
+from thermolake.functions.times import HOUR_S, window_start
 from thermolake.sinks.base import FolderSink, Sink
 
 # Every FAN_IN-th version absorbs the changes since the last such one, every FAN_IN**2-th those,
 # and so on. Both the work per written row and the folders per read grow only logarithmically.
 FAN_IN = 8
 
+# A lookup in a history filters on this many stretches of time at most.
+MAX_TIME_FILTERS = 16
+
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 
@@ -41,8 +46,8 @@ class KeyedTable(FolderSink):
     """A write stores only the rows that change; a read takes the newest row of each key.
 
     Each write is a numbered version that appears in one step, so a write that stops half-way
-    leaves the table as it was. Keys are not null, and there must be one writer at a time. Files
-    are sorted by ``sort_by``, if given, so that a filter on that column skips most of them.
+    leaves the table as it was. Keys are not null, and there must be one writer at a time. Unless
+    the table ``compacts``, no write touches an older one, which suits keys that seldom recur.
 
     A job that derives its changes from the table itself names the versions, as in
     ``upsert(f(read(before=n)), version=n)``; repeating that after a failure changes nothing.
@@ -51,11 +56,11 @@ class KeyedTable(FolderSink):
     accepts_updates = True
 
     def __init__(
-        self, folder: Folder, schema: str, key: Sequence[str] = ("id",), sort_by: str | None = None
+        self, folder: Folder, schema: str, key: Sequence[str] = ("id",), compacts: bool = True
     ) -> None:
         super().__init__(folder, schema)
         self.key = list(key)
-        self.sort_by = sort_by
+        self.compacts = compacts
         self._written: dict[Versions, Published] = {}
 
     def write(self, rows: DataFrame, batch: int) -> None:
@@ -70,7 +75,8 @@ class KeyedTable(FolderSink):
         if version is None:
             return
         changes = self._stamp(rows, version, delete)
-        absorbed = [part for part in stored if part.last > version - _reach(version)]
+        reach = _reach(version) if self.compacts else 1
+        absorbed = [part for part in stored if part.last > version - reach]
         if absorbed:
             changes = self._newest_per_key(self._load_parts(absorbed).unionByName(changes))
         if len(absorbed) == len(stored):
@@ -110,7 +116,7 @@ class KeyedTable(FolderSink):
     def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with one of ``keys``, which has some or all of the key columns."""
         stored = self._stored(before)
-        rows = self._load_parts(stored)
+        rows = self._near(keys, stored)
         if stored:
             rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if len(stored) > 1:
@@ -137,6 +143,10 @@ class KeyedTable(FolderSink):
                 before = part.first
         return needed
 
+    def _near(self, keys: DataFrame, stored: list[Versions]) -> DataFrame:
+        """Stored rows that include all versions of those with one of the ``keys``."""
+        return self._load_parts(stored)
+
     def _load_parts(self, parts: list[Versions]) -> DataFrame:
         paths = [(self.folder / part.name).path for part in parts]
         return self._load(paths, StructType(self.schema.fields + _BOOKKEEPING))
@@ -155,14 +165,48 @@ class KeyedTable(FolderSink):
 
     def _commit(self, rows: DataFrame, part: Versions, previous: list[Versions]) -> None:
         """Add a version, and remove this writer's own folders that the last one did not need."""
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
         obsolete = self._written.keys() - set(previous)
         self._written[part] = self.folder.publish(part.name, lambda draft: self._save(rows, draft))
         for old in obsolete:
             self._written.pop(old).remove()
 
 
+class HistoryTable(KeyedTable):
+    """A keyed table that grows with the time in its key column ``time``, such as one of windows.
+
+    History is never rewritten. Every version notes the hours that it has rows for, so a lookup
+    opens only the versions that touch its own hours, and within them skips other times.
+    """
+
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str], time: str) -> None:
+        super().__init__(folder, schema, key, compacts=False)
+        self.time = time
+        self._known_hours: dict[Versions, set[int]] = {}
+
+    def _save(self, rows: DataFrame, target: Folder) -> None:
+        super()._save(rows.sortWithinPartitions(self.time), target)
+        hours = self._hours_of(self._load([f"{target.path}/*.parquet"], self.schema))
+        (target / "_hours").write_text(json.dumps(hours))
+
+    def _near(self, keys: DataFrame, stored: list[Versions]) -> DataFrame:
+        hours = self._hours_of(keys) if stored else []
+        for part in set(stored) - self._known_hours.keys():
+            note = self.folder / part.name / "_hours"
+            self._known_hours[part] = set(json.loads(note.read_text()))
+        touched = [part for part in stored if not self._known_hours[part].isdisjoint(hours)]
+
+        is_near, time_type = F.lit(False), self.schema[self.time].dataType
+        for first, last in _covering_stretches(hours):
+            low, high = (F.lit(second).cast(time_type) for second in (first, last + HOUR_S))
+            is_near |= (F.col(self.time) >= low) & (F.col(self.time) < high)
+        return self._load_parts(touched).where(is_near)
+
+    def _hours_of(self, rows: DataFrame) -> list[int]:
+        """Their number depends on the span of time, not on the number of rows."""
+        hours = rows.select(window_start(F.col(self.time).cast("bigint"), HOUR_S)).distinct()
+        return sorted(hour for (hour,) in hours.collect())
+
+
 class DocumentTable(Sink):
     """A collection that holds one JSON document per id."""
 
@@ -180,6 +224,14 @@ class DocumentTable(Sink):
         return self.documents.read().select(decoded).select("fields.*")
 
 
+def _covering_stretches(hours: list[int]) -> list[tuple[int, int]]:
+    """The first and last hour of a few stretches that leave out the widest gaps in ``hours``."""
+    gaps = [(left, right) for left, right in zip(hours, hours[1:]) if right - left > HOUR_S]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_TIME_FILTERS - 1]
+    edges = sorted([*hours[:1], *(hour for gap in widest for hour in gap), *hours[-1:]])
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def _existing(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("_deleted"))
 

@@ -19,9 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from thermolake.folders import Folder
 from thermolake.sinks.base import Sink
-from thermolake.sinks.logs import AppendLog
 
 ROWS_PER_CALL = 1000
 
@@ -83,20 +81,8 @@ class LiveSink(Sink):
         self.send(self.requests(rows))
 
 
-class DryRun(Sink):
-    """Logs each ``request`` of a live sink as JSON instead of sending it."""
-
-    def __init__(self, sink: LiveSink, folder: Folder) -> None:
-        self.sink = sink
-        self.accepts_updates = sink.accepts_updates
-        self.log = AppendLog(folder, "request STRING")
-
-    def write(self, rows: DataFrame, batch: int) -> None:
-        requests = self.sink.requests(rows)
-        self.log.write(requests.select(F.to_json(F.struct("*")).alias("request")), batch)
-
-    def read(self) -> DataFrame:
-        return self.log.read()
+def publish_to_broker(records: DataFrame, options: Mapping[str, str]) -> None:
+    records.write.format("kafka").options(**options).save()
 
 
 @dataclass
@@ -109,6 +95,7 @@ class KafkaTopic(LiveSink):
     servers: str
     topic: str
     client: Mapping[str, str] = field(default_factory=dict, repr=False)
+    publish: Callable[[DataFrame, Mapping], None] = field(default=publish_to_broker, repr=False)
 
     def options(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.servers, **self.client}
@@ -120,7 +107,7 @@ class KafkaTopic(LiveSink):
         return rows.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
 
     def send(self, requests: DataFrame) -> None:
-        requests.write.format("kafka").options(**self.options()).save()
+        self.publish(requests, self.options())
 
 
 @dataclass(frozen=True)

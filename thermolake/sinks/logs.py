@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from thermolake.folders import Folder
+from thermolake.functions.text import BYTE_ORDER_MARK
 from thermolake.sinks.base import FolderSink
 
+# A monotonically increasing id counts the rows of its partition in these low bits.
+_ROW_BITS = 33
+
 
 class AppendLog(FolderSink):
     """An append-only Parquet table.
@@ -19,14 +24,17 @@ class AppendLog(FolderSink):
     Either way the table belongs to one progress location, whose batch numbers it remembers.
     """
 
+    remembers_batches = True
+
     def write(self, rows: DataFrame, batch: int) -> None:
         name = f"batch={batch}"
         if not (self.folder / name).exists():
             declared = rows.select(*self.schema.names)
             self.folder.publish(name, lambda draft: self._save(declared, draft))
 
-    def attach(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format(self.file_format).options(path=self.folder.path, **self.options)
+    def attach(self, stream: DataFrame) -> DataStreamWriter:
+        writer = stream.writeStream.format(self.file_format)
+        return writer.options(path=self.folder.path, **self.options)
 
     def read(self) -> DataFrame:
         paths = [self.folder.path] if self.folder.exists() else []
@@ -42,12 +50,26 @@ class AppendLog(FolderSink):
 
 
 class TextLog(AppendLog):
-    """Append-only text files with one ``line`` per row."""
+    """Append-only text files with one ``line`` per row.
+
+    Readers drop a U+FEFF that opens a file, so a first line that begins with one gets a second.
+    """
 
     file_format = "text"
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder, "line STRING")
+    def __init__(self, folder: Folder, schema: str = "line STRING") -> None:
+        super().__init__(folder, schema)
+
+    def attach(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.write)
+
+    def _line(self) -> Column:
+        opens_file = F.monotonically_increasing_id() % 2**_ROW_BITS == 0
+        needs_mark = opens_file & F.col("line").startswith(BYTE_ORDER_MARK)
+        return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+
+    def _save(self, rows: DataFrame, target: Folder) -> None:
+        rows.select(self._line()).write.option("maxRecordsPerFile", 0).text(target.path)
 
 
 class JsonLog(AppendLog):
@@ -56,28 +78,32 @@ class JsonLog(AppendLog):
     file_format = "json"
 
 
-class CsvLog(AppendLog):
+class CsvLog(TextLog):
     """Append-only delimited files without a header, from which every text comes back unchanged.
 
-    A field is quoted if it holds the delimiter or a quote, and quotes in it are doubled. The
-    format has no null text: an empty field is the empty text.
+    A field is quoted if it holds the delimiter or a quote or begins with U+FEFF, and quotes in it
+    are doubled. The format has no null text: an empty field is the empty text.
     """
 
     file_format = "csv"
 
     def __init__(self, folder: Folder, schema: str, delimiter: str = ",") -> None:
         super().__init__(folder, schema)
-        self.options = {
-            "sep": delimiter,
-            "escape": '"',
-            "emptyValue": "",
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        }
+        self.delimiter = delimiter
+        self.options = {"sep": delimiter, "escape": '"'}
 
     def read(self) -> DataFrame:
         return super().read().fillna("")
 
+    def _line(self) -> Column:
+        return F.concat_ws(self.delimiter, *map(self._field, self.schema.names))
+
+    def _field(self, name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        is_unsafe = text.contains(self.delimiter) | text.contains('"')
+        return F.when(is_unsafe | text.startswith(BYTE_ORDER_MARK), quoted).otherwise(text)
+
 
 class PartitionedTable(FolderSink):
     """A table in which each write replaces the partitions that it holds rows for.

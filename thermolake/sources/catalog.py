@@ -8,20 +8,33 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermolake import settings
 from thermolake.functions.columns import sql_string
-from thermolake.sources.files import read_readings
-from thermolake.sources.records import COMMA, RECORD_COLUMNS, TAB, message_readings
+from thermolake.sources.files import read_readings, stream_lines
+from thermolake.sources.records import COMMA, RECORD_COLUMNS, TAB, message_readings, parse_readings
 
 
 def declare_file_table(spark: SparkSession, name: str, path: str, delimiter: str = TAB) -> None:
-    """Register the well-formed records of a folder of delimited text files as a table."""
+    """Register the well-formed records of a folder of delimited text files.
+
+    ``name`` holds those of the files that are there now, and the stream ``<name>_feed`` also those
+    of files that are added later.
+    """
     read_readings(spark, path, delimiter).select(*RECORD_COLUMNS).createOrReplaceTempView(name)
+    lines = stream_lines(spark, path, settings.bytes_per_batch(spark))
+    feed = parse_readings(lines, "line", delimiter).select(*RECORD_COLUMNS)
+    feed.createOrReplaceTempView(f"{name}_feed")
 
 
 def declare_topic_table(name: str, messages: DataFrame, delimiter: str = COMMA) -> None:
-    """Register the well-formed payloads of a topic as a table, each with its position ``seq``."""
-    readings = message_readings(messages, delimiter)
-    readings.select(*RECORD_COLUMNS, "seq").createOrReplaceTempView(name)
+    """Register the well-formed payloads of a topic, each with its position ``seq``.
+
+    ``name`` has each ``seq`` once. ``<name>_feed`` has every delivery, for jobs that recognise
+    redeliveries themselves and so need no streaming state for it.
+    """
+    feed = message_readings(messages, delimiter).select(*RECORD_COLUMNS, "seq")
+    feed.createOrReplaceTempView(f"{name}_feed")
+    feed.dropDuplicates(["seq"]).createOrReplaceTempView(name)
 
 
 def declare_external_table(

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermolake.folders import Folder
+from thermolake.functions.columns import is_one_of
+from thermolake.functions.text import BYTE_ORDER_MARK
 from thermolake.operators.timeline import Timeline
 from thermolake.sources.records import TAB, parse_readings
 from thermolake.sources.tables import READING_SCHEMA, TEXT_LINES
@@ -14,6 +20,8 @@ from thermolake.sources.tables import READING_SCHEMA, TEXT_LINES
 # With paths of a few hundred bytes, this many file splits take about 32 MiB.
 MAX_BROADCAST_SPLITS = 100_000
 
+CONCURRENT_LOOKS = 16
+
 _SPLIT = ("modified_us", "file_name", "split_start")
 
 
@@ -27,9 +35,9 @@ def read_readings(spark: SparkSession, path: str, delimiter: str = TAB) -> DataF
     return parse_readings(read_lines(spark, path), "line", delimiter)
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     """Stream the lines of text files as they appear, each with the file split that it is from."""
-    return spark.readStream.text(path).select(
+    return spark.readStream.option("maxBytesPerTrigger", max_bytes).text(path).select(
         F.unix_micros("_metadata.file_modification_time").alias("modified_us"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -37,6 +45,35 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def unnumbered_lines(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
+    """:func:`stream_lines` with the columns of numbered lines, whose numbers are null."""
+    unknown = F.lit(None).cast("bigint")
+    return stream_lines(spark, path, max_bytes).withColumns({"seq": unknown, "line_no": unknown})
+
+
+def with_opening_marks(lines: DataFrame) -> DataFrame:
+    """One batch of :func:`stream_lines`, with the U+FEFF that Spark drops from a file's start.
+
+    That takes a look at the first bytes of each of the batch's files.
+    """
+    files = [name for (name,) in lines.select("file_name").distinct().collect()]
+    mark = BYTE_ORDER_MARK.encode()
+
+    def is_marked(name: str) -> bool:
+        return Folder(lines.sparkSession, unquote(name)).first_bytes(len(mark)) == mark
+
+    with ThreadPoolExecutor(CONCURRENT_LOOKS) as pool:
+        marked = list(compress(files, pool.map(is_marked, files)))
+    if not marked:
+        return lines
+    opening = is_one_of("file_name", marked) & (F.col("split_start") == 0)
+    ordered = _with_read_order(lines)
+    firsts = ordered.where(opening).groupBy("file_name").agg(F.min("read_order")).collect()
+    is_first = is_one_of("read_order", (place for _, place in firsts))
+    restored = F.when(is_first, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return ordered.withColumn("line", restored).drop("read_order")
+
+
 def count_splits(lines: DataFrame) -> DataFrame:
     """The number of lines in each file split of one batch of :func:`stream_lines`."""
     splits = _with_read_order(lines).groupBy(*_SPLIT)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # A message's seq holds its offset above these bits and its topic partition in them.
 PARTITION_BITS = 16
 
+# After an outage, a topic's backlog is taken in batches of this many messages.
+MESSAGES_PER_BATCH = 50_000_000
+
 
 def topic_options(
     servers: str,
@@ -18,6 +21,7 @@ def topic_options(
     group_id: str | None = None,
     starting_offsets: str = "latest",
     client: Mapping[str, str] | None = None,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source. ``client`` holds consumer settings such as credentials."""
     settings = {"bootstrap.servers": servers, **(client or {})}
@@ -26,6 +30,7 @@ def topic_options(
     return {
         "subscribe": topic,
         "startingOffsets": starting_offsets,
+        "maxOffsetsPerTrigger": str(messages_per_batch),
         **{f"kafka.{name}": value for name, value in settings.items()},
     }
 

@@ -3,7 +3,7 @@
     record(ticks, path)
     stream = play(spark, path, schema, rows_per_batch=10_000, cursor=f"{progress}/cursor")
 
-Planning a batch reads Parquet footers only; executors read the rows, one task per row group.
+Batches are planned from an index of the row groups; executors read the rows, one task for each.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import json
 import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,15 +22,22 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from thermolake.folders import Folder
+from thermolake.folders import Folder, file_system
 from thermolake.sources.tables import TICKS
 
 _BEGINNING = {"file": 0, "row": 0}
+_INDEX = "_row-groups.json"
 
 
 def record(rows: DataFrame, path: str) -> None:
     """Store ``rows`` for playback: in ``seq`` order within the files and across their names."""
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
     rows.orderBy("seq").write.parquet(path)
+    names = spark.createDataFrame(pa.table({"name": pa.array(folder.names(), pa.string())}))
+    measure = partial(_row_group_sizes, folder.uri())
+    sizes = names.mapInArrow(measure, "name STRING, sizes ARRAY<BIGINT>").collect()
+    in_order = sorted(sizes, key=lambda file: (len(file.name), file.name))
+    (folder / _INDEX).write_text(json.dumps(in_order))
 
 
 def play(
@@ -93,7 +100,7 @@ class _Player(DataSourceStreamReader):
         offset = self._read_cursor()
         index, row = offset["file"], offset["row"] + self.rows_per_batch
         while index < len(self._files):
-            size = sum(self._row_group_sizes(index))
+            size = sum(self._files[index][1])
             if row < size:
                 return {"file": index, "row": row}
             index, row = index + 1, row - size
@@ -103,12 +110,11 @@ class _Player(DataSourceStreamReader):
         self._write_cursor(end)
         excerpts = []
         for index in range(start["file"], min(end["file"] + 1, len(self._files))):
-            sizes = self._row_group_sizes(index)
+            file, sizes = self._files[index]
             low = start["row"] if index == start["file"] else 0
             high = end["row"] if index == end["file"] else sum(sizes)
             for row_group, size in enumerate(sizes):
                 if low < size and high > 0:
-                    file = self._files[index]
                     excerpts.append(_Excerpt(file, row_group, max(low, 0), min(high, size)))
                 low, high = low - size, high - size
         return excerpts
@@ -116,7 +122,7 @@ class _Player(DataSourceStreamReader):
     def read(self, partition: _Excerpt | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
-        files, _ = _resolve(self.path)
+        files, _ = file_system(self.path)
         schema = to_arrow_schema(self.schema)
         low, high = partition.start, partition.stop
         with pq.ParquetFile(partition.file, filesystem=files) as parquet:
@@ -129,30 +135,32 @@ class _Player(DataSourceStreamReader):
                 low, high = low - batch.num_rows, high - batch.num_rows
 
     @cached_property
-    def _files(self) -> list[str]:
-        files, folder = _resolve(self.path)
-        entries = files.get_file_info(fs.FileSelector(folder))
-        parts = (entry.path for entry in entries if entry.base_name.startswith("part-"))
-        return sorted(parts, key=lambda part: (len(part), part))
-
-    def _row_group_sizes(self, index: int) -> list[int]:
-        footer = pq.read_metadata(self._files[index], filesystem=_resolve(self.path)[0])
-        return [footer.row_group(number).num_rows for number in range(footer.num_row_groups)]
+    def _files(self) -> list[tuple[str, list[int]]]:
+        """The path of each file, and the sizes of its row groups."""
+        files, folder = file_system(self.path)
+        with files.open_input_stream(f"{folder}/{_INDEX}") as index:
+            return [(f"{folder}/{name}", sizes) for name, sizes in json.loads(index.read())]
 
     def _read_cursor(self) -> dict:
-        files, path = _resolve(self.cursor)
+        files, path = file_system(self.cursor)
         if files.get_file_info(path).type == fs.FileType.NotFound:
             return _BEGINNING
         with files.open_input_stream(path) as stream:
             return json.loads(stream.read())
 
     def _write_cursor(self, offset: dict) -> None:
-        files, path = _resolve(self.cursor)
+        files, path = file_system(self.cursor)
         files.create_dir(posixpath.dirname(path))
         with files.open_output_stream(f"{path}.draft") as stream:
             stream.write(json.dumps(offset).encode())
         files.move(f"{path}.draft", path)
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+def _row_group_sizes(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = file_system(location)
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            footer = pq.read_metadata(f"{folder}/{name}", filesystem=files)
+            sizes = [footer.row_group(number).num_rows for number in range(footer.num_row_groups)]
+            listed = pa.array([sizes], pa.list_(pa.int64()))
+            yield pa.record_batch({"name": [name], "sizes": listed})

@@ -13,7 +13,6 @@ from thermolake.operators import profiles
 from thermolake.operators.aggregates import last_temperatures, reading_counts
 from thermolake.operators.changelog import net_changes, replacements
 from thermolake.operators.grouping import fold
-from thermolake.operators.ranking import as_ranked_rows, top_two
 from thermolake.operators.tokens import character_counts
 from thermolake.sinks.base import Sink, fits_columns
 from thermolake.sinks.keyed import DocumentTable, KeyedTable
@@ -30,6 +29,7 @@ from thermolake.sources.tables import (
 from thermolake.streaming.files import READINGS_VIEW, register_readings
 from thermolake.streaming.job import MicroBatchJob, QueryJob
 from thermolake.streaming.state import MicroBatch
+from thermolake.streaming.steps import changed_ranks
 
 AVERAGES_VIEW = "sensor_averages"
 
@@ -112,6 +112,7 @@ class LatestIntoHash(QueryJob):
     hash_name: str = "sensor_temp"
 
     feed = LINES
+    needs_seq = True
     output_mode = "update"
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
@@ -153,14 +154,7 @@ class TopTwoTemperatures(MicroBatchJob):
         return line_readings(lines).select("id", "temperature")
 
     def process(self, readings: DataFrame, batch: MicroBatch) -> None:
-        state = batch.state("leaders", "id STRING, highest DOUBLE, second DOUBLE")
-        leaders = batch.hold(top_two(readings))
-        if not state.is_new():
-            both = leaders.unionByName(state.look_up(leaders.select("id")))
-            temperatures = F.explode(F.array("highest", "second")).alias("temperature")
-            leaders = batch.hold(top_two(both.select("id", temperatures).dropna()))
-        state.upsert(leaders)
-        batch.write("ranks", as_ranked_rows(leaders))
+        batch.write("ranks", changed_ranks(readings, batch))
 
 
 @dataclass(kw_only=True)

@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from thermolake.folders import Folder
+from thermolake.folders import Folder, Workspace
 from thermolake.functions.times import MICROS
-from thermolake.operators import alerts, sessions
+from thermolake.operators import alerts, ranges, sessions
 from thermolake.operators.aggregates import last_temperatures
 from thermolake.operators.timeline import in_arrival_order
 from thermolake.sinks.base import Sink
+from thermolake.sinks.keyed import KeyedTable
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.tables import READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob
 from thermolake.streaming.state import MicroBatch
 from thermolake.streaming.steps import (
     END_OF_TIME,
-    LONG_AGO,
+    REMEMBERED,
+    clock_us,
     new_rows,
     newest_s,
     not_behind,
     state_of_sensors,
+    with_arrival_clock,
     with_remembered,
 )
 from thermolake.streaming.topics import TopicJob
@@ -44,12 +49,20 @@ class JumpAlerts(TopicJob):
     threshold: float = alerts.JUMP_DEGREES
     initial: float | None = None
 
+    compares_messages = True
+
+    def __post_init__(self) -> None:
+        if self.threshold < 0:
+            raise ValueError("the threshold must not be negative")
+        super().__post_init__()
+
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         columns = "seq BIGINT, id STRING, last_temperature DOUBLE, new_temperature DOUBLE"
         return {"alerts": AppendLog(folder / "alerts", columns)}
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self.alert(self.once(rows, batch), batch)
+        # A copy follows its original and does not differ from it, so it cannot alert.
+        self.alert(self.unseen(rows, batch), batch)
 
     def alert(self, readings: DataFrame, batch: MicroBatch) -> None:
         """Compare held ``readings`` with each other and with the last ones of earlier batches."""
@@ -65,26 +78,28 @@ class JumpAlerts(TopicJob):
 class RiseAlerts(TopicJob):
     """Alert when a sensor's temperature has only risen for ``duration_s`` of processing time.
 
-    The clock is the latest ``arrived_at`` of any sensor, so an alert falls due even if its own
-    sensor has gone quiet. A run's first rise sets a timer; a reading that is no warmer cancels it.
+    A reading's clock is the latest ``arrived_at`` of any sensor up to it, so an alert falls due
+    even if its own sensor has gone quiet. A run's first rise sets a timer; a reading that is no
+    warmer cancels it.
     """
 
     duration_s: int = alerts.RISE_S
 
+    compares_messages = True
+
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         columns = "seq BIGINT, id STRING, alert_at TIMESTAMP, message STRING"
         return {"alerts": AppendLog(folder / "alerts", columns)}
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings = self.once(rows, batch)
-        self.alert(readings, batch, latest_arrival_us(readings))
+        self.alert(batch.hold(with_arrival_clock(self.once(rows, batch), batch)), batch)
 
-    def alert(self, readings: DataFrame, batch: MicroBatch, now_us: int | None) -> None:
-        """Follow the runs through held ``readings`` and raise the alerts due at ``now_us``."""
-        batch.advance("clock_us", END_OF_TIME if batch.is_last else now_us)
+    def alert(self, readings: DataFrame, batch: MicroBatch) -> None:
+        """Follow the runs through held readings with ``clock_us``, and raise what is due."""
+        now_us = END_OF_TIME if batch.is_last else clock_us(batch)
         timers = batch.state("timers", "id STRING, seq BIGINT, due BIGINT")
         runs = self._follow_runs(readings, timers.read(), batch)
-        is_due = F.isnotnull("ended") | (F.col("due") <= batch.marks.get("clock_us", LONG_AGO))
+        is_due = F.isnotnull("ended") | (F.col("due") <= now_us)
         alert = {
             "alert_at": F.timestamp_micros("due"),
             "message": F.format_string(RISE_MESSAGE, "id", F.lit(self.duration_s)),
@@ -111,9 +126,8 @@ class RiseAlerts(TopicJob):
             .withColumns(as_first_rise)
             .drop("run_seq", "due")
         )
-        both = readings.select(
-            "id", "seq", "temperature", F.unix_micros("arrived_at").alias("clock_us")
-        ).unionByName(earlier, allowMissingColumns=True)
+        arrived = readings.select("id", "seq", "temperature", "clock_us")
+        both = arrived.unionByName(earlier, allowMissingColumns=True)
         timeline = in_arrival_order(both, batch.row_count)
         runs = batch.hold_for_state(
             alerts.rising_runs(timeline, "clock_us", duration_us, known_rise=F.col("in_run"))
@@ -153,6 +167,69 @@ class SilenceAlerts(MicroBatchJob):
         state.replace(sessions.per_cell(running, cell_s=1))
 
 
-def latest_arrival_us(rows: DataFrame) -> int | None:
-    """Where the processing-time clock stands after ``rows``, if there are any."""
-    return rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+@dataclass(kw_only=True)
+class SensorPresence(MicroBatchJob):
+    """Log when each sensor comes online, and when it has been unheard for over ``timeout_s``.
+
+    Any row with an id is a sign of life, so a sensor with a wrong clock or a broken probe is still
+    seen. It is heard at the latest ``arrived_at`` of such rows up to it, and is online from then.
+    A sensor goes offline when the others show that its timeout has passed.
+    """
+
+    timeout_s: int = alerts.SILENCE_S
+
+    feed = READINGS
+
+    def outputs(self, folder: Folder) -> dict[str, Sink]:
+        columns = "id STRING, changed_at TIMESTAMP, is_online BOOLEAN"
+        return {"changes": AppendLog(folder / "changes", columns)}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("id")).select("seq", "id", "arrived_at")
+
+    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        timeout_us = self.timeout_s * MICROS
+        heard = with_arrival_clock(batch.hold(rows), batch)
+        online = batch.state("online", "id STRING, clock_us BIGINT")
+        signs = with_remembered(heard.drop("seq"), online.read())
+        stretches = batch.hold_for_state(
+            sessions.stretches(signs, "clock_us", timeout_us, {REMEMBERED: F.max})
+        )
+        offline_us = F.col("last") + timeout_us
+        has_timed_out = offline_us < clock_us(batch)
+        changes = F.array(
+            F.when(has_timed_out, offline_us), F.when(~F.col(REMEMBERED), F.col("first"))
+        )
+        logged = stretches.select("id", F.posexplode(changes).alias("kind", "changed_us")).dropna()
+        change = {"changed_at": F.timestamp_micros("changed_us"), "is_online": F.col("kind") == 1}
+        batch.write("changes", logged.withColumns(change))
+        online.replace(stretches.where(~has_timed_out).withColumnRenamed("last", "clock_us"))
+
+
+@dataclass(kw_only=True)
+class RangeAlerts(TopicJob):
+    """Alert on readings over ``margin`` outside their sensor's usual range, or without one.
+
+    The ranges are derived from the stored readings at ``history`` whenever the job is started.
+    """
+
+    history: str
+    margin: float = ranges.MARGIN_DEGREES
+
+    needs_order = False
+
+    def outputs(self, folder: Folder) -> dict[str, Sink]:
+        return {
+            "ranges": KeyedTable(folder / "ranges", ranges.RANGE_SCHEMA),
+            "alerts": AppendLog(folder / "alerts", ranges.ALERT_SCHEMA),
+        }
+
+    def start(self, **trigger: Any) -> StreamingQuery:
+        stored = self.spark.read.schema(READINGS.schema).parquet(self.history)
+        with Workspace(self.spark, "ranges") as workspace:
+            self.sinks["ranges"].replace(ranges.usual_ranges(valid_readings(stored), workspace))
+        return super().start(**trigger)
+
+    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        alerting = ranges.outside_ranges(rows, self.read("ranges"), self.margin)
+        batch.write("alerts", self.once(alerting, batch))

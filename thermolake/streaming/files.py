@@ -7,13 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermolake import settings
 from thermolake.folders import Folder
 from thermolake.functions.columns import sql_string
 from thermolake.functions.ids import HASH_FACTOR, register_id_functions
 from thermolake.functions.text import decimal_text, reading_line, record_string
+from thermolake.operators.grouping import fold
 from thermolake.sinks.base import Sink
+from thermolake.sinks.keyed import KeyedTable
 from thermolake.sinks.logs import AppendLog, CsvLog, JsonLog, TextLog
-from thermolake.sources.files import count_splits, number_lines, stream_lines
+from thermolake.sources.files import count_splits, number_lines, stream_lines, with_opening_marks
 from thermolake.sources.records import OK, TAB, check_records, is_ok, line_readings
 from thermolake.sources.tables import LINES, READING_SCHEMA, Table
 from thermolake.streaming.job import MicroBatchJob, QueryJob, StreamJob
@@ -21,6 +24,8 @@ from thermolake.streaming.state import MicroBatch
 
 READINGS_VIEW = "file_readings"
 
+_SUMMARY = {"reading_count": F.sum, "file_count": F.sum, "temp_sum": F.sum, "max_epoch_s": F.max}
+
 
 def register_readings(lines: DataFrame) -> DataFrame:
     """Offer the lines' readings to SQL, with event time ``ts`` and processing time ``pt``."""
@@ -40,6 +45,7 @@ class NumberLines(MicroBatchJob):
     """Turn plain text files into the numbered lines that the other file jobs take as input."""
 
     feed = LINES
+    needs_order = False
 
     @property
     def numbered_lines(self) -> str:
@@ -50,7 +56,7 @@ class NumberLines(MicroBatchJob):
         return {"lines": AppendLog(folder / "lines", LINES.schema)}
 
     def open(self, source: str, feed: Table) -> DataFrame:
-        return stream_lines(self.spark, source)
+        return stream_lines(self.spark, source, settings.bytes_per_batch(self.spark))
 
     def process(self, lines: DataFrame, batch: MicroBatch) -> None:
         splits = batch.hold(count_splits(lines))
@@ -82,6 +88,59 @@ class IngestLines(MicroBatchJob):
         batch.set_aside("quarantine", checked.where(~is_ok()))
 
 
+class WatchTextFolder(MicroBatchJob):
+    """Archive the readings of the text files that appear in a folder, and sum them up per sensor.
+
+    A file must be complete when it appears. It is read once and within one batch, in splits if it
+    is large, and every line stays as it is, even a U+FEFF at the start of the file.
+    """
+
+    feed = LINES
+    needs_order = False
+
+    def outputs(self, folder: Folder) -> dict[str, Sink]:
+        archived = "file_name STRING, id STRING, epoch_s BIGINT, temperature DOUBLE"
+        malformed = "file_name STRING, line STRING, status STRING"
+        summary = """id STRING, reading_count BIGINT, file_count BIGINT, temp_sum DOUBLE,
+                     temp_avg DOUBLE, max_epoch_s BIGINT"""
+        return {
+            "archive": AppendLog(folder / "archive", archived),
+            "quarantine": AppendLog(folder / "quarantine", malformed),
+            "summaries": KeyedTable(folder / "summaries", summary),
+        }
+
+    def open(self, source: str, feed: Table) -> DataFrame:
+        return stream_lines(self.spark, source, settings.bytes_per_batch(self.spark))
+
+    def process(self, lines: DataFrame, batch: MicroBatch) -> None:
+        checked = check_records(with_opening_marks(lines).select("file_name", "line"), "line", TAB)
+        checked = batch.hold(checked.withColumn("line", F.when(~is_ok(), F.col("line"))))
+        batch.write("archive", checked.where(is_ok()))
+        batch.set_aside("quarantine", checked.where(~is_ok()))
+
+        per_file = (
+            checked.where(is_ok())
+            .groupBy("id", "file_name")
+            .agg(
+                F.count("*").alias("reading_count"),
+                F.lit(1).alias("file_count"),
+                F.sum("temperature").alias("temp_sum"),
+                F.max("epoch_s").alias("max_epoch_s"),
+            )
+        )
+        summaries, totals = batch.published("summaries"), fold(per_file, ["id"], _SUMMARY)
+        if not summaries.is_new():
+            earlier = summaries.look_up(batch.hold(totals).select("id")).drop("temp_avg")
+            totals = fold(totals.unionByName(earlier), ["id"], _SUMMARY)
+        summaries.upsert(totals.withColumn("temp_avg", F.expr("temp_sum / reading_count")))
+
+    def report(self) -> DataFrame:
+        """Each sensor's summary, beside the number of its readings that the archive holds."""
+        archived = self.read("archive").groupBy("id").agg(F.count("*").alias("archived_count"))
+        summaries = self.read("summaries").drop("temp_sum")
+        return summaries.join(archived, "id", "left").fillna(0, ["archived_count"])
+
+
 class ExportText(MicroBatchJob):
     """Copy the readings into a folder of tab-separated lines and a folder of record strings."""
 

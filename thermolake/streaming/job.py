@@ -14,18 +14,23 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import KW_ONLY, dataclass, field
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermolake import settings
 from thermolake.folders import Folder, no_rows
 from thermolake.sinks.base import Sink
-from thermolake.sources.tables import Table
-from thermolake.streaming.state import JobState, MicroBatch
+from thermolake.sources.files import unnumbered_lines
+from thermolake.sources.tables import LINES, TEXT_LINES, Table
+from thermolake.streaming.backlog import in_bounded_parts
+from thermolake.streaming.state import JobState, MicroBatch, job_id
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +50,12 @@ class StreamJob(ABC):
     Parquet files with these columns appear. Every output is a folder below ``output``, unless
     ``sinks`` names another destination for it.
 
-    A job that ``needs_order`` takes all files that have appeared as one batch, since together
-    they may cover one range of ``seq``. Set ``ordered_files`` if each file continues the one that
-    was written before it; a backlog is then worked off in batches of a limited size.
+    A backlog is worked off in batches of a limited size. A job that ``needs_order`` must first
+    copy it into ranges of ``seq``, unless ``ordered_files`` says that each file continues the one
+    that was written before it.
+
+    With ``plain_text`` the source is a folder of text files. Their lines have no ``seq``, so that
+    is open only to jobs on lines whose results do not depend on it.
     """
 
     spark: SparkSession
@@ -57,14 +65,21 @@ class StreamJob(ABC):
     _: KW_ONLY
     sinks: Mapping[str, Sink] = field(default_factory=dict)
     ordered_files: bool = False
+    plain_text: bool = False
 
     feed: ClassVar[Table]
     output_mode: ClassVar[str] = "append"
     # Whether each batch must hold greater seq values than all before it.
     needs_order: ClassVar[bool] = False
+    # Whether results depend on seq, even if batches may come in any order.
+    needs_seq: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
-        declared = self.outputs(Folder(self.spark, self.output))
+        takes_text = self.feed in (LINES, TEXT_LINES) and not (self.needs_order or self.needs_seq)
+        if self.plain_text and not takes_text:
+            raise ValueError(f"{type(self).__name__} cannot read plain text files")
+        folder = Folder(self.spark, self.output)
+        declared = {**self.outputs(folder), **self.side_outputs(folder)}
         for name, sink in self.sinks.items():
             if name not in declared:
                 raise ValueError(f"no output {name!r}; there are {sorted(declared)}")
@@ -77,20 +92,31 @@ class StreamJob(ABC):
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         """The job's outputs by name, as they are stored below ``folder``."""
 
+    def side_outputs(self, folder: Folder) -> dict[str, Sink]:
+        """Further outputs that a whole family of jobs has."""
+        return {}
+
+    def declare_tables(self) -> None:
+        """Bring up to date the tables by which SQL can read what the job has stored."""
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """The part of the job that is a streaming query."""
         return rows
 
     @abstractmethod
-    def _connect(self, writer: DataStreamWriter) -> DataStreamWriter:
+    def _connect(self, stream: DataFrame) -> DataStreamWriter:
         """Lead the transformed stream to the outputs."""
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume in the background; ``trigger`` goes to ``DataStreamWriter.trigger``."""
-        stream = self.transform(self.open(self.source, self.feed))
-        writer = stream.writeStream.outputMode(self.output_mode)
+        owner = job_id(Folder(self.spark, self.progress))
+        for sink in self.sinks.values():
+            if sink.remembers_batches:
+                sink.claim(owner)
+        writer = self._connect(self.transform(self.open(self.source, self.feed)))
+        writer = writer.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.progress}/stream")
-        return self._connect(writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, final: bool = False, restarts: int = 0, pause_s: float = 5.0) -> None:
         """Work off what has arrived and stop; after a failure resume, up to ``restarts`` times.
@@ -112,10 +138,16 @@ class StreamJob(ABC):
     def open(self, source: str | DataFrame, feed: Table) -> DataFrame:
         if isinstance(source, DataFrame):
             return source
-        takes_all = self.needs_order and not self.ordered_files
-        limit = None if takes_all else settings.bytes_per_batch(self.spark)
+        limit = None if self._takes_all_files else settings.bytes_per_batch(self.spark)
+        if self.plain_text:
+            return unnumbered_lines(self.spark, source, limit)
         return feed.stream(self.spark, source, limit)
 
+    @property
+    def _takes_all_files(self) -> bool:
+        """Whether the files that have appeared may only together cover a range of ``seq``."""
+        return self.needs_order and not self.ordered_files and isinstance(self.source, str)
+
     def _drain(self, final: bool) -> None:
         self.start(availableNow=True).awaitTermination()
 
@@ -133,9 +165,9 @@ class StreamJob(ABC):
 class QueryJob(StreamJob):
     """A job whose ``transform`` gives its only output."""
 
-    def _connect(self, writer: DataStreamWriter) -> DataStreamWriter:
+    def _connect(self, stream: DataFrame) -> DataStreamWriter:
         (sink,) = self.sinks.values()
-        return sink.attach(writer)
+        return sink.attach(stream)
 
 
 class MicroBatchJob(StreamJob):
@@ -146,41 +178,88 @@ class MicroBatchJob(StreamJob):
     def __post_init__(self) -> None:
         super().__post_init__()
         self._state = JobState(Folder(self.spark, self.progress), self.sinks, self.columns_of)
+        self._may_repeat_a_batch = self._state.progress.exists()
+        self._ends_with_next_delivery = False
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Write the outputs and the state that follow from one micro-batch."""
 
+    def arrival_order(self) -> Column:
+        """The integer by whose ranges a backlog of transformed rows is cut into batches."""
+        return F.col("seq")
+
     def start(self, **trigger: Any) -> StreamingQuery:
         if self._state.last_batch() is not None:
-            raise RuntimeError(f"the input of the job at {self.progress} has been declared ended")
+            raise self._ended_error()
+        self._may_repeat_a_batch = True
         return super().start(**trigger)
 
-    def _connect(self, writer: DataStreamWriter) -> DataStreamWriter:
+    def _connect(self, stream: DataFrame) -> DataStreamWriter:
         def on_batch(rows: DataFrame, number: int) -> None:
             # This is the query's own copy of the session, so the caller's is not changed.
             for name, value in _HOLDING_SETTINGS.items():
                 rows.sparkSession.conf.set(name, value)
-            self._process_numbered(rows, number)
+            if self.needs_order:
+                self._process_in_parts(rows, number)
+            else:
+                self._process_numbered(rows, number)
 
-        return writer.foreachBatch(on_batch)
+        self.declare_tables()
+        return stream.writeStream.foreachBatch(on_batch)
 
     def _drain(self, final: bool) -> None:
         # A job that needs no order holds nothing back, so the end of its input changes nothing.
         if not (final and self.needs_order):
-            return super()._drain(final)
-        if self.ordered_files and self._state.last_batch() is None:
             super()._drain(final)
-        last = self._state.declare_last_batch()
-        while self._state.completed_batch() < last:
-            # All remaining input becomes one batch, after any batch that must be repeated first.
-            query = super().start(once=True)
-            query.awaitTermination()
-            if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
-                schema = self.transform(self.open(self.source, self.feed)).schema
-                self._process_numbered(no_rows(self.spark, schema), last)
-
-    def _process_numbered(self, rows: DataFrame, number: int) -> None:
+        elif not self._state.has_ended():
+            self._end_input()
+        self._may_repeat_a_batch = False
+
+    def _end_input(self) -> None:
+        """End with the next delivery if that must hold all that is left, else with no rows."""
+        self._ends_with_next_delivery = self._takes_all_files and not self._may_repeat_a_batch
+        self._may_repeat_a_batch = True
+        try:
+            super().start(availableNow=True).awaitTermination()
+        finally:
+            self._ends_with_next_delivery = False
+        if not self._state.has_ended():
+            number = self._state.completed_batch() + 1
+            self._state.declare_last_batch(number)
+            schema = self.transform(self.open(self.source, self.feed)).schema
+            self._process_numbered(no_rows(self.spark, schema), number)
+
+    def _process_in_parts(self, rows: DataFrame, delivery: int) -> None:
+        """Turn one of Spark's batches into as many of the job's as its size demands."""
+        marks = self._state.completed_marks()
+        parts_left = marks["parts_left"] if marks.get("delivery") == delivery else None
+        if parts_left == 0:
+            return
+        if self._state.has_ended():
+            raise self._ended_error()
+        backlog = self._state.progress / "backlog"
+        with in_bounded_parts(rows, self.arrival_order(), backlog, str(delivery)) as parts:
+            for left in reversed(range(parts_left or len(parts))):
+                number = self._state.completed_batch() + 1
+                if self._ends_with_next_delivery and not left:
+                    self._state.declare_last_batch(number)
+                self._process_numbered(parts[-1 - left], number, delivery=delivery, parts_left=left)
+
+    def _process_numbered(self, rows: DataFrame, number: int, **marks: int) -> None:
         with self._state.batch(number) as batch:
+            batch.marks.update(marks)
             self.process(rows, batch)
+        self.declare_tables()
         log.info("%s has completed batch %d at %s", type(self).__name__, number, batch.marks)
+
+    def _ended_error(self) -> RuntimeError:
+        return RuntimeError(f"the input of the job at {self.progress} has been declared ended")
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> list:
+    """The results of ``action`` for all items, each of which runs in a thread of its own."""
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        runs = [pool.submit(in_thread(action), item) for item in items]
+    return [run.result() for run in runs]

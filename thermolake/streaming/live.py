@@ -16,6 +16,8 @@ from thermolake.sinks.live import (
     KafkaTopic,
     KeyValueHash,
     LiveSink,
+    post_json,
+    publish_to_broker,
 )
 from thermolake.sources.live import socket_lines, topic_messages, topic_options
 from thermolake.sources.tables import MESSAGES, TEXT_LINES
@@ -41,12 +43,14 @@ class LiveSystems:
 
     broker: str = ""
     broker_client: Mapping[str, str] = field(default_factory=dict)
+    publish: Callable[..., None] = publish_to_broker
     input_topic: str = "sensor"
     socket: tuple[str, int] = ("", 0)
     connect_database: Callable[[], Any] = _not_configured
     dialect: Dialect = MYSQL
     documents_url: str = ""
     documents_headers: Mapping[str, str] = field(default_factory=dict)
+    post_documents: Callable[..., dict] = post_json
     connect_key_value: Callable[[], Any] = _not_configured
 
     def routes(self) -> dict[str, Route]:
@@ -93,10 +97,11 @@ class LiveSystems:
         return job_class(spark, source, output, progress, sinks={name: sink})
 
     def _topic(self, name: str) -> KafkaTopic:
-        return KafkaTopic(self.broker, name, self.broker_client)
+        return KafkaTopic(self.broker, name, self.broker_client, self.publish)
 
     def _table(self, name: str, **options: Any) -> DatabaseTable:
         return DatabaseTable(self.connect_database, name, dialect=self.dialect, **options)
 
     def _index(self, name: str, key: str | None = None) -> DocumentIndex:
-        return DocumentIndex(self.documents_url, name, key, self.documents_headers)
+        url, headers = self.documents_url, self.documents_headers
+        return DocumentIndex(url, name, key, headers, self.post_documents)

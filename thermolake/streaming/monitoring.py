@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
@@ -14,9 +14,10 @@ from thermolake.sinks.base import Sink
 from thermolake.sinks.keyed import KeyedTable
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.tables import READINGS, STORED_TEMPERATURES
-from thermolake.streaming.alerts import JumpAlerts, RiseAlerts, latest_arrival_us
+from thermolake.streaming.alerts import JumpAlerts, RiseAlerts
 from thermolake.streaming.rollups import extremes_table, merge_extremes
 from thermolake.streaming.state import MicroBatch
+from thermolake.streaming.steps import CLOCK, LONG_AGO
 
 
 class Monitor(JumpAlerts):
@@ -63,10 +64,14 @@ class WallClockMonitor(RiseAlerts):
         rows = super().transform(messages).unionByName(heartbeat, allowMissingColumns=True)
         return rows.withColumn("arrived_at", F.current_timestamp())
 
+    def arrival_order(self) -> Column:
+        return F.coalesce("seq", F.lit(LONG_AGO))
+
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        now_us = latest_arrival_us(rows.limit(1))
+        now_us = F.unix_micros("arrived_at")
+        batch.advance(CLOCK, rows.limit(1).agg(F.max(now_us)).first()[0])
         readings = self.once(rows.where(F.isnotnull("seq")), batch)
         for name, slide_s in (("tumbling", self.size_s), ("sliding", self.slide_s)):
             arrived = window_extremes(readings, "arrived_at", self.size_s, slide_s, self.offset_s)
             merge_extremes(arrived, name, batch)
-        self.alert(readings, batch, now_us)
+        self.alert(readings.withColumn("clock_us", now_us), batch)

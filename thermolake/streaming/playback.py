@@ -23,6 +23,7 @@ class PlayBackTicks(MicroBatchJob):
     rows_per_batch: int = 100_000
 
     feed = TICKS
+    needs_order = False
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         return {"ticks": AppendLog(folder / "ticks", f"{TICKS.schema}, batch_no BIGINT")}
@@ -35,10 +36,10 @@ class PlayBackTicks(MicroBatchJob):
         batch.write("ticks", ticks.withColumn("batch_no", F.lit(batch.number).cast("bigint")))
 
     def play_one_batch(self) -> None:
-        self.start(once=True).awaitTermination()
+        """The source makes one batch available at a time."""
+        self.start(availableNow=True).awaitTermination()
 
     def _drain(self, final: bool) -> None:
-        # With a Python source the available-now trigger would stop after a single batch.
         query = self.start()
         try:
             query.processAllAvailable()

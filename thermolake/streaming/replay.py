@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from typing import Any, Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermolake import settings
-from thermolake.folders import Folder, scratch
-from thermolake.operators.timeline import SLICE, whole_feed
+from thermolake.folders import scratch
+from thermolake.streaming.backlog import parts_in, write_in_parts
 from thermolake.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
-# Every task writes a file per delivery, so with more deliveries the rows are regrouped first.
-MAX_FILES_PER_TASK = 4
-
 
 class Replay(Generic[Job]):
     """A job in scratch space whose source is its feed table in ``data_dir``.
 
-    The table is streamed where it lies if that keeps the order that the job needs: when the job
-    needs none, or the table fits one batch. Otherwise, or when asked for several ``deliveries``,
-    it is cut into ranges of ``seq``. These appear one by one, and the job is stopped after each
-    and resumed from its progress folder.
+    The table is streamed where it lies. When asked for several ``deliveries``, it is cut into
+    ranges of ``seq``. These appear one by one, and the job is stopped after each and resumed from
+    its progress folder.
     """
 
     def __init__(
@@ -38,24 +33,22 @@ class Replay(Generic[Job]):
     ) -> None:
         table = job_class.feed.location(spark, data_dir)
         deliveries = max(deliveries, settings.min_deliveries(spark))
-        if job_class.needs_order:
-            deliveries = max(deliveries, math.ceil(table.size() / settings.bytes_per_batch(spark)))
-
         work = scratch(spark, job_class.__name__)
         self._staged, self._inbox = work / "staged", work / "inbox"
         source = table.path
         if deliveries > 1:
-            _stage(job_class.feed.read(spark, data_dir), deliveries, self._staged)
+            rows = job_class.feed.read(spark, data_dir)
+            write_in_parts(rows, F.col("seq"), deliveries, self._staged)
             source = f"{self._inbox.create().path}/*"
         output, progress = work / "output", work / "progress"
         self.job = job_class(spark, source, output.path, progress.path, **options)
 
     def run(self, restarts: int = 0) -> Job:
         """Deliver the whole table, end the input and return the job with its outputs."""
-        deliveries = sorted(self._staged.names(), key=lambda name: (len(name), name))
-        for name in deliveries:
-            (self._staged / name).move_to(self._inbox / name)
-            if name != deliveries[-1]:
+        deliveries = parts_in(self._staged)
+        for number, delivery in enumerate(deliveries, 1):
+            delivery.move_to(self._inbox / str(number))
+            if number < len(deliveries):
                 self.job.run(restarts=restarts, pause_s=0)
         self.job.run(final=True, restarts=restarts, pause_s=0)
         return self.job
@@ -66,12 +59,3 @@ def replay(
 ) -> Job:
     """Set up a :class:`Replay` and run it to its end."""
     return Replay(spark, data_dir, job_class, deliveries, **options).run()
-
-
-def _stage(rows: DataFrame, deliveries: int, folder: Folder) -> None:
-    """Write the rows into one subfolder for each consecutive range of ``seq``."""
-    feed = whole_feed(rows).cut(slices=deliveries)
-    numbered = feed.rows.select(*rows.columns, F.col(SLICE).alias("delivery"))
-    if deliveries > MAX_FILES_PER_TASK:
-        numbered = numbered.hint("rebalance", "delivery")
-    numbered.write.parquet(folder.path, partitionBy="delivery")

@@ -19,25 +19,24 @@ from thermolake.operators.grouping import fold
 from thermolake.operators.sketches import active_sensors
 from thermolake.operators.windows import EXTREMES_SCHEMA, TOTALS, WINDOW_KEY
 from thermolake.sinks.base import Sink
-from thermolake.sinks.keyed import KeyedTable
+from thermolake.sinks.keyed import HistoryTable, KeyedTable
 from thermolake.sources.tables import READINGS, valid_readings
 from thermolake.streaming.job import MicroBatchJob, QueryJob
 from thermolake.streaming.state import MicroBatch
-from thermolake.streaming.steps import stored_windows
 
 _SHORT_WINDOW_KEY = ("hour_start", *WINDOW_KEY)
 
 
-def extremes_table(folder: Folder) -> KeyedTable:
+def extremes_table(folder: Folder) -> HistoryTable:
     """A table for the results of ``window_extremes``."""
-    return KeyedTable(folder, EXTREMES_SCHEMA, WINDOW_KEY, sort_by="window_start")
+    return HistoryTable(folder, EXTREMES_SCHEMA, WINDOW_KEY, "window_start")
 
 
 def merge_extremes(arrived: DataFrame, output: str, batch: MicroBatch) -> None:
     """Add the windows of one batch to those in an output that is an :func:`extremes_table`."""
     table = batch.published(output)
     if not table.is_new():
-        stored = stored_windows(table, batch.hold(arrived).select(*WINDOW_KEY), "window_start")
+        stored = table.look_up(batch.hold(arrived).select(*WINDOW_KEY))
         arrived = fold(arrived.unionByName(stored), WINDOW_KEY, COUNTED_EXTREMES)
     table.upsert(arrived)
 
@@ -81,8 +80,8 @@ class HourlyRollup(MicroBatchJob):
         hourly = """id STRING, hour_start BIGINT, window_count BIGINT, reading_count BIGINT,
                     temp_avg DOUBLE, peak_window_avg DOUBLE"""
         return {
-            "windows": KeyedTable(folder / "windows", short, _SHORT_WINDOW_KEY, "hour_start"),
-            "hours": KeyedTable(folder / "hours", hourly, ["id", "hour_start"]),
+            "windows": HistoryTable(folder / "windows", short, _SHORT_WINDOW_KEY, "hour_start"),
+            "hours": KeyedTable(folder / "hours", hourly, ["id", "hour_start"], compacts=False),
         }
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ class HourlyRollup(MicroBatchJob):
         totals = fold(arrived, _SHORT_WINDOW_KEY, TOTALS)
         totals = batch.hold(totals.withColumn("changed", F.lit(True)))
         if not table.is_new():
-            of_same_hours = stored_windows(table, totals.select("id", "hour_start"), "hour_start")
+            of_same_hours = table.look_up(totals.select("id", "hour_start"))
             both = totals.unionByName(of_same_hours, allowMissingColumns=True)
             totals = batch.hold(fold(both, _SHORT_WINDOW_KEY, {**TOTALS, "changed": F.max}))
         table.upsert(totals.where("changed"))

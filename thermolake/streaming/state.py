@@ -9,12 +9,14 @@ so no executor holds anything that cannot be rebuilt.
 from __future__ import annotations
 
 import json
+import uuid
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from thermolake.folders import Folder, Published
 from thermolake.sinks.base import Sink
@@ -47,6 +49,32 @@ class StateTable:
             self.table.replace(rows, self.version)
 
 
+@dataclass(frozen=True)
+class DeliveryLog:
+    """The ``seq`` of all messages, in a folder per batch whose name tells their range."""
+
+    folder: Folder
+    batch: int
+
+    def add(self, messages: DataFrame, low: int, high: int) -> None:
+        name = f"{self.batch}_{low}_{high}"
+        if not (self.folder / name).exists():
+            writer = messages.select("seq").write
+            self.folder.publish(name, lambda draft: writer.parquet(draft.path))
+
+    def unseen(self, messages: DataFrame, low: int, high: int) -> DataFrame:
+        """Those of the messages in this range that no earlier batch has had."""
+        overlapping = []
+        for name in self.folder.names():
+            batch, first, last = map(int, name.split("_"))
+            if batch < self.batch and first <= high and low <= last:
+                overlapping.append((self.folder / name).path)
+        if not overlapping:
+            return messages
+        seen = messages.sparkSession.read.schema("seq BIGINT").parquet(*overlapping)
+        return messages.join(seen.where(F.col("seq").between(low, high)), "seq", "left_anti")
+
+
 class MicroBatch:
     """One batch's access to the job's outputs and state.
 
@@ -57,6 +85,7 @@ class MicroBatch:
 
     def __init__(self, number: int, marks: dict[str, int], state: JobState, cleanup: ExitStack):
         self.number = number
+        self.deliveries = DeliveryLog(state.progress / "delivered", number)
         self.marks = marks
         self.is_last = number == state.last_batch()
         self.row_count: int | None = None
@@ -98,6 +127,7 @@ class MicroBatch:
         sink = self._state.sinks[output]
         if not isinstance(sink, KeyedTable):
             raise TypeError(f"the job reads its output {output!r}, which must be a KeyedTable")
+        sink.claim(job_id(self._state.progress))
         return StateTable(sink, self.number)
 
     def advance(self, mark: str, value: int | None) -> None:
@@ -114,14 +144,14 @@ class JobState:
     ) -> None:
         self.sinks = sinks
         self.columns_of = columns_of
-        self._progress = progress
+        self.progress = progress
         self._marks = progress / "marks"
         self._tables: dict[str, KeyedTable] = {}
         self._saved: deque[Published] = deque()
 
     def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         if name not in self._tables:
-            self._tables[name] = KeyedTable(self._progress / "state" / name, schema, key)
+            self._tables[name] = KeyedTable(self.progress / "state" / name, schema, key)
         return self._tables[name]
 
     @contextmanager
@@ -132,19 +162,21 @@ class JobState:
             self._save_marks(number, batch.marks)
 
     def completed_batch(self) -> int:
-        return _greatest_number(self._marks)
+        return max(map(int, self._marks.names()), default=-1)
 
     def last_batch(self) -> int | None:
         """The number of the batch with which the input ends, once that has been declared."""
-        note = self._progress / "last-batch"
+        note = self.progress / "last-batch"
         return int(note.read_text()) if note.exists() else None
 
-    def declare_last_batch(self) -> int:
-        """End the input with the first batch that Spark has not planned yet."""
-        if self.last_batch() is None:
-            number = _greatest_number(self._progress / "stream" / "offsets") + 1
-            self._progress.publish("last-batch", lambda draft: draft.write_text(str(number)))
-        return self.last_batch()
+    def declare_last_batch(self, number: int) -> None:
+        self.progress.settle("last-batch", str(number))
+
+    def has_ended(self) -> bool:
+        return self.last_batch() == self.completed_batch()
+
+    def completed_marks(self) -> dict[str, int]:
+        return self._load_marks(self.completed_batch())
 
     def _load_marks(self, number: int) -> dict[str, int]:
         return json.loads((self._marks / str(number)).read_text()) if number >= 0 else {}
@@ -158,5 +190,6 @@ class JobState:
             self._saved.popleft().remove()
 
 
-def _greatest_number(folder: Folder) -> int:
-    return max((int(name) for name in folder.names() if name.isdigit()), default=-1)
+def job_id(progress: Folder) -> str:
+    """The name under which a job claims its outputs. It moves with the progress folder."""
+    return progress.settle("job-id", uuid.uuid4().hex)

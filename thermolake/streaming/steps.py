@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.functions.columns import is_true
-from thermolake.functions.times import HOUR_S, window_start
 from thermolake.operators.event_time import measure, with_newest_earlier
 from thermolake.operators.grouping import Folds, fold, greatest_rows
-from thermolake.operators.timeline import Timeline, in_arrival_order
+from thermolake.operators.ranking import as_ranked_rows, top_two
+from thermolake.operators.timeline import Timeline, in_arrival_order, whole_feed
 from thermolake.streaming.state import MicroBatch, StateTable
 
 REMEMBERED = "_remembered"
@@ -25,27 +25,47 @@ REMEMBERED = "_remembered"
 LONG_AGO = -(2**62)
 END_OF_TIME = 2**62
 
-# A lookup in a table of windows filters on this many stretches of time at most.
-MAX_TIME_FILTERS = 16
-MAX_LISTED_HOURS = 10_000
-
+CLOCK = "clock_us"
 _NEWEST = "newest_s"
 _DELIVERED = "delivered_seq"
 _NUMBERED = "numbered_messages"
 
 
-def first_deliveries(messages: DataFrame, batch: MicroBatch) -> DataFrame:
-    """Each ``seq`` once, held for the batch.
+def new_deliveries(messages: DataFrame, batch: MicroBatch) -> tuple[DataFrame, DataFrame | None]:
+    """The messages that no earlier batch has had: those in order, and any that were overtaken.
 
-    Positions in a topic only move forward, so anything at or below the greatest one seen is a
-    redelivery. One number replaces the ever-growing state of a streaming ``dropDuplicates``.
+    Positions in a topic move forward as a rule, so only the few messages at or below the greatest
+    one seen are looked up, in the batches whose range they fall in. That replaces the ever-growing
+    state of a streaming ``dropDuplicates``. Copies within the batch are not removed.
+    """
+    seq, mark = F.col("seq"), batch.marks.get(_DELIVERED)
+    is_behind = F.lit(False) if mark is None else seq <= mark
+    extent = messages.agg(F.count("*"), F.min(seq), F.max(F.when(is_behind, seq)), F.max(seq))
+    batch.row_count, low, last_behind, high = extent.first()
+    batch.advance(_DELIVERED, high)
+    if batch.row_count and not batch.is_last:
+        batch.deliveries.add(messages, low, high)
+    if last_behind is None:
+        return messages, None
+    overtaken = batch.deliveries.unseen(messages.where(is_behind), low, last_behind)
+    return messages.where(~is_behind), batch.hold(overtaken)
+
+
+def with_arrival_clock(rows: DataFrame, batch: MicroBatch) -> DataFrame:
+    """Replace ``arrived_at`` by ``clock_us``: the latest arrival of any row up to this ``seq``.
+
+    That clock never runs backwards, and :func:`clock_us` moves to the end of the batch.
     """
-    if _DELIVERED in batch.marks:
-        messages = messages.where(F.col("seq") > batch.marks[_DELIVERED])
-    fresh = batch.hold(messages.dropDuplicates(["seq"]))
-    batch.row_count, last_seq = fresh.agg(F.count("*"), F.max("seq")).first()
-    batch.advance(_DELIVERED, last_seq)
-    return fresh
+    arrived_us = F.greatest(F.unix_micros("arrived_at"), F.lit(clock_us(batch)))
+    timed = rows.withColumn("clock_us", arrived_us).drop("arrived_at")
+    batch.row_count, latest_us = timed.agg(F.count("*"), F.max("clock_us")).first()
+    batch.advance(CLOCK, latest_us)
+    return whole_feed(timed, batch.row_count).running({"clock_us": F.max})
+
+
+def clock_us(batch: MicroBatch) -> int:
+    """Where processing time stands."""
+    return batch.marks.get(CLOCK, LONG_AGO)
 
 
 def interleave_partitions(messages: DataFrame, batch: MicroBatch) -> DataFrame:
@@ -117,6 +137,18 @@ def continue_running(rows: DataFrame, folds: Folds, batch: MicroBatch) -> DataFr
     return new_rows(in_arrival_order(both, batch.row_count).running(folds))
 
 
+def changed_ranks(readings: DataFrame, batch: MicroBatch) -> DataFrame:
+    """The two highest temperatures so far of each sensor in the batch, as ranked rows."""
+    state = batch.state("leaders", "id STRING, highest DOUBLE, second DOUBLE")
+    leaders = batch.hold(top_two(readings))
+    if not state.is_new():
+        both = leaders.unionByName(state.look_up(leaders.select("id")))
+        temperatures = F.explode(F.array("highest", "second")).alias("temperature")
+        leaders = batch.hold(top_two(both.select("id", temperatures).dropna()))
+    state.upsert(leaders)
+    return as_ranked_rows(leaders)
+
+
 def with_remembered(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     """The batch's rows and the remembered ones, marked so that :func:`new_rows` can drop them."""
     marked = earlier.withColumn(REMEMBERED, F.lit(True))
@@ -126,29 +158,3 @@ def with_remembered(rows: DataFrame, earlier: DataFrame) -> DataFrame:
 def new_rows(rows: DataFrame) -> DataFrame:
     """Drop the remembered rows that a step put in front of the batch."""
     return rows.where(~F.col(REMEMBERED)).drop(REMEMBERED)
-
-
-def stored_windows(state: StateTable, keys: DataFrame, start: str) -> DataFrame:
-    """Look up ``keys`` in a table that grows with time; ``start`` is its time column.
-
-    The hours that the batch touches become a filter on the scan, so other hours are passed over
-    however long the history is. A batch that spans years reads the whole table.
-    """
-    hour = window_start(F.col(start).cast("bigint"), HOUR_S)
-    hours = [row[0] for row in keys.select(hour).distinct().head(MAX_LISTED_HOURS + 1)]
-    rows = state.look_up(keys)
-    if len(hours) > MAX_LISTED_HOURS:
-        return rows
-    is_touched, start_type = F.lit(False), keys.schema[start].dataType
-    for first, last in _covering_stretches(sorted(hours)):
-        low, high = (F.lit(second).cast(start_type) for second in (first, last + HOUR_S))
-        is_touched |= (F.col(start) >= low) & (F.col(start) < high)
-    return rows.where(is_touched)
-
-
-def _covering_stretches(hours: list[int]) -> list[tuple[int, int]]:
-    """The first and last hour of a few stretches that leave out the widest gaps in ``hours``."""
-    gaps = [(left, right) for left, right in zip(hours, hours[1:]) if right - left > HOUR_S]
-    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_TIME_FILTERS - 1]
-    edges = sorted([*hours[:1], *(hour for gap in widest for hour in gap), *hours[-1:]])
-    return list(zip(edges[::2], edges[1::2]))

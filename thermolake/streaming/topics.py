@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
 from thermolake.functions.text import decimal_text, record_string
 from thermolake.operators import routing
-from thermolake.sinks.base import Sink
+from thermolake.sinks.base import FolderSink, Sink
 from thermolake.sinks.logs import AppendLog
 from thermolake.sources.catalog import declare_file_table, declare_topic_table, describe
 from thermolake.sources.records import (
@@ -25,12 +26,14 @@ from thermolake.sources.records import (
 from thermolake.sources.tables import LINES, MESSAGES, READING_SCHEMA, READINGS, TICKS
 from thermolake.streaming.job import MicroBatchJob
 from thermolake.streaming.state import MicroBatch
-from thermolake.streaming.steps import first_deliveries
+from thermolake.streaming.steps import new_deliveries
 
 FILE_TABLE = "file_table"
 TOPIC_TABLE = "topic_table"
 FORWARDED_TABLE = "forwarded_table"
 
+OVERTAKEN = "overtaken"
+
 
 @dataclass(kw_only=True)
 class TopicJob(MicroBatchJob):
@@ -39,29 +42,60 @@ class TopicJob(MicroBatchJob):
     As a rule ``seq`` rises over the whole topic and a message may be delivered again. In a
     ``partitioned`` topic, which is how Spark reads a broker, ``seq`` rises only within a
     partition and no message comes twice. A source with a ``partition`` column is taken as such.
+
+    A message can come for the first time after a batch with a greater ``seq``. A job that
+    compares messages cannot use it any more, and keeps it in the output ``overtaken``.
     """
 
     delimiter: str = COMMA
     partitioned: bool = False
 
     feed = MESSAGES
+    # Whether results depend on the order of messages, not just the order in which they come out.
+    compares_messages: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if isinstance(self.source, DataFrame) and "partition" in self.source.columns:
             self.partitioned = True
 
+    def side_outputs(self, folder: Folder) -> dict[str, Sink]:
+        log = AppendLog(folder / OVERTAKEN, f"{READINGS.schema}, reason STRING")
+        return {OVERTAKEN: log} if self.compares_messages else {}
+
     def transform(self, messages: DataFrame) -> DataFrame:
         return message_readings(messages, self.delimiter)
 
+    def arrival_order(self) -> Column:
+        return F.unix_micros("arrived_at") if self.partitioned else F.col("seq")
+
     def once(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         """The batch's rows without redeliveries, held for the batch."""
-        return batch.hold(rows) if self.partitioned else first_deliveries(rows, batch)
+        return self.unseen(rows if self.partitioned else rows.dropDuplicates(["seq"]), batch)
+
+    def once_where(self, is_message: Column, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """:meth:`once` for the topic's share of a batch; the other rows pass through."""
+        return self.once(rows.where(is_message), batch).unionByName(rows.where(~is_message))
+
+    def unseen(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Like :meth:`once`, but without the shuffle that removes copies within the batch."""
+        if self.partitioned:
+            return batch.hold(rows)
+        in_order, overtaken = new_deliveries(batch.hold(rows), batch)
+        if overtaken is None:
+            return in_order
+        if not self.compares_messages:
+            return in_order.unionByName(overtaken)
+        reason = F.lit("came after a message with a greater seq")
+        batch.set_aside(OVERTAKEN, overtaken.dropDuplicates(["seq"]).withColumn("reason", reason))
+        return in_order
 
 
 class IngestTopic(TopicJob):
     """Store every message once: as a typed reading, or in quarantine with the reason."""
 
+    needs_order = False
+
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         return {
             "readings": AppendLog(folder / "readings", READINGS.schema),
@@ -98,7 +132,8 @@ class PublishRecords(TopicJob):
 class ForwardSensor(TopicJob):
     """Forward one sensor's id and temperature to a second topic as comma-separated messages.
 
-    SQL can read the two topics as the tables ``topic_table`` and ``forwarded_table``.
+    SQL can follow the input topic as ``topic_table``. While a folder stands in for the output
+    topic, ``forwarded_table`` holds the records that have been published.
     """
 
     sensor_id: str = "s1"
@@ -108,9 +143,15 @@ class ForwardSensor(TopicJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         declare_topic_table(TOPIC_TABLE, messages, self.delimiter)
-        chosen = routing.with_id(self.spark.table(TOPIC_TABLE), self.sensor_id)
-        chosen.select("id", "temperature", "seq").createOrReplaceTempView(FORWARDED_TABLE)
-        return self.spark.table(FORWARDED_TABLE)
+        chosen = routing.with_id(self.spark.table(f"{TOPIC_TABLE}_feed"), self.sensor_id)
+        return chosen.select("id", "temperature", "seq")
+
+    def declare_tables(self) -> None:
+        if isinstance(self.sinks["messages"], FolderSink):
+            temperature = F.substring_index("payload", COMMA, -1)
+            sensor = F.left("payload", F.length("payload") - F.length(temperature) - 1)
+            fields = sensor.alias("id"), temperature.cast("double").alias("temperature")
+            self.read("messages").select(*fields, "seq").createOrReplaceTempView(FORWARDED_TABLE)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         payload = F.concat_ws(COMMA, "id", decimal_text("temperature"))
@@ -123,6 +164,8 @@ class SplitAtThreshold(TopicJob):
 
     threshold: float = routing.HIGH_DEGREES
 
+    needs_order = False
+
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         return {name: AppendLog(folder / name, READING_SCHEMA) for name in ("major", "minor")}
 
@@ -134,11 +177,16 @@ class SplitAtThreshold(TopicJob):
 
 @dataclass(kw_only=True)
 class UniteFeeds(TopicJob):
-    """Append the readings of the topic, the gateways' files and the pollers to one table."""
+    """Append the readings of the topic, the gateways' files and the pollers to one table.
+
+    Each feed comes in batches of a limited size and in any order. Only the topic's rows are held.
+    """
 
     lines: str | DataFrame
     ticks: str | DataFrame
 
+    needs_order = False
+
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         return {"readings": AppendLog(folder / "readings", f"feed STRING, {READING_SCHEMA}")}
 
@@ -149,9 +197,7 @@ class UniteFeeds(TopicJob):
         return routing.union_labelled("feed", {"topic": topic, "file": files, "tick": ticks})
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings, is_message = batch.hold(rows), F.col("feed") == "topic"
-        topic = self.once(readings.where(is_message), batch)
-        batch.write("readings", topic.unionByName(readings.where(~is_message)))
+        batch.write("readings", self.once_where(F.col("feed") == "topic", rows, batch))
 
 
 @dataclass(kw_only=True)
@@ -165,28 +211,27 @@ class QueryDeclaredTables(TopicJob):
     text_files: str
     sensor_id: str = "s1"
 
+    needs_order = False
+
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         columns = "origin STRING, id STRING, epoch_s BIGINT, temperature DOUBLE"
         return {"records": AppendLog(folder / "records", columns)}
 
-    def file_query(self) -> DataFrame:
-        declare_file_table(self.spark, FILE_TABLE, self.text_files)
-        query = f"SELECT 'file' AS origin, id, temperature FROM {FILE_TABLE} WHERE id = :sensor_id"
+    def file_query(self, table: str) -> DataFrame:
+        query = f"SELECT 'file' AS origin, id, temperature FROM {table} WHERE id = :sensor_id"
         return self.spark.sql(query, args={"sensor_id": self.sensor_id})
 
+    def declare_tables(self) -> None:
+        declare_file_table(self.spark, FILE_TABLE, self.text_files)
+
     def transform(self, messages: DataFrame) -> DataFrame:
+        self.declare_tables()
         declare_topic_table(TOPIC_TABLE, messages, self.delimiter)
-        return self.spark.sql(f"SELECT 'topic' AS origin, * FROM {TOPIC_TABLE}")
+        from_topic = self.spark.sql(f"SELECT 'topic' AS origin, * FROM {TOPIC_TABLE}_feed")
+        explanation = describe(self.file_query(FILE_TABLE))
+        Folder(self.spark, self.output).settle("file-query.txt", explanation)
+        from_files = self.file_query(f"{FILE_TABLE}_feed")
+        return from_topic.unionByName(from_files, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        records = self.once(rows, batch)
-        if batch.number == 0:
-            from_files = self.file_query()
-            self._explain(from_files)
-            records = records.unionByName(from_files, allowMissingColumns=True)
-        batch.write("records", records)
-
-    def _explain(self, query: DataFrame) -> None:
-        output, name = Folder(self.spark, self.output), "file-query.txt"
-        if not (output / name).exists():
-            output.publish(name, lambda draft: draft.write_text(describe(query)))
+        batch.write("records", self.once_where(F.col("origin") == "topic", rows, batch))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Folder
+from thermolake.functions.columns import is_true
+from thermolake.functions.times import window_start
 from thermolake.operators import sessions, windows
-from thermolake.operators.aggregates import EXTREMES, as_extremes
+from thermolake.operators.aggregates import COUNTED_EXTREMES, EXTREMES, as_extremes
 from thermolake.operators.grouping import fold
 from thermolake.operators.routing import with_id
 from thermolake.operators.timeline import ARRIVAL_ORDER, EVENT_ORDER, Timeline, in_event_order
@@ -77,6 +79,49 @@ class TumblingStats(MicroBatchJob):
         state.replace(totals.where(~is_closed))
 
 
+@dataclass(kw_only=True)
+class WatermarkedWindows(MicroBatchJob):
+    """Append each sensor's tumbling or sliding windows once the watermark has reached their end.
+
+    A reading counts in those of its windows that are still open when it arrives; if none is, it
+    goes to the late output. A ``delay_s`` of zero suits a feed whose timestamps ascend.
+    """
+
+    size_s: int = 15
+    slide_s: int = 15
+    offset_s: int = 0
+    delay_s: int = 3
+
+    feed = READINGS
+
+    def outputs(self, folder: Folder) -> dict[str, Sink]:
+        return {
+            "windows": AppendLog(folder / "windows", windows.EXTREMES_SCHEMA),
+            "late": AppendLog(folder / "late", READING_SCHEMA),
+        }
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return valid_readings(rows).drop("arrived_at")
+
+    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        policy = LatenessPolicy(self.size_s, self.delay_s)
+        last_start = window_start(F.col("epoch_s") - self.offset_s, self.slide_s) + self.offset_s
+        readings = track_event_time(batch.hold(rows), batch).withColumn("window_start", last_start)
+        was_closed = is_true(policy.is_closed(F.col("newest_s") - self.delay_s))
+        batch.set_aside("late", readings.where(was_closed))
+
+        starts = F.array(*(last_start - back for back in range(0, self.size_s, self.slide_s)))
+        placed = readings.withColumn("window_start", F.explode(starts))
+        placed = placed.where(~was_closed & ~policy.is_closed(F.col("epoch_s")))
+        state = batch.state("open_windows", f"{MINIMUM_SCHEMA}, reading_count BIGINT", WINDOW_KEY)
+        both = as_extremes(placed, *WINDOW_KEY).unionByName(state.read())
+        results = batch.hold_for_state(fold(both, WINDOW_KEY, COUNTED_EXTREMES))
+        is_closed = policy.is_closed(closing_watermark(batch, self.delay_s))
+        instant = F.timestamp_seconds("window_start")
+        batch.write("windows", results.where(is_closed).withColumn("window_start", instant))
+        state.replace(results.where(~is_closed))
+
+
 @dataclass(kw_only=True)
 class MovingAverage(MicroBatchJob):
     """Append each reading's mean with those just before it in event time, once that is final.
@@ -163,8 +208,9 @@ class LateWindowJob(MicroBatchJob):
 class TopicWindowJob(LateWindowJob, TopicJob):
     """A window job on a topic, with one watermark for all of its partitions."""
 
-    def classify_messages(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
-        readings = self.once(rows, batch)
+    compares_messages = True
+
+    def classify_messages(self, readings: DataFrame, batch: MicroBatch) -> DataFrame:
         if self.partitioned:
             readings = interleave_partitions(readings, batch)
         return self.classify(readings, batch)
@@ -177,7 +223,7 @@ class SeparateLateReadings(TopicWindowJob):
         return {name: AppendLog(folder / name, READING_SCHEMA) for name in ("accepted", "late")}
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings = self.classify_messages(rows, batch)
+        readings = self.classify_messages(self.once(rows, batch), batch)
         batch.write("accepted", readings.where(~has_lateness(LATE_DROPPED)))
         batch.write("late", readings.where(has_lateness(LATE_DROPPED)))
 
@@ -185,27 +231,31 @@ class SeparateLateReadings(TopicWindowJob):
 class WindowMinimum(TopicWindowJob):
     """Publish each sensor's lowest temperature and newest timestamp per window when it closes.
 
-    An accepted late reading replaces the published row; later ones go to the late output.
+    An accepted late reading replaces the published row; later ones go to the late output. Each of
+    those is a group of its own in the one aggregation, which thereby also removes all copies.
     """
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         return {
-            "windows": KeyedTable(folder / "windows", MINIMUM_SCHEMA, WINDOW_KEY),
+            "windows": KeyedTable(folder / "windows", MINIMUM_SCHEMA, WINDOW_KEY, compacts=False),
             "late": AppendLog(folder / "late", READING_SCHEMA),
         }
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         was_closed = self.policy.is_closed(newest_s(batch) - self.delay_s)
-        readings = self.classify_messages(rows, batch)
+        readings = self.classify_messages(self.unseen(rows, batch), batch)
         watermark_s = closing_watermark(batch, self.delay_s)
-        batch.write("late", readings.where(has_lateness(LATE_DROPPED)))
 
         state = batch.state("live_windows", MINIMUM_SCHEMA, WINDOW_KEY)
         earlier = state.read().withColumn("unpublished", ~was_closed)
-        kept = readings.where(~has_lateness(LATE_DROPPED))
-        arrived = as_extremes(kept, *WINDOW_KEY, F.lit(True).alias("unpublished"))
+        late_seq = F.when(has_lateness(LATE_DROPPED), F.col("seq")).alias("seq")
+        arrived = as_extremes(readings, *WINDOW_KEY, late_seq, F.lit(True).alias("unpublished"))
         both = arrived.unionByName(earlier, allowMissingColumns=True)
-        results = batch.hold_for_state(fold(both, WINDOW_KEY, {**EXTREMES, "unpublished": F.max}))
+        groups = batch.hold(fold(both, [*WINDOW_KEY, "seq"], {**EXTREMES, "unpublished": F.max}))
+        as_reading = {"max_epoch_s": "epoch_s", "min_temperature": "temperature"}
+        batch.write("late", groups.where(F.isnotnull("seq")).withColumnsRenamed(as_reading))
+
+        results = groups.where(F.isnull("seq"))
         is_due = F.col("unpublished") & self.policy.is_closed(watermark_s)
         batch.write("windows", results.where(is_due))
         state.replace(results.where(~self.policy.is_expired(watermark_s)))
