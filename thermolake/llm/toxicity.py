@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from thermolake.folders import Workspace
 from thermolake.functions.columns import ColumnOrName
 from thermolake.llm import arrays
-from thermolake.llm.frames import only_listed, text_hash
+from thermolake.llm.frames import only_listed, text_hash, uniform
 from thermolake.llm.texts import Texts, per_text, text_portions
 
 # A word also counts as each of its beginnings of these many bytes.
@@ -114,13 +114,10 @@ def _sample(
     rows = workspace.store(documents.select("doc_id", text_hash()).distinct())
     lot = F.xxhash64("doc_id", "text_hash").alias("lot")
     toxic = rows.join(confirmed.select("doc_id"), "doc_id", "left_semi")
-    draws = [
-        drawn.orderBy(lot).limit(size).withColumn("is_toxic", F.lit(drawn is toxic))
-        for drawn, size in ((toxic, training.max_toxic), (rows, training.max_unlabelled))
-    ]
     drawn = workspace.store(
-        draws[0]
-        .union(draws[1])
+        _drawn(workspace.store(toxic), training.max_toxic)
+        .withColumn("is_toxic", F.lit(True))
+        .union(_drawn(rows, training.max_unlabelled).withColumn("is_toxic", F.lit(False)))
         .groupBy("doc_id", "text_hash")
         .agg(F.some("is_toxic").alias("is_toxic"), (~F.every("is_toxic")).alias("is_unlabelled"))
     )
@@ -129,6 +126,12 @@ def _sample(
     return workspace.store(texts.select(lot, "text").distinct().join(roles, "lot"))
 
 
+def _drawn(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` stored rows with the lowest lots. Only about twice as many are ever sorted."""
+    lot = uniform("doc_id", "text_hash")
+    return rows.where(lot * rows.count() < 2 * size + 100).orderBy(lot).limit(size)
+
+
 def _telling_features(
     sample: DataFrame, toxic_share: float, training: Training, workspace: Workspace
 ) -> np.ndarray:
