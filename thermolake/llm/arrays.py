@@ -69,12 +69,17 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
+def places_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among the sorted ``keys``, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(keys[:-1], wanted)
+    return np.where(keys[places] == wanted, places, -1)
+
+
 def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
     """The value for each wanted key, or ``default``; ``keys`` are sorted."""
-    if not len(keys):
-        return np.full(len(wanted), default, values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+    return np.append(values, default)[places_of(wanted, keys)]
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

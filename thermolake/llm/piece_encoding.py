@@ -8,8 +8,9 @@ words travel, to the partition of their document, where they are segmented in pl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake import settings
+from thermolake.folders import Workspace
 from thermolake.functions.columns import ColumnOrName
 from thermolake.llm import arrays
-from thermolake.llm.piece_lattice import STEP, best_paths
-from thermolake.llm.pieces import PieceModel, PreTokenizer, code_points, is_overlong
+from thermolake.llm.piece_lattice import ID_BITS, Lattice
+from thermolake.llm.pieces import MAX_WORD_BYTES, PieceModel, PreTokenizer, code_points, is_overlong
 from thermolake.llm.texts import Texts, as_strings, per_text, portions, text_portions, well_formed
 
 ENCODED_COLUMNS = "ids ARRAY<INT>, n_tokens BIGINT, round_trips BOOLEAN"
 
-# Each portion of text is looked up among the frequent words at once.
-_PORTION_BYTES = 2**22
-
 
 @dataclass(frozen=True)
 class Decoder:
@@ -59,106 +58,84 @@ class Decoder:
 
 
 @dataclass(frozen=True)
-class _Assembler:
-    """Puts a document's ids together from the paths of its words."""
+class _Speller:
+    """Turns the paths of words into their ids."""
 
     pre_tokenizer: PreTokenizer
-    decoder: Decoder
     byte_ids: np.ndarray
     characters: np.ndarray
     character_ids: np.ndarray
-    frequent_words: pa.Array
-    frequent_ids: pa.Array
+    piece_sizes: np.ndarray
 
     @classmethod
-    def of(cls, model: PieceModel, frequent: pa.Table) -> _Assembler:
+    def of(cls, model: PieceModel) -> _Speller:
         singles = sorted((ord(p.text), p.id) for p in model.pieces if len(p.text) == 1)
-        characters, ids = np.array(singles, np.int32).reshape(-1, 2).T
-        words, paths = (column.combine_chunks() for column in frequent.columns)
-        tables = cls(
-            model.pre_tokenizer, Decoder.of(model), model.byte_ids, characters, ids, words, paths
-        )
-        return replace(tables, frequent_ids=tables._spelled(words, paths))
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_portions(batch["text"], _PORTION_BYTES):
-                ids = self._ids(texts, *batch["segmented"][rows].flatten().flatten())
-                columns = {
-                    "doc_id": batch["doc_id"][rows],
-                    "ids": ids,
-                    "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
-                    "round_trips": pc.equal(self.decoder.texts(ids), texts),
-                }
-                yield pa.record_batch(columns)
-
-    def _ids(self, texts: pa.Array, rare_words: pa.Array, rare_paths: pa.Array) -> pa.Array:
-        words = self.pre_tokenizer.words(texts)
-        distinct, places = words.dictionary()
-        among_frequent = _places_among(distinct, self.frequent_words)
-        is_frequent, is_long = among_frequent >= 0, is_overlong(distinct)
-        is_rare = ~is_frequent & ~is_long
-
-        rare = distinct.filter(is_rare)
-        encodings = pa.concat_arrays(
-            [
-                self.frequent_ids.take(among_frequent[is_frequent]),
-                self._spelled(rare, rare_paths.take(pc.index_in(rare, rare_words))),
-                self.pre_tokenizer.encode_overlong(distinct.filter(is_long)),
-            ]
-        )
-        listed = np.concatenate([np.flatnonzero(kind) for kind in (is_frequent, is_rare, is_long)])
-        per_word = encodings.take(np.argsort(listed)[places])
-        return arrays.as_lists(per_word.values, per_word.offsets.to_numpy()[words.offsets])
-
-    def _spelled(self, words: pa.Array, paths: pa.Array) -> pa.Array:
-        """Each word's ids: the pieces of its path, and between them single characters or bytes."""
-        letters = Texts.of(words)
-        ids = self.byte_ids[letters.data]
-        surface_sizes = pc.binary_length(self.decoder.surfaces).to_numpy()
-
-        def place(pieces: np.ndarray, starts: np.ndarray) -> None:
-            ids[arrays.ranges(starts + 1, surface_sizes[pieces] - 1)] = -1
-            ids[starts] = pieces
-
-        character_starts = np.flatnonzero(letters.data & 0xC0 != 0x80)
-        singles = arrays.looked_up(self.characters, self.character_ids, code_points(letters), -1)
-        place(singles[singles >= 0], character_starts[singles >= 0])
-
-        pieces, skipped = np.divmod(paths.flatten().to_numpy(), STEP)
-        first_characters = np.searchsorted(character_starts, letters.offsets)
-        skipped = skipped + first_characters[paths.value_parent_indices().to_numpy()]
-        place(pieces, character_starts[skipped])
-        return arrays.as_lists(ids[ids >= 0], arrays.offsets_of(ids >= 0)[letters.offsets])
+        characters, ids = np.array(singles, np.int32).reshape(-1, 2).T.copy()
+        sizes = pc.binary_length(model.surfaces).to_numpy()
+        return cls(model.pre_tokenizer, model.byte_ids, characters, ids, sizes)
+
+    def ids(self, words: pa.Array, paths: pa.Array) -> pa.Array:
+        has_path = paths.is_valid().to_numpy(zero_copy_only=False)
+        along_paths = self._along(Texts.of(words.filter(has_path)), paths.filter(has_path))
+        others = self.pre_tokenizer.encode_singly(words.filter(~has_path))
+        return _interleaved(has_path, along_paths, others)
+
+    def _along(self, words: Texts, paths: pa.Array) -> pa.Array:
+        """Each byte is an id until a character covers it, and so is that until a piece does."""
+        character_starts = np.flatnonzero(words.data & 0xC0 != 0x80)
+        singles = arrays.looked_up(self.characters, self.character_ids, code_points(words), -1)
+        steps, of_word = paths.flatten().to_numpy(), paths.value_parent_indices().to_numpy()
+        step_starts = words.offsets[of_word] + (steps >> ID_BITS) % MAX_WORD_BYTES
+        pieces = np.append(singles[singles >= 0], steps & (2**ID_BITS - 1))
+        starts = np.append(character_starts[singles >= 0], step_starts)
+
+        sizes = self.piece_sizes[pieces].astype(np.int64)
+        ids = self.byte_ids[words.data].astype(np.int64)
+        np.maximum.at(ids, starts, sizes << 32 | pieces)
+        shows = np.ones(len(ids), bool)
+        shows[arrays.ranges(starts + 1, sizes - 1)] = False
+        return arrays.as_lists(ids[shows].astype(np.int32), arrays.offsets_of(shows)[words.offsets])
+
+
+@dataclass(frozen=True)
+class _FrequentWords:
+    """The ids of words, in the order of their hashes. A word takes about 24 bytes."""
+
+    hashes: np.ndarray
+    ids: pa.Array
+
+    def ids_at(self, places: np.ndarray) -> pa.Array:
+        return self.ids.take(places).cast(pa.list_(pa.int32()))
 
 
 def encode(
     documents: DataFrame,
     model: PieceModel,
-    frequent_words: int = 2**19,
+    frequent_words: int = 2**21,
     sampled_documents: int = 100_000,
 ) -> DataFrame:
     """For every row its ``doc_id``, the ``ids`` of its whole text, and their number ``n_tokens``.
 
     Null and empty texts have no ids. ``round_trips`` tells whether the ids decode to the text,
-    which fails only where the model's normalisation changes it; U+2581 always becomes a space.
+    which fails where the model's normalisation changes it; U+2581 always becomes a space.
 
     At most ``frequent_words`` are sent to all tasks, and they are chosen from about
     ``sampled_documents``. Both numbers affect only the speed.
     """
     rows = documents.select("doc_id", F.col("text").cast("string"))
-    frequent = _frequent_words(rows, model.pre_tokenizer, frequent_words, sampled_documents)
-    assembler = _Assembler.of(model, best_paths(frequent, model).toArrow())
+    lattice, speller = Lattice(rows.sparkSession, model), _Speller.of(model)
+    sample = rows.select("text").sample(min(1.0, sampled_documents / max(rows.count(), 1)), seed=0)
+    frequent = _frequent_words(sample, lattice, speller, frequent_words)
 
     rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    rare = _rare_words(rows, model.pre_tokenizer, assembler.frequent_words)
     segmented = (
-        best_paths(rare, model, ["key"])
+        lattice.best_paths(_rare_words(rows, model.pre_tokenizer, frequent.hashes), ["key"])
         .groupBy("key")
         .agg(F.collect_list(F.struct("word", "path")).alias("segmented"))
     )
+    assemble = partial(_assemble, speller, frequent, Decoder.of(model))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {ENCODED_COLUMNS}"
-    return rows.join(segmented, "key", "left").drop("key").mapInArrow(assembler.encode, schema)
+    return rows.join(segmented, "key", "left").drop("key").mapInArrow(assemble, schema)
 
 
 def decoded(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -176,50 +153,97 @@ def decoded(ids: ColumnOrName, model: PieceModel) -> Column:
 
 
 def _frequent_words(
-    rows: DataFrame, pre_tokenizer: PreTokenizer, size: int, sampled_documents: int
-) -> DataFrame:
-    """The commonest words of a sample. A word that its portion has only once is not counted."""
+    sample: DataFrame, lattice: Lattice, speller: _Speller, size: int
+) -> _FrequentWords:
+    """The sample's words from the lowest count on at which they are at most ``size``."""
+    spark, count_words = sample.sparkSession, partial(_count_words, speller.pre_tokenizer)
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = []
-            for _, texts in text_portions(batch["text"], _PORTION_BYTES):
-                words, places = pre_tokenizer.words(texts).dictionary()
-                counted = pa.table({"word": words, "n": np.bincount(places)})
-                counts.append(counted.filter(~is_overlong(words)))
-            totals = pa.concat_tables(counts).group_by("word", use_threads=False)
-            yield from totals.aggregate([("n", "sum")]).filter(pc.field("n_sum") > 1).to_batches()
-
-    sample = rows.select("text").sample(min(1.0, sampled_documents / max(rows.count(), 1)), seed=0)
-    return (
-        sample.mapInArrow(count_words, "word STRING, n_sum BIGINT")
-        .groupBy("word")
-        .agg(F.sum("n_sum").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(size)
-        .select("word")
-        .repartition(settings.shuffle_partitions(rows.sparkSession), "word")
-    )
-
-
-def _rare_words(rows: DataFrame, pre_tokenizer: PreTokenizer, frequent: pa.Array) -> DataFrame:
+            ids = speller.ids(batch["word"], batch["path"])
+            yield pa.record_batch({"hash": _hashes(batch["word"]), "ids": ids})
+
+    with Workspace(spark, "words") as workspace:
+        counted = sample.mapInArrow(count_words, "word STRING, n BIGINT")
+        counted = workspace.store(counted.groupBy("word").agg(F.sum("n").alias("n")))
+        histogram = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        too_low = histogram["n"].to_numpy()[np.cumsum(histogram["count"]) > size].max(initial=0)
+        words = counted.where(F.col("n") > int(too_low)).select("word")
+        paths = lattice.best_paths(words.repartition(settings.shuffle_partitions(spark), "word"))
+        spelled = paths.mapInArrow(spell, "hash BIGINT, ids ARRAY<INT>").toArrow()
+
+    narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(len(speller.piece_sizes))))
+    hashes = spelled["hash"].to_numpy()
+    order = np.argsort(hashes)
+    return _FrequentWords(hashes[order], spelled["ids"].cast(narrow).combine_chunks().take(order))
+
+
+def _count_words(
+    pre_tokenizer: PreTokenizer, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in text_portions(batch["text"], 2**21):
+            words, places = pre_tokenizer.words(texts).dictionary()
+            counted = pa.record_batch({"word": words, "n": np.bincount(places)})
+            yield counted.filter(~is_overlong(words))
+
+
+def _rare_words(rows: DataFrame, pre_tokenizer: PreTokenizer, frequent: np.ndarray) -> DataFrame:
     """Each ``key`` with every ``word`` of it that the lattice must still segment."""
 
     def find(texts: pa.Array) -> pa.Array:
         words = pre_tokenizer.words(texts)
         distinct, places = words.dictionary()
         is_rare = (_places_among(distinct, frequent) < 0) & ~is_overlong(distinct)
-        found = np.flatnonzero((is_rare & (pc.utf8_length(distinct).to_numpy() > 1))[places])
+        found = np.flatnonzero(is_rare[places])
         return arrays.as_lists(distinct.take(places[found]), np.searchsorted(found, words.offsets))
 
-    words = per_text(find, "text", "ARRAY<STRING>", _PORTION_BYTES)
-    listed = rows.select("key", words.alias("words")).repartition("key")
-    return listed.select("key", F.explode("words").alias("word")).distinct()
-
-
-def _places_among(distinct: pa.Array, frequent: pa.Array) -> np.ndarray:
-    """Each word's place among the frequent ones, or -1. The hash table holds the smaller side."""
-    found = pc.index_in(frequent, distinct).fill_null(len(distinct)).to_numpy()
-    places = np.full(len(distinct) + 1, -1)
-    places[found] = np.arange(len(frequent))
-    return places[:-1]
+    listed = rows.select("key", per_text(find, "text", "ARRAY<STRING>").alias("words"))
+    return listed.repartition("key").select("key", F.explode("words").alias("word")).distinct()
+
+
+def _assemble(
+    speller: _Speller, frequent: _FrequentWords, decoder: Decoder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put each document's ids together from those of its words, and decode them again."""
+    for batch in batches:
+        for rows, texts in text_portions(batch["text"]):
+            words = speller.pre_tokenizer.words(texts)
+            distinct, places = words.dictionary()
+            segmented = batch["segmented"][rows].flatten().flatten()
+            per_word = _word_ids(distinct, segmented, speller, frequent).take(places)
+            ids = arrays.as_lists(per_word.values, per_word.offsets.to_numpy()[words.offsets])
+            columns = {
+                "doc_id": batch["doc_id"][rows],
+                "ids": ids,
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "round_trips": pc.equal(decoder.texts(ids), texts),
+            }
+            yield pa.record_batch(columns)
+
+
+def _word_ids(
+    words: pa.Array, segmented: Sequence[pa.Array], speller: _Speller, frequent: _FrequentWords
+) -> pa.Array:
+    places, (segmented_words, paths) = _places_among(words, frequent.hashes), segmented
+    rare = words.filter(places < 0)
+    of_rare = speller.ids(rare, paths.take(pc.index_in(rare, segmented_words)))
+    return _interleaved(places >= 0, frequent.ids_at(places[places >= 0]), of_rare)
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next value of ``first`` wherever ``is_first`` holds, else the next of ``second``."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+def _places_among(words: pa.Array, sorted_hashes: np.ndarray) -> np.ndarray:
+    """Each word's place among the hashes, or -1. Searching in order spares the cache."""
+    hashes = _hashes(words)
+    order, places = np.argsort(hashes), np.empty(len(words), np.int64)
+    places[order] = arrays.places_of(hashes[order], sorted_hashes)
+    return places
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return Texts.of(words).hashes().view(np.int64)

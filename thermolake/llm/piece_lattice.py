@@ -2,103 +2,152 @@
 
 The substrings of each word are joined to the table of pieces. The matches are the edges of the
 word's lattice, and one ``aggregate`` folds the Viterbi recurrence over them. A single character is
-always a possible step, so it needs no edge: it fills the gaps of a path at no cost.
+always a possible step, so it needs no edge: it fills the gaps of a path and adds nothing.
 
-The cost of a path is an array, compared from the left:
+* In a **unigram** model an edge adds what its piece gains over spelling out its characters.
+* The scores of a **BPE** model are the ranks of merges, and BPE always makes the best merge that
+  is open to it. So each merge that is possible in the word gets one bit, a better one a higher
+  bit, and an edge adds the bits of the merges that build its piece.
 
-* In a **unigram** model it has one element, the score that the path gives up against spelling the
-  word character by character.
-* In a **BPE** model it is the sorted list of the merges in the path's pieces. BPE always makes the
-  best merge that is open to it, so the list of its result is the smallest possible.
-
-Either way the cheapest path is the segmentation that the model's own encoder returns.
+Either way the path with the highest score is the one that the model's own encoder returns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermolake.llm.pieces import MAX_WORD_CHARACTERS, PieceModel
+from thermolake.folders import materialize
+from thermolake.llm.pieces import MAX_WORD_BYTES, Piece, PieceModel
 
-# A step of a path is ``id * STEP + start``, and a merge is ``rank * STEP + position``.
-STEP = MAX_WORD_CHARACTERS
+# A step of a path holds a piece's id in these low bits, and above them the byte where it starts.
+ID_BITS = 24
 
-# Ends every list of merges, so that a list is better than its own beginning.
-_NO_MERGE = 2**31 - 1
+# The merges of a word must fit the bits of a positive BIGINT.
+MAX_MERGES = 63
 
+_SHORTEST = 2
 
-def best_paths(words: DataFrame, model: PieceModel, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys``, ``word`` and ``path``: the word's pieces of two or more characters, as steps.
 
-    The rows must be distinct, with words of at most ``MAX_WORD_CHARACTERS``. A word without any
-    such piece has no row. If ``words`` is partitioned by its keys or word, nothing is shuffled.
-    """
-    longest = max(len(piece.text) for piece in model.pieces)
-    sizes = F.sequence(F.lit(2), F.least(F.lit(longest), F.col("length") - F.col("start")))
-    substrings = (
-        words.select(*keys, "word", F.length("word").alias("length"))
-        .where("length > 1")
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 2)))
-        .withColumn("size", F.explode(sizes))
-        .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
-    )
-    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", "id", "cost")
-    lattices = (
-        substrings.join(F.broadcast(_piece_table(words.sparkSession, model)), "piece")
-        .select(*keys, "word", edge.alias("edge"))
-        .groupBy(*keys, "word")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    )
-    return lattices.select(*keys, "word", _viterbi(F.col("edges"), model.is_bpe).alias("path"))
-
-
-def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
-    """The pieces of several characters. Its size is that of the vocabulary, whatever the corpus."""
-    pieces = [piece for piece in model.pieces if len(piece.text) > 1]
-    if model.is_bpe:
-        costs = [[rank * STEP + position for rank, position in piece.merges] for piece in pieces]
-    else:
-        scores, unknown = {piece.text: piece.score for piece in model.pieces}, model.unknown_score
-        spelled = (sum(scores.get(letter, unknown) for letter in piece.text) for piece in pieces)
-        costs = [[score - piece.score] for score, piece in zip(spelled, pieces)]
-    columns = {
-        "piece": pa.array([piece.text for piece in pieces], pa.string()),
-        "id": pa.array([piece.id for piece in pieces], pa.int32()),
-        "cost": pa.array(costs, pa.list_(pa.int32() if model.is_bpe else pa.float64())),
-    }
-    return spark.createDataFrame(pa.table(columns))
+class Lattice:
+    """A model's piece table, stored for joins. Its size is that of the vocabulary."""
 
+    def __init__(self, spark: SparkSession, model: PieceModel) -> None:
+        self._is_bpe = model.is_bpe
+        self._table = materialize(spark.createDataFrame(_piece_table(model)).coalesce(1), "pieces")
 
-def _viterbi(edges: Column, is_bpe: bool) -> Column:
-    """Fold the edges, in order of their ends, into the cheapest path up to each position.
+    def best_paths(self, words: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """``keys``, ``word`` and its ``path``, for distinct rows with words of bounded size.
+
+        The path has a step for every piece of several characters; with BPE also for those that
+        were merged further. It is null for a word with more than ``MAX_MERGES`` possible merges.
+        If ``words`` is partitioned by its keys or by word, nothing is shuffled.
+        """
+        steps = F.sort_array(F.collect_list("step"), asc=False).alias("steps")
+        edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start", "step", "weight")
+        lattices = (
+            self._edges(words.select(*keys, "word"))
+            .select(*keys, "word", "step", edge.alias("edge"))
+            .groupBy(*keys, "word")
+            .agg(F.sort_array(F.collect_list("edge")).alias("edges"), steps)
+        )
+        path = _best_merges() if self._is_bpe else _likeliest_pieces()
+        return lattices.select(*keys, "word", path.alias("path"))
+
+    def _edges(self, words: DataFrame) -> DataFrame:
+        """The pieces in each word, and a blank edge over every two bytes that are no piece.
+
+        The first three bytes at a position tell which sizes of substring are worth looking up.
+        """
+        heads = self._table.where("sizes IS NOT NULL").selectExpr("piece AS head", "sizes")
+        pieces = self._table.where("step IS NOT NULL").drop("sizes")
+        starts = "posexplode(array_repeat(0, greatest(length(bytes) - 1, 1))) AS (start, zero)"
+        return (
+            words.selectExpr("*", "binary(word) AS bytes")
+            .selectExpr("*", starts)
+            .withColumn("head", F.expr(f"substring(bytes, start + 1, {_SHORTEST + 1})"))
+            .join(F.broadcast(heads), "head", "left")
+            .withColumn("size", F.explode(F.coalesce("sizes", F.lit([_SHORTEST]))))
+            .where(f"size = {_SHORTEST} OR start + size <= length(bytes)")
+            .withColumn("piece", F.expr("substring(bytes, start + 1, size)"))
+            .join(F.broadcast(pieces), "piece", "left")
+            .where(f"size = {_SHORTEST} OR step IS NOT NULL")
+            .withColumn("step", _moved(F.col("step"), F.col("start")))
+        )
 
-    Positions behind the last edge so far are reached like the last one, so they are not stored.
-    """
 
-    def extended(cost: Column, edge: Column) -> Column:
-        if not is_bpe:
-            return F.array(cost[0] + edge["cost"][0])
-        merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-        return F.sort_array(F.concat(cost, merges))
+def _viterbi(zero: Column, extended: Callable[[Column, Column], Column]) -> Column:
+    """The best score over ``edges``, which are sorted by their ends and end at every position.
+
+    The state holds the best score up to each position. Inserting is cheaper than replacing, and the
+    older scores that it pushes to the right can be reached there too.
+    """
 
     def relax(best: Column, edge: Column) -> Column:
-        last, before = F.element_at(best, -1), best[F.least(edge["start"], F.size(best) - 1)]
-        through_edge = F.struct(
-            extended(before["cost"], edge).alias("cost"),
-            F.concat(before["path"], F.array(edge["id"] * STEP + edge["start"])).alias("path"),
-        )
-        skipped = F.array_repeat(last, edge["end"] - F.size(best))
-        cheapest = F.least(through_edge, last)
-        return F.concat(F.slice(best, 1, edge["end"]), skipped, F.array(cheapest))
-
-    nothing = F.struct(
-        F.array(F.lit(_NO_MERGE if is_bpe else 0.0)).alias("cost"),
-        F.array().cast("ARRAY<INT>").alias("path"),
-    )
-    state_type = f"ARRAY<STRUCT<cost: ARRAY<{'INT' if is_bpe else 'DOUBLE'}>, path: ARRAY<INT>>>"
-    start = F.array(nothing).cast(state_type)
-    return F.aggregate(edges, start, relax, lambda best: F.element_at(best, -1)["path"])
+        end, through_edge = edge["end"], extended(best[edge["start"]], edge)
+        return F.array_insert(best, end + 1, F.greatest(best[end - 1], best[end], through_edge))
+
+    nullable = F.array(zero, zero, F.lit(None))
+    return F.aggregate("edges", nullable, relax, lambda best: F.array_max(best))
+
+
+def _best_merges() -> Column:
+    def extended(score: Column, edge: Column) -> Column:
+        def with_merge(bits: Column, merge: Column) -> Column:
+            place = F.array_position("steps", _moved(merge, edge["start"])).cast("int")
+            return bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place - 1))
+
+        return F.aggregate(edge["weight"], score, with_merge)
+
+    def made(score: Column) -> Column:
+        return F.filter("steps", lambda _, place: F.bit_get(score, place) == 1)
+
+    best = F.transform(F.array(_viterbi(F.expr("0L"), extended)), made)[0]
+    return F.when(F.size("steps") <= MAX_MERGES, best)
+
+
+def _likeliest_pieces() -> Column:
+    def extended(score: Column, edge: Column) -> Column:
+        gain, path = score["gain"] + edge["weight"], F.array_append(score["path"], edge["step"])
+        return F.struct(gain.alias("gain"), path.alias("path"))
+
+    zero = F.expr("CAST(struct(0, array()) AS STRUCT<gain: DOUBLE, path: ARRAY<BIGINT>>)")
+    return _viterbi(zero, extended)["path"]
+
+
+def _moved(step: Column, start: Column) -> Column:
+    return step + F.shiftleft(start, ID_BITS)
+
+
+def _piece_table(model: PieceModel) -> pa.Table:
+    """Per ``piece`` its ``step`` and ``weight``, and per three bytes the ``sizes`` they begin."""
+    by_text, unknown = {piece.text: piece for piece in model.pieces}, model.unknown_score
+
+    def merges(piece: Piece) -> list[int]:
+        return [
+            (rank * MAX_WORD_BYTES + len(piece.text[:start].encode())) << ID_BITS
+            | by_text[piece.text[start:end]].id
+            for rank, start, _, end in piece.merges
+        ]
+
+    def gain(piece: Piece) -> float:
+        letters = (by_text.get(letter) for letter in piece.text)
+        return piece.score - sum(letter.score if letter else unknown for letter in letters)
+
+    rows = defaultdict(dict)
+    for piece in (piece for piece in model.pieces if len(piece.text) > 1):
+        spelled, weight = piece.text.encode(), merges(piece) if model.is_bpe else gain(piece)
+        rows[spelled].update(step=weight[-1] if model.is_bpe else piece.id, weight=weight)
+        rows[spelled[: _SHORTEST + 1]].setdefault("sizes", {_SHORTEST}).add(len(spelled))
+    columns = {
+        "piece": pa.binary(),
+        "step": pa.int64(),
+        "weight": pa.list_(pa.int64()) if model.is_bpe else pa.float64(),
+        "sizes": pa.list_(pa.int32()),
+    }
+    listed = [{"piece": spelled, **row} for spelled, row in rows.items()]
+    return pa.Table.from_pylist(listed, pa.schema(columns))

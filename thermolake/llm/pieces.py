@@ -27,20 +27,25 @@ UNKNOWN_PENALTY = 10.0
 
 # Longer words, such as encoded data, are rare and share little with others. They are segmented
 # one by one with the SentencePiece library, whose time is linear in their length.
-MAX_WORD_CHARACTERS = 64
+MAX_WORD_BYTES = 128
 
 
-class Piece(NamedTuple):
-    """A piece that can occur in an encoding.
+class Merge(NamedTuple):
+    """Joins a piece's characters from ``start`` to ``middle`` with those up to ``end``."""
 
-    In a BPE model, ``merges`` lists the ``(rank, position)`` of the merges that build it from its
-    characters, in the order in which they happen. A position is that of the character to the right.
-    """
+    rank: int
+    start: int
+    middle: int
+    end: int
+
+
+class Piece(NamedTuple):
+    """A piece that can occur in an encoding, with the merges by which BPE builds it, in order."""
 
     id: int
     text: str
     score: float
-    merges: tuple[tuple[int, int], ...]
+    merges: tuple[Merge, ...]
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,8 @@ class PreTokenizer:
         sizes = np.diff(starts, append=len(data))
         return Words(texts, starts, sizes, np.searchsorted(starts, texts.offsets))
 
-    def encode_overlong(self, words: pa.Array) -> pa.ListArray:
-        """The ids of words that exceed :data:`MAX_WORD_CHARACTERS`."""
+    def encode_singly(self, words: pa.Array) -> pa.ListArray:
+        """The ids of the few words that are too large for a lattice or a trie."""
         ids = []
         if len(words):
             processor = SentencePieceProcessor(model_proto=self.model_file_for_words)
@@ -127,7 +132,7 @@ class PieceModel:
 
 
 def is_overlong(words: pa.Array) -> np.ndarray:
-    return pc.utf8_length(words).to_numpy() > MAX_WORD_CHARACTERS
+    return pc.binary_length(words).to_numpy() > MAX_WORD_BYTES
 
 
 def code_points(words: Texts) -> np.ndarray:
@@ -162,12 +167,12 @@ def _with_merges(pieces: list[Piece]) -> Iterator[Piece]:
     for piece in pieces:
         cuts, merges = list(range(len(piece.text) + 1)), []
         while possible := [
-            (ranks[joined], middle)
+            (ranks[joined], start, middle, end)
             for start, middle, end in zip(cuts, cuts[1:], cuts[2:])
             if (joined := piece.text[start:end]) in ranks
         ]:
-            merges.append(min(possible))
-            cuts.remove(merges[-1][1])
+            merges.append(Merge(*min(possible)))
+            cuts.remove(merges[-1].middle)
         if len(cuts) == 2:
             yield piece._replace(merges=tuple(merges))
 

@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from thermolake.functions.columns import ColumnOrName
 from thermolake.llm import arrays
 from thermolake.llm.duplicates import TOLERANCE
-from thermolake.llm.texts import Texts, Words, as_strings, per_text
+from thermolake.llm.texts import Texts, as_strings, per_text
 
 # Articles, auxiliaries and the commonest prepositions, conjunctions and pronouns, by language.
 COMMON_WORDS = {
@@ -110,7 +111,7 @@ class SpotSignatures:
         return F.transform(F.array(self.fingerprint(text)), postings)[0]
 
     def _fingerprints(self, strings: pa.Array) -> pa.Array:
-        signatures, texts = self._signatures(Texts.lower_case(strings))
+        signatures, texts = self._signatures(strings)
         texts, order = texts.astype(np.min_scalar_type(len(strings))), np.argsort(signatures)
         order = order[np.argsort(texts[order], kind="stable")]
         signatures, texts = signatures[order], texts[order]
@@ -119,12 +120,12 @@ class SpotSignatures:
         counts = np.bincount(texts[distinct], minlength=len(strings))
         return as_strings(_ALPHABET[digits.ravel()], _WIDTH * arrays.offsets_of(counts))
 
-    def _signatures(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def _signatures(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 48-bit hash of every signature, and the number of its text."""
-        words = texts.words()
+        words = Texts.lower_case(strings).words()
         hashes, owners = words.hashes(), arrays.owners(words.offsets)
         anchors = Texts.lower_case(pa.array([" ".join(self.anchors)])).words().hashes()
-        is_content = arrays.looked_up(np.sort(anchors), np.zeros(len(anchors), bool), hashes, True)
+        is_content = ~pc.is_in(hashes, pa.array(anchors)).to_numpy(zero_copy_only=False)
         content = np.append(hashes[is_content], np.uint64(0))
         passed = arrays.offsets_of(is_content)
         last_content, content_end = passed[1:] - 1, passed[words.offsets[1:]][owners]
@@ -136,9 +137,8 @@ class SpotSignatures:
             link += self.distance
             chains = arrays.mixed(chains) ^ content[np.where(link < end, link, -1)]
 
-        sizes = np.diff(texts.offsets)
-        wordless = np.flatnonzero((words.counts == 0) & (sizes > 0))
-        whole = Words(texts, texts.offsets[wordless], sizes[wordless], np.arange(len(wordless) + 1))
+        wordless = np.flatnonzero((words.counts == 0) & (np.diff(words.texts.offsets) > 0))
+        whole = Texts.of(strings.take(wordless))
         signatures = arrays.mixed(np.concatenate([chains, whole.hashes()])) >> np.uint64(16)
         return signatures.view(np.int64), np.concatenate([owners[is_spot], wordless])
 

@@ -75,6 +75,12 @@ class Texts:
         passes[ranges(starts[fails], sizes[fails])] = False
         return passes
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole text."""
+        sizes = np.diff(self.offsets)
+        whole = Words(self, self.offsets[:-1], sizes, np.arange(len(self.offsets)))
+        return whole.hashes() + sizes.view(np.uint64)
+
     def words(self, test: CharacterTest = is_letter_or_digit) -> Words:
         """The longest runs of characters that pass ``test``."""
         inside = self.where(test)

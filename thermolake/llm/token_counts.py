@@ -40,7 +40,7 @@ def token_count(text: ColumnOrName, model: PieceModel) -> Column:
         is_long = is_overlong(distinct)
         counts = np.empty(len(distinct), np.int64)
         counts[~is_long] = counter.terminal_counts(distinct.filter(~is_long))
-        counts[is_long] = pre_tokenizer.encode_overlong(distinct.filter(is_long)).value_lengths()
+        counts[is_long] = pre_tokenizer.encode_singly(distinct.filter(is_long)).value_lengths()
         return arrays.sums(counts[places], words.offsets)
 
     return per_text(count, text, "BIGINT", _PORTION_BYTES)
@@ -64,7 +64,7 @@ class MergeRules:
         for number, text, _, merges in pieces:
             if not merges:
                 continue
-            ranks[number], middle = merges[-1]
+            ranks[number], _, middle, _ = merges[-1]
             left_halves[number] = ids.get(text[:middle], -1)
             right_halves[number] = ids.get(text[middle:], -1)
             for cut in range(1, len(text)):
