@@ -20,16 +20,17 @@ def usual_ranges(readings: DataFrame, workspace: Workspace, one_in: int = 20) ->
     """Each sensor's k-th lowest and k-th highest temperature; k is its count over ``one_in``.
 
     The ranks are exact. They are counted along the histogram of a sensor's temperatures, which is
-    cut into slices if it is long.
+    cut into slices if it is long. A row in front of it carries the sensor's count to all of them.
     """
     counted = readings.groupBy("id", "temperature").agg(F.count("*").alias("n"))
-    histogram = workspace.store(counted)
-    totals = workspace.store(histogram.groupBy("id").agg(F.sum("n").alias("total")))
-    ranked = Timeline(histogram.withColumn("up_to", F.col("n")), ["id"], ["temperature"])
+    histogram = workspace.store(counted).selectExpr("*", "1 AS part", "n AS up_to", "0L AS total")
+    totals = histogram.groupBy("id").agg(F.sum("n").alias("total"))
+    fronts = totals.selectExpr("*", "0 AS part", "0D AS temperature", "0L AS n", "0L AS up_to")
     k, temperature = F.expr(f"(total + {one_in - 1}) DIV {one_in}"), F.col("temperature")
     return (
-        ranked.running({"up_to": F.sum})
-        .join(totals, "id")
+        Timeline(histogram.unionByName(workspace.store(fronts)), ["id"], ["part", "temperature"])
+        .running({"up_to": F.sum, "total": F.max})
+        .where("n > 0")
         .groupBy("id")
         .agg(
             F.min(F.when(F.col("up_to") >= k, temperature)).alias("low_temperature"),

@@ -57,7 +57,7 @@ class Cut(NamedTuple):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows that are ordered within each key; key and order columns are non-null text or integers.
+    """Rows that are ordered within each key; key and order columns are text or finite numbers.
 
     Cutting reads ``rows`` more than once, so they should be a table scan or be persisted. A
     ``row_count``, even a rough one, saves counting them.

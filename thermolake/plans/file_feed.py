@@ -138,6 +138,6 @@ def sql_insert_script(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-second windows and three-reading frames, asked in SQL of the disordered stream."""
-    job = replay(spark, data_dir, SqlWindows)
+    """Ten-second windows and three-reading frames, asked in SQL across a stop and restart."""
+    job = replay(spark, data_dir, SqlWindows, deliveries=2)
     return union_labelled("kind", {name: job.read(name) for name in ("tumble", "over")})
