@@ -8,8 +8,11 @@ never listed:
 * In a crowded bucket, a text that consists too much of elements of its own cannot have a partner
   and leaves. That empties the buckets that a common passage has filled.
 * The others are compared with a few *pivots* per turn, and only with pivots of another class. A
-  bucket is done when one class is left in it, so a large family of copies costs about one
-  comparison per member.
+  bucket is done when one class is left in it, so a large family of copies costs a few
+  comparisons per member.
+* If a crowd still holds several classes after the first turn, its texts are dealt out anew by
+  their rarest elements. A distant relative then meets only those members of a family that share
+  one of its own edits.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermolake.folders import Workspace, materialize
@@ -121,7 +124,7 @@ def _contents(
         F.col("doc_id").cast("bigint").alias("node"),
         measure.content(F.col("text")).alias("content"),
     )
-    return workspace.store(contents)
+    return workspace.store(contents.distinct())
 
 
 def _with_shared_sizes(
@@ -132,12 +135,10 @@ def _with_shared_sizes(
     Members whose bound is too low for a partner are left out.
     """
     crowded = members.where("is_crowded").select("node").distinct()
-    elements = contents.join(crowded, "node", "left_semi").select(
-        "node", F.explode(measure.elements(F.col("content"))).alias("element")
-    )
     sole_holder = F.when(F.count("*") == 1, F.min("node"))
     private = (
-        elements.groupBy("element")
+        _with_elements(crowded, contents, measure)
+        .groupBy("element")
         .agg(sole_holder.alias("node"))
         .where("node IS NOT NULL")
         .groupBy("node")
@@ -158,7 +159,10 @@ def _link_to_pivots(
     members = members.withColumn("class_id", F.col("node"))
     classes = members.select("node", "class_id").limit(0)
     for turn in count():
-        members = _with_pivots(workspace.store(members), turn, workspace)
+        members = workspace.store(members)
+        if turn == 1:
+            members = _with_crowds_dissolved(members, contents, measure, workspace)
+        members = _with_pivots(members, turn, workspace)
         if members.isEmpty():
             return classes
         links = workspace.store(_confirmed(_pivot_pairs(members, measure), contents, measure))
@@ -174,6 +178,36 @@ def _link_to_pivots(
         )
 
 
+def _with_crowds_dissolved(
+    members: DataFrame, contents: DataFrame, measure: Measure, workspace: Workspace
+) -> DataFrame:
+    """Replace the crowded buckets that still hold several classes by buckets of rare elements.
+
+    With all elements in order of rarity, two texts share nothing before their first common one.
+    So a text needs only the buckets of its rarest elements, behind which enough others are left.
+    """
+    is_open = (F.count("*") > CROWDED) & (F.min("class_id") < F.max("class_id"))
+    crowds = workspace.store(members.groupBy("bucket").agg(is_open.alias("open")).where("open"))
+    if crowds.isEmpty():
+        return members
+    texts = members.join(crowds, "bucket").select("node", "size", "class_id").distinct()
+    elements = workspace.store(_with_elements(texts, contents, measure))
+    holders = workspace.store(elements.groupBy("element").count())
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "element")) - 1
+    rarest = (
+        elements.join(holders, "element")
+        .withColumns({"bucket": F.xxhash64("element"), "shared": F.col("size") - rarer})
+        .where(_suffices(F.col("shared"), F.col("size"), measure) & (F.col("count") > 1))
+    )
+    others = members.join(crowds, "bucket", "left_anti")
+    return workspace.store(others.unionByName(rarest.select(members.columns)))
+
+
+def _with_elements(texts: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
+    element = F.explode(measure.elements(F.col("content"))).alias("element")
+    return contents.join(texts, "node").select(*texts.columns, element)
+
+
 def _with_pivots(members: DataFrame, turn: int, workspace: Workspace) -> DataFrame:
     """The members of the buckets that still hold several classes, with this turn's pivots marked.
 
