@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +136,9 @@ def encode(
     )
     assemble = partial(_assemble, speller, frequent, Decoder.of(model))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {ENCODED_COLUMNS}"
-    return rows.join(segmented, "key", "left").drop("key").mapInArrow(assemble, schema)
+    size, compressed = F.octet_length("text"), per_text(_compressed, "text", "BINARY")
+    packed = rows.select("key", "doc_id", size.alias("size"), compressed.alias("packed"))
+    return packed.join(segmented, "key", "left").drop("key").mapInArrow(assemble, schema)
 
 
 def decoded(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -202,12 +205,24 @@ def _rare_words(rows: DataFrame, pre_tokenizer: PreTokenizer, frequent: np.ndarr
     return listed.repartition("key").select("key", F.explode("words").alias("word")).distinct()
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Spark's shuffle codec has no entropy coder, and leaves prose almost half again as large."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array(map(compress, texts.view(pa.binary()).to_pylist()), pa.binary())
+
+
+def _decompressed(packed: pa.Array) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array(map(decompress, packed.to_pylist()), pa.binary()).view(pa.string())
+
+
 def _assemble(
     speller: _Speller, frequent: _FrequentWords, decoder: Decoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Put each document's ids together from those of its words, and decode them again."""
     for batch in batches:
-        for rows, texts in text_portions(batch["text"]):
+        for rows in portions(batch["size"]):
+            texts = _decompressed(batch["packed"][rows])
             words = speller.pre_tokenizer.words(texts)
             distinct, places = words.dictionary()
             segmented = batch["segmented"][rows].flatten().flatten()
