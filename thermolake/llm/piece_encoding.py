@@ -162,7 +162,7 @@ def _frequent_words(
     spark, count_words = sample.sparkSession, partial(_count_words, speller.pre_tokenizer)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _frugally(batches):
             ids = speller.ids(batch["word"], batch["path"])
             yield pa.record_batch({"hash": _hashes(batch["word"]), "ids": ids})
 
@@ -184,7 +184,7 @@ def _frequent_words(
 def _count_words(
     pre_tokenizer: PreTokenizer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _frugally(batches):
         for _, texts in text_portions(batch["text"], 2**21):
             words, places = pre_tokenizer.words(texts).dictionary()
             counted = pa.record_batch({"word": words, "n": np.bincount(places)})
@@ -220,7 +220,7 @@ def _assemble(
     speller: _Speller, frequent: _FrequentWords, decoder: Decoder, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Put each document's ids together from those of its words, and decode them again."""
-    for batch in batches:
+    for batch in _frugally(batches):
         for rows in portions(batch["size"]):
             texts = _decompressed(batch["packed"][rows])
             words = speller.pre_tokenizer.words(texts)
@@ -237,6 +237,14 @@ def _assemble(
             yield pa.record_batch(columns)
 
 
+def _frugally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give freed memory back before each batch, since the lattice beside it fills Java's heap."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield batch
+
+
 def _word_ids(
     words: pa.Array, segmented: Sequence[pa.Array], speller: _Speller, frequent: _FrequentWords
 ) -> pa.Array:
