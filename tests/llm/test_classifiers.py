@@ -46,6 +46,26 @@ def test_toxicity_is_learned_though_most_toxic_texts_are_unconfirmed(spark, mixe
     assert (predicted == (np.arange(200) % 5 == 0)).mean() >= 0.98
 
 
+def test_a_stem_with_many_endings_is_learned_from_two_texts(spark, mixed_texts):
+    random = Random(4)
+
+    def with_rare_insult():
+        # The stem is made up for the test.
+        return " ".join([prose(random), *(f"quolx{end}" for end in invented_words(random, 5))])
+
+    texts = [with_rare_insult(), with_rare_insult(), *mixed_texts[2:]]
+    confirmed = spark.range(0, 1000, 10).union(spark.range(1, 2)).toDF("doc_id")
+    model = fit_toxicity(documents(spark, texts), confirmed, 0.2)
+    rude, polite = scores(model, documents(spark, [with_rare_insult(), prose(random)]))
+    assert polite < 0.5 <= rude
+
+
+@pytest.mark.parametrize("texts", [[None, "?!", "some words"], ["same words"] * 2])
+def test_confirmed_texts_that_no_word_sets_apart_condemn_nothing(spark, texts):
+    model = fit_toxicity(documents(spark, texts), spark.range(2).toDF("doc_id"), 0.9)
+    assert not scores(model, documents(spark, texts)).any()
+
+
 def test_a_negative_risk_on_clean_text_is_undone():
     as_clean, as_toxic, undecided = np.array([[-0.5, 1.0], [0.5, 0.0], [0.5, 0.5]])
     ordinary = risk_slopes(undecided, undecided, as_clean, as_toxic)

@@ -24,13 +24,17 @@ from thermolake.folders import Workspace
 from thermolake.functions.columns import ColumnOrName
 from thermolake.llm import arrays
 from thermolake.llm.frames import only_listed, text_hash, uniform
-from thermolake.llm.texts import Texts, per_text, text_portions
+from thermolake.llm.texts import Texts, Words, per_text, text_portions
 
 # A word also counts as each of its beginnings of these many bytes.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A feature is kept only if toxic documents have it this many times as often as the others.
-MIN_LIFT = 2.0
+# A feature is kept only if toxic documents use it this many times as often as the others.
+MIN_LIFT = 4.0
+
+# Of n tested features, about n to this power may pass by luck. Training can give those little
+# weight, but it cannot bring back a telling one that a stricter test has lost.
+LUCK_EXPONENT = 1 / 3
 
 # A confirmed text should be caught even with this share of its evidence. Otherwise the boundary
 # would settle just below the mildest confirmed text, and miss any that is milder still.
@@ -39,8 +43,11 @@ DILUTION = 0.5
 _FEATURE_BITS = 40
 _FILTER_BITS = 20
 
+# Stands for all features together when their uses are counted.
+_ANY_FEATURE = -1
+
 
-class Densities(NamedTuple):
+class FeatureMatrix(NamedTuple):
     """A sparse matrix with a row per text."""
 
     rows: np.ndarray
@@ -93,16 +100,19 @@ def fit_toxicity(
 
     ``prior`` is the share of all documents that is toxic, confirmed or not. Ids that are null or
     name no document confirm nothing, and repeated rows count once. Without a confirmed document,
-    or with a prior of 0, the model scores every text 0.
+    or with a prior of 0, the model scores every text 0; so it does if no word sets the confirmed
+    documents apart.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be a share between 0 and 1")
+    harmless = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
+    if not prior:
+        return harmless
     with Workspace(documents.sparkSession, "toxicity") as workspace:
         sample = _sample(documents, confirmed, training, workspace)
-        toxic, total = sample.select(F.count_if("is_toxic"), F.count("*")).first()
-        if not toxic or not prior:
-            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
-        features = _telling_features(sample, toxic / total, training, workspace)
+        features = _telling_features(sample, training, workspace)
+        if not len(features):
+            return harmless
         examples = _examples(sample, features)
     return ToxicityModel(features, *_minimise_risk(examples, len(features), prior, training))
 
@@ -132,36 +142,29 @@ def _drawn(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(lot * rows.count() < 2 * size + 100).orderBy(lot).limit(size)
 
 
-def _telling_features(
-    sample: DataFrame, toxic_share: float, training: Training, workspace: Workspace
-) -> np.ndarray:
-    """The features that confirmed documents have, or have densely, too often for chance.
+def _telling_features(sample: DataFrame, training: Training, workspace: Workspace) -> np.ndarray:
+    """The features that confirmed documents use too often for chance, by a likelihood ratio.
 
-    The log-likelihood ratio of a feature must exceed the logarithm of the number of features that
-    were tested with it, which fewer than one of them does by luck.
+    A text *uses* a feature once for each of its different words that has it. So a stem that takes
+    many endings stands out in a handful of texts, and repeating one word proves nothing.
     """
     counted = sample.select("text", "is_toxic").mapInArrow(
-        _count_holders, "feature BIGINT, is_dense BOOLEAN, is_toxic BOOLEAN, holders BIGINT"
-    )
-    tested = workspace.store(
-        counted.groupBy("feature", "is_dense")
-        .agg(
-            F.sum(F.when(F.col("is_toxic"), F.col("holders"))).alias("toxic"),
-            F.sum("holders").alias("holders"),
-        )
-        .where("toxic > 0")
+        _count_uses, "feature BIGINT, holders BIGINT, uses BIGINT, toxic BIGINT"
     )
-    toxic, holders = F.col("toxic"), F.col("holders")
-    expected = holders * toxic_share
-    evidence = _deviance(toxic, expected) + _deviance(holders - toxic, holders - expected)
-    tests = tested.select(F.count_if("is_dense"), F.count_if(~F.col("is_dense"))).first()
-    evidence -= F.log(F.when(F.col("is_dense"), tests[0]).otherwise(tests[1]))
-    is_lifted = toxic * (1 - toxic_share) > MIN_LIFT * (holders - toxic) * toxic_share
+    totals = (F.sum(name).alias(name) for name in counted.columns[1:])
+    tested = workspace.store(counted.groupBy("feature").agg(*totals).where("toxic > 0"))
+    toxic, uses = F.col("toxic"), F.col("uses")
+    overall = F.max(F.when(F.col("feature") == _ANY_FEATURE, toxic / uses))
+    tests, toxic_share = tested.select(F.count("*"), overall).first()
+    if not tests:
+        return np.zeros(0, np.int64)
+
+    expected = uses * toxic_share
+    evidence = _deviance(toxic, expected) + _deviance(uses - toxic, uses - expected)
     best = (
-        tested.groupBy("feature")
-        .agg(F.max(F.when(is_lifted, evidence)).alias("evidence"), F.max(holders).alias("holders"))
-        .where("evidence > 0")
-        .orderBy(F.desc("evidence"), "feature")
+        tested.where(toxic * (1 - toxic_share) > MIN_LIFT * (uses - toxic) * toxic_share)
+        .where(evidence > (1 - LUCK_EXPONENT) * math.log(tests))
+        .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)
         .toArrow()
     )
@@ -173,16 +176,34 @@ def _deviance(observed: Column, expected: Column) -> Column:
     return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each kind hold each feature, and how many hold it densely."""
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each feature, the texts that hold it, its uses, and those in toxic texts."""
     for batch in batches:
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in text_portions(batch["text"], 2**22):
-            found = _densities(texts)
-            keys = found.features << 2 | is_toxic[rows][found.rows]
-            keys, holders = arrays.tally(np.append(keys, keys[found.values >= 1] | 2))
-            kinds = {"is_dense": keys & 2 > 0, "is_toxic": keys & 1 > 0}
-            yield pa.record_batch({"feature": keys >> 2, **kinds, "holders": holders})
+            words = _different(Texts.lower_case(texts).words())
+            owners, features, uses = _feature_counts(words)
+            order = np.argsort(features)
+            starts = np.flatnonzero(arrays.opens_run(features[order]))
+            offsets = np.append(starts, len(order))
+            toxic = uses * is_toxic[rows][owners]
+            counts = {
+                "holders": np.diff(offsets),
+                "uses": arrays.sums(uses[order], offsets),
+                "toxic": arrays.sums(toxic[order], offsets),
+            }
+            counts = {name: np.append(count, count.sum()) for name, count in counts.items()}
+            named = np.append(features[order[starts]], _ANY_FEATURE)
+            yield pa.record_batch({"feature": named, **counts})
+
+
+def _different(words: Words) -> Words:
+    """One occurrence of each word of each text."""
+    keys = arrays.owners(words.offsets) << _FEATURE_BITS | _as_features(words.hashes())
+    order = np.argsort(keys)
+    is_new = arrays.opens_run(keys[order])
+    kept, offsets = order[is_new], arrays.offsets_of(is_new)[words.offsets]
+    return Words(words.texts, words.starts[kept], words.sizes[kept], offsets)
 
 
 def _examples(sample: DataFrame, features: np.ndarray) -> pa.Table:
@@ -239,12 +260,11 @@ def risk_slopes(
     return of_clean, -as_toxic * diluted * (1 - diluted)
 
 
-def _densities(texts: pa.Array, may_matter: np.ndarray | None = None) -> Densities:
-    """Each text's feature counts, divided by the root of its length in hundreds of words.
+def _feature_counts(words: Words, may_matter: np.ndarray | None = None) -> FeatureMatrix:
+    """How many words of each text have each feature.
 
     ``may_matter`` is a table over the low bits of a feature, which spares counting most others.
     """
-    words = Texts.lower_case(texts).words()
     owners, keys = arrays.owners(words.offsets), []
     kinds = [(owners, words.hashes())]
     for size in STEM_BYTES:
@@ -252,23 +272,30 @@ def _densities(texts: pa.Array, may_matter: np.ndarray | None = None) -> Densiti
         stems = words.texts.packed(words.starts[longer], size)
         kinds.append((owners[longer], arrays.mixed(~stems)))
     for rows, hashes in kinds:
-        features = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+        features = _as_features(hashes)
         kept = slice(None) if may_matter is None else may_matter[features & (len(may_matter) - 1)]
         keys.append(rows[kept] << _FEATURE_BITS | features[kept])
     keys, counts = arrays.tally(np.concatenate(keys))
-    rows = keys >> _FEATURE_BITS
-    scale = 1 / np.sqrt(words.counts / 100 + 1)
-    return Densities(rows, keys & (2**_FEATURE_BITS - 1), counts * scale[rows])
+    return FeatureMatrix(keys >> _FEATURE_BITS, keys & (2**_FEATURE_BITS - 1), counts)
+
 
+def _as_features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
-def _known_densities(texts: pa.Array, features: np.ndarray) -> Densities:
-    """The densities of these sorted features, each named by its place among them."""
+
+def _known_densities(texts: pa.Array, features: np.ndarray) -> FeatureMatrix:
+    """The densities of these sorted features, each named by its place among them.
+
+    A density is a count divided by the root of the text's length in hundreds of words.
+    """
     may_matter = np.zeros(2**_FILTER_BITS, bool)
     may_matter[features & (len(may_matter) - 1)] = True
-    found = _densities(texts, may_matter)
+    words = Texts.lower_case(texts).words()
+    found = _feature_counts(words, may_matter)
     columns = arrays.places_of(found.features, features)
-    known = columns >= 0
-    return Densities(found.rows[known], columns[known], found.values[known])
+    rows, counts = found.rows[columns >= 0], found.values[columns >= 0]
+    densities = counts / np.sqrt(words.counts[rows] / 100 + 1)
+    return FeatureMatrix(rows, columns[columns >= 0], densities)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
