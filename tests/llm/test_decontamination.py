@@ -100,9 +100,17 @@ def test_odd_rows_and_odd_items(spark):
     expected = [(5, 1), (5, 1), (None, 1), (8, 20_000), (9, 10)]
     assert corpora.in_any_order(hits) == corpora.in_any_order(expected)
 
-    kept = without_contaminated(odd, items)
-    assert kept.columns == odd.columns
-    assert by_id(kept, "text") == [*corpora.ODD_TEXTS[:5], *corpora.ODD_TEXTS[6:8], None]
+    for block_bytes in (100, 2**20):
+        kept = without_contaminated(odd, items, block_bytes=block_bytes)
+        assert kept.columns == odd.columns
+        assert by_id(kept, "text") == [*corpora.ODD_TEXTS[:5], *corpora.ODD_TEXTS[6:8], None]
+
+
+def test_removing_leaks_searches_once_and_moves_no_document(spark, capsys):
+    without_contaminated(documents(spark, ["a b", "c"]), benchmark(spark, ["c"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
 
 
 def test_empty_tables(spark):

@@ -45,21 +45,10 @@ def find_matches(
     ``benchmark`` has the columns ``item_id`` and ``text``. Repeated items count once, an item
     without words never matches, and one without an id matches like any other.
     """
-    if window < 1:
-        raise ValueError("the window must hold at least one word")
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    match_type = f"STRUCT<word: BIGINT, length: BIGINT, item_id: {id_type}, item_word: BIGINT>"
-    result_type = f"STRUCT<n_words: BIGINT, matches: ARRAY<{match_type}>>"
-
-    def search(block: _Block) -> DataFrame:
-        found = per_text(partial(block.matches_in, window), "text", result_type, SHARD_BYTES)
-        rows = documents.select("doc_id", text_hash(), found.alias("found"))
-        return rows.select("doc_id", "text_hash", "found.*")
-
-    blocks = _blocks(benchmark, block_bytes)
-    result = search(next(blocks))
-    if further := [materialize(search(b).where("size(matches) > 0"), "matches") for b in blocks]:
-        result = _with_further_matches(result, reduce(DataFrame.union, further))
+    first, further = _search(documents, benchmark, window, block_bytes)
+    result = _per_row(documents, first)
+    if further is not None:
+        result = _with_further_matches(result, further)
     return result.withColumn("matches", F.sort_array("matches"))
 
 
@@ -75,11 +64,17 @@ def words_hit(matches: str = "matches") -> Column:
     return F.aggregate(matches, nothing, cover, lambda covered: covered["hit"])
 
 
-def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows without any match, with all their columns."""
-    matched = find_matches(documents, benchmark, window).where("size(matches) > 0")
-    listed = materialize(matched.select("doc_id", "text_hash"), "contaminated")
-    return without_listed(documents, listed)
+def without_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows without any match, with all their columns.
+
+    Against a benchmark of one block this is a plain filter: one scan, however many rows go.
+    """
+    first, further = _search(documents, benchmark, window, block_bytes)
+    if further is not None:
+        documents = without_listed(documents, further)
+    return documents.where(F.size(first["matches"]) == 0)
 
 
 def longest_matches(
@@ -225,6 +220,32 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
         yield _Block.of(items.where(part.between(parts[0], parts[-1])).toArrow())
 
 
+def _search(
+    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
+) -> tuple[Column, DataFrame | None]:
+    """The search for the first block as a column, and the stored matches of any further blocks."""
+    if window < 1:
+        raise ValueError("the window must hold at least one word")
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    match_type = f"STRUCT<word: BIGINT, length: BIGINT, item_id: {id_type}, item_word: BIGINT>"
+    result_type = f"STRUCT<n_words: BIGINT, matches: ARRAY<{match_type}>>"
+    searches = (
+        per_text(partial(block.matches_in, window), "text", result_type, SHARD_BYTES)
+        for block in _blocks(benchmark, block_bytes)
+    )
+    first = next(searches)
+    further = [
+        materialize(_per_row(documents, search).where("size(matches) > 0"), "matches")
+        for search in searches
+    ]
+    return first, reduce(DataFrame.union, further) if further else None
+
+
+def _per_row(documents: DataFrame, search: Column) -> DataFrame:
+    rows = documents.select("doc_id", text_hash(), search.alias("found"))
+    return rows.select("doc_id", "text_hash", "found.*")
+
+
 def _with_further_matches(result: DataFrame, further: DataFrame) -> DataFrame:
     row = F.struct("doc_id", "text_hash").alias("row")
     gathered = further.groupBy(row).agg(F.flatten(F.collect_set("matches")).alias("further"))
