@@ -12,7 +12,7 @@ from thermolake import settings
 from thermolake.plans import topic_feed, typed_feeds
 from thermolake.plans.expected import expected_sql, with_shared_relations
 from thermolake.sources.tables import LINES, TICKS
-from thermolake.streaming import aggregates, alerts, files, rollups, topics, windows
+from thermolake.streaming import aggregates, alerts, files, rollups, steps, topics, windows
 from thermolake.streaming.replay import replay
 
 
@@ -137,6 +137,28 @@ def test_a_job_that_compares_messages_sets_an_overtaken_one_aside(deploy, crash_
     assert job.read("overtaken", "seq", "temperature", "reason LIKE '%seq'") == [(5, 100.0, True)]
 
 
+@pytest.mark.parametrize(
+    ("positions", "compared_rows"),
+    [([*range(100)] * 2, 200), ([*range(100), *[50] * 100], 100)],
+    ids=["spread", "flood"],
+)
+def test_copies_are_merged_first_only_if_one_message_floods_the_batch(
+    deploy, monkeypatch, tiny_slices, positions, compared_rows
+):
+    monkeypatch.setattr(steps, "FLOOD_COPIES", 64)
+    compared = []
+
+    class CountingAlerts(alerts.JumpAlerts):
+        def alert(self, readings, batch):
+            compared.append(readings.count())
+            super().alert(readings, batch)
+
+    job = deploy(CountingAlerts)
+    job.run(at_positions(*positions))
+    assert compared == [compared_rows]
+    assert job.read("alerts", "seq") == [(seq,) for seq in range(1, 100)]
+
+
 def test_a_backlog_of_interleaved_files_is_cut_by_seq_and_resumed_part_by_part(
     deploy, configure, crash_after_publishing
 ):

@@ -62,7 +62,7 @@ class JumpAlerts(TopicJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         # A copy follows its original and does not differ from it, so it cannot alert.
-        self.alert(self.unseen(rows, batch), batch)
+        self.alert(self.with_few_copies(rows, batch), batch)
 
     def alert(self, readings: DataFrame, batch: MicroBatch) -> None:
         """Compare held ``readings`` with each other and with the last ones of earlier batches."""

@@ -25,6 +25,10 @@ REMEMBERED = "_remembered"
 LONG_AGO = -(2**62)
 END_OF_TIME = 2**62
 
+# The copies of a message cannot be sliced apart. About this many would crowd their task.
+FLOOD_COPIES = 2**18
+_SAMPLES_PER_FLOOD = 32
+
 CLOCK = "clock_us"
 _NEWEST = "newest_s"
 _DELIVERED = "delivered_seq"
@@ -51,6 +55,15 @@ def new_deliveries(messages: DataFrame, batch: MicroBatch) -> tuple[DataFrame, D
     return messages.where(~is_behind), batch.hold(overtaken)
 
 
+def has_flood(messages: DataFrame, row_count: int) -> bool:
+    """Whether a sample of the held messages shows one with very many copies."""
+    if row_count < FLOOD_COPIES:
+        return False
+    sampled = messages.select("seq").sample(_SAMPLES_PER_FLOOD / FLOOD_COPIES, seed=0)
+    copies = sampled.groupBy("seq").count()
+    return not copies.where(F.col("count") >= _SAMPLES_PER_FLOOD // 2).isEmpty()
+
+
 def with_arrival_clock(rows: DataFrame, batch: MicroBatch) -> DataFrame:
     """Replace ``arrived_at`` by ``clock_us``: the latest arrival of any row up to this ``seq``.
 

@@ -26,7 +26,7 @@ from thermolake.sources.records import (
 from thermolake.sources.tables import LINES, MESSAGES, READING_SCHEMA, READINGS, TICKS
 from thermolake.streaming.job import MicroBatchJob
 from thermolake.streaming.state import MicroBatch
-from thermolake.streaming.steps import new_deliveries
+from thermolake.streaming.steps import has_flood, new_deliveries
 
 FILE_TABLE = "file_table"
 TOPIC_TABLE = "topic_table"
@@ -71,14 +71,23 @@ class TopicJob(MicroBatchJob):
 
     def once(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         """The batch's rows without redeliveries, held for the batch."""
-        return self.unseen(rows if self.partitioned else rows.dropDuplicates(["seq"]), batch)
+        return self._unseen(rows if self.partitioned else rows.dropDuplicates(["seq"]), batch)
 
     def once_where(self, is_message: Column, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         """:meth:`once` for the topic's share of a batch; the other rows pass through."""
         return self.once(rows.where(is_message), batch).unionByName(rows.where(~is_message))
 
-    def unseen(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
-        """Like :meth:`once`, but without the shuffle that removes copies within the batch."""
+    def with_few_copies(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Like :meth:`once`, for work whose result copies within the batch cannot change.
+
+        The shuffle that removes them is paid only if one message has enough to crowd a task.
+        """
+        messages = self._unseen(rows, batch)
+        if self.partitioned or not has_flood(messages, batch.row_count):
+            return messages
+        return batch.hold(messages.dropDuplicates(["seq"]))
+
+    def _unseen(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
         if self.partitioned:
             return batch.hold(rows)
         in_order, overtaken = new_deliveries(batch.hold(rows), batch)

@@ -243,7 +243,7 @@ class WindowMinimum(TopicWindowJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         was_closed = self.policy.is_closed(newest_s(batch) - self.delay_s)
-        readings = self.classify_messages(self.unseen(rows, batch), batch)
+        readings = self.classify_messages(self.with_few_copies(rows, batch), batch)
         watermark_s = closing_watermark(batch, self.delay_s)
 
         state = batch.state("live_windows", MINIMUM_SCHEMA, WINDOW_KEY)
