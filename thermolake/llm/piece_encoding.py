@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,13 +101,24 @@ class _Speller:
 
 @dataclass(frozen=True)
 class _FrequentWords:
-    """The ids of words, in the order of their hashes. A word takes about 24 bytes."""
+    """The ids of words, in the order of their hashes. A word takes about 24 bytes.
 
-    hashes: np.ndarray
-    ids: pa.Array
+    A worker holds a broadcast once. Arrays in a function's closure it would keep both pickled and
+    loaded, and load again for every task.
+    """
+
+    hashes: Broadcast[np.ndarray]
+    ids: Broadcast[pa.Array]
+
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's place among the hashes, or -1. Searching in order spares the cache."""
+        hashes = _hashes(words)
+        order, places = np.argsort(hashes), np.empty(len(words), np.int64)
+        places[order] = arrays.places_of(hashes[order], self.hashes.value)
+        return places
 
     def ids_at(self, places: np.ndarray) -> pa.Array:
-        return self.ids.take(places).cast(pa.list_(pa.int32()))
+        return self.ids.value.take(places).cast(pa.list_(pa.int32()))
 
 
 def encode(
@@ -130,7 +142,7 @@ def encode(
 
     rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
     segmented = (
-        lattice.best_paths(_rare_words(rows, model.pre_tokenizer, frequent.hashes), ["key"])
+        lattice.best_paths(_rare_words(rows, model.pre_tokenizer, frequent), ["key"])
         .groupBy("key")
         .agg(F.collect_list(F.struct("word", "path")).alias("segmented"))
     )
@@ -178,7 +190,9 @@ def _frequent_words(
     narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(len(speller.piece_sizes))))
     hashes = spelled["hash"].to_numpy()
     order = np.argsort(hashes)
-    return _FrequentWords(hashes[order], spelled["ids"].cast(narrow).combine_chunks().take(order))
+    ids = spelled["ids"].cast(narrow).combine_chunks().take(order)
+    broadcast = spark.sparkContext.broadcast
+    return _FrequentWords(broadcast(hashes[order]), broadcast(ids))
 
 
 def _count_words(
@@ -191,13 +205,15 @@ def _count_words(
             yield counted.filter(~is_overlong(words))
 
 
-def _rare_words(rows: DataFrame, pre_tokenizer: PreTokenizer, frequent: np.ndarray) -> DataFrame:
+def _rare_words(
+    rows: DataFrame, pre_tokenizer: PreTokenizer, frequent: _FrequentWords
+) -> DataFrame:
     """Each ``key`` with every ``word`` of it that the lattice must still segment."""
 
     def find(texts: pa.Array) -> pa.Array:
         words = pre_tokenizer.words(texts)
         distinct, places = words.dictionary()
-        is_rare = (_places_among(distinct, frequent) < 0) & ~is_overlong(distinct)
+        is_rare = (frequent.places_of(distinct) < 0) & ~is_overlong(distinct)
         found = np.flatnonzero(is_rare[places])
         return arrays.as_lists(distinct.take(places[found]), np.searchsorted(found, words.offsets))
 
@@ -248,7 +264,7 @@ def _frugally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_ids(
     words: pa.Array, segmented: Sequence[pa.Array], speller: _Speller, frequent: _FrequentWords
 ) -> pa.Array:
-    places, (segmented_words, paths) = _places_among(words, frequent.hashes), segmented
+    places, (segmented_words, paths) = frequent.places_of(words), segmented
     rare = words.filter(places < 0)
     of_rare = speller.ids(rare, paths.take(pc.index_in(rare, segmented_words)))
     return _interleaved(places >= 0, frequent.ids_at(places[places >= 0]), of_rare)
@@ -260,13 +276,5 @@ def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.
     return pa.concat_arrays([first, second]).take(places)
 
 
-def _places_among(words: pa.Array, sorted_hashes: np.ndarray) -> np.ndarray:
-    """Each word's place among the hashes, or -1. Searching in order spares the cache."""
-    hashes = _hashes(words)
-    order, places = np.argsort(hashes), np.empty(len(words), np.int64)
-    places[order] = arrays.places_of(hashes[order], sorted_hashes)
-    return places
-
-
 def _hashes(words: pa.Array) -> np.ndarray:
     return Texts.of(words).hashes().view(np.int64)
