@@ -3,8 +3,8 @@
 Each stage takes the session, the documents that the stage before has kept, and the folder of the
 tables, where it finds ``labels`` and ``benchmark``. The four filters return their input's columns,
 whatever those are, and an empty input gives an empty output. A null text is judged as an empty one
-and encodes to no ids. Rows without an id are filtered like any others, and of repeated rows one
-survives the removal of near duplicates.
+and encodes to no ids. Rows without an id are filtered like any others, except that they count as
+duplicates only of equal texts. Of repeated rows one survives the removal of near duplicates.
 """
 
 from __future__ import annotations
