@@ -47,6 +47,45 @@ def test_scores_are_the_partial_sums_of_personalised_pagerank(spark):
         assert masses == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize("extra_links", [0, 40])
+def test_scores_are_the_limit_of_personalised_pagerank(spark, extra_links):
+    random, size = Random(2), 20
+    weights = np.eye(size, k=1)
+    for _ in range(extra_links):
+        weights[tuple(random.sample(range(size), 2))] += random.randint(1, 3)
+    starts = np.eye(size)[[0, -1]]
+    edges = [(str(a), str(b), float(weights[a, b])) for a, b in zip(*weights.nonzero())]
+    seeds = [(str(host), *masses) for host, masses in enumerate(starts.T.tolist())]
+    with Workspace(spark, "test") as workspace:
+        scores = propagate(
+            spark.createDataFrame(seeds, "host STRING, trust DOUBLE, distrust DOUBLE"),
+            spark.createDataFrame(edges, "source STRING, target STRING, weight DOUBLE"),
+            Propagation(),
+            workspace,
+        ).collect()
+
+    found = np.zeros((2, size))
+    for host, *masses in scores:
+        found[:, int(host)] = masses
+    for masses, start, links in zip(found, starts, (weights, weights.T)):
+        step = 0.85 * links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+        assert masses == pytest.approx(np.linalg.solve(np.eye(size) - step.T, start), abs=1e-9)
+
+
+def test_a_host_that_reaches_the_threshold_late_is_blocked(spark):
+    pages = site(spark, {f"{name}.one.test": [] for name in "abcde"})
+    rules = spark.createDataFrame([("block", "a.one.test", "/")], RULE_SCHEMA)
+    siblings = judge_pages(pages, rules).where("rule IS NULL").collect()
+    assert [page.verdict for page in siblings] == ["block"] * 4
+    assert siblings[0].distrust == pytest.approx(0.85**2 / (1 - 0.85**2) / 5, abs=1e-9)
+
+
+@pytest.mark.parametrize("options", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_a_walk_that_would_never_end_is_refused(options):
+    with pytest.raises(ValueError, match="to end"):
+        Propagation(**options)
+
+
 def test_hosts_that_point_at_blocked_ones_are_blocked_unless_trusted(spark):
     links = {
         "good.test": ["news.test"],

@@ -14,6 +14,7 @@ import string
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#
 # The longest name that the DNS allows has this many labels.
 _MAX_LABELS = 127
 
+# The walk is extrapolated after every so many steps. This decides its speed, not its result.
+_STEPS_PER_CYCLE = 8
+
 
 @dataclass(frozen=True)
 class Propagation:
@@ -41,12 +45,20 @@ class Propagation:
 
     A host and its parent domain count as linked by ``domain_weight`` pages each way; with 0 only
     hyperlinks count. A host is blocked if its distrust reaches ``threshold`` and exceeds its trust.
+
+    The walk goes on until the errors of all scores add up to ``tolerance`` at most. To score only
+    the paths of up to a certain length instead, name that length as ``steps``.
     """
 
     damping: float = 0.85
-    steps: int = 12
+    steps: int | None = None
     domain_weight: float = 1.0
     threshold: float = 0.5
+    tolerance: float = 1e-10
+
+    def __post_init__(self) -> None:
+        if self.steps is None and not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("the walk needs a damping in [0, 1) and a positive tolerance to end")
 
 
 def judge_pages(
@@ -110,15 +122,15 @@ def propagate(
     arcs = workspace.store(arcs)
 
     start = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, mass)")
-    waves = [start.where("mass > 0")]
-    while len(waves) <= propagation.steps and not waves[-1].isEmpty():
-        moved = waves[-1].join(arcs, ["is_trust", "host"])
-        moved = moved.groupBy(F.col("next").alias("host"), "is_trust")
-        waves.append(workspace.store(moved.agg(F.expr("sum(mass * share) AS mass"))))
+    start = start.where("mass > 0")
+    if propagation.steps is None:
+        parts = _whole_walk(start, arcs, propagation, workspace)
+    else:
+        parts = _waves(start, arcs, propagation.steps, workspace)
 
     # Rounding keeps the order of a sum from deciding a tie.
     return (
-        reduce(DataFrame.unionByName, waves)
+        reduce(DataFrame.unionByName, parts)
         .groupBy("host")
         .agg(
             F.expr("round(sum(if(is_trust, mass, 0)), 9) AS trust"),
@@ -127,6 +139,71 @@ def propagate(
     )
 
 
+def _waves(start: DataFrame, arcs: DataFrame, steps: int, workspace: Workspace) -> list[DataFrame]:
+    """``start``, and the mass that each of the next ``steps`` brings to the hosts."""
+    waves = [start]
+    while len(waves) <= steps and not waves[-1].isEmpty():
+        moved = waves[-1].join(arcs, ["is_trust", "host"])
+        moved = moved.groupBy(F.col("next").alias("host"), "is_trust")
+        waves.append(workspace.store(moved.agg(F.expr("sum(mass * share) AS mass"))))
+    return waves
+
+
+def _whole_walk(
+    start: DataFrame, arcs: DataFrame, propagation: Propagation, workspace: Workspace
+) -> list[DataFrame]:
+    """Masses that add up to the endless walk from ``start``, within the tolerance.
+
+    For any weights that add up to 1, the walk from the first of some waves equals the walk from
+    their weighted sum, the *rest*, plus each wave times the weights of those after it. All weight
+    on the last wave is plain iteration. Weights under which the waves cancel leave a smaller rest
+    (reduced rank extrapolation, Sidi, 2008), and are taken only if they do. Either way, a rest can
+    still change the scores by its absolute mass over ``1 - damping`` at most.
+    """
+    parts, rest = [], start
+    while True:
+        waves = _waves(rest, arcs, _STEPS_PER_CYCLE, workspace)
+        table = workspace.store(_side_by_side(waves))
+        choices = np.eye(len(waves))[-1], _cancelling_weights(table, len(waves))
+        left = _totals(table, [f"abs({_weighted(weights)})" for weights in choices])
+        weights = choices[int(left[1] < left[0])]
+        settled, rest = (
+            table.selectExpr("host", "is_trust", f"{_weighted(factors)} AS mass").where("mass != 0")
+            for factors in (1 - weights.cumsum(), weights)
+        )
+        parts.append(settled)
+        if not np.isfinite(left[0]):
+            raise ValueError("seeds and weights must be finite")
+        if min(left) <= propagation.tolerance * (1 - propagation.damping):
+            return [*parts, rest]
+
+
+def _side_by_side(waves: list[DataFrame]) -> DataFrame:
+    """The masses of the waves as columns ``wave_0``, ``wave_1`` and so on."""
+    numbered = (wave.withColumn("step", F.lit(step)) for step, wave in enumerate(waves))
+    masses = (F.expr(f"sum(if(step = {n}, mass, 0)) AS wave_{n}") for n in range(len(waves)))
+    return reduce(DataFrame.unionByName, numbered).groupBy("host", "is_trust").agg(*masses)
+
+
+def _cancelling_weights(table: DataFrame, count: int) -> np.ndarray:
+    """Weights that add up to 1 and give the weighted waves a small sum of squares."""
+    pairs = np.triu_indices(count)
+    sums = _totals(table, [f"wave_{a} * wave_{b}" for a, b in zip(*pairs)])
+    products = np.zeros((count, count))
+    products[pairs] = products.T[pairs] = sums / (sums.max() or 1)
+    # The ridge keeps the system solvable where waves are multiples of each other.
+    weights = np.linalg.solve(products + 1e-13 * np.eye(count), np.ones(count))
+    return weights / weights.sum()
+
+
+def _weighted(weights: np.ndarray) -> str:
+    return " + ".join(f"{weight:.17e}D * wave_{step}" for step, weight in enumerate(weights))
+
+
+def _totals(table: DataFrame, terms: list[str]) -> np.ndarray:
+    return np.array(table.selectExpr(*(f"nvl(sum({term}), 0D)" for term in terms)).first())
+
+
 def _domain_links(hosts: DataFrame, weight: float) -> DataFrame:
     """Links both ways between each name and its parent, up to the names of two labels."""
     names = hosts.select(F.explode(_domains("host")).alias("name")).distinct()
