@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
@@ -69,6 +70,18 @@ def test_components_of_a_path_a_star_and_random_links(spark, links_per_task):
     assert sorted(map(tuple, found)) == [(node, root) for node, root in expected if node != root]
 
 
+def test_a_component_that_spans_partitions_is_not_gathered_in_one_task(spark):
+    @F.udf("bigint")
+    def in_own_task(node):
+        assert TaskContext.get().partitionId() == node // 10, "read by another partition's task"
+        return node
+
+    path = spark.range(30, numPartitions=3).select(in_own_task("id"), F.col("id") + 1)
+    with Workspace(spark, "test") as workspace:
+        found = connected_components(path.toDF("a", "b"), workspace).collect()
+    assert sorted(map(tuple, found)) == [(node, 0) for node in range(1, 31)]
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     random = Random(2)
     texts = [prose(random, random.randint(3, 300)) for _ in range(30)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermolake.folders import Workspace
 
-# A graph with this many links needs about 100 MB in the task that labels it.
+# A task contracts about this many links at a time, for which it needs about 100 MB.
 LINKS_PER_TASK = 2**20
 
 CLASS_SCHEMA = "node BIGINT, class_id BIGINT"
@@ -23,18 +24,18 @@ def connected_components(
     """The ``class_id`` of each ``node``: the smallest node that it is connected to.
 
     ``links`` is a stored table of two integer columns; direction, repeats and loops don't matter.
-    The smallest node of a component has no row. A graph that is too large for one task is
-    contracted by alternating large and small stars (Kiveris et al., 2014), in which a node with
-    many neighbours costs a partial aggregate and a join that Spark can split.
+    The smallest node of a component has no row. Each partition contracts its own links to stars.
+    These are merged by alternating large and small stars (Kiveris et al., 2014), in which a node
+    with many neighbours costs a partial aggregate and a join that Spark can split.
     """
     links = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("class_id")
     ).where("node != class_id")
-    while links.count() > links_per_task:
+    stars = links.mapInArrow(partial(_contract, at_once=links_per_task), CLASS_SCHEMA)
+    links = workspace.store(stars.distinct())
+    while not _is_forest_of_stars(links):
         links = _small_stars(_large_stars(links, workspace), workspace)
-        if _is_forest_of_stars(links):
-            return links
-    return workspace.store(links.coalesce(1).mapInArrow(_label_in_memory, CLASS_SCHEMA))
+    return links
 
 
 def _large_stars(links: DataFrame, workspace: Workspace) -> DataFrame:
@@ -63,10 +64,21 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     return roles.groupBy("node").count().where("count > 1").isEmpty()
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Stars that connect the same nodes as the links of one partition."""
+    portion, size = [], 0
+    for batch in batches:
+        portion.append(batch)
+        size += len(batch)
+        if size >= at_once:
+            yield _label_in_memory(portion)
+            portion, size = [], 0
+    if portion:
+        yield _label_in_memory(portion)
+
+
+def _label_in_memory(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
     nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
     ends, own = ends.reshape(2, -1), np.arange(len(nodes))
     roots = own.copy()
@@ -77,4 +89,4 @@ def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
     moved = roots != own
-    yield pa.record_batch({"node": nodes[moved], "class_id": nodes[roots[moved]]})
+    return pa.record_batch({"node": nodes[moved], "class_id": nodes[roots[moved]]})
