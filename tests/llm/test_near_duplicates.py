@@ -131,6 +131,39 @@ def test_crowds_cost_few_comparisons(spark, monkeypatch):
     assert sum(compared[1:]) < 5 * len(cousins)
 
 
+@pytest.fixture
+def family_and_cousins(spark):
+    """200 near copies of a text of 300 words, and three pairs that have only its beginning."""
+    random = Random(6)
+    original = prose(random, 300)
+    family = [edited(random, original, 1) for _ in range(200)]
+    distant = [f"{original[:1400]} {prose(random, 80)}" for _ in range(3)]
+    cousins = [text for relative in distant for text in (relative, f"{relative} too")]
+    return documents(spark, family + cousins)
+
+
+@pytest.fixture
+def joined_elements(spark, monkeypatch):
+    """The number of rows of each join by element."""
+    frame = type(spark.range(0))
+    joined, join = [], frame.join
+
+    def counting(left, right, on=None, how=None):
+        rows = join(left, right, on, how)
+        if isinstance(on, str) and on == "element":
+            joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(frame, "join", counting)
+    return joined
+
+
+def test_what_a_family_shares_is_not_joined_for_every_member(family_and_cousins, joined_elements):
+    found = by_id(duplicate_classes(family_and_cousins, OrderMinHash()), "class_id")
+    assert found == [*[0] * 200, 200, 200, 202, 202, 204, 204]
+    assert 0 < sum(joined_elements) < 200 * 300 / 10
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
 def test_one_of_each_odd_row_stays_with_its_columns(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)

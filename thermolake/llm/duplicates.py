@@ -12,7 +12,7 @@ never listed:
   comparisons per member.
 * If a crowd still holds several classes after the first turn, its texts are dealt out anew by
   their rarest elements. A distant relative then meets only those members of a family that share
-  one of its own edits.
+  one of its own edits. What a family has in common is counted once, not for every member.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from __future__ import annotations
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermolake.folders import Workspace, materialize
+from thermolake.functions.columns import computed_once
 from thermolake.llm.components import connected_components
 from thermolake.llm.frames import only_listed, text_digest, text_hash, uniform, without_listed
 
@@ -181,28 +182,77 @@ def _link_to_pivots(
 def _with_crowds_dissolved(
     members: DataFrame, contents: DataFrame, measure: Measure, workspace: Workspace
 ) -> DataFrame:
-    """Replace the crowded buckets that still hold several classes by buckets of rare elements.
-
-    With all elements in order of rarity, two texts share nothing before their first common one.
-    So a text needs only the buckets of its rarest elements, behind which enough others are left.
-    """
+    """Replace the crowded buckets that still hold several classes by buckets of rare elements."""
     is_open = (F.count("*") > CROWDED) & (F.min("class_id") < F.max("class_id"))
     crowds = workspace.store(members.groupBy("bucket").agg(is_open.alias("open")).where("open"))
     if crowds.isEmpty():
         return members
-    texts = members.join(crowds, "bucket").select("node", "size", "class_id").distinct()
-    elements = workspace.store(_with_elements(texts, contents, measure))
-    holders = workspace.store(elements.groupBy("element").count())
-    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "element")) - 1
-    rarest = (
-        elements.join(holders, "element")
-        .withColumns({"bucket": F.xxhash64("element"), "shared": F.col("size") - rarer})
-        .where(_suffices(F.col("shared"), F.col("size"), measure) & (F.col("count") > 1))
-    )
+    private = F.min(F.col("size") - F.col("shared")).alias("private")
+    texts = members.join(crowds, "bucket").groupBy("node", "class_id").agg(private)
+    rarest = _rarest_elements(contents.join(texts, "node"), measure, workspace)
+    rarest = rarest.withColumn("bucket", F.xxhash64("element"))
     others = members.join(crowds, "bucket", "left_anti")
     return workspace.store(others.unionByName(rarest.select(members.columns)))
 
 
+def _rarest_elements(texts: DataFrame, measure: Measure, workspace: Workspace) -> DataFrame:
+    """Each ``element`` that can be the first that a text shares with a partner of another class.
+
+    With all elements in order of rarity, two texts share nothing before their first common one.
+    So a text needs only its rarest elements, from which on enough are left to be ``shared``.
+    """
+    elements = measure.elements(F.col("content")).alias("elements")
+    texts = workspace.store(texts.select("node", "class_id", "private", elements))
+    counted = _counted_across_classes(_models_and_edits(texts, workspace), workspace)
+    of_model = counted.where("node IS NULL").select("class_id", F.col("counted").alias("of_model"))
+    of_edits = counted.where("node IS NOT NULL").select("node", F.col("counted").alias("of_edits"))
+
+    of_both = F.coalesce(F.concat("of_model", "of_edits"), "of_model", "of_edits")
+    by_rarity = F.array_intersect(F.sort_array(of_both)["element"], "elements")
+    ranked = (
+        texts.join(of_edits, "node", "left")
+        .join(of_model, "class_id", "left")
+        .withColumn("size", F.size("elements").cast("bigint"))
+        .select("node", "class_id", "size", computed_once(by_rarity).alias("ranked"))
+    )
+    spare = F.array_size("ranked") - F.ceil(F.col("size") * (measure.threshold - TOLERANCE))
+    first = F.posexplode(F.slice("ranked", 1, (spare + 1).cast("int"))).alias("rarer", "element")
+    return (
+        ranked.where(spare >= 0)
+        .select("node", "class_id", "size", F.size("ranked").cast("bigint").alias("shared"), first)
+        .withColumn("shared", F.col("shared") - F.col("rarer"))
+        .drop("rarer")
+    )
+
+
+def _models_and_edits(texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """The elements of the texts, with those that run through a whole class listed only once.
+
+    The likeliest original of a class is its *model*, whose elements have no ``node`` and the
+    ``weight`` of all its texts. A text lists only its *edits*, the elements that the model lacks.
+    """
+    model = F.min_by("elements", F.struct("private", "node")).alias("model")
+    models = texts.groupBy("class_id").agg(model, F.count("*").alias("weight"))
+    models = workspace.store(models.where("weight > 1"))
+    edits = F.coalesce(F.array_except("elements", "model"), "elements")
+    of_edits = texts.join(models, "class_id", "left").select(
+        "class_id", "node", F.lit(1).alias("weight"), F.explode(edits).alias("element")
+    )
+    of_models = models.select("class_id", "weight", F.explode("model").alias("element"))
+    return workspace.store(of_edits.unionByName(of_models, allowMissingColumns=True))
+
+
+def _counted_across_classes(elements: DataFrame, workspace: Workspace) -> DataFrame:
+    """Per model and text, the listed elements that another class has too, with their weights."""
+    spans_classes = (F.min("class_id") < F.max("class_id")).alias("spans_classes")
+    holders = elements.groupBy("element").agg(F.sum("weight").alias("holders"), spans_classes)
+    return workspace.store(
+        elements.join(workspace.store(holders.where("spans_classes")), "element")
+        .groupBy("class_id", "node")
+        .agg(F.collect_list(F.struct("holders", "element")).alias("counted"))
+    )
+
+
 def _with_elements(texts: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
     element = F.explode(measure.elements(F.col("content"))).alias("element")
     return contents.join(texts, "node").select(*texts.columns, element)
