@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import brute_force_classes, by_id, documents, edited, prose
+from thermolake.llm import duplicates
 from thermolake.llm.duplicates import duplicate_classes
 from thermolake.llm.spot_signatures import SpotSignatures
 
@@ -73,6 +74,32 @@ def test_the_matcher_finds_the_classes_of_all_pairs(spark, threshold):
     assert found == brute_force_classes(len(texts), links)
 
 
+def test_texts_that_only_share_phrases_are_not_compared(spark, monkeypatch):
+    random = Random(3)
+    phrases = [f"the {' '.join(corpora.invented_words(random, 3))}" for _ in range(400)]
+    originals = [" ".join([*random.sample(phrases, 12), prose(random, 80)]) for _ in range(150)]
+    texts = originals + [f"{original} of one more thing" for original in originals[:50]]
+    compared, confirm = [], duplicates._confirmed
+
+    def noting(pairs, *arguments):
+        compared.extend(sorted(pair) for pair in pairs.collect())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(duplicates, "_confirmed", noting)
+    found = by_id(duplicate_classes(documents(spark, texts), SpotSignatures()), "class_id")
+    assert found == [*range(150), *range(50)]
+    assert sorted(compared) == [[number, 150 + number] for number in range(50)]
+
+
+def test_an_id_with_two_texts_is_matched_by_both(spark):
+    random = Random(4)
+    first, second, alone = (prose(random, 150) for _ in range(3))
+    rows = [(1, first), (1, second), (2, f"{first} Too"), (3, f"{second} Too"), (None, second)]
+    found = duplicate_classes(corpora.rows(spark, rows + [(4, alone)] * 2), SpotSignatures())
+    expected = [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (4, 4), (None, 1)]
+    assert corpora.in_any_order(found.select("doc_id", "class_id").collect()) == expected
+
+
 def test_odd_rows(spark):
     found = fingerprints(corpora.odd_documents(spark))
     assert len(found) == len(corpora.ODD_ROWS)

@@ -5,6 +5,8 @@ is a connected component of these links. The classes are exact, although the pai
 never listed:
 
 * Equal texts are represented by one of them.
+* Buckets come from the measure's sketches, or else from an index of each text's rarest elements.
+  Unrelated texts share more elements by chance as a corpus grows, but hardly their rarest ones.
 * In a crowded bucket, a text that consists too much of elements of its own cannot have a partner
   and leaves. That empties the buckets that a common passage has filled.
 * The others are compared with a few *pivots* per turn, and only with pivots of another class. A
@@ -18,7 +20,7 @@ never listed:
 from __future__ import annotations
 
 from itertools import count
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +48,6 @@ class Measure(Protocol):
 
     threshold: float
 
-    def sketch(self, text: Column) -> Column:
-        """A struct of ``size``, the number of elements, and the distinct keys of ``buckets``."""
-
     def content(self, text: Column) -> Column:
         """What :meth:`elements` and :meth:`are_similar` need to know of a text."""
 
@@ -59,7 +58,22 @@ class Measure(Protocol):
         """Whether the similarity of two texts reaches the threshold."""
 
 
-def duplicate_classes(documents: DataFrame, measure: Measure) -> DataFrame:
+class SketchedMeasure(Measure, Protocol):
+    """A measure that tells a text's buckets from the text alone."""
+
+    def sketch(self, text: Column) -> Column:
+        """A struct of ``size``, the number of elements, and the distinct keys of ``buckets``."""
+
+
+@runtime_checkable
+class IndexedMeasure(Measure, Protocol):
+    """A measure whose buckets are the posting lists of an inverted index of the elements."""
+
+    def postings(self, element: Column, size: Column) -> Column:
+        """The buckets of an element in a text of ``size`` elements; a partner has one of them."""
+
+
+def duplicate_classes(documents: DataFrame, measure: SketchedMeasure | IndexedMeasure) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``class_id``, the smallest id in the class, for every row.
 
     Equal texts are always in one class, and null equals empty; a text without elements has no
@@ -68,17 +82,15 @@ def duplicate_classes(documents: DataFrame, measure: Measure) -> DataFrame:
     classes are one.
     """
     with Workspace(documents.sparkSession, "duplicates") as workspace:
-        sketch = measure.sketch(F.col("text")).alias("sketch")
-        sketched = documents.select("doc_id", text_hash(), text_digest(), sketch)
-        rows = workspace.store(sketched.select("doc_id", "text_hash", "digest", "sketch.*"))
-        texts = workspace.store(
-            rows.groupBy("digest", "text_hash", "size", "buckets")
-            .agg(F.min("doc_id").cast("bigint").alias("node"))
-            .where("node IS NOT NULL")
-        )
-        members = _in_shared_buckets(texts, workspace)
-        contents = _contents(documents, texts, members, measure, workspace)
-        members = _with_shared_sizes(members, contents, measure, workspace)
+        if isinstance(measure, IndexedMeasure):
+            rows, texts = _read_contents(documents, measure, workspace)
+            contents = _with_enough_in_common(rows, texts, measure, workspace)
+            members = _in_posting_lists(contents, measure, workspace)
+        else:
+            rows, texts = _read_sketches(documents, measure, workspace)
+            members = _in_shared_buckets(texts, workspace)
+            contents = _contents(documents, texts, members, measure, workspace)
+            members = _with_shared_sizes(members, contents, measure, workspace)
         classes = _link_to_pivots(members, contents, measure, workspace)
 
         of_text = texts.join(classes, "node", "left").select(
@@ -88,7 +100,9 @@ def duplicate_classes(documents: DataFrame, measure: Measure) -> DataFrame:
         return materialize(result.select("doc_id", "text_hash", "class_id"), "classes")
 
 
-def without_duplicates(documents: DataFrame, measure: Measure) -> DataFrame:
+def without_duplicates(
+    documents: DataFrame, measure: SketchedMeasure | IndexedMeasure
+) -> DataFrame:
     """Of each class the document with the smallest id, with all its columns.
 
     Of rows that are equal in ``doc_id`` and ``text`` one stays, also if their id is null.
@@ -103,6 +117,59 @@ def without_duplicates(documents: DataFrame, measure: Measure) -> DataFrame:
     return kept.union(only_listed(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
+def _read_sketches(
+    documents: DataFrame, measure: SketchedMeasure, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """All rows and their distinct texts, both with ``size`` and ``buckets``."""
+    sketch = measure.sketch(F.col("text")).alias("sketch")
+    sketched = documents.select("doc_id", text_hash(), text_digest(), sketch)
+    rows = workspace.store(sketched.select("doc_id", "text_hash", "digest", "sketch.*"))
+    return rows, workspace.store(_as_nodes(rows, "text_hash", "size", "buckets"))
+
+
+def _read_contents(
+    documents: DataFrame, measure: Measure, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``content`` and a number for each ``row``, and their distinct texts."""
+    content = measure.content(F.col("text")).alias("content")
+    rows = documents.select("doc_id", text_hash(), text_digest(), content)
+    rows = workspace.store(rows.withColumn("row", F.monotonically_increasing_id()))
+    return rows, workspace.store(_as_nodes(rows))
+
+
+def _as_nodes(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct text, with the smallest of its ids as its ``node``."""
+    node = F.min("doc_id").cast("bigint").alias("node")
+    return rows.groupBy("digest", *columns).agg(node).where("node IS NOT NULL")
+
+
+def _with_enough_in_common(
+    rows: DataFrame, texts: DataFrame, measure: Measure, workspace: Workspace
+) -> DataFrame:
+    """The ``content`` of each ``node`` whose elements recur often enough to allow a partner."""
+    elements = measure.elements(F.col("content"))
+    held = rows.select("row", F.explode(elements).alias("element"))
+    # A hash is shorter to shuffle, and a collision can only let a text stay.
+    private = _private_counts(held.withColumn("element", F.xxhash64("element")), "row")
+    shared = F.col("size") - F.coalesce("private", F.lit(0))
+    kept = (
+        rows.join(workspace.store(private), "row", "left")
+        .select("*", computed_once(F.size(elements)).alias("size"))
+        .where(_suffices(shared, F.col("size"), measure))
+    )
+    contents = kept.select("digest", "content").distinct().join(texts, "digest")
+    return workspace.store(contents.select("node", "content"))
+
+
+def _in_posting_lists(
+    contents: DataFrame, measure: IndexedMeasure, workspace: Workspace
+) -> DataFrame:
+    """A row for each text and each posting list of its rarest elements."""
+    texts = contents.withColumns({"class_id": F.col("node"), "private": F.lit(0)})
+    bucket = F.explode(measure.postings(F.col("element"), F.col("size"))).alias("bucket")
+    return _rarest_elements(texts, measure, workspace).select(bucket, "node", "size", "shared")
+
+
 def _in_shared_buckets(texts: DataFrame, workspace: Workspace) -> DataFrame:
     """A row for each text and each bucket in which it is not alone."""
     members = texts.select(F.explode("buckets").alias("bucket"), "node", "size")
@@ -136,15 +203,7 @@ def _with_shared_sizes(
     Members whose bound is too low for a partner are left out.
     """
     crowded = members.where("is_crowded").select("node").distinct()
-    sole_holder = F.when(F.count("*") == 1, F.min("node"))
-    private = (
-        _with_elements(crowded, contents, measure)
-        .groupBy("element")
-        .agg(sole_holder.alias("node"))
-        .where("node IS NOT NULL")
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-    )
+    private = _private_counts(_with_elements(crowded, contents, measure), "node")
     shared = F.col("size") - F.coalesce(F.when(F.col("is_crowded"), F.col("private")), F.lit(0))
     return (
         members.join(workspace.store(private), "node", "left")
@@ -153,6 +212,17 @@ def _with_shared_sizes(
     )
 
 
+def _private_counts(elements: DataFrame, holder: str) -> DataFrame:
+    """For each ``holder`` of any, the number of its ``private`` elements, which occur only once."""
+    return (
+        elements.groupBy("element")
+        .agg(F.when(F.count("*") == 1, F.min(holder)).alias(holder))
+        .where(F.isnotnull(holder))
+        .groupBy(holder)
+        .agg(F.count("*").alias("private"))
+    )
+
+
 def _link_to_pivots(
     members: DataFrame, contents: DataFrame, measure: Measure, workspace: Workspace
 ) -> DataFrame:

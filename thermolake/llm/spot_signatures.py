@@ -65,8 +65,7 @@ class SpotSignatures:
 
     def length_band(self, fingerprint: ColumnOrName) -> Column:
         """The partition by number of signatures; a match lies in the same or an adjacent one."""
-        width = TOLERANCE - math.log(self.threshold - TOLERANCE)
-        return F.floor(F.log(F.greatest(_size(fingerprint), F.lit(1))) / width)
+        return self._band(_size(fingerprint))
 
     def likeness(self, first: ColumnOrName, second: ColumnOrName, at_least: float = 0.0) -> Column:
         """The Jaccard similarity of two fingerprints; that of two empty ones is 1.
@@ -93,22 +92,14 @@ class SpotSignatures:
     def elements(self, content: ColumnOrName) -> Column:
         return F.regexp_extract_all(content, F.lit(f".{{{_WIDTH}}}"), 0)
 
-    def sketch(self, text: Column) -> Column:
-        """The postings of an inverted index per length band, which miss no match.
-
-        Matching sets share one of their first few signatures, since too few would be left
-        otherwise. Only those are posted, in the text's own band and in the next.
-        """
+    def postings(self, element: Column, size: Column) -> Column:
+        """A signature's places in the inverted indexes of the text's length band and the next."""
+        band = self._band(size)
+        return F.array(F.xxhash64(element, band), F.xxhash64(element, band + 1))
 
-        def postings(fingerprint: Column) -> Column:
-            size, band = _size(fingerprint), self.length_band(fingerprint)
-            spare = size - F.ceil(size * (self.threshold - TOLERANCE))
-            first = self.elements(F.left(fingerprint, ((spare + 1) * _WIDTH).cast("int")))
-            own = F.transform(first, lambda signature: F.xxhash64(signature, band))
-            above = F.transform(first, lambda signature: F.xxhash64(signature, band + 1))
-            return F.struct(size.alias("size"), F.concat(own, above).alias("buckets"))
-
-        return F.transform(F.array(self.fingerprint(text)), postings)[0]
+    def _band(self, size: Column) -> Column:
+        width = TOLERANCE - math.log(self.threshold - TOLERANCE)
+        return F.floor(F.log(F.greatest(size, F.lit(1))) / width)
 
     def _fingerprints(self, strings: pa.Array) -> pa.Array:
         signatures, texts = self._signatures(strings)
