@@ -4,6 +4,7 @@ import pytest
 
 from tests.building import lines, tuples
 from thermolake import settings
+from thermolake.folders import Folder
 from thermolake.streaming import aggregates, files, windows
 
 MARKED = "\ufeffs1"
@@ -27,6 +28,52 @@ def test_each_file_of_a_watched_folder_counts_once(deploy, configure, crash_afte
     assert quarantined == [("later.txt", "s1\tsoon\t1", "bad_timestamp")]
 
 
+def test_small_files_do_not_get_a_task_each(spark, deploy, monkeypatch):
+    context, queries, start = spark.sparkContext, [], files.WatchTextFolder.start
+    file_count = 40 * context.defaultParallelism
+
+    def noting(job, **trigger):
+        queries.append(start(job, **trigger))
+        return queries[-1]
+
+    monkeypatch.setattr(files.WatchTextFolder, "start", noting)
+    job = deploy(files.WatchTextFolder)
+    for number in range(file_count):
+        (job.source / f"{number}.txt").write_text("s1\t1\t2\n")
+    job.run()
+
+    assert tuples(job.job().report()) == [("s1", file_count, file_count, 2.0, 1, file_count)]
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(queries[0].runId)))
+    stages = [tracker.getStageInfo(stage) for found in jobs for stage in found.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * context.defaultParallelism
+
+
+def test_a_run_leaves_the_settings_of_the_session_as_they_were(spark, deploy, configure):
+    configure(settings.FILE_OPENING_BYTES, 1000)
+    deploy(files.WatchTextFolder).run()
+    assert spark.conf.get(settings.FILE_OPENING_BYTES) == "1000"
+    assert spark.conf.get(settings.LISTING_TASKS, None) is None
+
+
+def test_the_driver_opens_only_files_with_room_for_a_mark(deploy, monkeypatch):
+    opened, first_bytes = set(), Folder.first_bytes
+
+    def noting(file, count):
+        opened.add(file.path.rpartition("/")[2])
+        return first_bytes(file, count)
+
+    monkeypatch.setattr(Folder, "first_bytes", noting)
+    job = deploy(files.WatchTextFolder)
+    texts = {"plain": "é\t1\t2\n" * 3, "marked": f"{MARKED}\t1\t2", "crlf": "é\t1\t2\r\n" * 3}
+    for name, text in texts.items():
+        (job.source / name).write_bytes(text.encode())
+    job.run()
+
+    assert tuples(job.job().report()) == [("é", 6, 2, 2.0, 1, 6), (MARKED, 1, 1, 2.0, 1, 1)]
+    assert opened == {"marked", "crlf"}
+
+
 def test_a_job_that_needs_no_order_takes_text_files(deploy):
     job = deploy(aggregates.AverageTemperatures, plain_text=True)
     for number, text in enumerate(["a\t1\t1\n", "a\t2\t4\n\n"]):

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 MIN_ROWS_PER_SLICE = "spark.thermolake.minRowsPerSlice"
 BYTES_PER_BATCH = "spark.thermolake.bytesPerBatch"
 MIN_DELIVERIES = "spark.thermolake.minDeliveries"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+FILE_OPENING_BYTES = "spark.sql.files.openCostInBytes"
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 # About what a reading takes in Parquet.
 STORED_BYTES_PER_ROW = 16
 
+# About how much text is parsed in the time that it takes to open a file.
+TEXT_BYTES_PER_OPENING = 128 * 2**10
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,3 +46,25 @@ def rows_per_batch(spark: SparkSession) -> int:
 def min_deliveries(spark: SparkSession) -> int:
     """Into how many parts a replay cuts its table, restarting its job after each."""
     return int(spark.conf.get(MIN_DELIVERIES, "1"))
+
+
+def for_many_files(spark: SparkSession, of_text: bool) -> dict[str, int]:
+    """Settings under which a source's tasks follow its cores and bytes rather than its files.
+
+    By itself Spark starts a task for every path that it lists, and counts 4 MiB for every file.
+    """
+    listing = {LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    return {**listing, FILE_OPENING_BYTES: TEXT_BYTES_PER_OPENING} if of_text else listing
+
+
+@contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
+    """For the length of a block, give these values to the settings that the session leaves open."""
+    names = [name for name in values if spark.conf.get(name, None) is None]
+    try:
+        for name in names:
+            spark.conf.set(name, str(values[name]))
+        yield
+    finally:
+        for name in names:
+            spark.conf.unset(name)

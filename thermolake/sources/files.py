@@ -41,6 +41,7 @@ def stream_lines(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
         F.unix_micros("_metadata.file_modification_time").alias("modified_us"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("value").alias("line"),
     )
 
@@ -54,10 +55,13 @@ def unnumbered_lines(spark: SparkSession, path: str, max_bytes: int) -> DataFram
 def with_opening_marks(lines: DataFrame) -> DataFrame:
     """One batch of :func:`stream_lines`, with the U+FEFF that Spark drops from a file's start.
 
-    That takes a look at the first bytes of each of the batch's files.
+    That takes a look at the first bytes of those files whose lines leave room for the mark.
     """
-    files = [name for (name,) in lines.select("file_name").distinct().collect()]
     mark = BYTE_ORDER_MARK.encode()
+    # Every line but the last is followed by a line break of at least one byte.
+    room = F.max("file_size") - (F.sum(F.octet_length("line") + 1) - 1)
+    roomy = lines.groupBy("file_name").agg(room.alias("room")).where(F.col("room") >= len(mark))
+    files = [name for (name,) in roomy.select("file_name").collect()]
 
     def is_marked(name: str) -> bool:
         return Folder(lines.sparkSession, unquote(name)).first_bytes(len(mark)) == mark

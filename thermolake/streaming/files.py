@@ -46,6 +46,7 @@ class NumberLines(MicroBatchJob):
 
     feed = LINES
     needs_order = False
+    reads_text = True
 
     @property
     def numbered_lines(self) -> str:
@@ -97,6 +98,7 @@ class WatchTextFolder(MicroBatchJob):
 
     feed = LINES
     needs_order = False
+    reads_text = True
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
         archived = "file_name STRING, id STRING, epoch_s BIGINT, temperature DOUBLE"

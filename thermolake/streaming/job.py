@@ -56,6 +56,9 @@ class StreamJob(ABC):
 
     With ``plain_text`` the source is a folder of text files. Their lines have no ``seq``, so that
     is open only to jobs on lines whose results do not depend on it.
+
+    While :meth:`run` or :meth:`serve` lasts, the session has :func:`settings.for_many_files`
+    wherever it has no values of its own.
     """
 
     spark: SparkSession
@@ -73,6 +76,8 @@ class StreamJob(ABC):
     needs_order: ClassVar[bool] = False
     # Whether results depend on seq, even if batches may come in any order.
     needs_seq: ClassVar[bool] = False
+    # Whether the source is a folder of text files even without ``plain_text``.
+    reads_text: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         takes_text = self.feed in (LINES, TEXT_LINES) and not (self.needs_order or self.needs_seq)
@@ -152,14 +157,17 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
 
     def _resuming(self, attempt: Callable[[], None], restarts: int, pause_s: float) -> None:
-        for _ in range(restarts):
-            try:
-                return attempt()
-            except Exception as failure:
-                reason = str(failure).partition("\n")[0]
-                log.warning("%s resumes in %s s after: %s", type(self).__name__, pause_s, reason)
-                time.sleep(pause_s)
-        return attempt()
+        # A file source lists and splits by the caller's session, not by the query's copy of it.
+        tuning = settings.for_many_files(self.spark, self.plain_text or self.reads_text)
+        with settings.defaults(self.spark, tuning):
+            for _ in range(restarts):
+                try:
+                    return attempt()
+                except Exception as failure:
+                    name, reason = type(self).__name__, str(failure).partition("\n")[0]
+                    log.warning("%s resumes in %s s after: %s", name, pause_s, reason)
+                    time.sleep(pause_s)
+            return attempt()
 
 
 class QueryJob(StreamJob):
