@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import corpora
 from tests.llm.corpora import brute_force_classes, by_id, documents, edited, prose
 from thermolake.folders import Workspace
@@ -164,6 +165,12 @@ def test_what_a_family_shares_is_not_joined_for_every_member(family_and_cousins,
     assert 0 < sum(joined_elements) < 200 * 300 / 10
 
 
+def test_the_pipeline_thins_out_a_family_by_its_edits(spark, family_and_cousins, joined_elements):
+    kept = corpus_pipeline.remove_near_duplicates(spark, family_and_cousins, sf_dir="")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 200, 202, 204]
+    assert 0 < sum(joined_elements) < 200 * 300 / 10
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
 def test_one_of_each_odd_row_stays_with_its_columns(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
