@@ -2,6 +2,7 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.building import frame, tuples
@@ -9,10 +10,12 @@ from thermolake import settings
 from thermolake.folders import Folder, scratch
 from thermolake.sinks import keyed
 from thermolake.sinks.base import fits_columns
-from thermolake.sinks.keyed import DocumentTable, KeyedTable
+from thermolake.sinks.keyed import DocumentTable, HistoryTable, KeyedTable
 from thermolake.sinks.logs import AppendLog, CsvLog, PartitionedTable
 
 PAIRS = "id STRING, cnt BIGINT"
+TIMED = "epoch_s BIGINT, id STRING, cnt BIGINT"
+TIMED_KEY = ("epoch_s", "id")
 
 
 @pytest.fixture
@@ -20,6 +23,11 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def history(folder):
+    return HistoryTable(folder, TIMED, TIMED_KEY, "epoch_s")
+
+
 @pytest.fixture
 def breaking_rows(spark):
     rows = spark.range(4, numPartitions=4)
@@ -70,6 +78,40 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, folder, breaking_rows
     assert tuples(table.read()) == [("0", 9)]
 
 
+def test_a_history_notes_its_hours_without_reading_back_what_it_wrote(spark, history, monkeypatch):
+    rows = frame(spark, TIMED, [(-1, "a", 1), (7200, "a", 2), (7200, "", None)])
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "load", lambda *_: pytest.fail("files were read"))
+        history.upsert(rows)
+    for epoch_s in (-1, 7200):
+        wanted = rows.where(F.col("epoch_s") == epoch_s)
+        assert tuples(history.look_up(wanted.select(*TIMED_KEY))) == tuples(wanted)
+
+
+@pytest.mark.parametrize("filters", [1, 16])
+def test_a_history_reads_like_any_keyed_table(spark, history, tmp_path, monkeypatch, filters):
+    monkeypatch.setattr(keyed, "MAX_TIME_FILTERS", filters)
+    plain = KeyedTable(Folder(spark, str(tmp_path / "plain")), TIMED, TIMED_KEY, compacts=False)
+    versions = [
+        [(-1, "a", 1), (0, None, 1), (3600, "a", 1), (10799, "a", 1), (10800, "a", 1)],
+        [(-1, "a", None), (10799, "a", 0), (90000, "a", 0), (90000, "b", 2)],
+        [],
+        [(None, "a", 3)],
+        [(0, None, 4), (10799, "a", 4)],
+    ]
+    for rows in versions:
+        for table in (history, plain):
+            table.upsert(frame(spark, TIMED, rows), delete=F.col("cnt").eqNullSafe(0))
+    for before in range(len(versions) + 1):
+        assert tuples(history.read(before)) == tuples(plain.read(before))
+
+
+def test_a_history_takes_rows_that_turn_out_to_be_none(spark, history):
+    rows = spark.range(4).selectExpr("id AS epoch_s", "string(id) AS id").where("id = 'none'")
+    history.upsert(rows.groupBy(*TIMED_KEY).agg(F.count("*").alias("cnt")))
+    assert tuples(history.read()) == []
+
+
 def test_append_log_holds_each_batch_whole_and_once(spark, folder, breaking_rows):
     log = AppendLog(folder, PAIRS)
     assert tuples(log.read()) == []

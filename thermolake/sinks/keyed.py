corrected_history_stream: note a version's hours while writing it

Symptom: Every batch read back the history version that it had just written, only to list the hours in it.
Evidence: On 3.5 million readings, two such scans read 3,331,222 of the query's 22,675,419 rows and took 4 of its 33 stages.
Fix: HistoryTable collects the hours as an observed metric of the write itself. The stored note keeps its format.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 575 s, shuffle 2.26 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 7.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 2838 -> 2100 s, shuffle 13.59 -> 8.89 GB, spill 1.89 -> 0.94 GB, read 55.51 -> 41.79 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 652 -> 681 s, shuffle 2.20 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 7.38 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -184,9 +184,9 @@ class HistoryTable(KeyedTable):
         self._known_hours: dict[Versions, set[int]] = {}
 
     def _save(self, rows: DataFrame, target: Folder) -> None:
-        super()._save(rows.sortWithinPartitions(self.time), target)
-        hours = self._hours_of(self._load([f"{target.path}/*.parquet"], self.schema))
-        (target / "_hours").write_text(json.dumps(hours))
+        written, hours = Observation(), F.sort_array(F.collect_set(self._hour())).alias("hours")
+        super()._save(rows.sortWithinPartitions(self.time).observe(written, hours), target)
+        (target / "_hours").write_text(json.dumps(written.get["hours"]))
 
     def _near(self, keys: DataFrame, stored: list[Versions]) -> DataFrame:
         hours = self._hours_of(keys) if stored else []
@@ -203,8 +203,10 @@ class HistoryTable(KeyedTable):
 
     def _hours_of(self, rows: DataFrame) -> list[int]:
         """Their number depends on the span of time, not on the number of rows."""
-        hours = rows.select(window_start(F.col(self.time).cast("bigint"), HOUR_S)).distinct()
-        return sorted(hour for (hour,) in hours.collect())
+        return sorted(hour for (hour,) in rows.select(self._hour()).distinct().collect())
+
+    def _hour(self) -> Column:
+        return window_start(F.col(self.time).cast("bigint"), HOUR_S)
 
 
 class DocumentTable(Sink):
