@@ -12,6 +12,7 @@ from thermolake.sinks import keyed
 from thermolake.sinks.base import fits_columns
 from thermolake.sinks.keyed import DocumentTable, HistoryTable, KeyedTable
 from thermolake.sinks.logs import AppendLog, CsvLog, PartitionedTable
+from thermolake.sources.catalog import describe
 
 PAIRS = "id STRING, cnt BIGINT"
 TIMED = "epoch_s BIGINT, id STRING, cnt BIGINT"
@@ -88,6 +89,16 @@ def test_a_history_notes_its_hours_without_reading_back_what_it_wrote(spark, his
         assert tuples(history.look_up(wanted.select(*TIMED_KEY))) == tuples(wanted)
 
 
+def test_reading_a_history_merges_only_the_hours_that_versions_share(spark, history):
+    history.upsert(frame(spark, TIMED, [(0, "a", 0), (3600, "a", 0)]))
+    history.upsert(frame(spark, TIMED, [(7200, "a", 1)]))
+    assert "Exchange" not in describe(history.read())
+
+    history.upsert(frame(spark, TIMED, [(3600, "a", 2)]))
+    assert "GreaterThanOrEqual(epoch_s,3600),LessThan(epoch_s,7200)" in describe(history.read())
+    assert tuples(history.read()) == [(0, "a", 0), (3600, "a", 2), (7200, "a", 1)]
+
+
 @pytest.mark.parametrize("filters", [1, 16])
 def test_a_history_reads_like_any_keyed_table(spark, history, tmp_path, monkeypatch, filters):
     monkeypatch.setattr(keyed, "MAX_TIME_FILTERS", filters)

corrected_history_stream: merge only the hours that versions share

Symptom: Reading the history scanned all later versions twice and shuffled the whole table to find the few rows that had been replaced.
Evidence: On 3.5 million readings the final read took in 5,045,443 rows and shuffled 3,331,237 (78 MB), to drop 40 of them.
Fix: A row can only be replaced within an hour that several versions hold. HistoryTable.read merges those hours as before and passes the others through; both time filters reach the Parquet scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 575 s, shuffle 2.26 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 7.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 2838 -> 2100 s, shuffle 13.59 -> 8.89 GB, spill 1.89 -> 0.94 GB, read 55.51 -> 41.79 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 652 -> 681 s, shuffle 2.20 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 7.38 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -6,6 +6,7 @@ They stand in for a database, or for a table format with ``MERGE``, where neithe
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -183,6 +184,21 @@ class HistoryTable(KeyedTable):
         self.time = time
         self._known_hours: dict[Versions, set[int]] = {}
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """Only the hours that several versions share are merged; the others need no shuffle."""
+        stored = self._stored(before)
+        counts = Counter(hour for part in stored for hour in self._noted_hours(part))
+        shared = {hour for hour, count in counts.items() if count > 1}
+        if not shared:
+            return _existing(self._load_parts(stored)).select(*self.schema.names)
+
+        needs_merge = self._is_near(sorted(shared)) | F.isnull(self.time)
+        # Naming the version keeps out one that a running job adds in the meantime.
+        merged = super().read(before=stored[0].last + 1).where(needs_merge)
+        with_own_hours = [part for part in stored if self._noted_hours(part) - shared]
+        others = _existing(self._load_parts(with_own_hours)).where(~needs_merge)
+        return merged.unionByName(others.select(*self.schema.names))
+
     def _save(self, rows: DataFrame, target: Folder) -> None:
         written, hours = Observation(), F.sort_array(F.collect_set(self._hour())).alias("hours")
         super()._save(rows.sortWithinPartitions(self.time).observe(written, hours), target)
@@ -190,16 +206,22 @@ class HistoryTable(KeyedTable):
 
     def _near(self, keys: DataFrame, stored: list[Versions]) -> DataFrame:
         hours = self._hours_of(keys) if stored else []
-        for part in set(stored) - self._known_hours.keys():
-            note = self.folder / part.name / "_hours"
-            self._known_hours[part] = set(json.loads(note.read_text()))
-        touched = [part for part in stored if not self._known_hours[part].isdisjoint(hours)]
+        touched = [part for part in stored if not self._noted_hours(part).isdisjoint(hours)]
+        return self._load_parts(touched).where(self._is_near(hours))
 
+    def _is_near(self, hours: list[int]) -> Column:
+        """Whether a row lies in one of a few stretches of time that cover the sorted ``hours``."""
         is_near, time_type = F.lit(False), self.schema[self.time].dataType
         for first, last in _covering_stretches(hours):
             low, high = (F.lit(second).cast(time_type) for second in (first, last + HOUR_S))
             is_near |= (F.col(self.time) >= low) & (F.col(self.time) < high)
-        return self._load_parts(touched).where(is_near)
+        return is_near
+
+    def _noted_hours(self, part: Versions) -> set[int]:
+        if part not in self._known_hours:
+            note = self.folder / part.name / "_hours"
+            self._known_hours[part] = set(json.loads(note.read_text()))
+        return self._known_hours[part]
 
     def _hours_of(self, rows: DataFrame) -> list[int]:
         """Their number depends on the span of time, not on the number of rows."""
