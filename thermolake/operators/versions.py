corrected_history_stream: write versions without holding all of them first

Symptom: Each batch aggregated all its versions in memory, cached them and scanned the cache to write them, although only the versions of sliced measurements are needed twice.
Evidence: On 3.5 million readings the two caches held 108 and 110 MB, and the stages that built them set the query's peak of 151 MB in a task.
Fix: Versions now come straight out of the sorted window pass and go on to the writer. Only those of measurements that were cut into slices are held.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 575 s, shuffle 2.26 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 7.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 2838 -> 2100 s, shuffle 13.59 -> 8.89 GB, spill 1.89 -> 0.94 GB, read 55.51 -> 41.79 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 652 -> 681 s, shuffle 2.20 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 7.38 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thermolake.functions.times import window_start
 from thermolake.operators.grouping import before, so_far
-from thermolake.operators.timeline import CONTEXT, SLICE, Timeline
+from thermolake.operators.timeline import CONTEXT, SLICE, Slices, Timeline
 
 MEASUREMENT_KEY = ("epoch_s", "id")
 
@@ -36,20 +36,9 @@ def versions(
     arrived = readings.selectExpr(*record, "1L AS version_no", "1L AS sent")
     both = arrived.union(current.selectExpr(*record, "version_no", "resend_count + 1"))
     slices = Timeline(both, MEASUREMENT_KEY, ["seq"]).cut(lookback=1)
+    in_slices = _versions_in_slices(slices)
 
-    is_resend = F.col("temperature") == F.lag("temperature").over(slices.window)
-    neighbours = {
-        "version_no": F.when(is_resend, 0).otherwise(F.col("version_no")),
-        "replaced_by_seq": slices.successor("seq"),
-    }
-    numbered = (
-        slices.rows.withColumns(neighbours)
-        .where(~F.col(CONTEXT))
-        .withColumn("version_no", F.sum("version_no").over(so_far(slices.window)))
-    )
-    in_slices = hold(_merged(numbered, *slices.group))
-
-    split = in_slices.where(slices.is_split)
+    split = hold(in_slices.where(slices.is_split))
     earlier = before(Window.partitionBy(*MEASUREMENT_KEY).orderBy(SLICE))
     opened = split.groupBy(*slices.group).agg(F.sum(F.max("version_no")).over(earlier).alias("n"))
     continued = split.join(opened, list(slices.group))
@@ -95,8 +84,36 @@ def resampled(readings: DataFrame, step_s: int = 10, max_gap_s: int = 60) -> Dat
     )
 
 
+def _versions_in_slices(slices: Slices) -> DataFrame:
+    """One row per version and slice. Resends that go on from the slice before are its version 0.
+
+    A version was sent as often as the slice's remainder shrinks from its first reading to that of
+    the next version. So one sort is enough, and no table of all versions has to be built.
+    """
+    window = slices.window
+    whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_resend = F.col("temperature") == F.lag("temperature").over(window)
+    sent_before = F.zeroifnull(F.sum("sent").over(before(window)))
+    of_reading = {
+        "version_no": F.when(is_resend, 0).otherwise(F.col("version_no")),
+        "follows_context": F.lag(CONTEXT).over(window),
+        "remainder": F.sum("sent").over(whole_slice) - sent_before,
+    }
+    of_version = {
+        "version_no": F.sum("version_no").over(so_far(window)),
+        "sent": F.col("remainder") - F.lead("remainder", default=0).over(window),
+        "replaced_by_seq": slices.successor("seq"),
+    }
+    return (
+        slices.rows.withColumns(of_reading)
+        .where(~F.col(CONTEXT) & ((F.col("version_no") > 0) | F.col("follows_context")))
+        .withColumns(of_version)
+        .drop(CONTEXT, "follows_context", "remainder")
+    )
+
+
 def _merged(parts: DataFrame, *group: str) -> DataFrame:
-    """One row for the consecutive readings, or runs of readings, of each version."""
+    """One row for the consecutive runs of readings of each version."""
     return parts.groupBy(*group, "version_no").agg(
         F.min("seq").alias("seq"),
         F.min_by("temperature", "seq").alias("temperature"),
