@@ -44,6 +44,10 @@ class AppendLog(FolderSink):
         """The numbers under which :meth:`write` has added rows."""
         return _numbered(self.folder, "batch=")
 
+    def folder_of(self, batch: int) -> Folder:
+        """The folder that exists once :meth:`write` has added rows under this number."""
+        return self.folder / f"batch={batch}"
+
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows that :meth:`write` has added under these numbers."""
         return self._load([(self.folder / f"batch={batch}").path for batch in batches], self.schema)

@@ -28,18 +28,32 @@ class Monitor(JumpAlerts):
     """
 
     def outputs(self, folder: Folder) -> dict[str, Sink]:
+        self._archive = AppendLog(folder / "archive", READINGS.schema)
         return {
-            "archive": AppendLog(folder / "archive", READINGS.schema),
+            "archive": self._archive,
             "temperatures": KeyedTable(folder / "temperatures", STORED_TEMPERATURES.schema),
             **super().outputs(folder),
         }
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        readings = self.once(rows, batch)
-        batch.write("archive", readings)
+        readings = self._archived(rows, batch)
         batch.write("temperatures", last_temperatures(readings))
         self.alert(readings, batch)
 
+    def _archived(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """The batch's readings, each once, stored in the archive and held for the batch.
+
+        A repeated batch goes on from those that it has archived instead of parsing and shuffling
+        its messages again. A sink of the caller's may not give rows back unchanged, or at all.
+        """
+        written = self._archive.folder_of(batch.number)
+        if self.sinks["archive"] is self._archive and written.exists():
+            reader = rows.sparkSession.read.schema(self._archive.schema)
+            return self._unseen(reader.parquet(written.path), batch)
+        readings = self.once(rows, batch)
+        batch.write("archive", readings)
+        return readings
+
 
 @dataclass(kw_only=True)
 class WallClockMonitor(RiseAlerts):
