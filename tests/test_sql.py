@@ -1,9 +1,11 @@
 """Declared tables, SQL scripts and SQL windows on streams."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import lines, messages, tuples
 from thermolake import cli
+from thermolake.streaming import sql_windows, steps
 from thermolake.streaming.sql_script import SqlScript
 from thermolake.streaming.sql_windows import SqlWindows
 from thermolake.streaming.topics import ForwardSensor
@@ -100,6 +102,36 @@ def test_sql_windows_append_rows_when_final_and_the_rest_at_the_end(deploy, tiny
     assert job.read("late", "seq", "in_tumble", "in_over") == [(4, True, False), (6, False, False)]
 
 
+def test_sql_windows_find_the_watermark_of_each_reading_once(spark, deploy, monkeypatch):
+    timed_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(newest_s):
+        timed_rows.add(1)
+        return newest_s
+
+    def track_and_count(readings, batch):
+        timed = steps.track_event_time(readings, batch)
+        return timed.withColumn("newest_s", counted.asNondeterministic()("newest_s"))
+
+    monkeypatch.setattr(sql_windows, "track_event_time", track_and_count)
+    job = deploy(SqlWindows)
+    job.run(lines(1, ("a", 20, 1), ("a", 1, 2), ("a", 21, 3)), final=True)
+    assert job.read("late", "seq") == [(2,)]
+    assert timed_rows.value == 3
+
+
+def test_sql_windows_report_a_late_reading_once_although_it_still_waits(deploy):
+    # Made-up lines: an empty id, a late line that comes twice, a garbled one and a missing one.
+    odd = lines(1, ("", 8, 1)) + lines(2, ("", 1, 4)) * 2 + lines(3, ("garbled",))
+    job = deploy(SqlWindows)
+    job.run([*odd, (4, "gateway.txt", 4, None)])
+    job.run(lines(5, ()), final=True)
+    assert job.read("late", "seq", "in_tumble", "in_over") == [(2, True, False)] * 2
+    assert job.read("tumble", "seq", "id", "id_cnt", "temp_avg") == [(1, "", 3, 3.0)]
+    assert job.read("over", "seq", "id_cnt") == [(1, 1)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

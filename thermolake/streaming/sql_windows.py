@@ -27,8 +27,10 @@ from thermolake.streaming.state import MicroBatch
 from thermolake.streaming.steps import (
     REMEMBERED,
     closing_watermark,
+    new_rows,
     track_event_time,
     with_greatest_earlier,
+    with_remembered,
 )
 
 TUMBLING_QUERY = f"""
@@ -108,10 +110,10 @@ class SqlWindows(MicroBatchJob):
             (~is_true(end_s <= own_watermark_s)).alias("in_tumble"),
             (~is_true(epoch_s < own_watermark_s)).alias("in_over"),
         )
-        batch.set_aside("late", arrived.where("NOT (in_tumble AND in_over)"))
-
         waiting = batch.state("waiting", arrived.schema.simpleString(), ["seq"])
-        pending = batch.hold(arrived.unionByName(waiting.read()))
+        pending = batch.hold(with_remembered(arrived, waiting.read()))
+        batch.set_aside("late", new_rows(pending).where("NOT (in_tumble AND in_over)"))
+
         watermark_s = closing_watermark(batch, self.delay_s)
         is_final = {"in_tumble": end_s <= watermark_s, "in_over": epoch_s <= watermark_s}
         closed, settled = (
